@@ -1,0 +1,73 @@
+"""The warehouse: a folder of stored tables, and the names under which they are published."""
+
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimflow.models import fact, marts, snapshots
+from claimflow.operators.history import history_table
+from claimflow.plans.journal import Journal
+from claimflow.quality.warehouse import failures_table
+from claimflow.sources.table import Table
+
+SOURCE_TABLES = ("CLAIMS", "MEMBERS", "PROVIDERS")
+
+# The tables that are partitioned, and those that store more columns than they publish.
+_LAYOUTS = {
+    "fct_claims": partial(fact.fact_table, track_changes=True),
+    "fct_claims_test_failures": failures_table,
+    "members_snapshot": history_table,
+    "fct_member_claims_daily": marts.member_day_table,
+}
+_PUBLISHED = {
+    "fct_claims": lambda rows: rows.select(*fact.FACT_COLUMNS),
+    "members_snapshot": snapshots.snapshot_rows,
+    "fct_member_claims_daily": lambda rows: rows.select(*marts.MEMBER_DAY_COLUMNS),
+}
+
+
+class Sources(NamedTuple):
+    """What the models are built from: one load of each dataset, or many."""
+
+    claims: DataFrame
+    members: DataFrame
+    providers: DataFrame
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The tables and run journals under one ``location``."""
+
+    spark: SparkSession
+    location: str
+
+    def table(self, name: str) -> Table:
+        """The stored table of that name, which need not exist yet."""
+        return _LAYOUTS.get(name, Table)(self.spark, f"{self.location}/{name}")
+
+    def read(self, name: str) -> DataFrame:
+        """The published columns of a stored table."""
+        rows = self.table(name).read()
+        return _PUBLISHED[name](rows) if name in _PUBLISHED else rows
+
+    def sources(self) -> Sources:
+        """The loaded source tables, under the lower-case column names that the models use."""
+        loaded = [self.read(name) for name in SOURCE_TABLES]
+        return Sources(*[rows.toDF(*map(str.lower, rows.columns)) for rows in loaded])
+
+    def journal(self, run_id: str, stop_after: str | None = None) -> Journal:
+        """A new attempt at the run with this id."""
+        return Journal(self.spark, f"{self.location}/_runs/{run_id}", stop_after)
+
+    def null_counts(self, name: str) -> DataFrame:
+        """One row per column of a table, with the table's rows and the column's nulls."""
+        rows = self.read(name)
+        nulls = [F.count_if(F.col(column).isNull()).alias(column) for column in rows.columns]
+        return (
+            rows.agg(F.count("*").alias("row_count"), *nulls)
+            .unpivot("row_count", None, "column_name", "null_count")
+            .select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count")
+        )
