@@ -86,7 +86,7 @@ def _reached_partitions(
     ends = F.array("before._partition", F.when(wins, F.col("after._partition")))
     reached = (
         _pair(contested, incoming.select(*outline), key)
-        .select(F.explode(ends), wins)
+        .select(F.explode(ends).alias("name"), wins.alias("changed"))
         .dropna()
         .distinct()
         .collect()
