@@ -81,12 +81,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         "links",
     )
 
-    scores = links.where("chance IS NULL").select("source", F.lit(1.0).alias("score"))
-    jump = 1 - damping
+    # A node's traffic is a good first guess. Scores are scaled to a sum of 1 only at the end.
+    scores = links.where("chance IS NULL").selectExpr(
+        "*", "double(weight_in + weight_out) AS score", "double('infinity') AS before"
+    )
+    jump = 0.0
     while True:
-        for _ in range(_STEPS_PER_WRITE):
-            scores = _walk(links, scores, damping, jump)
-        scores = materialize(scores, "scores")
         count, mass, stranded, change = scores.selectExpr(
             "count(*)", "sum(score)", "sum(if(weight_out = 0, score, 0))", "max(abs(score - before))"
         ).first()
@@ -95,17 +95,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
             return scores.select(F.col("source").alias("node"), "weight_in", "weight_out", share)
         # Any jump mass gives the same shares in the end; the one that keeps the total is fastest.
         jump = ((1 - damping) * mass + damping * stranded) / count
+        scores = materialize(_walk(links, scores, damping, jump), "scores")
 
 
 def _walk(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
-    """The scores one step later, each with the one ``before``."""
-    return (
-        lookup(links, scores.select("source", "score"), ["source"], "inner")
-        .groupBy(F.col("target").alias("source"))
-        .agg(
-            (F.expr("sum(coalesce(chance, 0) * score)") * damping + jump).alias("score"),
-            F.expr("max(if(chance IS NULL, score, NULL)) AS before"),
-            F.expr("max(weight_in) AS weight_in"),
-            F.expr("max(weight_out) AS weight_out"),
-        )
-    )
+    """The scores some steps later, each with that of the step ``before``."""
+    arrival = F.col("target").alias("source")
+    figures = [
+        (F.expr("sum(coalesce(chance, 0) * score)") * damping + jump).alias("score"),
+        F.expr("max(if(chance IS NULL, score, NULL)) AS before"),
+        F.expr("max(weight_in) AS weight_in"),
+        F.expr("max(weight_out) AS weight_out"),
+    ]
+    for _ in range(_STEPS_PER_WRITE):
+        leaving = lookup(links, scores.select("source", "score"), ["source"], "inner")
+        scores = leaving.groupBy(arrival).agg(*figures)
+    return scores

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.keys import hash_bucket
+from claimflow.operators.frames import union_all
 from claimflow.operators.latest import greatest_per_key
 from claimflow.sources.table import Table
 
@@ -20,29 +21,42 @@ def merge(
     a tie. The winner replaces the whole row except the ``keep`` columns, which stay as they were
     inserted. Nothing is deleted.
 
-    A first pass reads only the key and order columns to find the partitions that change, those
-    that a row moves out of included. Only these are read in full and rewritten.
+    The rows that really change are worked out first, and stored. That reads only the columns needed
+    to compare, unless the table tracks its changes. Then just the partitions that those rows enter
+    or leave are rewritten. Every join is between unique keys, so none can be skewed.
     """
     incoming = greatest_per_key(batch, [key], order)
     if not table.exists():
         table.overwrite(incoming)
         return
 
-    wins = _incoming_wins(order)
-    touched, unbeaten = _reached_partitions(table, incoming, key, order)
-    if not touched:
-        return
-    if unbeaten:
-        incoming = incoming.join(table.read(unbeaten).select(key), key, "anti")
+    stored = table.read()
+    compared = {key, *order, *keep, *table.partition_by}
+    before = [name for name in stored.columns if table.track_changes or name in compared]
+    rivals = stored.join(batch.select(key).distinct(), key, "semi")
+    outranks = F.struct(*order) > F.struct(*[f"before.{name}" for name in order])
+    staged, changes = table.stage_changes(
+        incoming.join(rivals.select(key, F.struct(*before).alias("before")), key, "left")
+        .where(F.isnull("before") | outranks)
+        .withColumns({name: F.coalesce(f"before.{name}", name) for name in keep})
+        .select("before", F.struct(*stored.columns).alias("after"))
+    )
+
+    added, replaced = rows_added(changes), rows_replaced(changes)
+    touched = table.partitions_of(union_all([added, replaced]))
+    if touched:
+        unchanged = table.read(touched).join(replaced.select(key), key, "anti")
+        table.replace(added.unionByName(unchanged), touched, changes=staged)
+
 
-    stored = table.read(touched)
-    pairs = _pair(stored, incoming.select(*stored.columns), key)
-    after = F.col("after")
-    for name in keep:
-        after = after.withField(name, F.coalesce("before", "after")[name])
-    merged = pairs.select(F.when(wins, after).otherwise(F.col("before")).alias("row"))
-    changes = pairs.where(wins).select("before", after.alias("after"))
-    table.replace(merged.select("row.*"), touched, changes=changes if table.track_changes else None)
+def rows_added(changes: DataFrame) -> DataFrame:
+    """The rows that a table's changes put into it."""
+    return changes.select("after.*")
+
+
+def rows_replaced(changes: DataFrame) -> DataFrame:
+    """The rows that a table's changes took out of it."""
+    return changes.where("before IS NOT NULL").select("before.*")
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -74,34 +88,3 @@ def compact(table: Table, target_file_bytes: int) -> None:
     file_number = hash_bucket(files[table.partition_name()], *rows.columns)
     laid_out = rows.repartition(sum(wanted.values()), *table.partition_by, file_number)
     table.replace(laid_out, wanted, rebalance=False)
-
-
-def _reached_partitions(
-    table: Table, incoming: DataFrame, key: str, order: Sequence[str]
-) -> tuple[set[str], set[str]]:
-    """The partitions that the batch changes, and those in which all its rows lose to stored ones."""
-    outline = [key, *order, table.partition_name().alias("_partition")]
-    contested = table.read().select(*outline).join(incoming.select(key), key, "semi")
-    wins = _incoming_wins(order)
-    ends = F.array("before._partition", F.when(wins, F.col("after._partition")))
-    reached = (
-        _pair(contested, incoming.select(*outline), key)
-        .select(F.explode(ends).alias("name"), wins.alias("changed"))
-        .dropna()
-        .distinct()
-        .collect()
-    )
-    touched = {name for name, changed in reached if changed}
-    return touched, {name for name, _ in reached} - touched
-
-
-def _pair(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Per key, the stored row as struct ``before`` and the incoming row as struct ``after``."""
-    before = stored.select(key, F.struct("*").alias("before"))
-    after = incoming.select(key, F.struct("*").alias("after"))
-    return before.join(after, key, "full")
-
-
-def _incoming_wins(order: Sequence[str]) -> Column:
-    before, after = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("before", "after"))
-    return F.col("after").isNotNull() & (F.col("before").isNull() | (after > before))

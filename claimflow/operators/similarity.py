@@ -88,9 +88,10 @@ def within_one_edit(rows: DataFrame, key: str, text: str, block: Sequence[str])
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
         .select(F.xxhash64("block", head, tail).alias("pattern"), "spelling")
     )
+    # Spark's size estimate ignores the explosion, and could lead it to broadcast the patterns.
     near = (
         patterns.toDF("pattern", "partner")
-        .join(patterns, "pattern")
+        .join(patterns.hint("merge"), "pattern")
         .where("partner < spelling")
         .select("partner", "spelling")
         .distinct()

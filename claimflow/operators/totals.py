@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.frames import union_all
+from claimflow.operators.merge import rows_added, rows_replaced
 from claimflow.sources.table import Table
 
 
@@ -46,8 +47,8 @@ class Totals:
             target.overwrite(self.of(source.read(version=current)), notes)
             return
 
-        added = self.contribute(changes.select("after.*"))
-        replaced = self.contribute(changes.where("before IS NOT NULL").select("before.*"))
+        added = self.contribute(rows_added(changes))
+        replaced = self.contribute(rows_replaced(changes))
         withdrawn = replaced.withColumns({name: -F.col(name) for name in self._sums(added)})
         touched = target.partitions_of(added.unionByName(withdrawn))
         stored = target.read(touched).select(*added.columns)

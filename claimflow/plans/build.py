@@ -1,6 +1,7 @@
 """The build job: staging, fact, history, tests and marts, each after what it depends on."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,17 @@ from claimflow.plans.warehouse import Sources, Warehouse
 from claimflow.quality.checks import verdict
 from claimflow.quality.warehouse import FACT_TESTS
 
+# The stored nodes in the order in which they are built, each with the nodes that it needs. Those
+# of one layer are independent, and run side by side.
+LAYERS = (
+    {"fct_claims": ["staging_claims"], "members_snapshot": ["staging_members"]},
+    {"fct_claims_tests": ["fct_claims"], "dim_members": ["members_snapshot"]},
+    {
+        "dim_providers": ["staging_providers", "fct_claims_tests"],
+        "fct_member_claims_daily": ["fct_claims_tests"],
+    },
+)
+
 
 def build_warehouse(
     warehouse: Warehouse,
@@ -33,24 +45,20 @@ def build_warehouse(
     }
     for name, rows in staged.items():
         rows.createOrReplaceTempView(name)
-        journal.run(name, lambda rows=rows: Outcome(BUILT, rows.count()))
+    journal.run({name: partial(_counted, rows) for name, rows in staged.items()})
 
     nodes = _Nodes(warehouse, sources, staged["staging_providers"], severity, full_refresh)
-    for node, needs in (
-        (nodes.fct_claims, ["staging_claims"]),
-        (nodes.members_snapshot, ["staging_members"]),
-        (nodes.fct_claims_tests, ["fct_claims"]),
-        (nodes.dim_members, ["members_snapshot"]),
-        (nodes.dim_providers, ["staging_providers", "fct_claims_tests"]),
-        (nodes.fct_member_claims_daily, ["fct_claims_tests"]),
-    ):
-        name = node.__name__
-        journal.run(name, node, needs)
-        if journal.finished([name]):
+    for layer in LAYERS:
+        journal.run({name: getattr(nodes, name) for name in layer}, needs=layer)
+        for name in filter(journal.finished, layer):
             warehouse.read(name).createOrReplaceTempView(name)
     return journal.attempted
 
 
+def _counted(rows: DataFrame) -> Outcome:
+    return Outcome(BUILT, rows.count())
+
+
 @dataclass(frozen=True)
 class _Nodes:
     """The stored nodes of a build, each named after its table and safe to run twice."""
@@ -95,4 +103,4 @@ class _Nodes:
         return self._built("fct_member_claims_daily")
 
     def _built(self, name: str) -> Outcome:
-        return Outcome(BUILT, self.warehouse.read(name).count())
+        return _counted(self.warehouse.table(name).read())

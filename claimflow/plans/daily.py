@@ -1,6 +1,7 @@
 """The daily run: clean, load and build, strictly in that order."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from claimflow.models import fact, snapshots, staging
 from claimflow.operators.frames import union_all
 from claimflow.plans.build import build_warehouse
 from claimflow.plans.cleaning import Delivery, clean_delivery
-from claimflow.plans.journal import Outcome, combined
+from claimflow.plans.journal import Outcome, combined, side_by_side
 from claimflow.plans.loading import clean_folders, load_warehouse
 from claimflow.plans.warehouse import Warehouse
 
@@ -31,9 +32,12 @@ def run_id(run_time: datetime) -> str:
 
 def backfill(warehouse: Warehouse, claim_loads: DataFrame, member_loads: DataFrame) -> None:
     """Give a new warehouse the fact and the member history of all past loads."""
-    fact.refresh_fact(warehouse.table("fct_claims"), claim_loads)
-    history = warehouse.table("members_snapshot")
-    snapshots.MEMBER_HISTORY.advance(history, staging.stage_members(member_loads))
+    claims, history = warehouse.table("fct_claims"), warehouse.table("members_snapshot")
+    tasks = [
+        partial(fact.refresh_fact, claims, claim_loads),
+        partial(snapshots.MEMBER_HISTORY.advance, history, staging.stage_members(member_loads)),
+    ]
+    side_by_side(warehouse.spark, tasks)
 
 
 def run_daily(
@@ -50,9 +54,16 @@ def run_daily(
     same time resumes at the first unfinished stage, and changes nothing once all are finished.
     ``stop_after`` names a stage or model at which to pause.
     """
-    spark, journal = warehouse.spark, warehouse.journal(run_id(run_time), stop_after)
-    journal.run("clean", lambda: combined(clean_delivery(spark, delivery, clean_dir, run_time)))
-    journal.run("load", lambda: combined(load_warehouse(warehouse, clean_folders(clean_dir))))
+
+    def clean() -> Outcome:
+        return combined(clean_delivery(warehouse.spark, delivery, clean_dir, run_time))
+
+    def load() -> Outcome:
+        return combined(load_warehouse(warehouse, clean_folders(clean_dir)))
+
+    journal = warehouse.journal(run_id(run_time), stop_after)
+    journal.run({"clean": clean})
+    journal.run({"load": load})
     if not journal.stopped:
         build_warehouse(warehouse, warehouse.sources(), journal, severity)
     return journal.outcomes

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,38 +33,45 @@ class Outcome:
 
 
 Step = Callable[[], Outcome]
+Result = TypeVar("Result")
 
 
 class StepError(RuntimeError):
-    """A step ended in an error, so the run can't go on."""
+    """Steps ended in an error, so the run can't go on. Holds the message of each, by name."""
 
 
-def attempt(name: str, step: Step) -> Outcome:
-    """Run a step and log how it ended. An exception becomes an ERROR outcome."""
-    try:
-        outcome = step()
-    except Exception as error:
-        log.exception("%s failed", name)
-        return Outcome(ERROR, detail={"error": f"{type(error).__name__}: {error}"})
-    log.info("%s: %s, %s rows %s", name, outcome.status, outcome.rows, outcome.detail or "")
-    return outcome
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent pieces of Spark work at the same time, so that they share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in running]
 
 
 def attempt_all(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, Outcome]:
-    """Run independent steps side by side. The failure of one doesn't stop the others."""
-    with ThreadPoolExecutor() as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(attempt), name, step)
-            for name, step in steps.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+    """Run independent steps. An exception becomes an ERROR outcome and doesn't stop the others."""
+
+    def attempt(name: str) -> Outcome:
+        try:
+            outcome = steps[name]()
+        except Exception as error:
+            log.exception("%s failed", name)
+            return Outcome(ERROR, detail={"error": f"{type(error).__name__}: {error}"})
+        log.info("%s: %s, %s rows %s", name, outcome.status, outcome.rows, outcome.detail or "")
+        return outcome
+
+    outcomes = side_by_side(spark, [partial(attempt, name) for name in steps])
+    return dict(zip(steps, outcomes, strict=True))
+
+
+def errors(outcomes: Mapping[str, Outcome]) -> dict[str, str]:
+    """The message of each step that ended in an error."""
+    return {name: end.detail["error"] for name, end in outcomes.items() if end.status == ERROR}
 
 
 def combined(outcomes: Mapping[str, Outcome]) -> Outcome:
-    """The outcome of a stage from those of its datasets: an error if any of them is one."""
-    errors = {name: part.detail["error"] for name, part in outcomes.items() if not part.succeeded}
-    if errors:
-        return Outcome(ERROR, detail={"error": errors})
+    """The outcome of a stage from those of its datasets. Raises if any of them is an error."""
+    if failed := errors(outcomes):
+        raise StepError(failed)
     rows = {name: part.rows for name, part in outcomes.items()}
     return Outcome(BUILT, sum(rows.values()), rows)
 
@@ -70,10 +79,11 @@ def combined(outcomes: Mapping[str, Outcome]) -> Outcome:
 class Journal:
     """One attempt at a run. It repeats no step that an earlier attempt at that run finished.
 
-    With ``stop_after``, no step is started after the one of that name.
+    With ``stop_after``, no step is started that comes after the one of that name.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_after: str | None = None):
+        self._spark = spark
         self._log = RecordLog(spark, folder)
         self._entries = self._log.last_number()
         self._stop_after = stop_after
@@ -82,29 +92,33 @@ class Journal:
         self.outcomes = {name: Outcome(**o) for name, o in self._log.read(self._entries).items()}
         self.attempted: dict[str, Outcome] = {}
 
-    def finished(self, names: Iterable[str]) -> bool:
+    def finished(self, *names: str) -> bool:
         """Whether all these steps have succeeded, now or earlier."""
         return all(name in self.outcomes and self.outcomes[name].succeeded for name in names)
 
-    def run(self, name: str, step: Step, needs: Sequence[str] = ()) -> None:
-        """Run a step unless it is finished; skip it unless all it ``needs`` is.
+    def run(
+        self, steps: Mapping[str, Step], needs: Mapping[str, Sequence[str]] | None = None
+    ) -> None:
+        """Run the unfinished ones of some independent steps, and record how they ended.
 
-        A step that ends in an error is retried once, and then stops the run with ``StepError``.
+        A step is skipped unless all that it ``needs`` is finished. One that ends in an error is
+        retried once, and then stops the run with ``StepError``.
         """
-        if self.stopped:
-            return
-        if not self.finished([name]):
-            outcome = attempt(name, step) if self.finished(needs) else Outcome(SKIPPED)
-            if outcome.status == ERROR:
-                outcome = attempt(name, step)
-            self._record(name, outcome)
-            if outcome.status == ERROR:
-                raise StepError(f"{name} failed twice: {outcome.detail['error']}")
-        self.stopped = name == self._stop_after
-
-    def _record(self, name: str, outcome: Outcome) -> None:
-        self.attempted[name] = outcome
-        if self.outcomes.get(name) != outcome:
-            self.outcomes[name] = outcome
+        names = [] if self.stopped else list(steps)
+        if self._stop_after in names:
+            names, self.stopped = names[: names.index(self._stop_after) + 1], True
+        ended = {name: Outcome(SKIPPED) for name in names if not self.finished(name)}
+        ready = [name for name in ended if self.finished(*(needs or {}).get(name, ()))]
+
+        ended |= attempt_all(self._spark, {name: steps[name] for name in ready})
+        ended |= attempt_all(self._spark, {name: steps[name] for name in errors(ended)})
+        self._record(ended)
+        if failed := errors(ended):
+            raise StepError(failed)
+
+    def _record(self, ended: dict[str, Outcome]) -> None:
+        self.attempted |= ended
+        if self.outcomes | ended != self.outcomes:
+            self.outcomes |= ended
             self._entries += 1
-            self._log.write(self._entries, {step: asdict(o) for step, o in self.outcomes.items()})
+            self._log.write(self._entries, {name: asdict(o) for name, o in self.outcomes.items()})

@@ -13,6 +13,7 @@ from claimflow.operators.frames import small_frame, union_all
 from claimflow.operators.latest import loaded_between
 from claimflow.plans import cleaning, daily, loading, partitions
 from claimflow.plans.build import build_warehouse
+from claimflow.plans.journal import side_by_side
 from claimflow.plans.warehouse import SOURCE_TABLES, Sources, Warehouse
 from claimflow.sources import clean_zone, raw_zone
 from claimflow.sources.inputs import read_delivery, read_input
@@ -46,8 +47,8 @@ def clean_zone_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     """Clean the archived CSV files of all three datasets, and summarise each partition written."""
     raw_dir, clean_dir = scratch_folder(spark, "raw"), scratch_folder(spark, "clean")
     lines = read_input(spark, data_dir, "landing_lines")
-    for dataset in cleaning.DATASETS:
-        raw_zone.restore_files(lines, raw_dir, dataset)
+    restore = partial(raw_zone.restore_files, lines, raw_dir)
+    side_by_side(spark, [partial(restore, dataset) for dataset in cleaning.DATASETS])
     outcomes = cleaning.clean_raw_zone(spark, raw_dir, clean_dir, run_time)
     written = [dataset for dataset, outcome in outcomes.items() if outcome.succeeded]
     return cleaning.partition_summary(spark, clean_dir, written)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from claimflow.models import fact, marts, snapshots
 from claimflow.operators.history import history_table
 from claimflow.plans.journal import Journal
-from claimflow.quality.warehouse import failures_table
 from claimflow.sources.table import Table
 
 SOURCE_TABLES = ("CLAIMS", "MEMBERS", "PROVIDERS")
@@ -18,7 +17,6 @@ SOURCE_TABLES = ("CLAIMS", "MEMBERS", "PROVIDERS")
 # The tables that are partitioned, and those that store more columns than they publish.
 _LAYOUTS = {
     "fct_claims": partial(fact.fact_table, track_changes=True),
-    "fct_claims_test_failures": failures_table,
     "members_snapshot": history_table,
     "fct_member_claims_daily": marts.member_day_table,
 }

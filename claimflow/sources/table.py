@@ -42,7 +42,7 @@ class Version:
 class Table:
     """A stored table. Partition columns hold numbers or plain words and have few values.
 
-    With ``track_changes``, merges also store the rows they change, for marts to follow.
+    With ``track_changes``, each merge also keeps the rows it changed, for marts to follow.
     """
 
     spark: SparkSession
@@ -68,7 +68,7 @@ class Table:
         schema = StructType.fromJson(state.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*self._folders(state, partitions))
-        return rows.select(*[f"`{name}`" for name in schema.names])
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
     def changes(self, after: int, through: int) -> DataFrame | None:
         """Each row change between two versions, as structs ``before`` (null if new) and ``after``.
@@ -92,12 +92,20 @@ class Table:
         return listing.select(*typed, "length")
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version doesn't need, for a retention policy to expire."""
-        writes = self.version().writes
-        found = [path.rsplit("/", 1)[1] for path in files.matching(self.spark, f"{self.path}/*=*")]
-        unused = [write for write in found if write not in writes]
-        for write, partitions in writes.items():
-            unused += [f"{write}/{name}" for name, live in partitions.items() if not live]
+        """Folders that the current version doesn't need, for a retention policy to expire.
+
+        Keep them for as long as a query may run, a write may take, or a mart may lag behind.
+        """
+        state = self.version()
+
+        def found(pattern: str) -> list[str]:
+            paths = files.matching(self.spark, f"{self.path}/{pattern}")
+            return [path.rpartition("/")[2] for path in paths]
+
+        folders = [*found("write=*"), *(f"_changes/{name}" for name in found("_changes/*"))]
+        unused = set(folders) - {*state.writes, state.changes}
+        for write, parts in state.writes.items():
+            unused |= {f"{write}/{part}" for part, live in parts.items() if not live}
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def partition_name(self) -> Column:
@@ -112,6 +120,12 @@ class Table:
         """The names of the partitions that these rows belong to."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
+    def stage_changes(self, changes: DataFrame) -> tuple[str, DataFrame]:
+        """Store row changes ahead of applying them. Returns their name and the stored rows."""
+        name = f"_changes/{uuid4().hex}"
+        changes.write.parquet(f"{self.path}/{name}")
+        return name, self.spark.read.schema(changes.schema).parquet(f"{self.path}/{name}")
+
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
         self.replace(rows, None, notes)
@@ -126,36 +140,35 @@ class Table:
         partitions: Collection[str] | None,
         notes: Mapping | None = None,
         *,
-        changes: DataFrame | None = None,
+        changes: str | None = None,
         rebalance: bool = True,
     ) -> None:
         """In one step, drop ``partitions`` (None for everything) and add ``rows``.
 
-        ``rebalance`` gathers small partitions into few files and spreads large ones over many
-        tasks. Turn it off for rows that are already laid out.
+        ``changes`` names the staged row changes that this amounts to. ``rebalance`` gathers small
+        partitions into few files and spreads large ones over many tasks; turn it off for rows that
+        are already laid out.
         """
         current = self.version()
         kept = Version() if partitions is None else current
         schema = _widen(kept.schema, rows.schema)
         number = current.number + 1
-        name = f"{number}-{uuid4().hex[:8]}"
+        new_write = f"write={number}-{uuid4().hex[:8]}"
 
         if rebalance and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/write={name}")
-        if changes is not None:
-            changes.write.parquet(f"{self.path}/_changes/{name}")
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{new_write}")
 
         writes = {
             write: {part: live and part not in partitions for part, live in parts.items()}
             for write, parts in kept.writes.items()
         }
-        writes[f"write={name}"] = dict.fromkeys(self._partitions_in(f"write={name}"), True)
+        writes[new_write] = dict.fromkeys(self._partitions_in(new_write), True)
         version = Version(
             number,
             schema,
             {write: parts for write, parts in writes.items() if any(parts.values())},
-            None if changes is None else f"_changes/{name}",
+            changes if self.track_changes else None,
             {**kept.notes, **(notes or {})},
         )
         self._log.write(number, asdict(version))
