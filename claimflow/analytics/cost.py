@@ -1,17 +1,19 @@
 """What claims cost: by speciality, by any mix of dimensions, by diagnosis and over time."""
 
+from datetime import date
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.analytics.measures import claim_count, sums, total_amount, total_paid
 from claimflow.functions.claims import is_high_value, value_bucket
 from claimflow.functions.dates import month_number, month_start
-from claimflow.functions.money import or_zero, ratio
+from claimflow.functions.money import or_zero, ratio, total
 from claimflow.models.reporting import with_member_state, with_speciality
 from claimflow.operators.frames import decimals_to_doubles
 from claimflow.operators.joins import lookup
+from claimflow.sources.scratch import materialize
 
 # What leaving out each dimension of the cube adds to its rolled_up column.
 _CUBE_BITS = {"year": 8, "state": 4, "status": 2, "claim_value_bucket": 1}
@@ -153,10 +155,11 @@ def diagnosis_growth(claims: DataFrame) -> DataFrame:
 
 def top_diagnoses(claims: DataFrame, members: DataFrame, per_state: int = 5) -> DataFrame:
     """The costliest diagnoses of each member state, with their share of the state's payments."""
-    costs = (
+    costs = materialize(
         with_member_state(claims.where("diagnosis IS NOT NULL"), members)
         .groupBy("state", "diagnosis")
-        .agg(claim_count(), total_paid())
+        .agg(claim_count(), total_paid()),
+        "diagnosis_costs",
     )
     costliest_first = Window.partitionBy("state").orderBy(F.desc("total_paid"), "diagnosis")
     ranked = costs.withColumn("cost_rank", F.row_number().over(costliest_first))
@@ -170,3 +173,32 @@ def top_diagnoses(claims: DataFrame, members: DataFrame, per_state: int = 5) ->
         "total_paid",
         ratio("total_paid", "state_paid").alias("paid_share"),
     )
+
+
+def trend_drivers(claims: DataFrame, until: date, months: int = 6) -> DataFrame:
+    """Per diagnosis: why its payments in the ``months`` before ``until`` differ from a year ago.
+
+    The change is split into three effects that add up to it. Volume is what the growth of all
+    claims would have added at the old prices. Mix is what the diagnosis's own growth adds to that,
+    and all the cost of a new diagnosis. Price is what the change in its mean payment adds.
+    """
+
+    def period(name: str, months_ago: int) -> list[Column]:
+        end = F.add_months(F.lit(until), -months_ago)
+        day = F.to_date("claim_ts")
+        within = (F.add_months(end, -months) <= day) & (day < end)
+        paid = total(F.when(within, F.col("paid_amt")))
+        return [F.count_if(within).alias(f"{name}_claims"), paid.alias(f"{name}_paid")]
+
+    periods = claims.groupBy("diagnosis").agg(*period("base", 12), *period("current", 0))
+    periods = materialize(periods.where("base_claims + current_claims > 0"), "periods")
+    growth = periods.agg(or_zero(ratio(F.sum("current_claims"), F.sum("base_claims")))).scalar()
+
+    base, current = F.col("base_paid"), F.col("current_paid")
+    at_old_prices = F.coalesce(F.col("current_claims") * ratio(base, "base_claims"), current)
+    effects = {
+        "volume_effect": base * growth - base,
+        "mix_effect": at_old_prices - base * growth,
+        "price_effect": current - at_old_prices,
+    }
+    return decimals_to_doubles(periods).withColumns(effects)

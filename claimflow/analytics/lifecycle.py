@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.analytics.measures import claim_count
-from claimflow.functions.claims import has_status
-from claimflow.functions.money import total
+from claimflow.functions.claims import has_status, turnaround_days
+from claimflow.functions.money import ratio, total
+from claimflow.models.reporting import with_speciality
 from claimflow.rules import DECIDED, PAID, PENDING, REFUSED
 
 
@@ -94,3 +95,31 @@ def pending_backlog(claims: DataFrame, report_date: date) -> DataFrame:
             F.max("age").alias("oldest_days"),
         )
     )
+
+
+def decision_survival(claims: DataFrame, providers: DataFrame, report_date: date) -> DataFrame:
+    """Per speciality and number of days: the share of claims that is still undecided after them.
+
+    A mean turnaround flatters, because it leaves out the claims that are still waiting. This is the
+    Kaplan-Meier estimate, in which a pending claim counts for as long as it has been observed. The
+    windows see one row per number of days.
+    """
+    is_pending = has_status(PENDING)
+    age = F.datediff(F.lit(report_date), "claim_ts")
+    observed = claims.select(
+        "provider_id",
+        is_pending.alias("is_pending"),
+        F.when(is_pending, age).when(has_status(*DECIDED), turnaround_days()).alias("days"),
+    )
+    by_days = Window.partitionBy("speciality").orderBy("days")
+    from_here_on = Window.partitionBy("speciality").orderBy(F.desc("days"))
+    return (
+        with_speciality(observed.where("days >= 0"), providers)
+        .groupBy("speciality", "days")
+        .agg(
+            F.count_if(~F.col("is_pending")).alias("decided"),
+            F.count_if("is_pending").alias("pending"),
+        )
+        .withColumn("waiting", F.sum(F.col("decided") + F.col("pending")).over(from_here_on))
+        .withColumn("undecided_share", F.product(1 - ratio("decided", "waiting")).over(by_days))
+    )

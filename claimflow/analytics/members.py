@@ -183,3 +183,40 @@ def episodes(claims: DataFrame, max_gap_days: int = 30) -> DataFrame:
             total_paid(),
         )
     )
+
+
+def enrolment_movements(member_loads: DataFrame) -> DataFrame:
+    """Per member extract: its members, and how many joined, returned, stayed and departed.
+
+    The member history can't tell, since it keeps those who go missing open. Neither window sees
+    more than one row per load.
+    """
+    loaded = F.col("ingestion_ts")
+    listings = Window.partitionBy("member_id").orderBy(loaded)
+    flows = (
+        member_loads.select("member_id", loaded)
+        .dropna()
+        .distinct()
+        .withColumn("last_listed", F.lag(loaded).over(listings))
+        .groupBy(loaded, "last_listed")
+        .count()
+    )
+    extracts = flows.groupBy(loaded).agg(
+        F.sum("count").alias("members"),
+        F.sum(F.expr("if(last_listed IS NULL, count, 0)")).alias("joined"),
+        F.max(F.struct("last_listed", "count")).alias("most_recent"),
+    )
+    loads = Window.orderBy(loaded)
+    from_last_load = F.col("most_recent.last_listed") == F.lag(loaded).over(loads)
+    stayed, before = F.col("stayed"), or_zero(F.lag("members").over(loads))
+    return (
+        extracts.withColumn("stayed", or_zero(F.when(from_last_load, F.col("most_recent.count"))))
+        .drop("most_recent")
+        .withColumns(
+            {
+                "returned": F.col("members") - F.col("joined") - stayed,
+                "departed": before - stayed,
+                "retention": ratio(stayed, before),
+            }
+        )
+    )

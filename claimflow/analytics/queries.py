@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.analytics import (
     cost,
+    integrity,
     lifecycle,
     members,
     network,
@@ -47,6 +48,13 @@ def top_diagnoses_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.top_diagnoses(read_claims(spark, data_dir), read_members(spark, data_dir))
 
 
+def cost_trend_drivers(
+    spark: SparkSession, data_dir: str, until: date = REPORT_DATE, months: int = 6
+) -> DataFrame:
+    """How much of each diagnosis's change in cost over a year is due to volume, mix and price."""
+    return cost.trend_drivers(read_claims(spark, data_dir), until, months)
+
+
 def monthly_restatement(
     spark: SparkSession, data_dir: str, reported_on: date = date(2025, 7, 1)
 ) -> DataFrame:
@@ -85,6 +93,14 @@ def pending_claims_aging(
     return lifecycle.pending_backlog(read_claims(spark, data_dir), report_date)
 
 
+def turnaround_survival(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The share of claims undecided after any number of days, with the pending ones counted in."""
+    claims = read_claims(spark, data_dir)
+    return lifecycle.decision_survival(claims, read_providers(spark, data_dir), report_date)
+
+
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's volume, payments, refusal rate and turnaround, against its speciality."""
     return providers.scorecard(read_claims(spark, data_dir), read_providers(spark, data_dir))
@@ -122,6 +138,11 @@ def member_cohort_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.cohort_utilization(read_claims(spark, data_dir), read_members(spark, data_dir))
 
 
+def enrolment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members joined, returned, stayed and departed with each member extract."""
+    return members.enrolment_movements(read_input(spark, data_dir, "member_loads"))
+
+
 def member_cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all payments that goes to the costliest one, five or any percent of members."""
     return members.cost_concentration(read_claims(spark, data_dir))
@@ -142,6 +163,20 @@ def duplicate_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.double_billings(read_claims(spark, data_dir))
 
 
+def claims_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims made before their member or provider had joined, or after either had left."""
+    return integrity.uncovered_claims(
+        read_claims(spark, data_dir),
+        integrity.coverage(read_input(spark, data_dir, "member_loads"), "member_id"),
+        integrity.coverage(read_input(spark, data_dir, "provider_loads"), "provider_id"),
+    )
+
+
+def overpayment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims paid though refused, paid twice or paid above the bill, with the money to recover."""
+    return integrity.overpayments(read_claims(spark, data_dir))
+
+
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims billed far above what is usual for their diagnosis."""
     return screening.amount_outliers(read_claims(spark, data_dir))

@@ -58,19 +58,24 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], one_in: int = 500) ->
     """The non-null values of these columns that fill at least one in ``one_in`` rows.
 
     A Misra-Gries summary per column proposes at most ``2 * one_in`` values and can't miss a heavy
-    one. A second scan counts just those, so neither pass shuffles the long tail.
+    one. That bounds the broadcast with which a second scan counts just those, so neither pass
+    shuffles the long tail.
     """
-    total = rows.count()
-    proposed = rows.freqItems(list(columns), 1 / (2 * one_in)).first()
-    candidates = [
-        F.when(F.col(name).isin(values), F.col(name).cast("string")).alias(name)
-        for name, values in zip(columns, proposed, strict=True)
-    ]
+
+    def listed(values: DataFrame, kind: str, label: str) -> DataFrame:
+        alike = values.toDF(*columns).select(*[F.col(name).cast(kind) for name in columns])
+        return alike.unpivot([], None, "column_name", label)
+
+    summaries = rows.freqItems(list(columns), 1 / (2 * one_in))
+    candidates = listed(summaries, "array<string>", "items").select(
+        "column_name", F.explode("items").alias("item")
+    )
+    total_rows = rows.agg(F.count("*")).scalar()
     return (
-        rows.select(*candidates)
-        .unpivot([], None, "column_name", "item")
-        .where("item IS NOT NULL")
+        listed(rows.select(*columns), "string", "item")
+        .join(F.broadcast(candidates), ["column_name", "item"], "semi")
         .groupBy("column_name", "item")
-        .agg(F.count("*").alias("approx_rows"), F.lit(total).cast("bigint").alias("total_rows"))
-        .where(F.col("approx_rows") * one_in >= total)
+        .agg(F.count("*").alias("approx_rows"))
+        .withColumn("total_rows", total_rows)
+        .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
     )

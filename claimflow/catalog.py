@@ -1,7 +1,8 @@
 """All ready-made queries: the functions of a session and a data folder that return a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("sources", "plans", "models", "quality", "analytics", "learning", "streaming")
 
+# How the text of a command line becomes a parameter of each type.
+_FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str | None: str}
+
 
 def package_queries(package: str) -> dict[str, Query]:
     """The public functions of one package's ``queries`` module, by name."""
@@ -24,3 +28,17 @@ def package_queries(package: str) -> dict[str, Query]:
 def all_queries() -> dict[str, Query]:
     """The queries of all packages, by name."""
     return {name: query for package in PACKAGES for name, query in package_queries(package).items()}
+
+
+def settable(query: Query) -> dict[str, inspect.Parameter]:
+    """The query's optional parameters that can be given as text, such as its reporting date."""
+    parameters = inspect.signature(query).parameters
+    return {name: given for name, given in parameters.items() if given.annotation in _FROM_TEXT}
+
+
+def typed_arguments(query: Query, texts: Mapping[str, str]) -> dict:
+    """Keyword arguments for a query, from their texts."""
+    parameters = settable(query)
+    if unknown := sorted(texts.keys() - parameters.keys()):
+        raise ValueError(f"{query.__name__} takes {list(parameters)}, but not {unknown}")
+    return {name: _FROM_TEXT[parameters[name].annotation](text) for name, text in texts.items()}

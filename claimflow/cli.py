@@ -2,19 +2,34 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.catalog import all_queries
+from claimflow import catalog
+from claimflow.models.fact import repair_fact
+from claimflow.operators.merge import TARGET_FILE_BYTES, compact
 from claimflow.plans import cleaning, daily, loading
 from claimflow.plans.build import build_warehouse
-from claimflow.plans.journal import Outcome
-from claimflow.plans.warehouse import Warehouse
+from claimflow.plans.journal import Journal, Outcome
 from claimflow.quality.checks import SEVERITIES
 from claimflow.session import get_session
 from claimflow.sources.inputs import read_input
+from claimflow.streaming import models, monitors
+from claimflow.streaming.feed import Feed
+from claimflow.warehouse import Warehouse
+
+STREAMS = {
+    "claim-files": models.pick_up_claim_files,
+    "claim-records": models.pick_up_claims,
+    "fact": models.maintain_fact,
+    "fact-and-marts": models.maintain_fact_and_marts,
+    "member-history": models.maintain_member_history,
+    "alerts": monitors.raise_alerts,
+    "load-monitor": monitors.monitor_loads,
+    "overdue": monitors.watch_decisions,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -22,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("claimflow").setLevel(logging.INFO)
-    return options.command(options)
+    return options.command(options) or 0
 
 
 def _clean(options: argparse.Namespace) -> int:
@@ -40,7 +55,7 @@ def _load(options: argparse.Namespace) -> int:
 def _build(options: argparse.Namespace) -> int:
     """Build and test the models from the warehouse's source tables."""
     warehouse = _warehouse(options)
-    journal = warehouse.journal(daily.run_id(options.run_time))
+    journal = Journal(warehouse, daily.run_id(options.run_time))
     sources = warehouse.sources()
     return _report(
         build_warehouse(warehouse, sources, journal, options.severity, options.full_refresh)
@@ -56,29 +71,57 @@ def _daily(options: argparse.Namespace) -> int:
     )
 
 
-def _backfill(options: argparse.Namespace) -> int:
+def _backfill(options: argparse.Namespace) -> None:
     """Start a warehouse with the fact and member history of a data folder's past loads."""
     warehouse = _warehouse(options)
     names = ("claim_loads", "member_loads")
     daily.backfill(warehouse, *[read_input(warehouse.spark, options.data, name) for name in names])
-    return 0
 
 
-def _query(options: argparse.Namespace) -> int:
+def _repair(options: argparse.Namespace) -> None:
+    """Merge a data folder's loads that the fact missed, and show or store the claims repaired."""
+    warehouse = _warehouse(options)
+    loads = read_input(warehouse.spark, options.data, "claim_loads")
+    _deliver(repair_fact(warehouse.table("fct_claims"), loads), options.output)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Keep warehouse tables current from the files that arrive in a folder."""
+    warehouse = _warehouse(options)
+    checkpoint = f"{warehouse.location}/_checkpoints/{options.job}"
+    feed = Feed(warehouse.spark, options.inbox, checkpoint, interval=options.interval)
+    STREAMS[options.job](feed, warehouse).awaitTermination()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Gather the small files of all tables, and list the folders that are no longer in use."""
+    warehouse = _warehouse(options)
+    for table in map(warehouse.table, warehouse.names()):
+        compact(table, options.file_bytes)
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL on the warehouse's tables, and show or store the result."""
+    warehouse = _warehouse(options)
+    warehouse.publish(*warehouse.names())
+    _deliver(warehouse.spark.sql(options.statement), options.output)
+
+
+def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or store its result."""
-    result = all_queries()[options.name](_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-    return 0
+    query = catalog.all_queries()[options.name]
+    arguments = catalog.typed_arguments(query, dict(text.split("=", 1) for text in options.set))
+    _deliver(query(_session(), options.data, **arguments), options.output)
 
 
-def _queries(options: argparse.Namespace) -> int:
-    """List the ready-made queries."""
-    for name, query in all_queries().items():
+def _queries(options: argparse.Namespace) -> None:
+    """List the ready-made queries, and the parameters that can be set."""
+    for name, query in catalog.all_queries().items():
         print(f"{name}: {query.__doc__.splitlines()[0]}")
-    return 0
+        for parameter in catalog.settable(query).values():
+            print(f"    {parameter.name}={parameter.default}")
 
 
 def _session() -> SparkSession:
@@ -95,12 +138,20 @@ def _report(outcomes: Mapping[str, Outcome]) -> int:
     return 0 if all(outcome.succeeded for outcome in outcomes.values()) else 1
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--raw": {"required": True, "help": "folder with claims/, members/ and providers/ CSVs"},
         "--clean": {"required": True, "help": "folder of the clean zone"},
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
         "--data": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
+        "--inbox": {"required": True, "help": "folder in which the files arrive"},
         "--run-time": {
             "type": datetime.fromisoformat,
             "default": datetime.now(UTC).replace(tzinfo=None),
@@ -112,23 +163,32 @@ def _parser() -> argparse.ArgumentParser:
             "help": "whether a failing test holds back the marts (default: error)",
         },
         "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of merging"},
+        "--interval": {"help": "such as '1 minute', to keep running (default: stop when caught up)"},
+        "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size to aim for"},
         "--output": {"help": "new folder for the result, as Parquet (default: show some rows)"},
-        "name": {"choices": list(all_queries()), "metavar": "name", "help": "see 'queries'"},
+        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
+        "name": {"choices": list(catalog.all_queries()), "metavar": "name", "help": "see 'queries'"},
+        "job": {"choices": list(STREAMS), "help": "what to keep current"},
+        "statement": {"help": "a query that names the tables, such as fct_claims"},
+    }
+    commands = {
+        "clean": (_clean, "--raw", "--clean", "--run-time"),
+        "load": (_load, "--clean", "--warehouse"),
+        "build": (_build, "--warehouse", "--run-time", "--severity", "--full-refresh"),
+        "daily": (_daily, "--raw", "--clean", "--warehouse", "--run-time", "--severity"),
+        "backfill": (_backfill, "--data", "--warehouse"),
+        "repair": (_repair, "--data", "--warehouse", "--output"),
+        "stream": (_stream, "job", "--inbox", "--warehouse", "--interval"),
+        "compact": (_compact, "--warehouse", "--file-bytes"),
+        "sql": (_sql, "statement", "--warehouse", "--output"),
+        "query": (_query, "name", "--data", "--set", "--output"),
+        "queries": (_queries,),
     }
     parser = argparse.ArgumentParser(prog="claimflow", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command: Callable[[argparse.Namespace], int], *flags: str) -> None:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    subparsers = parser.add_subparsers(required=True)
+    for name, (command, *flags) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for flag in flags:
             subparser.add_argument(flag, **arguments[flag])
-
-    add("clean", _clean, "--raw", "--clean", "--run-time")
-    add("load", _load, "--clean", "--warehouse")
-    add("build", _build, "--warehouse", "--run-time", "--severity", "--full-refresh")
-    add("daily", _daily, "--raw", "--clean", "--warehouse", "--run-time", "--severity")
-    add("backfill", _backfill, "--data", "--warehouse")
-    add("query", _query, "name", "--data", "--output")
-    add("queries", _queries)
     return parser

@@ -7,6 +7,7 @@ handful of coefficients weighs them against the amount billed.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from claimflow.functions.claims import is_high_value
 from claimflow.functions.money import or_zero
 from claimflow.operators.joins import lookup
+from claimflow.schemas import CLAIM_LOADS
+from claimflow.session import side_by_side
 from claimflow.sources.files import RecordLog
 from claimflow.sources.scratch import materialize
 
 # Per factor: the number of its own claims that weigh as much as the overall mean.
 PRIOR_CLAIMS = {"provider_id": 8, "diagnosis": 20, "member_id": 40}
-FEATURES = [*(f"{factor}_effect" for factor in PRIOR_CLAIMS), "log_amount", "unbilled", "high_value"]
+FEATURES = [*(f"{name}_effect" for name in PRIOR_CLAIMS), "log_amount", "unbilled", "high_value"]
 
 # Just enough to keep the fit defined when a feature is constant or separates the labels.
 _RIDGE = 1e-4
@@ -37,18 +40,18 @@ class ClaimModel:
     def fit(self, claims: DataFrame, family: str) -> None:
         """Learn the claims' ``label``: 0 or 1 for ``binomial``, any number for ``gaussian``.
 
-        The folder must not hold a model yet. If all labels are equal, the model predicts that
-        value, and without any claims it predicts 0.
+        The claims are read several times, so they should be stored ones. The folder must not hold
+        a model yet. If all labels are equal, the model predicts that value, and without any claims
+        it predicts 0.
         """
-        columns = claims.select(*PRIOR_CLAIMS, "amount", F.col("label").cast("double"))
-        training = materialize(columns, "training")
-        mean, varies = training.agg(or_zero(F.avg("label")), F.min("label") < F.max("label")).first()
+        label = F.col("label")
+        training = claims.select(*PRIOR_CLAIMS, "amount", label.cast("double"))
+        mean, varies = training.agg(or_zero(F.avg(label)), F.min(label) < F.max(label)).first()
         parameters = {"family": family, "mean": mean}
         if varies:
-            training = training.withColumn("own", F.col("label") - mean)
-            for factor in PRIOR_CLAIMS:
-                figures = F.count("*").alias("seen"), F.sum("own").alias("deviation")
-                training.groupBy(factor).agg(*figures).write.parquet(f"{self.folder}/{factor}")
+            training = training.withColumn("own", label - mean)
+            describe = partial(self._store_statistics, training)
+            side_by_side(self.spark, [partial(describe, factor) for factor in PRIOR_CLAIMS])
             parameters |= _regress(self._with_features(training, leave_own_out=True), family)
         self._parameters.write(1, parameters)
 
@@ -66,13 +69,18 @@ class ClaimModel:
     def _parameters(self) -> RecordLog:
         return RecordLog(self.spark, f"{self.folder}/parameters")
 
+    def _store_statistics(self, training: DataFrame, factor: str) -> None:
+        figures = F.count("*").alias("seen"), F.sum("own").alias("deviation")
+        training.groupBy(factor).agg(*figures).write.parquet(f"{self.folder}/{factor}")
+
     def _with_features(self, claims: DataFrame, leave_own_out: bool = False) -> DataFrame:
         """Add the features. A training claim must not find its own label in its statistics."""
         seen, deviation = or_zero("seen"), or_zero("deviation")
         if leave_own_out:
             seen, deviation = seen - 1, deviation - F.col("own")
         for factor, prior in PRIOR_CLAIMS.items():
-            statistics = self.spark.read.parquet(f"{self.folder}/{factor}")
+            layout = f"{factor} {CLAIM_LOADS[factor]}, seen bigint, deviation double"
+            statistics = self.spark.read.schema(layout).parquet(f"{self.folder}/{factor}")
             claims = (
                 lookup(claims, statistics, [factor])
                 .withColumn(f"{factor}_effect", deviation / (seen + prior))

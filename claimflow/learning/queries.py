@@ -11,7 +11,7 @@ from claimflow.learning import decisions, forecasts, fraud, segments
 from claimflow.learning.claim_model import ClaimModel
 from claimflow.models.staging import read_claims, read_providers
 from claimflow.rules import DECIDED, REFUSED
-from claimflow.sources.scratch import scratch_folder
+from claimflow.sources.scratch import materialize, scratch_folder
 
 SCORED_FROM = date(2025, 7, 1)
 
@@ -70,6 +70,7 @@ def provider_fraud_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(claims: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The dated claims before a day, and those from that day on."""
+    """The dated claims before a day, and those from that day on, stored for repeated reading."""
+    stored = materialize(claims.drop("paid_amt", "ingestion_ts"), "claims")
     earlier = F.col("claim_ts") < moment(day)
-    return claims.where(earlier), claims.where(~earlier)
+    return stored.where(earlier), stored.where(~earlier)

@@ -9,7 +9,7 @@ from claimflow.functions.claims import CLAIM_MONTH
 from claimflow.functions.dates import moment
 from claimflow.functions.money import rounded_ratio
 from claimflow.models.staging import current_claims, stage_claims
-from claimflow.operators.frames import differences
+from claimflow.operators.frames import same_rows
 from claimflow.operators.merge import merge
 from claimflow.sources.table import Table
 
@@ -90,7 +90,7 @@ def repair_fact(table: Table, loads: DataFrame) -> DataFrame:
     damaged = table.version().number
     merge_loads(table, loads)
     expected = fact_rows(current_claims(loads)).select(*FACT_COLUMNS)
-    if not differences(read_fact(table), expected).isEmpty():
+    if not same_rows(read_fact(table), expected):
         raise ValueError(f"{table.path} differs from its source even after repair; refresh it")
 
     shown = ("ingestion_ts", "status", "paid_amt")

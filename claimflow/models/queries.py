@@ -18,6 +18,16 @@ def staging_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_claims(staging.read_claims(spark, data_dir))
 
 
+def staging_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest member extract, row for row, with the year and month of enrolment."""
+    return staging.stage_members(latest_load(read_input(spark, data_dir, "member_loads")))
+
+
+def staging_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest provider extract, row for row, with the year and month in which each joined."""
+    return staging.stage_providers(latest_load(read_input(spark, data_dir, "provider_loads")))
+
+
 def fct_claims_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the claims fact from scratch, and read it back."""
     table = fact.fact_table(spark, scratch_folder(spark, "fct_claims"))
@@ -61,8 +71,8 @@ def dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers of the latest load, with claim count, mean turnaround and risk flag."""
-    providers = staging.stage_providers(latest_load(read_input(spark, data_dir, "provider_loads")))
-    return marts.provider_dimension(providers, fact.fact_rows(staging.read_claims(spark, data_dir)))
+    claims = fact.fact_rows(staging.read_claims(spark, data_dir))
+    return marts.provider_dimension(staging_providers(spark, data_dir), claims)
 
 
 def fct_member_claims_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,6 @@ def with_member_version(claims: DataFrame, history: DataFrame) -> DataFrame:
         claims.select("claim_id", "member_id", "claim_ts", "paid_amt"),
         history.select("member_id", "age", "state", VALID_FROM, VALID_TO),
         "member_id",
-        event_id="claim_id",
         event_time="claim_ts",
         valid_from=VALID_FROM,
         valid_to=VALID_TO,

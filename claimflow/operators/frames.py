@@ -1,7 +1,7 @@
-"""Operators on the shape of a DataFrame: column names, order and types, unions and differences."""
+"""Operators on the shape of a DataFrame: column names, order and types, unions and comparison."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -50,11 +50,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows that the two sides don't have equally often, with the left side's ``surplus``."""
-    sides = [left.withColumn("surplus", F.lit(1)), right.withColumn("surplus", F.lit(-1))]
-    balance = union_all(sides).groupBy(*left.columns).agg(F.sum("surplus").alias("surplus"))
-    return balance.where("surplus != 0")
+def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Several frames as one, each with its name in a first column called ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both sides have the same rows equally often, judged by a sum of 64-bit row hashes.
+
+    Unlike a difference of the two, this shuffles no rows.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*left.columns, *[F.isnull(name) for name in left.columns])
+    summand = row_hash.cast("decimal(20,0)")
+    sides = [left.select(summand.alias("hash")), right.select((-summand).alias("hash"))]
+    return not union_all(sides).agg(F.sum("hash")).first()[0]
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], layout: Layout) -> DataFrame:

@@ -19,13 +19,15 @@ UPDATED_AT = "dbt_updated_at"
 VALID_FROM = "dbt_valid_from"
 VALID_TO = "dbt_valid_to"
 
+# Closed versions are stored apart, so that a new load neither reads nor rewrites them.
+OPEN_OR_CLOSED = ("is_current",)
 _OPEN = "is_current=Y"
 _CLOSED = "is_current=N"
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
-    """A stored history. Closed versions lie apart, so a new load neither reads nor rewrites them."""
-    return Table(spark, path, ["is_current"])
+    """The stored history at ``path``."""
+    return Table(spark, path, OPEN_OR_CLOSED)
 
 
 def last_load(table: Table) -> datetime | None:
@@ -82,15 +84,16 @@ class History:
             known = table.read([_OPEN]).select(*loads.columns)
             table.replace(self.versions(known.unionByName(loads)), [_OPEN], notes)
 
-    def restate(self, table: Table, late_rows: DataFrame, all_loads: DataFrame) -> None:
+    def restate(self, table: Table, late_rows: DataFrame, received: DataFrame) -> None:
         """Rebuild the versions of the keys in ``late_rows``, which may precede applied loads.
 
-        A late row can split a version or remove one, so this needs ``all_loads``: every row
-        received so far, the late ones included.
+        A late row can split a version or remove one, so this needs the rows ``received`` so far,
+        the late ones included. Stored versions stand in for loads from before those were kept.
         """
-        keys = late_rows.select(self.key).distinct()
-        rebuilt = self.versions(lookup(all_loads, keys, [self.key], "semi"))
-        others = table.read().join(keys, self.key, "anti")
+        keys, stored = late_rows.select(self.key).distinct(), table.read()
+        known = received.unionByName(stored.select(*received.columns))
+        rebuilt = self.versions(lookup(known, keys, [self.key], "semi"))
+        others = stored.join(keys, self.key, "anti")
         (newest,) = late_rows.agg(F.max("ingestion_ts")).first()
         if newest:
             notes = {"last_load": max(newest, last_load(table) or newest).isoformat()}

@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.keys import hash_bucket
-from claimflow.operators.frames import union_all
-from claimflow.operators.ordered import previous, scan_groups
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with at most one row per key. A null key matches a null key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join rows to a table in which each finds at most one match. A null key matches a null key.
 
     There is no broadcast hint, since dimensions grow with the data: Spark broadcasts the table if
     its size allows, and otherwise shuffles both sides and splits the partitions of hot keys. It
@@ -20,30 +24,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if where is not None:
+        matches.append(where)
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, size: str, rows_per_salt: int = 128
-) -> DataFrame:
-    """An inner join of two sides that may both have many rows per key.
-
-    Both carry a ``size`` column that bounds the key's number of right rows. Those are dealt into
-    salts and each left row visits every salt, so no shuffled row meets many more than
-    ``rows_per_salt`` others, and a large key's output is spread over many tasks.
-    """
-    salts = F.ceil(F.col(size) / rows_per_salt).cast("int")
-    dealt = right.withColumn("_salt", hash_bucket(salts, *right.columns)).drop(size)
-    visiting = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(size)
-    return visiting.join(dealt, [key, "_salt"]).drop("_salt")
-
-
 def as_of_join(
     events: DataFrame,
     versions: DataFrame,
     key: str,
     *,
-    event_id: str,
     event_time: str,
     valid_from: str,
     valid_to: str,
@@ -51,27 +41,24 @@ def as_of_join(
     """Give each event the columns of the version of its key that was valid at its time, or nulls.
 
     A version is valid from ``valid_from`` until just before ``valid_to``, and those of a key don't
-    overlap. Instead of pairing every event with every version, both are put on one timeline and
-    each version is carried forward, so the work is linear however many of each a key has.
+    overlap. The periods are tested inside the join, so no pair of an event and another version is
+    ever produced. A history has at most one version per key and load, however large the data.
     """
-    attributes = [name for name in versions.columns if name != key]
-    starts = versions.where(F.col(key).isNotNull()).select(
-        key,
-        F.col(valid_from).alias("_time"),
-        F.lit(False).alias("_is_event"),
-        F.col(valid_from).cast("string").alias("_id"),
-        F.struct(*attributes).alias("_version"),
-    )
-    stamped = events.withColumns(
-        {"_time": F.col(event_time), "_is_event": F.lit(True), "_id": F.col(event_id).cast("string")}
-    )
-    timeline = scan_groups(
-        union_all([stamped, starts]),
-        [key],
-        ["_time", "_is_event", "_id"],
-        {"_latest": previous("_version")},
-    )
-    end = F.col("_latest")[valid_to]
-    valid = F.when(end.isNull() | (end > F.col("_time")), F.col("_latest"))
-    matched = timeline.where("_is_event").select(*events.columns, valid.alias("_valid"))
-    return matched.select(*events.columns, "_valid.*")
+    time, end = F.col(event_time), F.col(valid_to)
+    is_valid = (F.col(valid_from) <= time) & (end.isNull() | (time < end))
+    return lookup(events, versions.where(F.col(key).isNotNull()), [key], where=is_valid)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, size: str, rows_per_salt: int = 128
+) -> DataFrame:
+    """An inner join of two sides that may both have many rows per key.
+
+    Both carry a ``size`` column that bounds the key's number of right rows. Those are dealt into
+    salts and each left row visits every salt, so no shuffled row meets many more than
+    ``rows_per_salt`` others, and a large key's output is spread over many tasks.
+    """
+    salts = F.ceil(F.col(size) / rows_per_salt).cast("int")
+    dealt = right.withColumn("_salt", hash_bucket(salts, *right.columns)).drop(size)
+    visiting = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(size)
+    return visiting.join(dealt, [key, "_salt"]).drop("_salt")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.keys import hash_bucket
-from claimflow.operators.frames import union_all
 from claimflow.operators.latest import greatest_per_key
 from claimflow.sources.table import Table
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 def merge(
     table: Table, batch: DataFrame, key: str, order: Sequence[str], keep: Sequence[str] = ()
@@ -22,8 +23,9 @@ def merge(
     inserted. Nothing is deleted.
 
     The rows that really change are worked out first, and stored. That reads only the columns needed
-    to compare, unless the table tracks its changes. Then just the partitions that those rows enter
-    or leave are rewritten. Every join is between unique keys, so none can be skewed.
+    to compare, unless the table tracks its changes. Then just the partitions that lose a row are
+    rewritten; one that only gains rows gets a further file. Every join is between unique keys, so
+    none can be skewed.
     """
     incoming = greatest_per_key(batch, [key], order)
     if not table.exists():
@@ -42,11 +44,12 @@ def merge(
         .select("before", F.struct(*stored.columns).alias("after"))
     )
 
-    added, replaced = rows_added(changes), rows_replaced(changes)
-    touched = table.partitions_of(union_all([added, replaced]))
-    if touched:
-        unchanged = table.read(touched).join(replaced.select(key), key, "anti")
-        table.replace(added.unionByName(unchanged), touched, changes=staged)
+    replaced = rows_replaced(changes)
+    outdated = table.partitions_of(replaced)
+    if outdated or not changes.isEmpty():
+        unchanged = table.read(outdated).join(replaced.select(key), key, "anti")
+        rows = rows_added(changes).unionByName(unchanged)
+        table.replace(rows, outdated, changes=[staged] if table.track_changes else None)
 
 
 def rows_added(changes: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     table.append(fresh)
 
 
-def compact(table: Table, target_file_bytes: int) -> None:
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions that have more files than their size calls for; no row changes."""
     sizes = (
         table.data_files()
@@ -87,4 +90,4 @@ def compact(table: Table, target_file_bytes: int) -> None:
     files = F.create_map(*[F.lit(value) for entry in wanted.items() for value in entry])
     file_number = hash_bucket(files[table.partition_name()], *rows.columns)
     laid_out = rows.repartition(sum(wanted.values()), *table.partition_by, file_number)
-    table.replace(laid_out, wanted, rebalance=False)
+    table.replace(laid_out, wanted, changes=[], rebalance=False)

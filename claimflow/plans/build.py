@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from claimflow.models import fact, marts, snapshots, staging
 from claimflow.operators.latest import latest_load
 from claimflow.plans.journal import BUILT, Journal, Outcome
-from claimflow.plans.warehouse import Sources, Warehouse
 from claimflow.quality.checks import verdict
 from claimflow.quality.warehouse import FACT_TESTS
+from claimflow.warehouse import Sources, Warehouse
 
 # The stored nodes in the order in which they are built, each with the nodes that it needs. Those
 # of one layer are independent, and run side by side.
@@ -50,8 +50,7 @@ def build_warehouse(
     nodes = _Nodes(warehouse, sources, staged["staging_providers"], severity, full_refresh)
     for layer in LAYERS:
         journal.run({name: getattr(nodes, name) for name in layer}, needs=layer)
-        for name in filter(journal.finished, layer):
-            warehouse.read(name).createOrReplaceTempView(name)
+        warehouse.publish(*filter(journal.finished, layer))
     return journal.attempted
 
 

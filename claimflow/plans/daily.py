@@ -11,9 +11,10 @@ from claimflow.models import fact, snapshots, staging
 from claimflow.operators.frames import union_all
 from claimflow.plans.build import build_warehouse
 from claimflow.plans.cleaning import Delivery, clean_delivery
-from claimflow.plans.journal import Outcome, combined, side_by_side
+from claimflow.plans.journal import Journal, Outcome, combined
 from claimflow.plans.loading import clean_folders, load_warehouse
-from claimflow.plans.warehouse import Warehouse
+from claimflow.session import side_by_side
+from claimflow.warehouse import Warehouse
 
 # The tables that take their rows from a delivery, and the id of each.
 _ID_COLUMNS = {
@@ -61,7 +62,7 @@ def run_daily(
     def load() -> Outcome:
         return combined(load_warehouse(warehouse, clean_folders(clean_dir)))
 
-    journal = warehouse.journal(run_id(run_time), stop_after)
+    journal = Journal(warehouse, run_id(run_time), stop_after)
     journal.run({"clean": clean})
     journal.run({"load": load})
     if not journal.stopped:

@@ -1,17 +1,16 @@
 """How the steps of a job ended, and the durable record that lets a stopped run resume."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from claimflow.quality.checks import PASS, WARN
+from claimflow.session import side_by_side
 from claimflow.sources.files import RecordLog
+from claimflow.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,20 +32,12 @@ class Outcome:
 
 
 Step = Callable[[], Outcome]
-Result = TypeVar("Result")
 
 
 class StepError(RuntimeError):
     """Steps ended in an error, so the run can't go on. Holds the message of each, by name."""
 
 
-def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent pieces of Spark work at the same time, so that they share the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-    return [task.result() for task in running]
-
-
 def attempt_all(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, Outcome]:
     """Run independent steps. An exception becomes an ERROR outcome and doesn't stop the others."""
 
@@ -82,9 +73,9 @@ class Journal:
     With ``stop_after``, no step is started that comes after the one of that name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stop_after: str | None = None):
-        self._spark = spark
-        self._log = RecordLog(spark, folder)
+    def __init__(self, warehouse: Warehouse, run_id: str, stop_after: str | None = None):
+        self._spark = warehouse.spark
+        self._log = RecordLog(warehouse.spark, f"{warehouse.location}/_runs/{run_id}")
         self._entries = self._log.last_number()
         self._stop_after = stop_after
         self.stopped = False

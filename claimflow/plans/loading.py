@@ -5,9 +5,9 @@ from functools import partial
 
 from claimflow.operators.frames import normalise_names, type_untyped_columns
 from claimflow.plans.journal import BUILT, Outcome, attempt_all
-from claimflow.plans.warehouse import SOURCE_TABLES, Warehouse
 from claimflow.sources.clean_zone import read_folder
 from claimflow.sources.table import Table
+from claimflow.warehouse import SOURCE_TABLES, Warehouse
 
 
 def clean_folders(clean_dir: str) -> dict[str, str]:
@@ -32,6 +32,7 @@ def load_warehouse(warehouse: Warehouse, folders: Mapping[str, str]) -> dict[str
     A table whose load fails keeps its earlier rows, and doesn't stop the others.
     """
     loads = {
-        name: partial(load_folder, folder, warehouse.table(name)) for name, folder in folders.items()
+        name: partial(load_folder, folder, warehouse.table(name))
+        for name, folder in folders.items()
     }
     return attempt_all(warehouse.spark, loads)

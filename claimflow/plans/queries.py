@@ -11,13 +11,15 @@ from claimflow.functions.claims import CLAIM_MONTH, claim_month
 from claimflow.models.staging import read_claims
 from claimflow.operators.frames import small_frame, union_all
 from claimflow.operators.latest import loaded_between
+from claimflow.operators.merge import TARGET_FILE_BYTES
 from claimflow.plans import cleaning, daily, loading, partitions
 from claimflow.plans.build import build_warehouse
-from claimflow.plans.journal import side_by_side
-from claimflow.plans.warehouse import SOURCE_TABLES, Sources, Warehouse
+from claimflow.plans.journal import Journal
+from claimflow.session import side_by_side
 from claimflow.sources import clean_zone, raw_zone
 from claimflow.sources.inputs import read_delivery, read_input
 from claimflow.sources.scratch import scratch_folder
+from claimflow.warehouse import SOURCE_TABLES, Sources, Warehouse, scratch_warehouse
 
 RUN_TIME = datetime(2025, 11, 8, 6)
 
@@ -58,7 +60,7 @@ def warehouse_load_job(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Clean the delivery, load it into the source tables, and count each column's nulls there."""
-    warehouse, clean_dir = _new_warehouse(spark), scratch_folder(spark, "clean")
+    warehouse, clean_dir = scratch_warehouse(spark), scratch_folder(spark, "clean")
     cleaning.clean_delivery(spark, partial(read_delivery, spark, data_dir), clean_dir, run_time)
     loading.load_warehouse(warehouse, loading.clean_folders(clean_dir))
     return union_all(warehouse.null_counts(name) for name in SOURCE_TABLES)
@@ -71,12 +73,12 @@ def warehouse_build(
 
     There is one attempt per severity, and each deals only with what the earlier ones left undone.
     """
-    warehouse = _new_warehouse(spark)
+    warehouse = scratch_warehouse(spark)
     names = ("claim_loads", "member_loads", "provider_loads")
     sources = Sources(*[read_input(spark, data_dir, name) for name in names])
     report = []
     for attempt, severity in enumerate(severities, start=1):
-        outcomes = build_warehouse(warehouse, sources, warehouse.journal("first-build"), severity)
+        outcomes = build_warehouse(warehouse, sources, Journal(warehouse, "first-build"), severity)
         report += [(attempt, node, done.status, done.rows) for node, done in outcomes.items()]
     layout = {"attempt": "int", "node": "string", "status": "string", "row_count": "bigint"}
     return small_frame(spark, report, layout)
@@ -118,7 +120,7 @@ def clean_zone_append_compact(
     spark: SparkSession,
     data_dir: str,
     run_dates: Sequence[date] = (date(2025, 1, 1), date(2025, 10, 1)),
-    target_file_bytes: int = 128 * 2**20,
+    target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Append the loads run by run, retry the last run, compact the files, and report each month."""
     loads = read_input(spark, data_dir, "claim_loads")
@@ -152,14 +154,10 @@ def _clean_one(
     return stored
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
 def _run_on_past_loads(
     spark: SparkSession, data_dir: str, run_time: datetime, stops: Sequence[str | None]
 ) -> Warehouse:
-    warehouse, clean_dir = _new_warehouse(spark), scratch_folder(spark, "clean")
+    warehouse, clean_dir = scratch_warehouse(spark), scratch_folder(spark, "clean")
     past = [read_input(spark, data_dir, name) for name in ("claim_loads", "member_loads")]
     daily.backfill(warehouse, *past)
     delivery = partial(read_delivery, spark, data_dir)

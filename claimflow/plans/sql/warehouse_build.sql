@@ -2,9 +2,8 @@ WITH tests AS (
     SELECT sum(failures)::BIGINT AS failures FROM ${fct_claims_tests}
 ), independent (node, row_count) AS (
     SELECT 'staging_claims', count(*) FROM ${staging_claims}
-    UNION ALL SELECT 'staging_providers', count(*) FROM ${listed_providers}
-    UNION ALL SELECT 'staging_members', count(*) FROM member_loads
-        WHERE ingestion_ts = (SELECT max(ingestion_ts) FROM member_loads)
+    UNION ALL SELECT 'staging_providers', count(*) FROM ${staging_providers}
+    UNION ALL SELECT 'staging_members', count(*) FROM ${staging_members}
     UNION ALL SELECT 'fct_claims', count(*) FROM ${fct_claims_full_refresh}
     UNION ALL SELECT 'members_snapshot', count(*) FROM ${members_snapshot}
     UNION ALL SELECT 'dim_members', count(*) FROM ${dim_members}

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.dates import hours_between, moment
 from claimflow.functions.money import exact, or_zero, total
-from claimflow.operators.frames import decimals_to_doubles, union_all
+from claimflow.operators.frames import decimals_to_doubles, labelled, union_all
 from claimflow.operators.latest import one_per_load
 from claimflow.quality.checks import pass_or_fail
 
 
-def labelled(label: str, reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Several reports as one, each with its name in a first column called ``label``."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in reports.items())
-
-
 def orphan_keys(claims: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The non-null ids that claims use but their dimension lacks, with their claims and money.
 
@@ -96,6 +91,33 @@ def freshness(
     )
 
 
+def volume_anomalies(loads: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
+    """Every day between the first load and the last, with its rows and whether that is usual.
+
+    Usual is the median of the same weekday in the ``weeks`` before. A day is MISSING without rows,
+    and LOW or HIGH if it is off by more than ``factor``. The windows see one row per day.
+    """
+    day, received = F.col("load_date"), F.col("row_count")
+    through = F.coalesce(F.lead(day).over(Window.orderBy(day)) - 1, day)
+    days = (
+        loads.groupBy(F.to_date("ingestion_ts").alias("load_date"))
+        .count()
+        .withColumn("days", F.sequence(day, through))
+        .select(F.posexplode("days").alias("days_since_load", "load_date"), "count")
+        .select(day, F.expr("if(days_since_load = 0, count, 0) AS row_count"))
+    )
+    earlier = Window.partitionBy(F.dayofweek(day)).orderBy(day).rowsBetween(-weeks, -1)
+    usual = F.col("usual_rows")
+    status = (
+        F.when(received == 0, "MISSING")
+        .when(received * factor < usual, "LOW")
+        .when(received > usual * factor, "HIGH")
+        .otherwise("NORMAL")
+    )
+    compared = days.withColumn("usual_rows", F.percentile(received, 0.5).over(earlier))
+    return compared.withColumn("status", status)
+
+
 def merge_effects(loads: DataFrame) -> DataFrame:
     """What each claim load does to the fact: inserts, real updates, idle rows and paid money.
 

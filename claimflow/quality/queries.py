@@ -9,8 +9,9 @@ from claimflow.models import marts
 from claimflow.models.clean import clean_claims
 from claimflow.models.fact import fact_rows
 from claimflow.models.staging import read_claims
+from claimflow.operators.frames import labelled
 from claimflow.operators.latest import latest_load
-from claimflow.quality import deliveries, loads, warehouse
+from claimflow.quality import deliveries, loads, preview, warehouse
 from claimflow.sources.inputs import read_input
 from claimflow.sources.scratch import materialize, scratch_folder
 
@@ -27,8 +28,7 @@ def raw_claims_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonpositive_amount_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean claims bill nothing or less, with ten examples."""
-    claims = clean_claims(read_input(spark, data_dir, "raw_claims"), datetime.now())
-    return deliveries.nonpositive_amounts(claims)
+    return deliveries.nonpositive_amounts(_delivered_claims(spark, data_dir))
 
 
 def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +38,23 @@ def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("reason", "claim_id", "member_id", "amount", "status", "landed_ts")
 
 
+def delivery_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: which claims the delivery would insert or update, and in which columns."""
+    return preview.merge_preview(_delivered_claims(spark, data_dir), read_claims(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the delivery's statuses, diagnoses, days and amounts look like those loaded so far."""
+    return preview.drift(_delivered_claims(spark, data_dir), read_claims(spark, data_dir))
+
+
 def source_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and conflicting ids in every member and provider load."""
     keys = {"member_loads": "member_id", "provider_loads": "provider_id"}
     reports = {
         name: loads.key_tests(read_input(spark, data_dir, name), key) for name, key in keys.items()
     }
-    return loads.labelled("table_name", reports)
+    return labelled("table_name", reports)
 
 
 def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +64,7 @@ def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
         name: loads.unaccepted_values(read_input(spark, data_dir, name), column, accepted)
         for name, (column, accepted) in domains.items()
     }
-    return loads.labelled("table_name", reports)
+    return labelled("table_name", reports)
 
 
 def source_freshness(
@@ -65,6 +75,11 @@ def source_freshness(
     return loads.freshness({name: read_input(spark, data_dir, name) for name in names}, check_time)
 
 
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's loaded claim rows against the usual number, to spot lost or doubled deliveries."""
+    return loads.volume_anomalies(read_input(spark, data_dir, "claim_loads"))
+
+
 def claims_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member and provider ids that claims use but the dimensions lack.
 
@@ -108,3 +123,8 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.reconcile_marts(
         fact, marts.member_claims_daily(fact), marts.provider_dimension(providers, fact)
     )
+
+
+def _delivered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean claims of the delivery, if it were cleaned now."""
+    return clean_claims(read_input(spark, data_dir, "raw_claims"), datetime.now())

@@ -1,9 +1,14 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use, and sharing it between jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits hot join keys and hot output partitions.
@@ -21,3 +26,10 @@ def get_session(
     """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` are the cluster's."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent pieces of Spark work at the same time, so that they share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in running]

@@ -15,9 +15,14 @@ LAYOUTS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet(input_path(data_dir, name))
 
 
 def read_delivery(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

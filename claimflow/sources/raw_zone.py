@@ -1,7 +1,8 @@
 """The raw zone: one folder of headered CSV files per dataset, as the senders delivered them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from claimflow.functions.text import is_blank, parse_field
 from claimflow.schemas import DATASET_FIELDS, Layout, ddl
@@ -11,28 +12,39 @@ from claimflow.sources import files
 SUFFIX = ".csv"
 
 
-def read_csv_folder(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The records of a folder's CSV files, with the time each file arrived as ``landed_ts``.
+def read_records(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], layout: Layout
+) -> DataFrame:
+    """The records of headered CSV files, with the time each file arrived as ``landed_ts``.
 
     Fields map to the layout by position, whatever the header says. Missing fields are null and
     extra ones are cut off. Numbers are read as text first, so a bad one costs only its own field.
-    A missing folder is an error; a folder without CSV files has no records.
     """
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    pattern = f"{folder}/*{SUFFIX}"
     fields = (
-        spark.read.schema(ddl(dict.fromkeys(layout, "string")))
+        reader.schema(ddl(dict.fromkeys(layout, "string")))
         .options(header=True, mode="PERMISSIVE", escape='"', recursiveFileLookup=True)
-        .csv([pattern] if files.count_matching(spark, pattern) else [])
+        .csv(paths)
     )
     typed = [parse_field(name, kind).alias(name) for name, kind in layout.items()]
     return fields.select(*typed, _arrival_time().alias("landed_ts"))
 
 
+def finished_uploads(folder: str) -> str:
+    """The glob pattern of the files in a dataset's folder that are ready to be read."""
+    return f"{folder}/*{SUFFIX}"
+
+
 def read_dataset(spark: SparkSession, raw_dir: str, dataset: str) -> DataFrame:
-    """The delivered ``claims``, ``members`` or ``providers``, with their declared layout."""
-    return read_csv_folder(spark, f"{raw_dir}/{dataset}", DATASET_FIELDS[dataset])
+    """The delivered ``claims``, ``members`` or ``providers``, with their declared layout.
+
+    A missing folder is an error; a folder without CSV files has no records.
+    """
+    folder = f"{raw_dir}/{dataset}"
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    uploads = finished_uploads(folder)
+    paths = [uploads] if files.count_matching(spark, uploads) else []
+    return read_records(spark.read, paths, DATASET_FIELDS[dataset])
 
 
 def restore_files(

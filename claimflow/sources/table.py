@@ -32,8 +32,8 @@ class Version:
     schema: dict | None = None
     # Per write folder: its partition folders, and whether each still belongs to the table.
     writes: dict[str, dict[str, bool]] = field(default_factory=dict)
-    # The folder with the row changes that led to this version, if they were recorded.
-    changes: str | None = None
+    # The folders with the row changes that led to this version; None if they weren't recorded.
+    changes: Sequence[str] | None = None
     # What jobs need to remember together with the rows, such as the last load applied.
     notes: dict = field(default_factory=dict)
 
@@ -80,7 +80,7 @@ class Table:
             return None
         row = StructType.fromJson(self.version(through).schema)
         reader = self.spark.read.schema(StructType().add("before", row).add("after", row))
-        return reader.parquet(*[f"{self.path}/{state.changes}" for state in states])
+        return reader.parquet(*[f"{self.path}/{name}" for state in states for name in state.changes])
 
     def data_files(self) -> DataFrame:
         """One row per data file, with its partition columns and its ``length`` in bytes."""
@@ -103,7 +103,7 @@ class Table:
             return [path.rpartition("/")[2] for path in paths]
 
         folders = [*found("write=*"), *(f"_changes/{name}" for name in found("_changes/*"))]
-        unused = set(folders) - {*state.writes, state.changes}
+        unused = set(folders) - {*state.writes, *(state.changes or ())}
         for write, parts in state.writes.items():
             unused |= {f"{write}/{part}" for part, live in parts.items() if not live}
         return sorted(f"{self.path}/{folder}" for folder in unused)
@@ -140,7 +140,7 @@ class Table:
         partitions: Collection[str] | None,
         notes: Mapping | None = None,
         *,
-        changes: str | None = None,
+        changes: Sequence[str] | None = None,
         rebalance: bool = True,
     ) -> None:
         """In one step, drop ``partitions`` (None for everything) and add ``rows``.
@@ -168,7 +168,7 @@ class Table:
             number,
             schema,
             {write: parts for write, parts in writes.items() if any(parts.values())},
-            changes if self.track_changes else None,
+            changes,
             {**kept.notes, **(notes or {})},
         )
         self._log.write(number, asdict(version))

@@ -1,16 +1,21 @@
-"""A folder in which Parquet files arrive, read as a stream."""
+"""A folder in which files arrive, read as a stream."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from claimflow.functions.keys import hash_bucket
 from claimflow.schemas import Layout, ddl
-from claimflow.sources import files
+from claimflow.sources import files, raw_zone
+from claimflow.sources.inputs import input_path, read_input
 from claimflow.sources.scratch import scratch_folder
 
+# The number of batches in which a backfill takes in the past.
+BACKFILL_BATCHES = 3
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,14 +32,12 @@ class Feed:
     interval: str | None = None
 
     def read(self, layout: Layout) -> DataFrame:
-        """The rows of new files, as a stream with the declared layout."""
-        return (
-            self.spark.readStream.schema(ddl(layout))
-            .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-            # By default Spark ignores a file that is a week older than the newest one it has seen.
-            .option("maxFileAge", "36500d")
-            .parquet(self.inbox)
-        )
+        """The rows of new Parquet files, as a stream with the declared layout."""
+        return self._reader().schema(ddl(layout)).parquet(self.inbox)
+
+    def read_csv(self, layout: Layout) -> DataFrame:
+        """The records of new CSV files, as a stream; they are read as in the raw zone."""
+        return raw_zone.read_records(self._reader(), raw_zone.finished_uploads(self.inbox), layout)
 
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame], None], mode: str = "append"
@@ -49,17 +52,37 @@ class Feed:
             .start()
         )
 
+    def _reader(self) -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        return self.spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+        )
 
-def replay(rows: DataFrame, job: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
-    """Backfill a streaming job from a table of past rows.
 
-    All rows are dealt into deliveries without regard to time. These land in a new inbox one by one,
-    and after each the job is started from its checkpoint and runs until it has caught up.
+def backfill_feed(spark: SparkSession, inbox: str, waiting_files: int) -> Feed:
+    """A feed with a new checkpoint that takes the files waiting in ``inbox`` in a few batches."""
+    per_batch = max(1, math.ceil(waiting_files / BACKFILL_BATCHES))
+    return Feed(spark, inbox, scratch_folder(spark, "checkpoint"), per_batch)
+
+
+def replay(
+    spark: SparkSession, data_dir: str, name: str, job: Callable[[Feed], StreamingQuery]
+) -> None:
+    """Backfill a streaming job from all rows of an input table.
+
+    A table of several files is streamed where it lies. A batch can't be less than a file, so any
+    other table is first dealt into deliveries. These land in a new inbox one by one, and after
+    each the job resumes from its checkpoint and runs until it has caught up.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
+    path = input_path(data_dir, name)
+    parts = files.count_matching(spark, f"{path}/*.parquet")
+    if parts >= BACKFILL_BATCHES:
+        job(backfill_feed(spark, path, parts)).awaitTermination()
+        return
+
+    rows, folder = read_input(spark, data_dir, name), scratch_folder(spark, "replay")
     feed = Feed(spark, f"{folder}/inbox", f"{folder}/checkpoint")
-    dealt = rows.withColumn("delivery", hash_bucket(deliveries, *rows.columns))
+    dealt = rows.withColumn("delivery", hash_bucket(BACKFILL_BATCHES, *rows.columns))
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     waiting = files.matching(spark, f"{folder}/waiting/delivery=*")
     if not waiting:

@@ -1,5 +1,6 @@
 """The warehouse's models, kept current from a feed instead of by the daily run."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -13,51 +14,86 @@ from claimflow.models.reporting import with_speciality
 from claimflow.models.snapshots import MEMBER_HISTORY
 from claimflow.models.staging import stage_members
 from claimflow.operators.history import last_load
+from claimflow.operators.latest import last_seen
 from claimflow.operators.merge import merge
 from claimflow.operators.totals import Totals
-from claimflow.sources.table import Table
+from claimflow.session import side_by_side
 from claimflow.streaming.feed import Feed
+from claimflow.warehouse import Warehouse
 
+# Aggregates of the fact that a job keeps current along with it, by the names of their tables.
+Followers = Mapping[str, Totals]
 
-def pick_up_claims(feed: Feed, table: Table) -> StreamingQuery:
-    """Clean arriving raw claims and upsert them into a table partitioned by year and month.
+DAILY_MART: Followers = {"fct_member_claims_daily": marts.MEMBER_DAYS}
+
+
+def provider_risk(providers: DataFrame) -> Followers:
+    """Each billing provider's claim count, turnaround and risk flag, with its speciality."""
+
+    def finish(sums: DataFrame) -> DataFrame:
+        return with_speciality(marts.PROVIDER_TOTALS.finish(sums), providers)
+
+    return {"provider_risk": replace(marts.PROVIDER_TOTALS, finish=finish)}
+
+
+def pick_up_claim_files(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Clean the senders' claims CSV files as they land, and upsert ``clean_claims``."""
+    records = feed.read_csv(schemas.CLAIM_FIELDS)
+    return feed.start(records, partial(upsert_clean_claims, warehouse))
+
+
+def pick_up_claims(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Clean raw claim records that arrive as Parquet, and upsert ``clean_claims``."""
+    return feed.start(feed.read(schemas.RAW_CLAIMS), partial(upsert_clean_claims, warehouse))
+
+
+def upsert_clean_claims(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Clean one batch of delivered records and merge it into ``clean_claims``.
 
     A claim's ``ingestion_ts`` is the time its record landed. Stored and new records compete by the
     cleaning job's own precedence, so a record that is picked up late can't undo a better one.
     """
-    records = clean.standardise_claims(feed.read(schemas.RAW_CLAIMS)).where(clean.is_identified())
+    records = clean.standardise_claims(raw).where(clean.is_identified())
     claims = clean.complete_claims(records, F.col("landed_ts"))
-    precedence = ["ingestion_ts", *clean.TIE_BREAKS]
-    return feed.start(claims, lambda batch: merge(table, batch, "claim_id", precedence))
+    merge(warehouse.table("clean_claims"), claims, "claim_id", ["ingestion_ts", *clean.TIE_BREAKS])
+
+
+def maintain_fact(
+    feed: Feed, warehouse: Warehouse, followers: Followers | None = None
+) -> StreamingQuery:
+    """Merge arriving claim loads into ``fct_claims``; only a later load replaces a claim.
 
+    After each batch, the ``followers`` take in just the claims that changed.
+    """
+    claims = warehouse.table("fct_claims")
+    updates = [
+        partial(totals.follow, warehouse.table(name), claims)
+        for name, totals in (followers or {}).items()
+    ]
 
-def maintain_fact(feed: Feed, claims: Table) -> StreamingQuery:
-    """Merge arriving claim loads into the stored fact; only a later load replaces a claim."""
-    return feed.start(feed.read(schemas.CLAIM_LOADS), partial(fact.merge_loads, claims))
+    def store(batch: DataFrame) -> None:
+        fact.merge_loads(claims, batch)
+        side_by_side(warehouse.spark, updates)
 
+    return feed.start(feed.read(schemas.CLAIM_LOADS), store)
 
-def maintain_daily_mart(feed: Feed, claims: Table, mart: Table) -> StreamingQuery:
-    """Keep the fact and the daily member mart current from arriving claim loads."""
-    return _maintain_totals(feed, claims, marts.MEMBER_DAYS, mart)
 
+def maintain_fact_and_marts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Keep the fact, the daily mart and the risk of providers current from arriving claim loads.
 
-def maintain_provider_risk(
-    feed: Feed, claims: Table, figures: Table, providers: DataFrame
-) -> StreamingQuery:
-    """Keep the fact and each billing provider's claim count, turnaround and risk flag current."""
-    totals = replace(
-        marts.PROVIDER_TOTALS,
-        finish=lambda sums: with_speciality(marts.PROVIDER_TOTALS.finish(sums), providers),
-    )
-    return _maintain_totals(feed, claims, totals, figures)
+    Specialities are those of the loaded ``PROVIDERS`` when the job starts.
+    """
+    providers = last_seen(warehouse.source("PROVIDERS"), "provider_id")
+    return maintain_fact(feed, warehouse, {**DAILY_MART, **provider_risk(providers)})
 
 
-def maintain_member_history(feed: Feed, received: Table, history: Table) -> StreamingQuery:
-    """Keep the member history current from arriving member extracts.
+def maintain_member_history(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Keep ``members_snapshot`` current from arriving member extracts.
 
     A batch that is later than everything applied only meets the open versions. Any other may
-    change the past, so its members are rebuilt from ``received``, which keeps every row.
+    change the past, so its members are rebuilt from ``received_members``, which keeps every row.
     """
+    received, history = warehouse.table("received_members"), warehouse.table("members_snapshot")
 
     def store(batch: DataFrame) -> None:
         received.append(batch)
@@ -68,14 +104,3 @@ def maintain_member_history(feed: Feed, received: Table, history: Table) -> Stre
             MEMBER_HISTORY.advance(history, batch)
 
     return feed.start(stage_members(feed.read(schemas.MEMBER_LOADS)), store)
-
-
-def _maintain_totals(feed: Feed, claims: Table, totals: Totals, target: Table) -> StreamingQuery:
-    """Merge each batch into the fact, and apply just the claims that changed to the totals."""
-    claims = replace(claims, track_changes=True)
-
-    def store(batch: DataFrame) -> None:
-        fact.merge_loads(claims, batch)
-        totals.follow(target, claims)
-
-    return feed.start(feed.read(schemas.CLAIM_LOADS), store)

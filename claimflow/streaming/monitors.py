@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,20 +13,19 @@ from claimflow.operators.frames import union_all
 from claimflow.operators.merge import append_new
 from claimflow.rules import DECIDED, PENDING, SLOW_TURNAROUND_DAYS
 from claimflow.schemas import CLAIM_LOADS
-from claimflow.sources.table import Table
 from claimflow.streaming.feed import Feed
+from claimflow.warehouse import Warehouse
 
 # A row that is loaded more days than this after its claim is late.
 LATE_FILING_DAYS = 30
 
 
-def alert_log(spark: SparkSession, path: str) -> Table:
-    """The stored alerts, by month of load, so that a repeat is only looked for in its own month."""
-    return Table(spark, path, ["load_month"])
+def raise_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Log in ``claim_alerts`` each claim version that is high-value or breaks a money rule, once.
 
-
-def raise_alerts(feed: Feed, log: Table) -> StreamingQuery:
-    """Log each claim version that is high-value or breaks a money rule, once per alert."""
+    The log is stored by month of load, so a repeat is only looked for in its own month.
+    """
+    log = warehouse.table("claim_alerts")
     rules = {
         "HIGH_VALUE": is_high_value(),
         "MISSING_AMOUNT": F.col("amount").isNull(),
@@ -50,8 +49,8 @@ def raise_alerts(feed: Feed, log: Table) -> StreamingQuery:
     )
 
 
-def monitor_loads(feed: Feed, figures: Table) -> StreamingQuery:
-    """Keep rows, money, late rows and incomplete rows per seven days of loads, for every day.
+def monitor_loads(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Keep in ``load_windows`` the rows, money, late and incomplete rows of every seven days.
 
     Spark's state holds one row per calendar day, so it can stay open to rows of any age.
     """
@@ -68,25 +67,17 @@ def monitor_loads(feed: Feed, figures: Table) -> StreamingQuery:
         )
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
-    return feed.start(windows, figures.overwrite, "complete")
-
-
-def watchlist_table(spark: SparkSession, path: str) -> Table:
-    """The stored claims that are overdue or still waiting, the two apart."""
-    return Table(spark, path, ["is_overdue"])
-
-
-def overdue_claims(watchlist: Table) -> DataFrame:
-    """The claims of a watchlist whose decision came, or is now, too late."""
-    return watchlist.read(["is_overdue=Y"]).drop("is_overdue")
+    return feed.start(windows, warehouse.table("load_windows").overwrite, "complete")
 
 
-def watch_decisions(feed: Feed, events: Table, watchlist: Table) -> StreamingQuery:
-    """Keep the list of claims that waited too long from first being pending to the next decision.
+def watch_decisions(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Keep in ``overdue_claims`` those that waited too long from first being pending to a decision.
 
-    Undecided claims wait until the latest load seen. A late pending row can make an earlier
-    decision count, so ``events`` keeps the time of each, and a batch's claims are judged anew.
+    Undecided claims wait until the latest load seen, and are stored beside the overdue ones until
+    their time is up. A late pending row can make an earlier decision count, so ``status_events``
+    keeps the time of each, and a batch's claims are judged anew.
     """
+    events, watchlist = warehouse.table("status_events"), warehouse.table("overdue_claims")
 
     def store(batch: DataFrame) -> None:
         noted = watchlist.version().notes.get("clock", datetime.min.isoformat())

@@ -1,85 +1,85 @@
 """The streaming jobs, backfilled from a data folder; each returns its table as the stream ends."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from claimflow.functions.claims import CLAIM_MONTH
-from claimflow.models import fact, marts
 from claimflow.models.snapshots import member_dimension
 from claimflow.models.staging import read_providers
-from claimflow.operators.history import history_table
+from claimflow.sources import files, raw_zone
 from claimflow.sources.inputs import read_input
 from claimflow.sources.scratch import scratch_folder
-from claimflow.sources.table import Table
 from claimflow.streaming import models, monitors
-from claimflow.streaming.feed import replay
+from claimflow.streaming.feed import Feed, backfill_feed, replay
+from claimflow.warehouse import Warehouse, scratch_warehouse
 
 
 def stream_claims_file_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean claims, upserted from raw claim files as they land."""
-    table = Table(spark, scratch_folder(spark, "clean_claims"), CLAIM_MONTH)
-    raw = read_input(spark, data_dir, "raw_claims")
-    replay(raw, lambda feed: models.pick_up_claims(feed, table))
-    return table.read()
+    """The clean claims, upserted from files of raw claim records as they land."""
+    return _backfill(spark, data_dir, "raw_claims", models.pick_up_claims).read("clean_claims")
+
+
+def stream_claims_csv_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean claims, upserted straight from the senders' CSV files, a few files at a time."""
+    warehouse, raw_dir = scratch_warehouse(spark), scratch_folder(spark, "raw")
+    raw_zone.restore_files(read_input(spark, data_dir, "landing_lines"), raw_dir, "claims")
+    inbox = f"{raw_dir}/claims"
+    waiting = files.count_matching(spark, raw_zone.finished_uploads(inbox))
+    if waiting:
+        feed = backfill_feed(spark, inbox, waiting)
+        models.pick_up_claim_files(feed, warehouse).awaitTermination()
+    else:
+        # Without files there is no batch to create the table.
+        models.upsert_clean_claims(warehouse, raw_zone.read_dataset(spark, raw_dir, "claims"))
+    return warehouse.read("clean_claims")
 
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims fact, merged from loads that arrive repeated and out of order."""
-    claims = _new_fact(spark)
-    replay(_claim_loads(spark, data_dir), lambda feed: models.maintain_fact(feed, claims))
-    return fact.read_fact(claims)
+    return _backfill(spark, data_dir, "claim_loads", models.maintain_fact).read("fct_claims")
 
 
 def stream_member_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily member mart, from which corrected claims withdraw what they had added."""
-    claims, mart = _new_fact(spark), marts.member_day_table(spark, scratch_folder(spark, "mart"))
-    loads = _claim_loads(spark, data_dir)
-    replay(loads, lambda feed: models.maintain_daily_mart(feed, claims, mart))
-    return mart.read().select(*marts.MEMBER_DAY_COLUMNS)
+    job = partial(models.maintain_fact, followers=models.DAILY_MART)
+    return _backfill(spark, data_dir, "claim_loads", job).read("fct_member_claims_daily")
 
 
 def stream_provider_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every billing provider's claim count, mean turnaround and risk flag, kept current."""
-    claims, figures = _new_fact(spark), Table(spark, scratch_folder(spark, "provider_risk"))
-    loads, providers = _claim_loads(spark, data_dir), read_providers(spark, data_dir)
-    replay(loads, lambda feed: models.maintain_provider_risk(feed, claims, figures, providers))
-    return figures.read().select("provider_id", "speciality", *marts.PROVIDER_FIGURES)
+    followers = models.provider_risk(read_providers(spark, data_dir))
+    job = partial(models.maintain_fact, followers=followers)
+    return _backfill(spark, data_dir, "claim_loads", job).read("provider_risk")
 
 
 def stream_members_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 member dimension, maintained from member extracts as they arrive."""
-    received = Table(spark, scratch_folder(spark, "member_rows"))
-    history = history_table(spark, scratch_folder(spark, "members_snapshot"))
-    loads = read_input(spark, data_dir, "member_loads")
-    replay(loads, lambda feed: models.maintain_member_history(feed, received, history))
-    return member_dimension(history.read())
+    warehouse = _backfill(spark, data_dir, "member_loads", models.maintain_member_history)
+    return member_dimension(warehouse.table("members_snapshot").read())
 
 
 def stream_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of claim versions that are high-value or break a money rule, each alert once."""
-    log = monitors.alert_log(spark, scratch_folder(spark, "alerts"))
-    replay(_claim_loads(spark, data_dir), lambda feed: monitors.raise_alerts(feed, log))
-    return log.read().drop(*log.partition_by)
+    return _backfill(spark, data_dir, "claim_loads", monitors.raise_alerts).read("claim_alerts")
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming rows, billed money, late rows and incomplete rows in sliding seven-day windows."""
-    figures = Table(spark, scratch_folder(spark, "load_windows"))
-    replay(_claim_loads(spark, data_dir), lambda feed: monitors.monitor_loads(feed, figures))
-    return figures.read()
+    return _backfill(spark, data_dir, "claim_loads", monitors.monitor_loads).read("load_windows")
 
 
 def stream_overdue_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending claims whose decision didn't arrive within 15 days."""
-    events = Table(spark, scratch_folder(spark, "status_events"))
-    watchlist = monitors.watchlist_table(spark, scratch_folder(spark, "watchlist"))
-    loads = _claim_loads(spark, data_dir)
-    replay(loads, lambda feed: monitors.watch_decisions(feed, events, watchlist))
-    return monitors.overdue_claims(watchlist)
-
-
-def _claim_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "claim_loads")
+    warehouse = _backfill(spark, data_dir, "claim_loads", monitors.watch_decisions)
+    return warehouse.read("overdue_claims")
 
 
-def _new_fact(spark: SparkSession) -> Table:
-    return fact.fact_table(spark, scratch_folder(spark, "fct_claims"))
+def _backfill(
+    spark: SparkSession, data_dir: str, name: str, job: Callable[[Feed, Warehouse], StreamingQuery]
+) -> Warehouse:
+    """A new warehouse, once the job has taken in the whole input table."""
+    warehouse = scratch_warehouse(spark)
+    replay(spark, data_dir, name, lambda feed: job(feed, warehouse))
+    return warehouse

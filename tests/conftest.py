@@ -9,6 +9,7 @@ from claimflow.operators.ordered import SMALL_GROUP_SETTING
 from claimflow.session import get_session
 from tests.awkward import awkward_tables
 from tests.rows import write_data_dir
+from tests.site import Site
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +61,9 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""
     return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def site(spark, tmp_path) -> Site:
+    """New zones and a new warehouse, in a session without views."""
+    return Site(spark.newSession(), tmp_path)

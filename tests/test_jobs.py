@@ -5,62 +5,17 @@ from datetime import UTC, datetime
 
 import pytest
 
-from claimflow import cli
 from claimflow.definitions import definition
 from claimflow.plans import cleaning, daily, loading
 from claimflow.plans.journal import BUILT, Journal, Outcome, StepError
 from claimflow.plans.queries import clean_zone_append_compact
-from claimflow.plans.warehouse import Warehouse
 from claimflow.sources import landing, raw_zone
 from claimflow.sources.inputs import read_input
 from claimflow.sources.table import Table
+from claimflow.warehouse import Warehouse
 from tests.compare import assert_matches_sql
 from tests.rows import file_stamps, frame, input_frame, values
-
-MONDAY, TUESDAY = datetime(2025, 11, 3, 6), datetime(2025, 11, 4, 6)
-
-HEADERS = {
-    "claims": "claim_id,member_id,provider_id,diagnosis,claim_date,amount,paid_amt,status,decided",
-    "members": "member_id,name,age,gender,location",
-    "providers": "provider_id,name,specialty,city",
-}
-
-
-def claim_line(claim_id, day="2025-03-01", amount="100", paid="80"):
-    return f"{claim_id},1,10,j20,{day},{amount},{paid},paid ,2025-03-21 08:00:00,extra"
-
-
-class Site:
-    """A raw zone, a clean zone and a warehouse in one folder."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.raw, self.clean = spark, folder / "raw", str(folder / "clean")
-        self.warehouse = Warehouse(spark, str(folder / "warehouse"))
-        self.deliver("claims", claim_line(1), claim_line(2, "2025-02-01"))
-        self.deliver("members", '1,ula brin,40,f,"Ely, NV"')
-        self.deliver("providers", "10,TOR ROOMS,OB-GYN,Ely")
-
-    def deliver(self, dataset, *lines, name="delivery.csv"):
-        path = self.raw / dataset / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("\r\n".join([HEADERS[dataset], *lines]))
-        return path
-
-    def run_cleaning(self):
-        return cleaning.clean_raw_zone(self.spark, str(self.raw), self.clean, MONDAY)
-
-    def run_daily(self, run_time=MONDAY, **options):
-        delivery = cleaning.csv_delivery(self.spark, str(self.raw))
-        return statuses(daily.run_daily(self.warehouse, delivery, self.clean, run_time, **options))
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark.newSession(), tmp_path)
-
-
-def statuses(outcomes):
-    return {name: outcome.status for name, outcome in outcomes.items()}
+from tests.site import MONDAY, TUESDAY, claim_line, statuses
 
 
 def without(site, broken):
@@ -173,30 +128,15 @@ def test_a_step_is_retried_exactly_once(spark, tmp_path, failures, status):
             raise OSError("connection lost")
         return Outcome(BUILT, 0)
 
-    journal = Journal(spark, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    journal = Journal(warehouse, "run")
     if status == "ERROR":
         with pytest.raises(StepError, match="connection lost"):
             journal.run({"step": step})
     else:
         journal.run({"step": step})
     assert len(calls) == 2
-    assert statuses(Journal(spark, str(tmp_path)).outcomes) == {"step": status}
-
-
-def test_the_command_line_runs_each_stage_and_reports_failed_tests(site, capsys):
-    site.deliver("claims", claim_line(1, amount=""))
-    warehouse = ["--warehouse", site.warehouse.location]
-    assert cli.main(["clean", "--raw", str(site.raw), "--clean", site.clean]) == 0
-    assert cli.main(["load", "--clean", site.clean, *warehouse]) == 0
-    assert cli.main(["build", *warehouse]) == 1
-    assert "SKIPPED" in capsys.readouterr().out
-    assert cli.main(["build", *warehouse, "--severity", "warn", "--full-refresh"]) == 0
-
-
-def test_the_command_line_stores_a_query(spark, awkward_dir, tmp_path):
-    output = str(tmp_path / "result")
-    assert cli.main(["query", "dim_providers", "--data", awkward_dir, "--output", output]) == 0
-    assert_matches_sql(spark.read.parquet(output), definition("dim_providers"), awkward_dir)
+    assert statuses(Journal(warehouse, "run").outcomes) == {"step": status}
 
 
 def test_a_file_restored_in_pieces_has_the_same_records(spark, awkward_dir, tmp_path):

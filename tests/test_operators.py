@@ -94,7 +94,6 @@ def test_as_of_join_respects_boundaries_and_gaps(session):
         frame(session, "id string, key int, time int", events),
         frame(session, "key int, since int, until int, name string", versions),
         "key",
-        event_id="id",
         event_time="time",
         valid_from="since",
         valid_to="until",
@@ -179,7 +178,16 @@ def test_page_rank_is_within_tolerance_with_a_hub_a_cycle_and_a_dead_end(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_differences_count_repeats_and_nulls(spark):
-    left = frame(spark, "x int", [(1,), (1,), (None,), (2,)])
-    right = frame(spark, "x int", [(1,), (None,), (3,)])
-    assert values(frames.differences(left, right)) == [(1, 1), (2, 1), (3, -1)]
+@pytest.mark.parametrize(
+    ("other", "is_same"),
+    [
+        ([(None, 2), (1, 1), (1, 1)], True),
+        ([(None, 2), (1, 1)], False),
+        ([(None, 2), (None, 2), (1, 1)], False),
+        ([(2, None), (1, 1), (1, 1)], False),
+        ([], False),
+    ],
+)
+def test_comparing_rows_counts_repeats_and_nulls_but_not_order(spark, other, is_same):
+    left = frame(spark, "x int, y int", [(1, 1), (1, 1), (None, 2)])
+    assert frames.same_rows(left, frame(spark, "x int, y int", other)) == is_same

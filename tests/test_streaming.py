@@ -9,74 +9,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimflow.definitions import definition
-from claimflow.functions.claims import CLAIM_MONTH
-from claimflow.models import fact, marts
-from claimflow.models.snapshots import member_dimension
-from claimflow.models.staging import read_providers
-from claimflow.operators.history import history_table
+from claimflow.models.snapshots import MEMBER_HISTORY, member_dimension
+from claimflow.models.staging import read_providers, stage_members
 from claimflow.sources.files import RecordLog
-from claimflow.sources.table import Table
 from claimflow.streaming import models, monitors
-from claimflow.streaming.feed import Feed
+from claimflow.streaming.feed import Feed, replay
+from claimflow.warehouse import Warehouse
 from tests.compare import assert_matches_sql
-from tests.rows import arrow_table, claim, file_stamps, member, values
+from tests.rows import arrow_table, claim, file_stamps, input_frame, member, values
 
-
-def file_pickup(spark, folder, data_dir):
-    table = Table(spark, folder, CLAIM_MONTH)
-    return partial(models.pick_up_claims, table=table), table.read
-
-
-def fact_merge(spark, folder, data_dir):
-    claims = fact.fact_table(spark, folder)
-    return partial(models.maintain_fact, claims=claims), partial(fact.read_fact, claims)
-
-
-def daily_mart(spark, folder, data_dir):
-    claims, mart = fact.fact_table(spark, f"{folder}/a"), marts.member_day_table(spark, f"{folder}/b")
-    job = partial(models.maintain_daily_mart, claims=claims, mart=mart)
-    return job, lambda: mart.read().select(*marts.MEMBER_DAY_COLUMNS)
-
-
-def provider_risk(spark, folder, data_dir):
-    claims, figures = fact.fact_table(spark, f"{folder}/a"), Table(spark, f"{folder}/b")
-    tables = {"claims": claims, "figures": figures, "providers": read_providers(spark, data_dir)}
-    job = partial(models.maintain_provider_risk, **tables)
-    return job, lambda: figures.read().select("provider_id", "speciality", *marts.PROVIDER_FIGURES)
-
-
-def member_history(spark, folder, data_dir):
-    received, history = Table(spark, f"{folder}/a"), history_table(spark, f"{folder}/b")
-    job = partial(models.maintain_member_history, received=received, history=history)
-    return job, lambda: member_dimension(history.read())
-
-
-def alerts(spark, folder, data_dir):
-    log = monitors.alert_log(spark, folder)
-    return partial(monitors.raise_alerts, log=log), lambda: log.read().drop("load_month")
-
-
-def load_monitor(spark, folder, data_dir):
-    figures = Table(spark, folder)
-    return partial(monitors.monitor_loads, figures=figures), figures.read
-
-
-def overdue(spark, folder, data_dir):
-    events, watchlist = Table(spark, f"{folder}/a"), monitors.watchlist_table(spark, f"{folder}/b")
-    job = partial(monitors.watch_decisions, events=events, watchlist=watchlist)
-    return job, partial(monitors.overdue_claims, watchlist)
-
-
-# Per definition: the input table, and what sets up the job and the reader of its result.
+# Per definition: the input table, the job, and the table that it keeps.
 JOBS = {
-    "stream_claims_file_pickup": ("raw_claims", file_pickup),
-    "stream_fact_merge": ("claim_loads", fact_merge),
-    "stream_member_daily_mart": ("claim_loads", daily_mart),
-    "stream_provider_risk": ("claim_loads", provider_risk),
-    "stream_members_snapshot": ("member_loads", member_history),
-    "stream_claim_alerts": ("claim_loads", alerts),
-    "stream_load_monitor": ("claim_loads", load_monitor),
-    "stream_overdue_decisions": ("claim_loads", overdue),
+    "stream_claims_file_pickup": ("raw_claims", models.pick_up_claims, "clean_claims"),
+    "stream_fact_merge": ("claim_loads", models.maintain_fact, "fct_claims"),
+    "stream_member_daily_mart": ("claim_loads", models.maintain_fact, "fct_member_claims_daily"),
+    "stream_provider_risk": ("claim_loads", models.maintain_fact, "provider_risk"),
+    "stream_members_snapshot": ("member_loads", models.maintain_member_history, "members_snapshot"),
+    "stream_claim_alerts": ("claim_loads", monitors.raise_alerts, "claim_alerts"),
+    "stream_load_monitor": ("claim_loads", monitors.monitor_loads, "load_windows"),
+    "stream_overdue_decisions": ("claim_loads", monitors.watch_decisions, "overdue_claims"),
 }
 
 
@@ -86,20 +37,37 @@ def feed(spark, tmp_path):
     return Feed(spark, str(tmp_path / "inbox"), str(tmp_path / "checkpoint"), files_per_batch=1)
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 def land(feed, rows):
     path = f"{feed.inbox}/{len(os.listdir(feed.inbox))}.parquet"
     pq.write_table(rows, path)
     return path
 
 
+def result(warehouse, table):
+    if table == "members_snapshot":
+        return member_dimension(warehouse.table(table).read())
+    return warehouse.read(table)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_resumes_after_dying_in_a_batch(spark, feed, tmp_path, awkward_dir, monkeypatch, name):
-    source, set_up = JOBS[name]
-    job, result = set_up(spark, str(tmp_path / "tables"), awkward_dir)
+def test_a_job_resumes_after_dying_in_a_batch(feed, warehouse, awkward_dir, monkeypatch, name):
+    source, job, table = JOBS[name]
+    marts = {**models.DAILY_MART, **models.provider_risk(read_providers(feed.spark, awkward_dir))}
+    if table in marts:
+        job = partial(job, followers={table: marts[table]})
+
+    def catch_up():
+        job(feed, warehouse).awaitTermination()
+
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
     shuffled = Random(7).sample(range(len(rows)), len(rows))
     land(feed, rows.take(shuffled[0::3]))
-    job(feed).awaitTermination()
+    catch_up()
 
     write = RecordLog.write
 
@@ -110,28 +78,63 @@ def test_a_job_resumes_after_dying_in_a_batch(spark, feed, tmp_path, awkward_dir
     land(feed, rows.take(shuffled[1::3]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(RecordLog, "write", die_after_the_first_table)
-        job(feed).awaitTermination()
+        catch_up()
 
     # The last file carries a modification time from long before the others.
     os.utime(land(feed, rows.take(shuffled[2::3])), (10**9, 10**9))
-    job(feed).awaitTermination()
-    assert_matches_sql(result(), definition(name), awkward_dir)
+    catch_up()
+    assert_matches_sql(result(warehouse, table), definition(name), awkward_dir)
+
+    caught_up = file_stamps(warehouse.location)
+    catch_up()
+    assert file_stamps(warehouse.location) == caught_up
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, warehouse, awkward_dir, tmp_path):
+    table = tmp_path / "claim_loads.parquet"
+    spark.read.parquet(f"{awkward_dir}/claim_loads.parquet").repartition(6).write.parquet(str(table))
+    inboxes = []
+
+    def job(feed):
+        inboxes.append(feed.inbox)
+        return monitors.monitor_loads(feed, warehouse)
+
+    replay(spark, str(tmp_path), "claim_loads", job)
+    assert inboxes == [str(table)]
+    assert warehouse.table("load_windows").version().number == 3
+    assert_matches_sql(warehouse.read("load_windows"), definition("stream_load_monitor"), awkward_dir)
+
+
+def test_a_csv_file_is_picked_up_once_its_upload_has_finished(feed, warehouse, tmp_path):
+    # The record is made up for the test.
+    upload = tmp_path / "inbox" / "monday.csv.tmp"
+    upload.write_text("header\n 7 ,1,10,j20,2025-03-01,100,80,paid,")
+    models.pick_up_claim_files(feed, warehouse).awaitTermination()
+    assert warehouse.names() == []
+    upload.rename(upload.with_suffix(""))
+    models.pick_up_claim_files(feed, warehouse).awaitTermination()
+    assert values(warehouse.read("clean_claims"), "claim_id", "status") == [("7", "PAID")]
+
 
-    caught_up = file_stamps(tmp_path / "tables")
-    job(feed).awaitTermination()
-    assert file_stamps(tmp_path / "tables") == caught_up
+class TestLateExtracts:
+    def periods_after(self, feed, warehouse, *rows):
+        for row in rows:
+            land(feed, arrow_table("member_loads", [row]))
+            models.maintain_member_history(feed, warehouse).awaitTermination()
+        return values(result(warehouse, "members_snapshot"), "month(dbt_valid_from)", "age")
 
+    def test_one_splits_a_version_that_had_seemed_unchanged(self, feed, warehouse):
+        rows = (member(1, "2025-01-01"), member(1, "2025-03-01"), member(1, "2025-02-01", age=9))
+        assert self.periods_after(feed, warehouse, *rows) == [(1, 40), (2, 9), (3, 40)]
 
-def test_a_late_extract_splits_a_version_that_had_seemed_unchanged(spark, feed, tmp_path):
-    job, result = member_history(spark, str(tmp_path), None)
-    for row in (member(1, "2025-01-01"), member(1, "2025-03-01"), member(1, "2025-02-01", age=9)):
-        land(feed, arrow_table("member_loads", [row]))
-        job(feed).awaitTermination()
-    assert values(result(), "month(dbt_valid_from)", "age") == [(1, 40), (2, 9), (3, 40)]
+    def test_versions_from_before_the_stream_survive_one(self, spark, feed, warehouse):
+        past = input_frame(spark, "member_loads", member(1), member(1, "2025-03-01", age=41))
+        MEMBER_HISTORY.advance(warehouse.table("members_snapshot"), stage_members(past))
+        late = member(1, "2025-02-01", age=9)
+        assert self.periods_after(feed, warehouse, late) == [(1, 40), (2, 9), (3, 41)]
 
 
-def test_a_claim_falls_overdue_with_time_and_is_cleared_by_a_late_row(spark, feed, tmp_path):
-    job, result = overdue(spark, str(tmp_path), None)
+def test_a_claim_falls_overdue_with_time_and_is_cleared_by_a_late_row(feed, warehouse):
     arrivals = [
         (claim("a", "2025-03-01", status="PENDING"), []),
         (claim("b", "2025-03-17", status="VOID"), [("a", 16)]),
@@ -139,5 +142,5 @@ def test_a_claim_falls_overdue_with_time_and_is_cleared_by_a_late_row(spark, fee
     ]
     for row, expected in arrivals:
         land(feed, arrow_table("claim_loads", [row]))
-        job(feed).awaitTermination()
-        assert values(result(), "claim_id", "days_waited") == expected
+        monitors.watch_decisions(feed, warehouse).awaitTermination()
+        assert values(warehouse.read("overdue_claims"), "claim_id", "days_waited") == expected

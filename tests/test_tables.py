@@ -71,6 +71,13 @@ def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
     assert [Path(folder).name for folder in table.unused_folders()] == ["month=1"]
 
 
+def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
+    earlier = set(table.read().inputFiles())
+    merge(table, rows(("d", 1, 1)), "id", ["load"])
+    assert values(table.read()) == [*FIRST_ROWS, ("d", 1, 1)]
+    assert earlier < set(table.read().inputFiles())
+
+
 def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(table, rows):
     merge(table, rows(("a", 2, 1), ("b", 0, 1), ("c", 1, None)), "id", ["load"])
     assert values(table.read()) == [("a", 2, 1), ("b", 1, 2), ("c", 1, None)]
