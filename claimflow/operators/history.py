@@ -78,11 +78,11 @@ class History:
         (newest,) = loads.agg(F.max("ingestion_ts")).first()
         notes = {"last_load": newest.isoformat()} if newest else {}
         if not table.exists():
-            table.overwrite(self.versions(loads), notes)
+            table.overwrite(self.versions(loads), notes, rebalance=False)
         elif newest:
             # An open version is the row that opened it, so it can stand in for all earlier loads.
             known = table.read([_OPEN]).select(*loads.columns)
-            table.replace(self.versions(known.unionByName(loads)), [_OPEN], notes)
+            table.replace(self.versions(known.unionByName(loads)), [_OPEN], notes, rebalance=False)
 
     def restate(self, table: Table, late_rows: DataFrame, received: DataFrame) -> None:
         """Rebuild the versions of the keys in ``late_rows``, which may precede applied loads.
@@ -97,4 +97,4 @@ class History:
         (newest,) = late_rows.agg(F.max("ingestion_ts")).first()
         if newest:
             notes = {"last_load": max(newest, last_load(table) or newest).isoformat()}
-            table.replace(others.unionByName(rebuilt), [_OPEN, _CLOSED], notes)
+            table.replace(others.unionByName(rebuilt), [_OPEN, _CLOSED], notes, rebalance=False)

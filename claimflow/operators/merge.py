@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions.dates import moment
 from claimflow.functions.keys import hash_bucket
 from claimflow.operators.latest import greatest_per_key
 from claimflow.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Up to this many rows, the 8-byte hashes of a batch's keys are broadcast to filter stored rows.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def merge(
     table: Table, batch: DataFrame, key: str, order: Sequence[str], keep: Sequence[str] = ()
@@ -23,19 +27,24 @@ def merge(
     inserted. Nothing is deleted.
 
     The rows that really change are worked out first, and stored. That reads only the columns needed
-    to compare, unless the table tracks its changes. Then just the partitions that lose a row are
-    rewritten; one that only gains rows gets a further file. Every join is between unique keys, so
-    none can be skewed.
+    to compare, unless the table tracks its changes, and a small batch shuffles no stored row that
+    it doesn't concern. Then just the partitions that lose a row are rewritten; one that only gains
+    rows gets a further file. Every join is between unique keys, so none can be skewed.
     """
     incoming = greatest_per_key(batch, [key], order)
     if not table.exists():
         table.overwrite(incoming)
         return
+    batch_rows = batch.count()
+    if not batch_rows:
+        return
 
-    stored = table.read()
+    stored = rivals = table.read()
+    if batch_rows <= SMALL_BATCH_ROWS:
+        hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
+        rivals = stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
     compared = {key, *order, *keep, *table.partition_by}
     before = [name for name in stored.columns if table.track_changes or name in compared]
-    rivals = stored.join(batch.select(key).distinct(), key, "semi")
     outranks = F.struct(*order) > F.struct(*[f"before.{name}" for name in order])
     staged, changes = table.stage_changes(
         incoming.join(rivals.select(key, F.struct(*before).alias("before")), key, "left")
@@ -62,15 +71,24 @@ def rows_replaced(changes: DataFrame) -> DataFrame:
     return changes.where("before IS NOT NULL").select("before.*")
 
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose non-null ``keys`` aren't stored yet; rows with equal keys are copies.
+def append_new(table: Table, rows: DataFrame, keys: Sequence[str], load_time: str) -> None:
+    """Append the rows that aren't stored yet; those equal in ``keys`` and ``load_time`` are copies.
 
-    Copies fall into the same partition, so only the keys of the batch's partitions are read.
+    None of these columns may be null. Copies fall into the same partition and the same load, so
+    only the batch's partitions and its span of time are searched. For a batch that is newer than
+    all before it, Parquet's statistics rule out every stored row.
     """
-    fresh = greatest_per_key(rows, keys, keys)
+    identity = [*keys, load_time]
+    fresh = greatest_per_key(rows, identity, [load_time])
     if table.exists():
-        stored = table.read(table.partitions_of(rows)).select(*keys)
-        fresh = fresh.join(stored, list(keys), "anti").select(*rows.columns)
+        partitions, first, last = rows.agg(
+            F.collect_set(table.partition_name()), F.min(load_time), F.max(load_time)
+        ).first()
+        if not partitions:
+            return
+        same_loads = F.col(load_time).between(moment(first), moment(last))
+        stored = table.read(partitions).where(same_loads).select(*identity)
+        fresh = fresh.join(stored, identity, "anti").select(*rows.columns)
     table.append(fresh)
 
 

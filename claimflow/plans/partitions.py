@@ -50,7 +50,7 @@ def upsert_report(table: Table, before: int) -> DataFrame:
 
 def append_loads(table: Table, loads: DataFrame) -> None:
     """Keep every version of every claim; a load that is delivered again adds nothing."""
-    append_new(table, loads.withColumns(claim_month()), ["claim_id", "ingestion_ts"])
+    append_new(table, loads.withColumns(claim_month()), ["claim_id"], "ingestion_ts")
 
 
 def compact_with_report(table: Table, target_file_bytes: int) -> DataFrame:

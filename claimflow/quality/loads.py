@@ -123,19 +123,21 @@ def merge_effects(loads: DataFrame) -> DataFrame:
 
     Neither window grows with the claims: each sees at most one row per load.
     """
-    content = F.struct(*[c for c in loads.columns if c not in ("claim_id", "ingestion_ts")])
-    before = F.lag(content).over(Window.partitionBy("claim_id").orderBy("ingestion_ts"))
-    paid_change = exact(or_zero("paid_amt")) - exact(or_zero("before.paid_amt"))
+    version = ("claim_id", "ingestion_ts")
+    content = F.struct(*[name for name in loads.columns if name not in version])
+    before = F.lag("after").over(Window.partitionBy("claim_id").orderBy("ingestion_ts"))
+    paid_change = exact(or_zero("after.paid_amt")) - exact(or_zero("before.paid_amt"))
     per_load = (
         loads.groupBy(*loads.columns)
         .count()
+        .select(*version, "count", content.alias("after"))
         .withColumn("before", before)
         .groupBy("ingestion_ts")
         .agg(
             F.sum("count").alias("rows_received"),
             F.count_if(F.col("before").isNull()).alias("inserted"),
-            F.count_if(content != F.col("before")).alias("updated"),
-            F.count_if(content == F.col("before")).alias("unchanged"),
+            F.count_if(F.col("after") != F.col("before")).alias("updated"),
+            F.count_if(F.col("after") == F.col("before")).alias("unchanged"),
             F.sum(paid_change).alias("paid"),
         )
     )

@@ -126,9 +126,11 @@ class Table:
         changes.write.parquet(f"{self.path}/{name}")
         return name, self.spark.read.schema(changes.schema).parquet(f"{self.path}/{name}")
 
-    def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, notes: Mapping | None = None, *, rebalance: bool = True
+    ) -> None:
         """Make ``rows`` the whole table."""
-        self.replace(rows, None, notes)
+        self.replace(rows, None, notes, rebalance=rebalance)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows, and any columns that are new, without touching the stored files."""
@@ -146,8 +148,8 @@ class Table:
         """In one step, drop ``partitions`` (None for everything) and add ``rows``.
 
         ``changes`` names the staged row changes that this amounts to. ``rebalance`` gathers small
-        partitions into few files and spreads large ones over many tasks; turn it off for rows that
-        are already laid out.
+        partitions into few files and spreads large ones over many tasks. It costs a shuffle, so
+        turn it off for rows that are already laid out, or evenly spread over just two partitions.
         """
         current = self.version()
         kept = Version() if partitions is None else current

@@ -45,7 +45,7 @@ def raise_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     )
     return feed.start(
         alerts.where("alert IS NOT NULL"),
-        lambda batch: append_new(log, batch, ["claim_id", "ingestion_ts", "alert"]),
+        lambda batch: append_new(log, batch, ["claim_id", "alert"], "ingestion_ts"),
     )
 
 
@@ -97,7 +97,7 @@ def watch_decisions(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         is_overdue = F.when(days > SLOW_TURNAROUND_DAYS, "Y").otherwise("N")
         judged = union_all(waits).withColumns({"days_waited": days, "is_overdue": is_overdue})
         watched = judged.where("is_overdue = 'Y' OR decided_ts IS NULL")
-        watchlist.overwrite(watched, {"clock": clock.isoformat()})
+        watchlist.overwrite(watched, {"clock": clock.isoformat()}, rebalance=False)
 
     return feed.start(feed.read(CLAIM_LOADS), store)
 

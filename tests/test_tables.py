@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from claimflow.functions.claims import CLAIM_MONTH, claim_month
 from claimflow.operators.merge import append_new, compact, merge
 from claimflow.sources.files import RecordLog
 from claimflow.sources.scratch import shared_folder
 from claimflow.sources.table import Table
-from tests.rows import file_stamps, frame, values
+from tests.rows import claim, file_stamps, frame, input_frame, values
 
 FIRST_ROWS = [("a", 1, 1), ("b", 1, 2), ("c", 1, None)]
 
@@ -78,7 +79,11 @@ def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
     assert earlier < set(table.read().inputFiles())
 
 
-def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(table, rows):
+@pytest.mark.parametrize("small_batch_rows", [0, 100], ids=["large", "small"])
+def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(
+    table, rows, monkeypatch, small_batch_rows
+):
+    monkeypatch.setattr("claimflow.operators.merge.SMALL_BATCH_ROWS", small_batch_rows)
     merge(table, rows(("a", 2, 1), ("b", 0, 1), ("c", 1, None)), "id", ["load"])
     assert values(table.read()) == [("a", 2, 1), ("b", 1, 2), ("c", 1, None)]
 
@@ -95,11 +100,18 @@ def test_changes_are_unknown_across_an_overwrite(table, rows):
     assert table.changes(1, 2) is None
 
 
-def test_a_retried_append_adds_nothing_and_rewrites_nothing(table, rows):
+def test_a_retried_append_adds_nothing_and_rewrites_nothing(spark, tmp_path):
+    def append(*rows):
+        loads = input_frame(spark, "claim_loads", *rows).withColumns(claim_month())
+        append_new(table, loads, ["claim_id"], "ingestion_ts")
+
+    table, undated = Table(spark, str(tmp_path), CLAIM_MONTH), claim("b", claim_ts=None)
+    append(claim("a"), undated)
     earlier = set(table.read().inputFiles())
     for _ in range(2):
-        append_new(table, rows(("a", 2, 1), ("a", 2, 1), ("c", 1, None)), ["id", "load"])
-    assert values(table.read()) == sorted([*FIRST_ROWS, ("a", 2, 1)])
+        append(claim("a", "2025-03-11"), claim("a", "2025-03-11"), undated)
+    append()
+    assert values(table.read(), "claim_id", "day(ingestion_ts)") == [("a", 10), ("a", 11), ("b", 10)]
     assert earlier < set(table.read().inputFiles())
 
 
