@@ -187,7 +187,7 @@ def trend_drivers(claims: DataFrame, until: date, months: int = 6) -> DataFrame:
         end = F.add_months(F.lit(until), -months_ago)
         day = F.to_date("claim_ts")
         within = (F.add_months(end, -months) <= day) & (day < end)
-        paid = total(F.when(within, F.col("paid_amt")))
+        paid = total("paid_amt", within)
         return [F.count_if(within).alias(f"{name}_claims"), paid.alias(f"{name}_paid")]
 
     periods = claims.groupBy("diagnosis").agg(*period("base", 12), *period("current", 0))

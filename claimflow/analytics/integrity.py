@@ -78,5 +78,5 @@ def overpayments(claims: DataFrame) -> DataFrame:
 
 def _owed() -> Column:
     """The part of an overpayment that the provider keeps."""
-    billed = F.when((F.col("reason") == "PAID_ABOVE_BILL") & (F.col("amount") > 0), F.col("amount"))
-    return exact(or_zero(billed))
+    keeps_the_bill = (F.col("reason") == "PAID_ABOVE_BILL") & (F.col("amount") > 0)
+    return or_zero(F.when(keeps_the_bill, exact("amount")))

@@ -138,7 +138,7 @@ def threshold_crossings(claims: DataFrame, threshold: int = HIGH_VALUE_AMOUNT) -
         F.year("claim_ts").alias("year"),
         "claim_id",
         "claim_ts",
-        exact(or_zero("paid_amt")).alias("paid"),
+        or_zero(exact("paid_amt")).alias("paid"),
     )
     figures = {
         "claim_number": row_number(),

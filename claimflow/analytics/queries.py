@@ -55,6 +55,11 @@ def cost_trend_drivers(
     return cost.trend_drivers(read_claims(spark, data_dir), until, months)
 
 
+def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment, adjustment and reversal that the loads imply, per claim and provider."""
+    return reserving.payment_postings(read_input(spark, data_dir, "claim_loads"))
+
+
 def monthly_restatement(
     spark: SparkSession, data_dir: str, reported_on: date = date(2025, 7, 1)
 ) -> DataFrame:
@@ -76,6 +81,17 @@ def claims_reserve_estimate(
     return reserving.chain_ladder(payment_lag_triangle(spark, data_dir, valued_on))
 
 
+def reserve_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    valued_on: date = date(2025, 5, 1),
+    checked_on: date = REPORT_DATE,
+) -> DataFrame:
+    """The reserves that would have been set on a past date, against what has been paid since."""
+    loads = read_input(spark, data_dir, "claim_loads")
+    return reserving.reserve_run_off(loads, valued_on, checked_on)
+
+
 def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often claims move from one status to another, and how long they stay before moving."""
     return lifecycle.status_transitions(read_input(spark, data_dir, "claim_loads"))

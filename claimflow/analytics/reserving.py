@@ -1,4 +1,4 @@
-"""How a month's figures develop after it ends: restatements, payment lags and reserves."""
+"""How figures develop after their month ends: postings, restatements, payment lags and reserves."""
 
 from datetime import date
 
@@ -8,14 +8,50 @@ from pyspark.sql import functions as F
 from claimflow.analytics.measures import claim_count
 from claimflow.functions.claims import has_status
 from claimflow.functions.dates import moment, month_number, month_start
-from claimflow.functions.money import or_zero, ratio, to_cents, total
+from claimflow.functions.money import exact, or_zero, ratio, to_cents, total
+from claimflow.models.staging import current_claims
 from claimflow.operators.frames import decimals_to_doubles
+from claimflow.operators.latest import loaded_between
 from claimflow.rules import PAID
 
 # Payments that come later than this many months after the claim count at this lag.
 LAST_LAG = 12
 
 
+def payment_postings(loads: DataFrame) -> DataFrame:
+    """Every movement of paid money that the loads imply, as a PAYMENT, ADJUSTMENT or REVERSAL.
+
+    A load restates what a claim has been paid, but accounts can only be added to. A claim that
+    changes its provider is reversed for the old one and paid to the new, so a provider's postings
+    add up to what the fact says. The window sees a claim at most once per load.
+    """
+    timeline = Window.partitionBy("claim_id").orderBy("posted_ts")
+    versions = (
+        loads.selectExpr(
+            "claim_id", "ingestion_ts AS posted_ts", "provider_id", "ifnull(paid_amt, 0) AS paid"
+        )
+        .distinct()
+        .withColumn("last_provider_id", F.lag("provider_id").over(timeline))
+        .withColumn("last_paid", F.lag("paid", default=0.0).over(timeline))
+        .withColumn("carried", F.expr("if(provider_id <=> last_provider_id, last_paid, 0)"))
+    )
+    accounts = versions.selectExpr(
+        "claim_id",
+        "posted_ts",
+        "stack(2, last_provider_id, last_paid - carried, 0d, provider_id, carried, paid)"
+        " AS (provider_id, opening, balance)",
+    )
+    entry_type = F.expr("if(opening = 0, 'PAYMENT', if(balance = 0, 'REVERSAL', 'ADJUSTMENT'))")
+    return accounts.where("opening != balance").select(
+        "claim_id",
+        "posted_ts",
+        "provider_id",
+        entry_type.alias("entry_type"),
+        (exact("balance") - exact("opening")).cast("double").alias("posted"),
+        "balance",
+    )
+
+
 def restatement(loads: DataFrame, reported_on: date) -> DataFrame:
     """Per month of claim: the figures reported on a past date, the current ones, and the moves.
 
@@ -34,7 +70,7 @@ def restatement(loads: DataFrame, reported_on: date) -> DataFrame:
             F.max_by("paid_amt", loaded).alias("new_paid"),
         )
         .groupBy("reported", "old_month", "new_month")
-        .agg(claim_count(), total("old_paid").alias("old_paid"), total("new_paid").alias("new_paid"))
+        .agg(claim_count(), *[total(name).alias(name) for name in ("old_paid", "new_paid")])
     )
     sides = flows.selectExpr(
         "stack(2, true, new_month, new_paid, false, old_month, old_paid)"
@@ -113,3 +149,27 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
         (paid * factor).alias("ultimate_paid"),
         to_cents(paid * factor - paid).alias("reserve"),
     )
+
+
+def reserve_run_off(loads: DataFrame, valued_on: date, checked_on: date) -> DataFrame:
+    """Per month of claim: the reserve as of ``valued_on``, against what was paid by ``checked_on``.
+
+    Each date sees only the loads made before it. A negative ``surplus`` means that the reserve has
+    already proved too small, typically because claims were filed late.
+    """
+
+    def triangle(day: date) -> DataFrame:
+        return payment_triangle(current_claims(loaded_between(loads, end=day)), day)
+
+    outcome = triangle(checked_on).groupBy("claim_month").agg(total("paid").alias("paid"))
+    paid_since = or_zero("paid") - exact("paid_to_date")
+    compared = chain_ladder(triangle(valued_on)).join(outcome, "claim_month", "left")
+    return decimals_to_doubles(
+        compared.select(
+            "claim_month",
+            "paid_to_date",
+            "reserve",
+            paid_since.alias("paid_since"),
+            (exact("reserve") - paid_since).alias("surplus"),
+        )
+    )

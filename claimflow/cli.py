@@ -11,14 +11,19 @@ from claimflow import catalog
 from claimflow.models.fact import repair_fact
 from claimflow.operators.merge import TARGET_FILE_BYTES, compact
 from claimflow.plans import cleaning, daily, loading
+from claimflow.plans.archive import archive_loads
 from claimflow.plans.build import build_warehouse
 from claimflow.plans.journal import Journal, Outcome
+from claimflow.quality.audit import audit_models
 from claimflow.quality.checks import SEVERITIES
+from claimflow.quality.deliveries import quarantine_claims
+from claimflow.quality.warehouse import store_fact_failures
 from claimflow.session import get_session
+from claimflow.sources import raw_zone
 from claimflow.sources.inputs import read_input
 from claimflow.streaming import models, monitors
 from claimflow.streaming.feed import Feed
-from claimflow.warehouse import Warehouse
+from claimflow.warehouse import Warehouse, past_loads
 
 STREAMS = {
     "claim-files": models.pick_up_claim_files,
@@ -66,16 +71,38 @@ def _daily(options: argparse.Namespace) -> int:
     """Clean, load and build. Give the same run time again to resume a run that stopped."""
     warehouse = _warehouse(options)
     delivery = cleaning.csv_delivery(warehouse.spark, options.raw)
-    return _report(
-        daily.run_daily(warehouse, delivery, options.clean, options.run_time, options.severity)
-    )
+    run = (warehouse, delivery, options.clean, options.run_time, options.severity)
+    return _report(daily.run_daily(*run, archive=options.archive))
 
 
-def _backfill(options: argparse.Namespace) -> None:
+def _backfill(options: argparse.Namespace) -> int:
     """Start a warehouse with the fact and member history of a data folder's past loads."""
     warehouse = _warehouse(options)
-    names = ("claim_loads", "member_loads")
-    daily.backfill(warehouse, *[read_input(warehouse.spark, options.data, name) for name in names])
+    past = past_loads(warehouse.spark, options.data)
+    daily.backfill(warehouse, past.claims, past.members)
+    return _report(archive_loads(warehouse, past) if options.archive else {})
+
+
+def _quarantine(options: argparse.Namespace) -> None:
+    """Store the delivered claim records that cleaning discards, and count them by reason."""
+    table = _warehouse(options).table("claims_quarantine")
+    quarantine_claims(table, raw_zone.read_dataset(table.spark, options.raw, "claims"))
+    table.read().groupBy("reason").count().show()
+
+
+def _audit(options: argparse.Namespace) -> int:
+    """Test all built models and the links between them, and store the fact rows that fail."""
+    warehouse = _warehouse(options)
+    names = ("fct_claims", "dim_members", "dim_providers", "fct_member_claims_daily")
+    fact, *others = map(warehouse.read, names)
+    store_fact_failures(warehouse.table("fct_claims_test_failures"), fact)
+    tests = audit_models(fact, *others).collect()
+    return _report({f"{model}.{test}": Outcome(status, n) for model, test, n, status in tests})
+
+
+def _export(options: argparse.Namespace) -> int:
+    """Copy warehouse tables into a database of a Spark catalog, replacing earlier copies."""
+    return _report(loading.export_tables(_warehouse(options), options.tables, options.database))
 
 
 def _repair(options: argparse.Namespace) -> None:
@@ -133,8 +160,9 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _report(outcomes: Mapping[str, Outcome]) -> int:
+    width = max(map(len, outcomes), default=0) + 2
     for name, outcome in outcomes.items():
-        print(f"{name:<26}{outcome.status:<9}{'' if outcome.rows is None else outcome.rows}")
+        print(f"{name:<{width}}{outcome.status:<9}{'' if outcome.rows is None else outcome.rows}")
     return 0 if all(outcome.succeeded for outcome in outcomes.values()) else 1
 
 
@@ -150,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "--raw": {"required": True, "help": "folder with claims/, members/ and providers/ CSVs"},
         "--clean": {"required": True, "help": "folder of the clean zone"},
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
-        "--data": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
+        "--data": {"required": True, "help": "folder of input tables, or an archiving warehouse"},
         "--inbox": {"required": True, "help": "folder in which the files arrive"},
         "--run-time": {
             "type": datetime.fromisoformat,
@@ -163,20 +191,27 @@ def _parser() -> argparse.ArgumentParser:
             "help": "whether a failing test holds back the marts (default: error)",
         },
         "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of merging"},
-        "--interval": {"help": "such as '1 minute', to keep running (default: stop when caught up)"},
+        "--archive": {"action": "store_true", "help": "also keep the loads, for the reports"},
+        "--interval": {"help": "such as '1 minute', to keep running (default: catch up and stop)"},
         "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size to aim for"},
+        "--database": {"required": True, "help": "an existing database, as [catalog.]name"},
         "--output": {"help": "new folder for the result, as Parquet (default: show some rows)"},
-        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
-        "name": {"choices": list(catalog.all_queries()), "metavar": "name", "help": "see 'queries'"},
+        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "parameter"},
+        "name": {"choices": catalog.all_queries(), "metavar": "name", "help": "see 'queries'"},
         "job": {"choices": list(STREAMS), "help": "what to keep current"},
         "statement": {"help": "a query that names the tables, such as fct_claims"},
+        "tables": {"nargs": "+", "help": "names of warehouse tables"},
     }
+    zones = ("--raw", "--clean", "--warehouse")
     commands = {
         "clean": (_clean, "--raw", "--clean", "--run-time"),
         "load": (_load, "--clean", "--warehouse"),
         "build": (_build, "--warehouse", "--run-time", "--severity", "--full-refresh"),
-        "daily": (_daily, "--raw", "--clean", "--warehouse", "--run-time", "--severity"),
-        "backfill": (_backfill, "--data", "--warehouse"),
+        "daily": (_daily, *zones, "--run-time", "--severity", "--archive"),
+        "backfill": (_backfill, "--data", "--warehouse", "--archive"),
+        "quarantine": (_quarantine, "--raw", "--warehouse"),
+        "audit": (_audit, "--warehouse"),
+        "export": (_export, "tables", "--warehouse", "--database"),
         "repair": (_repair, "--data", "--warehouse", "--output"),
         "stream": (_stream, "job", "--inbox", "--warehouse", "--interval"),
         "compact": (_compact, "--warehouse", "--file-bytes"),

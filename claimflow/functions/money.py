@@ -17,9 +17,16 @@ def to_cents(amount: ColumnOrName) -> Column:
     return F.round(amount, 2)
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """The amount as a decimal."""
-    return as_column(amount).cast(MONEY)
+def exact(amount: str) -> Column:
+    """The amount in the column of that name, as a decimal.
+
+    Spark converts a double by printing it, which costs more than adding it up. Nearly every amount
+    is a whole number of cents, and those are converted as integers instead.
+    """
+    cents = f"rint({amount} * 100)"
+    is_whole = f"{cents} / 100 = {amount} AND abs({cents}) < 1e15"
+    from_cents = f"(bigint({cents})::decimal(15,0) * 0.01)"
+    return F.expr(f"if({is_whole}, {from_cents}::{MONEY}, {amount}::{MONEY})")
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -27,9 +34,9 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum as a decimal, 0 if there is nothing to add."""
-    return or_zero(F.sum(exact(amount)))
+def total(amount: str, where: Column | None = None) -> Column:
+    """Aggregate: the exact sum of a column, or of some of its rows; 0 if there is nothing to add."""
+    return or_zero(F.sum(exact(amount) if where is None else F.when(where, exact(amount))))
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -37,16 +44,16 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
-def rounded_ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The exact quotient rounded to two decimals, halves away from zero; null if ``whole`` is 0.
+def rounded_ratio(part: str, whole: str) -> Column:
+    """The exact quotient of two columns to two decimals, halves away from zero; null over 0.
 
     Floating point settles nearly every row. Only a quotient next to a half, where it could fall on
     the wrong side, is decided by comparing decimals.
     """
-    hundredths = ratio(part, whole) * 100
-    size = F.abs(hundredths)
-    below = F.floor(size)
-    reaches_half = F.abs(exact(part)) * 200 >= F.abs(exact(whole)) * (below * 2 + 1)
-    settled = F.signum(hundredths) * (below + reaches_half.cast("int"))
-    rounded = F.when(F.abs(size - below - 0.5) < 1e-3, settled).otherwise(F.rint(hundredths))
-    return rounded / 100 + 0.0  # Adding zero turns -0.0 into 0.0.
+    hundredths = f"(try_divide({part}, {whole}) * 100)"
+    below = f"floor(abs({hundredths}))"
+    is_close = f"abs(abs({hundredths}) - {below} - 0.5) < 1e-3"
+    reaches_half = f"abs({part}::{MONEY}) * 200 >= abs({whole}::{MONEY}) * ({below} * 2 + 1)"
+    settled = f"signum({hundredths}) * ({below} + int({reaches_half}))"
+    # Adding zero turns -0.0 into 0.0.
+    return F.expr(f"if({is_close}, {settled}, rint({hundredths})) / 100 + 0")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.money import or_zero, ratio, total
@@ -31,22 +31,24 @@ def member_costs(claims: DataFrame, made_on: date, months: int = 6) -> DataFrame
     """
     today, day = F.lit(made_on), F.to_date("claim_ts")
     past = day < today
+    recent = past & (day >= F.add_months(today, -months))
     weight = F.pow(0.5, F.datediff(today, day) / _FREQUENCY_HALF_LIFE_DAYS)
 
-    def paid(during):
-        return total(F.when(during, F.col("paid_amt"))).cast("double")
+    def paid(during: Column) -> Column:
+        return total("paid_amt", during).cast("double")
 
     members = claims.groupBy("member_id").agg(
         F.count_if(past).alias("history_claims"),
         paid(~past & (day < F.add_months(today, months))).alias("actual_paid"),
         F.greatest(paid(past), F.lit(0)).alias("history_paid"),
-        F.greatest(paid(past & (day >= F.add_months(today, -months))), F.lit(0)).alias("recent_paid"),
+        F.greatest(paid(recent), F.lit(0)).alias("recent_paid"),
         F.sum(F.when(past, weight)).alias("frequency"),
     )
     members = materialize(members.where("history_claims > 0"), "member_history")
 
     usual_payment, budget = members.agg(
-        or_zero(ratio(F.sum("history_paid"), F.sum("history_claims"))), or_zero(F.sum("recent_paid"))
+        or_zero(ratio(F.sum("history_paid"), F.sum("history_claims"))),
+        or_zero(F.sum("recent_paid")),
     ).first()
     severity = (F.col("history_paid") + _PRIOR_SEVERITY_CLAIMS * usual_payment) / (
         F.col("history_claims") + _PRIOR_SEVERITY_CLAIMS

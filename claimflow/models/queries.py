@@ -113,8 +113,15 @@ def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_asof_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with the age and state that its member had when the claim was made."""
-    claims = staging.read_claims(spark, data_dir)
-    return reporting.with_member_version(claims, dim_members(spark, data_dir))
+    claims, history = staging.read_claims(spark, data_dir), dim_members(spark, data_dir)
+    return reporting.with_version(claims, history, "member_id", ["age", "state"])
+
+
+def claims_asof_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim with the speciality and place that its provider had when the claim was made."""
+    claims, rules = staging.read_claims(spark, data_dir), snapshots.PROVIDER_HISTORY
+    history = rules.versions(read_input(spark, data_dir, "provider_loads"))
+    return reporting.with_version(claims, history, rules.key, rules.tracked)
 
 
 def claims_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +133,7 @@ def _backfill_then_advance(history: History, loads: DataFrame) -> DataFrame:
     """Store the history of the earlier loads, then apply the latest as a daily run would."""
     spark = loads.sparkSession
     table = history_table(spark, scratch_folder(spark, "history"))
-    latest = loads.agg(F.max("ingestion_ts")).scalar()
-    history.advance(table, loads.where(F.col("ingestion_ts") < latest))
+    (latest,) = loads.agg(F.max("ingestion_ts")).first()
+    history.advance(table, loaded_between(loads, end=latest))
     history.advance(table, loads)
     return snapshots.snapshot_rows(table.read())

@@ -1,5 +1,7 @@
 """Claim-level tables for reporting tools, which expect attributes and keys to be in place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,14 @@ def enrich_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -
     return wide.withColumns(found).drop("adjudicated_ts", "ingestion_ts", "_member", "_provider")
 
 
-def with_member_version(claims: DataFrame, history: DataFrame) -> DataFrame:
-    """Every claim with the member version valid at ``claim_ts``, or nulls if there was none."""
+def with_version(
+    claims: DataFrame, history: DataFrame, key: str, attributes: Sequence[str]
+) -> DataFrame:
+    """Every claim with the attributes that its member or provider had at ``claim_ts``, or nulls."""
     return as_of_join(
-        claims.select("claim_id", "member_id", "claim_ts", "paid_amt"),
-        history.select("member_id", "age", "state", VALID_FROM, VALID_TO),
-        "member_id",
+        claims.select("claim_id", key, "claim_ts", "paid_amt"),
+        history.select(key, *attributes, VALID_FROM, VALID_TO),
+        key,
         event_time="claim_ts",
         valid_from=VALID_FROM,
         valid_to=VALID_TO,

@@ -31,11 +31,19 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 
 def last_load(table: Table) -> datetime | None:
-    """The time of the last load applied to a stored history, even if it changed nothing."""
+    """The time of the last load applied to a table, even if it changed nothing."""
     noted = table.version().notes.get("last_load")
     return datetime.fromisoformat(noted) if noted else None
 
 
+def new_loads(table: Table, loads: DataFrame) -> tuple[DataFrame, dict]:
+    """The loads later than all applied to a table, and the notes to write with them, if any."""
+    if applied := last_load(table):
+        loads = loads.where(F.col("ingestion_ts") > moment(applied))
+    (newest,) = loads.agg(F.max("ingestion_ts")).first()
+    return loads, {"last_load": newest.isoformat()} if newest else {}
+
+
 @dataclass(frozen=True)
 class History:
     """The rules of one history: its ``key`` and the ``tracked`` columns that open a version.
@@ -72,14 +80,10 @@ class History:
 
     def advance(self, table: Table, loads: DataFrame) -> None:
         """Apply the loads that are later than all applied before, creating the table if absent."""
-        applied = last_load(table)
-        if applied:
-            loads = loads.where(F.col("ingestion_ts") > moment(applied))
-        (newest,) = loads.agg(F.max("ingestion_ts")).first()
-        notes = {"last_load": newest.isoformat()} if newest else {}
+        loads, notes = new_loads(table, loads)
         if not table.exists():
             table.overwrite(self.versions(loads), notes, rebalance=False)
-        elif newest:
+        elif notes:
             # An open version is the row that opened it, so it can stand in for all earlier loads.
             known = table.read([_OPEN]).select(*loads.columns)
             table.replace(self.versions(known.unionByName(loads)), [_OPEN], notes, rebalance=False)

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.dates import moment
 from claimflow.functions.keys import hash_bucket
+from claimflow.functions.money import or_zero
 from claimflow.operators.latest import greatest_per_key
 from claimflow.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 # Up to this many rows, the 8-byte hashes of a batch's keys are broadcast to filter stored rows.
-SMALL_BATCH_ROWS = 1_000_000
+SMALL_BATCH_ROWS = 4_000_000
+
+# Keys themselves are broadcast up to this size, in which each counts with a hash table's overhead.
+BROADCAST_KEY_BYTES = 128 * 2**20
+_BYTES_PER_ENTRY = 48
 
 
 def merge(
@@ -24,41 +29,79 @@ def merge(
 
     Of a key's rows, stored or in the batch, the greatest by ``order`` wins, and the stored one wins
     a tie. The winner replaces the whole row except the ``keep`` columns, which stay as they were
-    inserted. Nothing is deleted.
+    inserted. Keys must not be null, and nothing is deleted.
 
-    The rows that really change are worked out first, and stored. That reads only the columns needed
-    to compare, unless the table tracks its changes, and a small batch shuffles no stored row that
-    it doesn't concern. Then just the partitions that lose a row are rewritten; one that only gains
-    rows gets a further file. Every join is between unique keys, so none can be skewed.
+    The rows that really change are worked out first, and stored. Then just the partitions that
+    lose a row are rewritten; one that only gains rows gets a further file. Every join is between
+    unique keys, so none can be skewed, and a small batch shuffles no large table.
     """
     incoming = greatest_per_key(batch, [key], order)
     if not table.exists():
         table.overwrite(incoming)
         return
-    batch_rows = batch.count()
-    if not batch_rows:
-        return
 
-    stored = rivals = table.read()
-    if batch_rows <= SMALL_BATCH_ROWS:
-        hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
-        rivals = stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
+    key_length = F.octet_length(F.col(f"before.{key}").cast("string"))
+    staged, changes, observed = table.stage_changes(
+        _row_changes(table, incoming, rows_concerning(table, batch, key), key, order, keep),
+        outdated=F.collect_set(F.when(F.isnotnull("before"), table.partition_name("before"))),
+        key_bytes=or_zero(F.sum(key_length + _BYTES_PER_ENTRY)),
+    )
+    if observed["count"]:
+        outdated = set(observed["outdated"])
+        rows = _rewritten(table, outdated, changes, key, observed["key_bytes"])
+        recorded = [staged] if table.track_changes else None
+        table.replace(rows, outdated, changes=recorded, rebalance=False)
+
+
+def rows_concerning(table: Table, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows with a key of the batch, and any others that aren't cheap to leave out.
+
+    A large table is filtered while it is scanned, if the batch is small enough to broadcast.
+    """
+    stored = table.read()
+    if not table.is_larger_than(TARGET_FILE_BYTES) or batch.count() > SMALL_BATCH_ROWS:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
+
+
+def _row_changes(
+    table: Table,
+    incoming: DataFrame,
+    stored: DataFrame,
+    key: str,
+    order: Sequence[str],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Each winning incoming row as ``after``, and the stored row that it beats as ``before``.
+
+    Only the columns needed to compare are read, unless the table tracks its changes.
+    """
     compared = {key, *order, *keep, *table.partition_by}
     before = [name for name in stored.columns if table.track_changes or name in compared]
     outranks = F.struct(*order) > F.struct(*[f"before.{name}" for name in order])
-    staged, changes = table.stage_changes(
-        incoming.join(rivals.select(key, F.struct(*before).alias("before")), key, "left")
+    return (
+        incoming.join(stored.select(key, F.struct(*before).alias("before")), key, "left")
         .where(F.isnull("before") | outranks)
         .withColumns({name: F.coalesce(f"before.{name}", name) for name in keep})
         .select("before", F.struct(*stored.columns).alias("after"))
     )
 
-    replaced = rows_replaced(changes)
-    outdated = table.partitions_of(replaced)
-    if outdated or not changes.isEmpty():
-        unchanged = table.read(outdated).join(replaced.select(key), key, "anti")
-        rows = rows_added(changes).unionByName(unchanged)
-        table.replace(rows, outdated, changes=[staged] if table.track_changes else None)
+
+def _rewritten(
+    table: Table, outdated: set[str], changes: DataFrame, key: str, key_bytes: int
+) -> DataFrame:
+    """The added rows and those that stay in the outdated partitions, laid out for writing.
+
+    Small partitions are gathered into one file each. Large ones are copied from file to file
+    without a shuffle, provided that the keys they lose can be broadcast.
+    """
+    added, replaced = rows_added(changes), rows_replaced(changes).select(key)
+    stored = table.read(outdated)
+    is_large = table.is_larger_than(len(outdated) * TARGET_FILE_BYTES, outdated)
+    if is_large and key_bytes <= BROADCAST_KEY_BYTES:
+        return table.laid_out(added).unionByName(stored.join(F.broadcast(replaced), key, "anti"))
+    return table.laid_out(added.unionByName(stored.join(replaced, key, "anti")))
 
 
 def rows_added(changes: DataFrame) -> DataFrame:

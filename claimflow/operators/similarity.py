@@ -9,6 +9,9 @@ from claimflow.functions.money import or_zero
 from claimflow.operators.joins import lookup, salted_join
 from claimflow.sources.scratch import materialize
 
+# The most places in a text at which a wildcard starts; together they always cover all of it.
+_WILDCARD_PLACES = 512
+
 
 def overlapping_sets(memberships: DataFrame, min_shared: int, min_overlap: float = 0) -> DataFrame:
     """The pairs of sets that share at least ``min_shared`` elements (2 or more).
@@ -77,16 +80,20 @@ def within_one_edit(rows: DataFrame, key: str, text: str, block: Sequence[str])
 
     A text yields one pattern per way to put a wildcard in place of, or beside, one of its
     characters. Two different texts share a pattern only if they are one edit apart, so the work
-    follows the number of true pairs, however large a block is. Equal texts are matched as one.
+    follows the number of true pairs, however large a block is. Equal texts are matched as one. In
+    a very long text the wildcard covers several characters, which keeps its cost linear.
     """
     keyed = materialize(rows.withColumn("spelling", F.xxhash64(*block, text)), "spellings")
-    slot = F.col("slot")
-    head, tail = F.left(text, F.floor(slot / 2)), F.substr(text, F.ceil(slot / 2) + 1)
+    # A pattern stands for texts of one ``size``: the text's own, or that after an insertion.
+    head, tail = F.left(text, "start"), F.right(text, F.expr("size - start - width"))
     patterns = (
         keyed.select("spelling", F.xxhash64(*block).alias("block"), text)
         .distinct()
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
-        .select(F.xxhash64("block", head, tail).alias("pattern"), "spelling")
+        .withColumn("size", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .where("size > 0")
+        .withColumn("width", F.ceil(F.col("size") / _WILDCARD_PLACES).cast("int"))
+        .withColumn("start", F.explode(F.expr("sequence(0, size - 1, width)")))
+        .select(F.xxhash64("block", "size", head, tail).alias("pattern"), "spelling")
     )
     # Spark's size estimate ignores the explosion, and could lead it to broadcast the patterns.
     near = (

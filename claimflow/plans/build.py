@@ -87,14 +87,12 @@ class _Nodes:
         return Outcome(*verdict(results.read(), self.severity))
 
     def dim_members(self) -> Outcome:
-        history = self.warehouse.table("members_snapshot").read()
-        self.warehouse.table("dim_members").overwrite(snapshots.member_dimension(history))
-        return self._built("dim_members")
+        rows = snapshots.member_dimension(self.warehouse.table("members_snapshot").read())
+        return Outcome(BUILT, self.warehouse.table("dim_members").overwrite(rows))
 
     def dim_providers(self) -> Outcome:
         rows = marts.provider_dimension(self.providers, self.warehouse.read("fct_claims"))
-        self.warehouse.table("dim_providers").overwrite(rows)
-        return self._built("dim_providers")
+        return Outcome(BUILT, self.warehouse.table("dim_providers").overwrite(rows))
 
     def fct_member_claims_daily(self) -> Outcome:
         mart, claims = map(self.warehouse.table, ("fct_member_claims_daily", "fct_claims"))

@@ -16,6 +16,7 @@ from claimflow.operators.frames import decimals_to_doubles, union_all
 from claimflow.plans.journal import BUILT, Outcome, attempt_all
 from claimflow.quality.deliveries import nonpositive_amounts
 from claimflow.sources import clean_zone, raw_zone
+from claimflow.sources.parquet import read_back
 
 log = logging.getLogger(__name__)
 
@@ -44,22 +45,15 @@ def csv_delivery(spark: SparkSession, raw_dir: str) -> Delivery:
     return partial(raw_zone.read_dataset, spark, raw_dir)
 
 
-def clean_dataset(
-    name: str, raw: DataFrame, clean_dir: str, run_time: datetime
-) -> tuple[DataFrame, int]:
-    """Overwrite one dataset's clean folder, and return the rows read back and their number.
-
-    The records are cleaned once; the copy, the count and the warning all read what was written.
-    """
+def clean_dataset(name: str, raw: DataFrame, clean_dir: str, run_time: datetime) -> Outcome:
+    """Overwrite one dataset's clean folder, and report the number of rows written."""
     dataset, folder = DATASETS[name], f"{clean_dir}/{name}"
     cleaned = dataset.clean(raw, run_time)
-    stored = clean_zone.write_partitioned(cleaned, folder, dataset.partition_by)
-    latest = clean_zone.write_latest_copy(stored, folder)
-    rows = latest.count()
+    rows = clean_zone.write_dataset(cleaned, folder, dataset.partition_by)
     log.info("wrote %d clean %s to %s", rows, name, folder)
     if name == "claims":
-        _warn_of_nonpositive_amounts(latest)
-    return stored, rows
+        _warn_of_nonpositive_amounts(read_back(cleaned, clean_zone.latest_files(folder)))
+    return Outcome(BUILT, rows)
 
 
 def clean_delivery(
@@ -72,8 +66,7 @@ def clean_delivery(
     """
 
     def step(name: str) -> Outcome:
-        _, rows = clean_dataset(name, delivery(name), clean_dir, run_time)
-        return Outcome(BUILT, rows)
+        return clean_dataset(name, delivery(name), clean_dir, run_time)
 
     claims = step("claims")
     others = attempt_all(spark, {name: partial(step, name) for name in ("members", "providers")})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.dates import moment
 from claimflow.models import fact, snapshots, staging
 from claimflow.operators.frames import union_all
+from claimflow.plans.archive import archive_loads
 from claimflow.plans.build import build_warehouse
 from claimflow.plans.cleaning import Delivery, clean_delivery
 from claimflow.plans.journal import Journal, Outcome, combined
@@ -48,12 +49,14 @@ def run_daily(
     run_time: datetime,
     severity: str = "error",
     stop_after: str | None = None,
+    archive: bool = False,
 ) -> dict[str, Outcome]:
     """Process one delivery, and return the status and row count of every stage so far.
 
     Finished stages are recorded in the warehouse under the run time. Calling this again with the
     same time resumes at the first unfinished stage, and changes nothing once all are finished.
-    ``stop_after`` names a stage or model at which to pause.
+    ``stop_after`` names a stage or model at which to pause. With ``archive``, the loaded delivery
+    is also kept for the reports.
     """
 
     def clean() -> Outcome:
@@ -62,9 +65,14 @@ def run_daily(
     def load() -> Outcome:
         return combined(load_warehouse(warehouse, clean_folders(clean_dir)))
 
+    def keep() -> Outcome:
+        return combined(archive_loads(warehouse, warehouse.sources()))
+
     journal = Journal(warehouse, run_id(run_time), stop_after)
     journal.run({"clean": clean})
     journal.run({"load": load})
+    if archive:
+        journal.run({"archive": keep})
     if not journal.stopped:
         build_warehouse(warehouse, warehouse.sources(), journal, severity)
     return journal.outcomes

@@ -1,6 +1,6 @@
-"""The load job: from folders of the clean zone to the warehouse's source tables."""
+"""The load jobs: from the clean zone to the warehouse, and from there to a Spark catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from claimflow.operators.frames import normalise_names, type_untyped_columns
@@ -22,8 +22,7 @@ def load_folder(folder: str, table: Table) -> Outcome:
     become integers.
     """
     rows = type_untyped_columns(normalise_names(read_folder(table.spark, folder)))
-    table.overwrite(rows)
-    return Outcome(BUILT, table.read().count(), {"columns": rows.columns})
+    return Outcome(BUILT, table.overwrite(rows), {"columns": rows.columns})
 
 
 def load_warehouse(warehouse: Warehouse, folders: Mapping[str, str]) -> dict[str, Outcome]:
@@ -36,3 +35,17 @@ def load_warehouse(warehouse: Warehouse, folders: Mapping[str, str]) -> dict[str
         for name, folder in folders.items()
     }
     return attempt_all(warehouse.spark, loads)
+
+
+def export_tables(warehouse: Warehouse, names: Sequence[str], database: str) -> dict[str, Outcome]:
+    """Replace the tables of these names in a database with the warehouse's; report on each.
+
+    This is for tools that read a metastore or an SQL warehouse rather than folders. The database
+    must exist, in any catalog that the session knows.
+    """
+
+    def export(name: str) -> Outcome:
+        warehouse.read(name).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        return Outcome(BUILT, warehouse.spark.table(f"{database}.{name}").count())
+
+    return attempt_all(warehouse.spark, {name: partial(export, name) for name in names})

@@ -18,8 +18,9 @@ from claimflow.plans.journal import Journal
 from claimflow.session import side_by_side
 from claimflow.sources import clean_zone, raw_zone
 from claimflow.sources.inputs import read_delivery, read_input
+from claimflow.sources.parquet import read_back
 from claimflow.sources.scratch import scratch_folder
-from claimflow.warehouse import SOURCE_TABLES, Sources, Warehouse, scratch_warehouse
+from claimflow.warehouse import SOURCE_TABLES, Warehouse, past_loads, scratch_warehouse
 
 RUN_TIME = datetime(2025, 11, 8, 6)
 
@@ -73,9 +74,7 @@ def warehouse_build(
 
     There is one attempt per severity, and each deals only with what the earlier ones left undone.
     """
-    warehouse = scratch_warehouse(spark)
-    names = ("claim_loads", "member_loads", "provider_loads")
-    sources = Sources(*[read_input(spark, data_dir, name) for name in names])
+    warehouse, sources = scratch_warehouse(spark), past_loads(spark, data_dir)
     report = []
     for attempt, severity in enumerate(severities, start=1):
         outcomes = build_warehouse(warehouse, sources, Journal(warehouse, "first-build"), severity)
@@ -140,8 +139,8 @@ def claims_period_extract(
     """Store the current claims by month, and read back only the months of one period."""
     claims = read_claims(spark, data_dir).withColumns(claim_month())
     folder = f"{scratch_folder(spark, 'clean')}/claims"
-    stored = clean_zone.write_partitioned(claims, folder, CLAIM_MONTH)
-    extract = partitions.extract_period(stored, first_month, last_month)
+    clean_zone.write_partitioned(claims, folder, CLAIM_MONTH)
+    extract = partitions.extract_period(read_back(claims, folder), first_month, last_month)
     return extract.drop("adjudicated_ts", "ingestion_ts")
 
 
@@ -150,8 +149,8 @@ def _clean_one(
 ) -> DataFrame:
     raw = read_delivery(spark, data_dir, dataset)
     clean_dir = clean_dir or scratch_folder(spark, "clean")
-    stored, _ = cleaning.clean_dataset(dataset, raw, clean_dir, run_time)
-    return stored
+    cleaning.clean_dataset(dataset, raw, clean_dir, run_time)
+    return clean_zone.read_dataset(spark, f"{clean_dir}/{dataset}")
 
 
 def _run_on_past_loads(

@@ -33,6 +33,11 @@ def not_null(column: str) -> RowCheck:
     return RowCheck(f"not_null_{column}", f"{column} IS NOT NULL")
 
 
+def accepted_values(column: str, words: Sequence[str]) -> RowCheck:
+    """The check that a column is null or one of these plain words."""
+    return RowCheck(f"accepted_{column}", f"{column} IN ({', '.join(map(repr, words))})")
+
+
 def pass_or_fail(failures: Column) -> Column:
     """FAIL for a positive number of failures, else PASS."""
     return F.when(failures > 0, FAIL).otherwise(PASS)

@@ -126,7 +126,7 @@ def merge_effects(loads: DataFrame) -> DataFrame:
     version = ("claim_id", "ingestion_ts")
     content = F.struct(*[name for name in loads.columns if name not in version])
     before = F.lag("after").over(Window.partitionBy("claim_id").orderBy("ingestion_ts"))
-    paid_change = exact(or_zero("after.paid_amt")) - exact(or_zero("before.paid_amt"))
+    paid_change = or_zero(exact("after.paid_amt")) - or_zero(exact("before.paid_amt"))
     per_load = (
         loads.groupBy(*loads.columns)
         .count()

@@ -8,11 +8,12 @@ from claimflow import rules
 from claimflow.models import marts
 from claimflow.models.clean import clean_claims
 from claimflow.models.fact import fact_rows
+from claimflow.models.snapshots import MEMBER_HISTORY, member_dimension
 from claimflow.models.staging import read_claims
 from claimflow.operators.frames import labelled
 from claimflow.operators.latest import latest_load
-from claimflow.quality import deliveries, loads, preview, warehouse
-from claimflow.sources.inputs import read_input
+from claimflow.quality import audit, deliveries, loads, preview, warehouse
+from claimflow.sources.inputs import LOAD_TABLES, read_input
 from claimflow.sources.scratch import materialize, scratch_folder
 
 
@@ -71,8 +72,8 @@ def source_freshness(
     spark: SparkSession, data_dir: str, check_time: datetime = datetime(2025, 11, 1, 12)
 ) -> DataFrame:
     """Whether each source was loaded in the day before ``check_time``, and its longest pause."""
-    names = ("claim_loads", "member_loads", "provider_loads")
-    return loads.freshness({name: read_input(spark, data_dir, name) for name in names}, check_time)
+    sources = {name: read_input(spark, data_dir, name) for name in LOAD_TABLES}
+    return loads.freshness(sources, check_time)
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +126,19 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's keys, rules, links and totals, tested in one report."""
+    fact = materialize(fact_rows(read_claims(spark, data_dir)), "fct_claims")
+    history = MEMBER_HISTORY.versions(read_input(spark, data_dir, "member_loads"))
+    listed = latest_load(read_input(spark, data_dir, "provider_loads"))
+    return audit.audit_models(
+        fact,
+        materialize(member_dimension(history), "dim_members"),
+        materialize(marts.provider_dimension(listed, fact), "dim_providers"),
+        marts.member_claims_daily(fact),
+    )
+
+
 def _delivered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean claims of the delivery, if it were cleaned now."""
     return clean_claims(read_input(spark, data_dir, "raw_claims"), datetime.now())

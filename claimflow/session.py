@@ -14,6 +14,10 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and hot output partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams repeat their plans in every batch. Spark reuses the compiled code only while it stays
+    # cached, and across restarts only if sessions share their class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

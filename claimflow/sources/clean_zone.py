@@ -5,31 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.sources import files
+from claimflow.sources.parquet import read_back, write_observed
 
 # Spark skips names with a leading underscore, so readers of the dataset don't see the copy.
 LATEST = "_latest"
 
+# A write of up to this many rows spends its time on creating files rather than on filling them.
+SMALL_WRITE_ROWS = 200_000
+_SMALL_WRITE_TASKS = 8
+
+
+def write_dataset(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
+    """Replace a dataset's partitions and its copy without partitions; return the number of rows.
+
+    The copy serves tools that can't discover partitions. It is written first, beside the folder,
+    so the rows are computed once, and the earlier dataset survives if computing them fails.
+    """
+    spark, zone = rows.sparkSession, folder.rpartition("/")[0]
+    draft = f"{files.make_temporary_folder(spark, zone, '_draft')}/rows"
+    count = write_observed(rows, draft)["count"]
+    stored = read_back(rows, draft)
+    if count <= SMALL_WRITE_ROWS:
+        # Rebalancing goes by bytes alone, and would leave all these files to a single task.
+        laid_out = stored.repartition(_SMALL_WRITE_TASKS, *partition_by)
+    else:
+        laid_out = stored.hint("rebalance", *partition_by)
+    _overwrite(laid_out, folder, partition_by)
+    files.rename(spark, draft, f"{folder}/{LATEST}")
+    return count
+
 
 def write_partitioned(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """Overwrite the whole folder, leaving no stale partition, and return the rows read back.
+    """Overwrite a folder with partitions but no copy, and return the rows read back.
 
     Rebalancing writes a small month as one file and spreads a large one over many tasks.
     """
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .parquet(folder)
-    )
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return stored.select(*[f"`{name}`" for name in rows.columns])
+    _overwrite(rows.hint("rebalance", *partition_by), folder, partition_by)
+    return read_back(rows, folder)
 
 
-def write_latest_copy(stored: DataFrame, folder: str) -> DataFrame:
-    """Keep the rows once more without partitions, for tools that can't discover those."""
-    stored.write.mode("overwrite").parquet(f"{folder}/{LATEST}")
-    return stored.sparkSession.read.schema(stored.schema).parquet(f"{folder}/{LATEST}/*.parquet")
+def latest_files(folder: str) -> str:
+    """The glob pattern of the files in a dataset's copy."""
+    return f"{folder}/{LATEST}/*.parquet"
+
+
+def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """A dataset's partitions, with the column order and types that its copy has kept."""
+    return read_back(spark.read.parquet(latest_files(folder)), folder)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +61,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         # A dataset without rows has no partitions; only its copy still knows the columns.
         return spark.read.parquet(latest).limit(0)
     return spark.read.parquet(folder)
+
+
+def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Replace the whole folder, leaving no stale partition whatever the session's settings."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder)

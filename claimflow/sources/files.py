@@ -33,6 +33,12 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that must not be taken yet."""
     file_system, location = _locate(spark, target)

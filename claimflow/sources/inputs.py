@@ -1,8 +1,14 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``.
+
+A warehouse that archives its loads can stand in for a data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow import schemas
+from claimflow.sources.table import Table
+
+LOAD_TABLES = ("claim_loads", "member_loads", "provider_loads")
 
 LAYOUTS = {
     "landing_lines": schemas.LANDING_LINES,
@@ -22,6 +28,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
+    archived = Table(spark, f"{data_dir}/{name}")
+    if archived.exists():
+        return archived.read()
     return spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet(input_path(data_dir, name))
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.sources import files
+from claimflow.sources.parquet import read_back
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +37,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so later passes neither repeat the work nor lose it with an executor. It
     also shows Spark the true size, which is what decides whether a join may broadcast the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_back(rows, path)

@@ -13,6 +13,7 @@ Nothing is changed in place or deleted. A table takes one writer at a time.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.sources import files
+from claimflow.sources.parquet import read_back, write_observed
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,7 +82,14 @@ class Table:
             return None
         row = StructType.fromJson(self.version(through).schema)
         reader = self.spark.read.schema(StructType().add("before", row).add("after", row))
-        return reader.parquet(*[f"{self.path}/{name}" for state in states for name in state.changes])
+        names = [name for state in states for name in state.changes]
+        return reader.parquet(*[f"{self.path}/{name}" for name in names])
+
+    def is_larger_than(self, limit: int, partitions: Collection[str] | None = None) -> bool:
+        """Whether the files of the table, or of some partitions, exceed ``limit`` bytes."""
+        folders = self._folders(self.version(), partitions)
+        sizes = (files.size(self.spark, folder) for folder in folders)
+        return any(so_far > limit for so_far in accumulate(sizes))
 
     def data_files(self) -> DataFrame:
         """One row per data file, with its partition columns and its ``length`` in bytes."""
@@ -108,10 +117,11 @@ class Table:
             unused |= {f"{write}/{part}" for part, live in parts.items() if not live}
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
-    def partition_name(self) -> Column:
-        """The partition that a row belongs to, such as ``year=2025/month=9``."""
+    def partition_name(self, struct: str | None = None) -> Column:
+        """The partition that a row, or a ``struct`` in it, belongs to: ``year=2025/month=9``."""
+        prefix = f"{struct}." if struct else ""
         levels = [
-            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(NULL_PARTITION)))
+            F.expr(f"'{name}=' || ifnull(string({prefix}{name}), '{NULL_PARTITION}')")
             for name in self.partition_by
         ]
         return F.concat_ws("/", *levels)
@@ -120,21 +130,28 @@ class Table:
         """The names of the partitions that these rows belong to."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
-    def stage_changes(self, changes: DataFrame) -> tuple[str, DataFrame]:
-        """Store row changes ahead of applying them. Returns their name and the stored rows."""
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small partition makes one file, and a large one many."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def stage_changes(self, changes: DataFrame, **figures: Column) -> tuple[str, DataFrame, dict]:
+        """Store row changes ahead of applying them.
+
+        Returns their name, the stored rows, and their ``count`` and aggregate ``figures``.
+        """
         name = f"_changes/{uuid4().hex}"
-        changes.write.parquet(f"{self.path}/{name}")
-        return name, self.spark.read.schema(changes.schema).parquet(f"{self.path}/{name}")
+        observed = write_observed(changes, f"{self.path}/{name}", **figures)
+        return name, read_back(changes, f"{self.path}/{name}"), observed
 
     def overwrite(
         self, rows: DataFrame, notes: Mapping | None = None, *, rebalance: bool = True
-    ) -> None:
-        """Make ``rows`` the whole table."""
-        self.replace(rows, None, notes, rebalance=rebalance)
+    ) -> int:
+        """Make ``rows`` the whole table, and return their number."""
+        return self.replace(rows, None, notes, rebalance=rebalance)
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows, and any columns that are new, without touching the stored files."""
-        self.replace(rows, (), notes)
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
+        """Add rows, and any new columns, without touching the stored files; return how many."""
+        return self.replace(rows, (), notes)
 
     def replace(
         self,
@@ -144,12 +161,12 @@ class Table:
         *,
         changes: Sequence[str] | None = None,
         rebalance: bool = True,
-    ) -> None:
-        """In one step, drop ``partitions`` (None for everything) and add ``rows``.
+    ) -> int:
+        """In one step, drop ``partitions`` (None for everything) and add ``rows``; return how many.
 
-        ``changes`` names the staged row changes that this amounts to. ``rebalance`` gathers small
-        partitions into few files and spreads large ones over many tasks. It costs a shuffle, so
-        turn it off for rows that are already laid out, or evenly spread over just two partitions.
+        ``changes`` names the staged row changes that this amounts to. ``rebalance`` lays the rows
+        out first. That costs a shuffle, so turn it off for rows that are already laid out, or
+        evenly spread over just two partitions.
         """
         current = self.version()
         kept = Version() if partitions is None else current
@@ -157,9 +174,8 @@ class Table:
         number = current.number + 1
         new_write = f"write={number}-{uuid4().hex[:8]}"
 
-        if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{new_write}")
+        rows = self.laid_out(rows) if rebalance else rows
+        written = write_observed(rows, f"{self.path}/{new_write}", self.partition_by)
 
         writes = {
             write: {part: live and part not in partitions for part, live in parts.items()}
@@ -174,6 +190,7 @@ class Table:
             {**kept.notes, **(notes or {})},
         )
         self._log.write(number, asdict(version))
+        return written["count"]
 
     @property
     def _log(self) -> files.RecordLog:

@@ -15,7 +15,7 @@ from claimflow.models.snapshots import MEMBER_HISTORY
 from claimflow.models.staging import stage_members
 from claimflow.operators.history import last_load
 from claimflow.operators.latest import last_seen
-from claimflow.operators.merge import merge
+from claimflow.operators.merge import merge, rows_concerning
 from claimflow.operators.totals import Totals
 from claimflow.session import side_by_side
 from claimflow.streaming.feed import Feed
@@ -99,7 +99,7 @@ def maintain_member_history(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         received.append(batch)
         applied, (earliest,) = last_load(history), batch.agg(F.min("ingestion_ts")).first()
         if applied and earliest and earliest <= applied:
-            MEMBER_HISTORY.restate(history, batch, received.read())
+            MEMBER_HISTORY.restate(history, batch, rows_concerning(received, batch, "member_id"))
         else:
             MEMBER_HISTORY.advance(history, batch)
 

@@ -10,7 +10,7 @@ from claimflow.functions.claims import has_status, is_high_value
 from claimflow.functions.dates import moment
 from claimflow.functions.money import total
 from claimflow.operators.frames import union_all
-from claimflow.operators.merge import append_new
+from claimflow.operators.merge import append_new, rows_concerning
 from claimflow.rules import DECIDED, PENDING, SLOW_TURNAROUND_DAYS
 from claimflow.schemas import CLAIM_LOADS
 from claimflow.streaming.feed import Feed
@@ -19,6 +19,9 @@ from claimflow.warehouse import Warehouse
 # A row that is loaded more days than this after its claim is late.
 LATE_FILING_DAYS = 30
 
+# The partitions of the watch list that age with every batch.
+_UNDECIDED = ("stage=WAITING", "stage=OVERDUE")
+
 
 def raise_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Log in ``claim_alerts`` each claim version that is high-value or breaks a money rule, once.
@@ -73,33 +76,44 @@ def monitor_loads(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 def watch_decisions(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep in ``overdue_claims`` those that waited too long from first being pending to a decision.
 
-    Undecided claims wait until the latest load seen, and are stored beside the overdue ones until
-    their time is up. A late pending row can make an earlier decision count, so ``status_events``
-    keeps the time of each, and a batch's claims are judged anew.
+    Undecided claims wait until the latest load seen, so each batch restates them. A late pending
+    row can make an earlier decision count, so ``status_events`` keeps the time of each, and a
+    batch's claims are judged anew. Decided claims are only rewritten for a batch with late rows.
     """
     events, watchlist = warehouse.table("status_events"), warehouse.table("overdue_claims")
 
     def store(batch: DataFrame) -> None:
-        noted = watchlist.version().notes.get("clock", datetime.min.isoformat())
-        (newest,) = batch.agg(F.max("ingestion_ts")).first()
-        clock = max(datetime.fromisoformat(noted), newest or datetime.min)
+        noted = watchlist.version().notes.get("clock")
+        last_clock = datetime.fromisoformat(noted) if noted else datetime.min
+        earliest, newest = batch.agg(F.min("ingestion_ts"), F.max("ingestion_ts")).first()
+        clock = max(last_clock, newest or last_clock)
 
         arrived = batch.where(has_status(PENDING, *DECIDED)).select(
             "claim_id", "ingestion_ts", "provider_id", has_status(PENDING).alias("is_pending")
         )
         events.append(arrived.distinct())
         affected = arrived.select("claim_id").distinct()
-        waits = [_waits(events.read().join(affected, "claim_id", "semi"))]
+        known = rows_concerning(events, arrived, "claim_id")
+        waits, outdated = _waits(known.join(affected, "claim_id", "semi")), None
+        if earliest is None or earliest > last_clock:
+            waits = waits.where(F.isnull("decided_ts") | (F.col("decided_ts") > moment(last_clock)))
+            outdated = _UNDECIDED
         if watchlist.exists():
-            waits.append(watchlist.read().join(affected, "claim_id", "anti"))
+            waits = union_all([waits, watchlist.read(outdated).join(affected, "claim_id", "anti")])
+        notes = {"clock": clock.isoformat()}
+        watchlist.replace(_judged(waits, clock), outdated, notes, rebalance=False)
+
+    rows = feed.read(CLAIM_LOADS).select("claim_id", "ingestion_ts", "provider_id", "status")
+    return feed.start(rows, store)
 
-        days = F.datediff(F.coalesce("decided_ts", moment(clock)), "pending_ts")
-        is_overdue = F.when(days > SLOW_TURNAROUND_DAYS, "Y").otherwise("N")
-        judged = union_all(waits).withColumns({"days_waited": days, "is_overdue": is_overdue})
-        watched = judged.where("is_overdue = 'Y' OR decided_ts IS NULL")
-        watchlist.overwrite(watched, {"clock": clock.isoformat()}, rebalance=False)
 
-    return feed.start(feed.read(CLAIM_LOADS), store)
+def _judged(waits: DataFrame, clock: datetime) -> DataFrame:
+    """The claims that weren't decided in time, with their ``days_waited`` and ``stage``."""
+    days = F.datediff(F.coalesce("decided_ts", moment(clock)), "pending_ts")
+    is_late = days > SLOW_TURNAROUND_DAYS
+    undecided = F.when(is_late, "OVERDUE").otherwise("WAITING")
+    stage = F.when(F.isnull("decided_ts"), undecided).when(is_late, "DECIDED_LATE")
+    return waits.withColumns({"days_waited": days, "stage": stage}).where("stage IS NOT NULL")
 
 
 def _waits(events: DataFrame) -> DataFrame:

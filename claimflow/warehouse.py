@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.claims import CLAIM_MONTH
 from claimflow.models import fact, marts, snapshots
 from claimflow.operators.history import OPEN_OR_CLOSED
+from claimflow.sources.inputs import LOAD_TABLES, read_input
 from claimflow.sources.scratch import scratch_folder
 from claimflow.sources.table import Table
 
@@ -38,6 +39,12 @@ TABLES = {
     "members_snapshot": Storage(OPEN_OR_CLOSED, snapshots.snapshot_rows),
     "dim_members": Storage(),
     "dim_providers": Storage(),
+    # What the archive job keeps.
+    **dict.fromkeys(LOAD_TABLES, Storage()),
+    "providers_snapshot": Storage(OPEN_OR_CLOSED, snapshots.snapshot_rows),
+    # What audits leave for people to correct.
+    "claims_quarantine": Storage(["reason"]),
+    "fct_claims_test_failures": Storage(["test_name"]),
     # What only streaming jobs keep.
     "clean_claims": Storage(CLAIM_MONTH),
     "provider_risk": Storage(
@@ -48,7 +55,7 @@ TABLES = {
     "load_windows": Storage(),
     "status_events": Storage(),
     "overdue_claims": Storage(
-        ["is_overdue"], lambda rows: rows.where("is_overdue = 'Y'").drop("is_overdue")
+        ["stage"], lambda rows: rows.where("stage != 'WAITING'").drop("stage")
     ),
 }
 
@@ -61,6 +68,11 @@ class Sources(NamedTuple):
     providers: DataFrame
 
 
+def past_loads(spark: SparkSession, data_dir: str) -> Sources:
+    """All loads of a data folder."""
+    return Sources(*[read_input(spark, data_dir, name) for name in LOAD_TABLES])
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under one ``location``. Those that ``TABLES`` doesn't list are stored plainly."""

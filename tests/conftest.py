@@ -13,14 +13,18 @@ from tests.site import Site
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A local session. The tests' data is tiny, so the JVM is told not to optimise at length."""
+def spark(tmp_path_factory):
+    """A local session that, like a cluster, retries a failed task.
+
+    The tests' data is tiny, so the JVM is told not to optimise at length.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session("claimflow-tests", settings)

@@ -6,7 +6,7 @@ import pytest
 from claimflow import cli
 from claimflow.definitions import definition
 from tests.compare import assert_matches_sql
-from tests.rows import arrow_table, claim, member, values, write_data_dir
+from tests.rows import arrow_table, claim, member, provider, values, write_data_dir
 from tests.site import claim_line
 
 
@@ -53,6 +53,36 @@ def test_a_backfilled_fact_is_repaired_from_a_late_load(site, tmp_path, capsys):
     assert values(site.warehouse.read("fct_claims"), "claim_id") == ["early", "late"]
 
 
+def test_an_archiving_warehouse_is_reported_on_audited_and_exported(site, tmp_path, capsys):
+    past = {"claim_loads": [claim("1", paid_amt=30.0)], "provider_loads": [provider(10)]}
+    for _ in range(2):
+        run(site, "backfill", "--data", write_data_dir(tmp_path, **past), "--archive")
+    site.deliver("members", "2,al tor,9,m,AV")
+    assert run(site, "daily", "--raw", site.raw, "--clean", site.clean, "--archive") == 0
+    assert values(site.warehouse.read("claim_loads"), "claim_id") == ["1", "1", "2"]
+    assert values(site.warehouse.read("providers_snapshot"), "speciality") == ["Imaging", "Ob-gyn"]
+
+    output = str(tmp_path / "ledger")
+    cli.main(["query", "payment_ledger", "--data", site.warehouse.location, "--output", output])
+    assert values(site.spark.read.parquet(output), "posted") == [30.0, 50.0, 80.0]
+
+    assert run(site, "audit") == 1
+    failed = [line.split() for line in capsys.readouterr().out.splitlines() if "FAIL" in line]
+    assert failed == [["fct_claims.known_member_id", "FAIL", "2"]]
+
+    site.spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/reporting'")
+    assert run(site, "export", "CLAIMS", "--database", "reporting") == 0
+    assert run(site, "export", "absent", "CLAIMS", "--database", "reporting") == 1
+    assert values(site.spark.table("reporting.CLAIMS"), "CLAIM_ID") == ["1", "2"]
+
+
+def test_discarded_csv_records_are_quarantined(site):
+    site.deliver("claims", claim_line(1), claim_line(1), claim_line(""))
+    assert run(site, "quarantine", "--raw", site.raw) == 0
+    reasons = values(site.warehouse.read("claims_quarantine"), "reason")
+    assert reasons == ["DUPLICATE", "MISSING_CLAIM_ID"]
+
+
 def test_a_query_is_stored_with_the_parameters_given(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     options = ["--data", awkward_dir, "--output", output, "--set", "report_date=2025-02-03"]

@@ -1,4 +1,4 @@
-"""Approximate reports stay within their stated error of the exact figures."""
+"""Approximate reports stay within their stated error, and estimates meet their outcomes."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -7,6 +7,7 @@ import pytest
 
 from claimflow.analytics import queries
 from tests.compare import assert_same_rows, run_sql
+from tests.rows import claim, values, write_data_dir
 from tests.test_operators import exact_page_rank
 
 
@@ -74,3 +75,27 @@ def test_flow_rank_is_within_one_percent_of_the_solved_walk(spark, data_dir):
     expected = {(node, moves_in[node], moves_out[node]): score for node, score in exact.items()}
     ranks = queries.provider_flow_rank(spark, data_dir).collect()
     assert {row[:3]: row.score for row in ranks} == pytest.approx(expected, rel=0.01)
+
+
+def test_a_past_reserve_knows_only_earlier_loads_and_meets_what_was_paid_since(spark, tmp_path):
+    def paid(claim_id, made, decided, money, loaded=None, **columns):
+        dates = {"claim_ts": f"2025-{made}", "adjudicated_ts": f"2025-{decided}"}
+        return claim(claim_id, f"2025-{loaded or decided}", paid_amt=money, **dates, **columns)
+
+    # March grew by half in its second month, so April's 200 call for a reserve of 100.
+    loads = [
+        paid("march", "03-01", "03-05", 100.0),
+        *[paid("march, slow", "03-20", "04-05", 50.0)] * 2,
+        paid("march, slow", "03-20", "04-05", 0.0, loaded="06-01", status="DENIED"),
+        paid("april", "04-01", "04-05", 200.0),
+        paid("april, unknown", "04-01", "04-05", None),
+        paid("april, slow", "04-20", "05-05", 90.0),
+        paid("april, filed late", "04-02", "04-03", 40.0, loaded="05-01"),
+        paid("april, after the check", "04-02", "11-01", 7.0),
+        paid("may", "05-02", "05-03", 1.0),
+    ]
+    result = queries.reserve_backtest(spark, write_data_dir(tmp_path, claim_loads=loads))
+    assert values(result, "month(claim_month)", "* EXCEPT (claim_month)") == [
+        (3, 150.0, 0.0, -50.0, 50.0),
+        (4, 200.0, 100.0, 130.0, -30.0),
+    ]

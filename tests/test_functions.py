@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from decimal import Decimal
 from fractions import Fraction
 from random import Random
 
@@ -92,6 +93,12 @@ def test_rounded_ratio_equals_exact_arithmetic(session):
     assert got == [value / 100 for value in hundredths]
 
 
+def test_an_amount_stands_for_its_shortest_decimal_form(session):
+    amounts = [0.0, -0.07, 1.1, 1.005, 49_999.995, 1e-9, 9_999_999_999_999.99, 1e13, -3e20]
+    expected = {amount: Decimal(repr(amount)) for amount in amounts} | {None: None}
+    assert evaluate(session, money.exact, "double", expected) == expected
+
+
 def test_totals_are_exact(spark):
     rows = frame(spark, "amount double", [(0.1,), (0.2,), (-0.3,), (None,)])
     assert rows.agg(money.total("amount")).first()[0] == 0

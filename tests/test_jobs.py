@@ -4,6 +4,8 @@ import os
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from claimflow.definitions import definition
 from claimflow.plans import cleaning, daily, loading
@@ -38,6 +40,16 @@ def test_cleaning_again_leaves_no_stale_partition_and_renews_the_copy(site, capl
     assert "1 claims bill nothing or less" in caplog.text
 
 
+def test_a_large_dataset_survives_a_cleaning_that_fails_on_a_record(site, monkeypatch):
+    monkeypatch.setattr("claimflow.sources.clean_zone.SMALL_WRITE_ROWS", 0)
+    raw = raw_zone.read_dataset(site.spark, str(site.raw), "claims")
+    assert cleaning.clean_dataset("claims", raw, site.clean, MONDAY).rows == 2
+    unreadable = raw.withColumn("status", F.raise_error("bad block").cast("string"))
+    with pytest.raises(PySparkException, match="bad block"):
+        cleaning.clean_dataset("claims", unreadable, site.clean, TUESDAY)
+    assert values(site.spark.read.parquet(f"{site.clean}/claims"), "month") == [2, 3]
+
+
 def test_the_file_that_arrived_last_has_the_final_word(site):
     older = site.deliver("claims", claim_line(1, amount="900"), name="older.csv")
     landed = datetime(2020, 1, 1, tzinfo=UTC).timestamp()

@@ -124,7 +124,9 @@ def edit_distance(a, b):
     return min(replaced, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
 
 
-def test_texts_within_one_edit_equal_comparing_all_pairs(session):
+@pytest.mark.parametrize("places", [512, 2], ids=["short texts", "long texts"])
+def test_texts_within_one_edit_equal_comparing_all_pairs(session, monkeypatch, places):
+    monkeypatch.setattr("claimflow.operators.similarity._WILDCARD_PLACES", places)
     random = Random(4)
     rows = [(n, n % 2, "".join(random.choices("añ😀", k=random.randint(0, 4)))) for n in range(70)]
     result = within_one_edit(frame(session, "id int, age int, s string", rows), "id", "s", ["age"])

@@ -144,3 +144,16 @@ def test_a_claim_falls_overdue_with_time_and_is_cleared_by_a_late_row(feed, ware
         land(feed, arrow_table("claim_loads", [row]))
         monitors.watch_decisions(feed, warehouse).awaitTermination()
         assert values(warehouse.read("overdue_claims"), "claim_id", "days_waited") == expected
+
+
+def test_loads_in_order_neither_rewrite_nor_repeat_a_late_decision(feed, warehouse):
+    def take(*rows):
+        land(feed, arrow_table("claim_loads", rows))
+        monitors.watch_decisions(feed, warehouse).awaitTermination()
+        return set(warehouse.table("overdue_claims").read(["stage=DECIDED_LATE"]).inputFiles())
+
+    pending = partial(claim, status="PENDING")
+    decided = take(pending("a", "2025-03-01"), pending("b", "2025-03-19"), claim("a", "2025-03-20"))
+    assert decided < take(pending("a", "2025-04-01"), claim("b", "2025-04-09"))
+    overdue = values(warehouse.read("overdue_claims"), "claim_id", "days_waited")
+    assert overdue == [("a", 19), ("b", 21)]

@@ -4,14 +4,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimflow.functions.claims import CLAIM_MONTH, claim_month
 from claimflow.operators.merge import append_new, compact, merge
 from claimflow.sources.files import RecordLog
+from claimflow.sources.parquet import write_observed
 from claimflow.sources.scratch import shared_folder
 from claimflow.sources.table import Table
+from tests.compare import executed_plan
 from tests.rows import claim, file_stamps, frame, input_frame, values
 
 FIRST_ROWS = [("a", 1, 1), ("b", 1, 2), ("c", 1, None)]
@@ -40,6 +43,17 @@ def test_a_failed_write_leaves_the_previous_rows(table):
     assert values(table.read()) == FIRST_ROWS
 
 
+def test_a_task_that_dies_midway_is_written_and_counted_once(spark, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table, numbers = Table(spark, str(tmp_path)), spark.range(50_000, numPartitions=2)
+    assert table.overwrite(numbers.mapInArrow(die_on_the_first_attempt, "id bigint")) == 50_000
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (50_000, 50_000)
+
+
 def test_a_table_can_be_rewritten_from_itself_while_being_read(table):
     reader = table.read()
     table.overwrite(table.read().where("id = 'a'"))
@@ -83,11 +97,31 @@ def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
 def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(
     table, rows, monkeypatch, small_batch_rows
 ):
+    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 1)
     monkeypatch.setattr("claimflow.operators.merge.SMALL_BATCH_ROWS", small_batch_rows)
     merge(table, rows(("a", 2, 1), ("b", 0, 1), ("c", 1, None)), "id", ["load"])
     assert values(table.read()) == [("a", 2, 1), ("b", 1, 2), ("c", 1, None)]
 
 
+@pytest.mark.parametrize(("key_bytes", "shuffles"), [(1_000, 1), (10, 3)])
+def test_large_partitions_are_not_shuffled_if_their_replaced_keys_fit_a_broadcast(
+    strained_spark, table, monkeypatch, key_bytes, shuffles
+):
+    plans = []
+
+    def write_and_explain(rows, *arguments, **figures):
+        plans.append(executed_plan(rows).partition("Initial Plan")[2])
+        return write_observed(rows, *arguments, **figures)
+
+    monkeypatch.setattr("claimflow.sources.table.write_observed", write_and_explain)
+    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 1)
+    monkeypatch.setattr("claimflow.operators.merge.BROADCAST_KEY_BYTES", key_bytes)
+    batch = frame(strained_spark, "id string, load int, month int", [("a", 2, None), ("c", 2, 2)])
+    merge(Table(strained_spark, table.path, ["month"]), batch, "id", ["load"])
+    assert values(table.read()) == [("a", 2, None), ("b", 1, 2), ("c", 2, 2)]
+    assert plans[-1].count("Exchange hashpartitioning") == shuffles
+
+
 def test_merging_a_batch_again_changes_nothing(table, rows):
     for _ in range(2):
         merge(table, rows(("c", 2, 1), ("c", 3, None), ("c", 3, None)), "id", ["load"])
