@@ -65,6 +65,12 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def field_values(line: ColumnOrName) -> Column:
+    """The fields of a CSV line without their quotes. Most lines have none, and are only split."""
+    unquoted = F.transform(split_fields(line), lambda field: unquote(field))
+    return F.when(as_column(line).contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
 def unquote(field: ColumnOrName) -> Column:
     """A CSV field without its enclosing quotes, and with doubled quotes inside them undone."""
     field = as_column(field)

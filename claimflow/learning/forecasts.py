@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.money import or_zero, ratio, total
 from claimflow.models.reporting import with_speciality
-from claimflow.sources.scratch import materialize
+from claimflow.sources.scratch import materialize_observed
 
 # A claim's weight in its member's frequency halves in this many days.
 _FREQUENCY_HALF_LIFE_DAYS = 240
@@ -44,13 +44,15 @@ def member_costs(claims: DataFrame, made_on: date, months: int = 6) -> DataFrame
         F.greatest(paid(recent), F.lit(0)).alias("recent_paid"),
         F.sum(F.when(past, weight)).alias("frequency"),
     )
-    members = materialize(members.where("history_claims > 0"), "member_history")
+    members, overall = materialize_observed(
+        members.where("history_claims > 0"),
+        "member_history",
+        usual_payment=or_zero(ratio(F.sum("history_paid"), F.sum("history_claims"))),
+        budget=or_zero(F.sum("recent_paid")),
+    )
 
-    usual_payment, budget = members.agg(
-        or_zero(ratio(F.sum("history_paid"), F.sum("history_claims"))),
-        or_zero(F.sum("recent_paid")),
-    ).first()
-    severity = (F.col("history_paid") + _PRIOR_SEVERITY_CLAIMS * usual_payment) / (
+    prior_paid, budget = _PRIOR_SEVERITY_CLAIMS * overall["usual_payment"], overall["budget"]
+    severity = (F.col("history_paid") + prior_paid) / (
         F.col("history_claims") + _PRIOR_SEVERITY_CLAIMS
     )
     risk = (F.col("frequency") + _PRIOR_FREQUENCY) * severity

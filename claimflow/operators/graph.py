@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.money import or_zero
 from claimflow.operators.frames import union_all
 from claimflow.operators.joins import lookup
-from claimflow.sources.scratch import materialize
+from claimflow.sources.scratch import materialize, materialize_observed
 
 _STEPS_PER_WRITE = 6
 
@@ -33,13 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             for end in ("source", "target")
         ]
         lower = remaining.select("source", F.least(*ends).alias("end"))
-        replacement = lower.groupBy("source").agg(F.min_by("end.node", "end.hash"))
-        replacements.append(replacement.toDF("node", "label"))
+        lowest = lower.groupBy("source").agg(F.min_by("end.node", "end.hash"))
+        replacement = materialize(lowest.toDF("node", "label"), "replacements")
+        replacements.append(replacement)
         for end in ("source", "target"):
             renamed = lookup(remaining, replacement.toDF(end, "label"), [end], "inner")
             remaining = renamed.drop(end).withColumnRenamed("label", end)
-        remaining = materialize(remaining.where("source != target").distinct(), "edges")
-        if remaining.isEmpty():
+        contracted = remaining.where("source != target").distinct()
+        remaining, left = materialize_observed(contracted, "edges")
+        if not left["count"]:
             break
 
     labels = replacements.pop()
@@ -85,17 +87,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     scores = links.where("chance IS NULL").selectExpr(
         "*", "double(weight_in + weight_out) AS score", "double('infinity') AS before"
     )
+    figures = {
+        "mass": F.sum("score"),
+        "stranded": F.expr("sum(if(weight_out = 0, score, 0))"),
+        "change": F.expr("max(abs(score - before))"),
+    }
     jump = 0.0
     while True:
-        count, mass, stranded, change = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(if(weight_out = 0, score, 0))", "max(abs(score - before))"
-        ).first()
-        if not count or change <= jump * tolerance / (2 + tolerance):
-            share = (F.col("score") / F.lit(mass)).alias("score")
+        scores, state = materialize_observed(scores, "scores", **figures)
+        if not state["count"] or state["change"] <= jump * tolerance / (2 + tolerance):
+            share = (F.col("score") / F.lit(state["mass"])).alias("score")
             return scores.select(F.col("source").alias("node"), "weight_in", "weight_out", share)
         # Any jump mass gives the same shares in the end; the one that keeps the total is fastest.
-        jump = ((1 - damping) * mass + damping * stranded) / count
-        scores = materialize(_walk(links, scores, damping, jump), "scores")
+        jump = ((1 - damping) * state["mass"] + damping * state["stranded"]) / state["count"]
+        scores = _walk(links, scores, damping, jump)
 
 
 def _walk(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:

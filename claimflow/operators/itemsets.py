@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.keys import hash_bucket
 from claimflow.operators.frames import shuffle_width, union_all
 from claimflow.operators.joins import lookup
-from claimflow.sources.scratch import materialize
+from claimflow.sources.scratch import materialize, materialize_observed
 
 _LARGEST_BLOCK = 65_536
 _SMALLEST_BLOCK = 2_048
@@ -43,7 +43,7 @@ def frequent_sets(
     support = F.col("baskets") / total
 
     singles = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(enough)
-    level = materialize(
+    level, sets = materialize_observed(
         singles.withColumn("id", F.monotonically_increasing_id()).select(
             "id",
             F.array("id").alias("item_ids"),
@@ -59,9 +59,9 @@ def frequent_sets(
     bitmaps = materialize(_pack(coded, blocks), "bitmaps")
 
     levels = [level]
-    while len(levels) < max_size and (sets := level.count()) > 1:
-        counts = _count_unions(level, bitmaps, blocks, math.ceil(sets / sets_per_chunk))
-        level = materialize(_unite(level, counts.where(enough)), "itemsets")
+    while len(levels) < max_size and sets["count"] > 1:
+        counts = _count_unions(level, bitmaps, blocks, math.ceil(sets["count"] / sets_per_chunk))
+        level, sets = materialize_observed(_unite(level, counts.where(enough)), "itemsets")
         levels.append(level)
 
     expected = F.aggregate("item_supports", F.lit(1.0), lambda product, one: product * one)

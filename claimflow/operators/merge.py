@@ -1,7 +1,6 @@
 """Upserts, appends and compaction of stored tables. Running any of them twice changes nothing."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.dates import moment
 from claimflow.functions.keys import hash_bucket
 from claimflow.functions.money import or_zero
+from claimflow.operators.frames import union_all
 from claimflow.operators.latest import greatest_per_key
 from claimflow.sources.table import Table
 
@@ -75,13 +75,15 @@ def _row_changes(
 ) -> DataFrame:
     """Each winning incoming row as ``after``, and the stored row that it beats as ``before``.
 
-    Only the columns needed to compare are read, unless the table tracks its changes.
+    Only the columns needed to compare are read, unless the table tracks its changes. Those
+    compress so well that Spark would take a sizeable table for one that it can broadcast.
     """
     compared = {key, *order, *keep, *table.partition_by}
     before = [name for name in stored.columns if table.track_changes or name in compared]
     outranks = F.struct(*order) > F.struct(*[f"before.{name}" for name in order])
+    rivals = stored.select(key, F.struct(*before).alias("before"))
     return (
-        incoming.join(stored.select(key, F.struct(*before).alias("before")), key, "left")
+        incoming.join(rivals.hint("merge"), key, "left")
         .where(F.isnull("before") | outranks)
         .withColumns({name: F.coalesce(f"before.{name}", name) for name in keep})
         .select("before", F.struct(*stored.columns).alias("after"))
@@ -93,15 +95,24 @@ def _rewritten(
 ) -> DataFrame:
     """The added rows and those that stay in the outdated partitions, laid out for writing.
 
-    Small partitions are gathered into one file each. Large ones are copied from file to file
-    without a shuffle, provided that the keys they lose can be broadcast.
+    Small partitions are gathered into one file each. Large ones are copied from file to file if
+    the keys that they lose can be broadcast. Otherwise a single shuffle both brings each stored row
+    to its new file and lets it meet the marker that removes it.
     """
-    added, replaced = rows_added(changes), rows_replaced(changes).select(key)
-    stored = table.read(outdated)
-    is_large = table.is_larger_than(len(outdated) * TARGET_FILE_BYTES, outdated)
-    if is_large and key_bytes <= BROADCAST_KEY_BYTES:
-        return table.laid_out(added).unionByName(stored.join(F.broadcast(replaced), key, "anti"))
-    return table.laid_out(added.unionByName(stored.join(replaced, key, "anti")))
+    added, replaced, stored = rows_added(changes), rows_replaced(changes), table.read(outdated)
+    if not table.is_larger_than(len(outdated) * TARGET_FILE_BYTES, outdated):
+        return table.laid_out(added.unionByName(stored.join(replaced.select(key), key, "anti")))
+
+    if key_bytes <= BROADCAST_KEY_BYTES:
+        staying = stored.join(F.broadcast(replaced.select(key)), key, "anti")
+    else:
+        markers = replaced.select(*table.partition_by, key, F.lit(True).alias("_replaced"))
+        counts = _file_counts(table, TARGET_FILE_BYTES)
+        files = {name: needed for name, _, needed in counts if name in outdated}
+        filed = _by_file(table, union_all([stored, markers]), files, [key])
+        judged = greatest_per_key(filed, [*table.partition_by, "_file", key], ["_replaced"])
+        staying = judged.where("_replaced IS NULL").select(*stored.columns)
+    return table.laid_out(added).unionByName(staying)
 
 
 def rows_added(changes: DataFrame) -> DataFrame:
@@ -137,18 +148,24 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str], load_time: st
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions that have more files than their size calls for; no row changes."""
-    sizes = (
-        table.data_files()
-        .groupBy(table.partition_name())
-        .agg(F.count("*"), F.sum("length"))
-        .collect()
-    )
-    needed = {name: math.ceil(size / target_file_bytes) for name, _, size in sizes}
-    wanted = {name: needed[name] for name, files, _ in sizes if files > needed[name]}
-    if not wanted:
-        return
-    rows = table.read(wanted)
-    files = F.create_map(*[F.lit(value) for entry in wanted.items() for value in entry])
-    file_number = hash_bucket(files[table.partition_name()], *rows.columns)
-    laid_out = rows.repartition(sum(wanted.values()), *table.partition_by, file_number)
-    table.replace(laid_out, wanted, changes=[], rebalance=False)
+    counts = _file_counts(table, target_file_bytes)
+    files = {name: needed for name, present, needed in counts if present > needed}
+    if files:
+        rows = table.read(files)
+        filed = _by_file(table, rows, files, rows.columns).drop("_file")
+        table.replace(filed, files, changes=[], rebalance=False)
+
+
+def _file_counts(table: Table, target_file_bytes: int) -> list[tuple[str, int, int]]:
+    """Each partition's name, its number of files, and the number that its size calls for."""
+    needed = F.ceil(F.sum("length") / target_file_bytes)
+    return table.data_files().groupBy(table.partition_name()).agg(F.count("*"), needed).collect()
+
+
+def _by_file(
+    table: Table, rows: DataFrame, files: Mapping[str, int], keys: Sequence[str]
+) -> DataFrame:
+    """The rows shuffled into so many ``files`` per partition; equal keys share their ``_file``."""
+    counts = F.create_map(*[F.lit(value) for entry in files.items() for value in entry])
+    numbered = rows.withColumn("_file", hash_bucket(counts[table.partition_name()], *keys))
+    return numbered.repartition(sum(files.values()), *table.partition_by, "_file")

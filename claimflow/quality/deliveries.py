@@ -108,11 +108,10 @@ def quarantine_claims(table: Table, raw: DataFrame) -> None:
         .otherwise("DUPLICATE")
     )
     discarded = records.join(kept.select("record"), "record", "anti").drop("record")
-    table.overwrite(discarded.select(reason.alias("reason"), "*"))
+    quarantined = table.overwrite(discarded.select(reason.alias("reason"), "*"))
 
     delivered, claims = records.agg(
         F.count("*"), F.count_distinct(F.when(is_identified(), F.col("claim_id")))
     ).first()
-    quarantined = table.read().count()
     if claims + quarantined != delivered:
         raise ValueError(f"{claims} kept and {quarantined} discarded of {delivered} records")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.text import is_blank, parse_field, split_fields, unquote
+from claimflow.functions.text import field_values, is_blank, parse_field
 from claimflow.operators.joins import lookup
 from claimflow.schemas import CLAIM_FIELDS, Layout
 from claimflow.sources.raw_zone import SUFFIX
@@ -35,9 +35,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         lines.where(~is_blank("line"))
         .groupBy(*FILE)
         .agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_no"))
-        .withColumn(
-            "names", F.transform(split_fields("header"), lambda n: F.lower(F.trim(unquote(n))))
-        )
+        .withColumn("names", F.transform(field_values("header"), lambda n: F.lower(F.trim(n))))
     )
 
 
@@ -62,10 +60,10 @@ def append_by_name(table: Table, lines: DataFrame, layout: Layout) -> None:
     records = (
         lookup(lines.where(~is_blank("line")), layouts, FILE, "inner")
         .where("line_no > header_no")
-        .select("file_name", "places", split_fields("line").alias("fields"))
+        .select("file_name", "places", field_values("line").alias("fields"))
     )
     values = [
-        parse_field(unquote(F.get("fields", F.get("places", index))), layout[name]).alias(name)
+        parse_field(F.get("fields", F.get("places", index)), layout[name]).alias(name)
         for index, name in enumerate(columns)
     ]
     table.append(records.select("file_name", *values))

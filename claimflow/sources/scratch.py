@@ -3,10 +3,10 @@
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimflow.sources import files
-from claimflow.sources.parquet import read_back
+from claimflow.sources.parquet import read_back, write_observed
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,3 +40,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
     return read_back(rows, path)
+
+
+def materialize_observed(rows: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict]:
+    """As ``materialize``, also returning the rows' ``count`` and the aggregates in ``figures``."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    observed = write_observed(rows, path, **figures)
+    return read_back(rows, path), observed

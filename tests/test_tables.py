@@ -103,8 +103,8 @@ def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(
     assert values(table.read()) == [("a", 2, 1), ("b", 1, 2), ("c", 1, None)]
 
 
-@pytest.mark.parametrize(("key_bytes", "shuffles"), [(1_000, 1), (10, 3)])
-def test_large_partitions_are_not_shuffled_if_their_replaced_keys_fit_a_broadcast(
+@pytest.mark.parametrize(("key_bytes", "shuffles"), [(1_000, 1), (10, 2)])
+def test_rewriting_large_partitions_shuffles_the_new_rows_once_and_the_stored_at_most_once(
     strained_spark, table, monkeypatch, key_bytes, shuffles
 ):
     plans = []
