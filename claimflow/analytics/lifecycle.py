@@ -97,6 +97,44 @@ def pending_backlog(claims: DataFrame, report_date: date) -> DataFrame:
     )
 
 
+def inventory_roll_forward(loads: DataFrame) -> DataFrame:
+    """Per load: the pending claims before it, those received, reopened and resolved, and the rest.
+
+    This shows whether adjudication keeps up. The stock is the running sum of the flows, so no claim
+    is copied to the loads during which it waits, and neither window sees a load twice.
+    """
+    timeline = Window.partitionBy("claim_id").orderBy("ingestion_ts")
+    versions = loads.select(
+        "claim_id",
+        "ingestion_ts",
+        F.col("status").eqNullSafe(PENDING).alias("is_pending"),
+        F.when(has_status(PENDING), F.col("amount")).alias("held"),
+    )
+    earlier = {"was_pending": F.lag("is_pending"), "was_held": F.lag("held")}
+    flows = (
+        versions.distinct()
+        .withColumns({name: value.over(timeline) for name, value in earlier.items()})
+        .groupBy("ingestion_ts")
+        .agg(
+            F.expr("count_if(is_pending AND was_pending IS NULL) AS received"),
+            F.expr("count_if(is_pending AND NOT was_pending) AS reopened"),
+            F.expr("count_if(was_pending AND NOT is_pending) AS resolved"),
+            (total("held") - total("was_held")).alias("amount_change"),
+        )
+    )
+    so_far, change = Window.orderBy("ingestion_ts"), F.expr("received + reopened - resolved")
+    closing = F.sum(change).over(so_far)
+    return flows.select(
+        "ingestion_ts",
+        (closing - change).alias("opening"),
+        "received",
+        "reopened",
+        "resolved",
+        closing.alias("closing"),
+        F.sum("amount_change").over(so_far).cast("double").alias("closing_amount"),
+    )
+
+
 def decision_survival(claims: DataFrame, providers: DataFrame, report_date: date) -> DataFrame:
     """Per speciality and number of days: the share of claims that is still undecided after them.
 

@@ -55,6 +55,35 @@ def utilization(claims: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def attribution(claims: DataFrame) -> DataFrame:
+    """Each claiming member's main provider, and how concentrated the member's care is.
+
+    The main provider billed most of the claims; ties go to the one seen last, then to the greater
+    id. ``continuity`` is the Bice-Boxerman index: the chance that two of the claims share their
+    provider. Claims without a provider are ignored.
+    """
+    seen = (
+        claims.where("provider_id IS NOT NULL")
+        .groupBy("member_id", "provider_id")
+        .agg(claim_count(), F.max("claim_ts").alias("last_seen_ts"))
+    )
+    pairs = F.expr("double(claims) * (claims - 1)")
+    per_member = seen.groupBy("member_id").agg(
+        F.max(F.struct("claims", "last_seen_ts", "provider_id")).alias("main"),
+        F.count("*").alias("providers"),
+        F.sum(pairs).alias("pairs_alike"),
+        *sums("claims"),
+    )
+    return per_member.select(
+        "member_id",
+        "main.provider_id",
+        "claims",
+        "providers",
+        ratio("main.claims", "claims").alias("provider_share"),
+        ratio("pairs_alike", pairs).alias("continuity"),
+    )
+
+
 def per_member_month(claims: DataFrame, member_loads: DataFrame) -> DataFrame:
     """Cost and claims per enrolled member, by month, state and age band.
 

@@ -8,6 +8,7 @@ from claimflow.functions.claims import has_status, risk_flag, turnaround_days
 from claimflow.functions.dates import month_number, month_start, quarter_start
 from claimflow.functions.money import or_zero, ratio
 from claimflow.models.reporting import with_speciality
+from claimflow.operators.frames import decimals_to_doubles
 from claimflow.operators.joins import lookup
 from claimflow.operators.ordered import group_sum, previous, row_number, scan_groups
 from claimflow.operators.quantiles import distribution, percentile
@@ -80,6 +81,33 @@ def risk_trend(claims: DataFrame) -> DataFrame:
     )
 
 
+def billing_spikes(
+    claims: DataFrame, months: int = 6, factor: float = 2, min_deviations: float = 4
+) -> DataFrame:
+    """The months in which a provider billed far more claims than in the ``months`` before.
+
+    A spike is at least ``factor`` times the usual number, and too large to be chance: twice the
+    root of a count has about unit variance, whatever the provider's size. A provider is judged once
+    it has billed for half of those months.
+    """
+    timeline = Window.partitionBy("provider_id").orderBy("month_number")
+    since_first = F.col("month_number") - F.min("month_number").over(timeline)
+    earlier_claims = or_zero(F.sum("claims").over(timeline.rangeBetween(-months, -1)))
+    return decimals_to_doubles(
+        claims.dropna(subset=["provider_id", "claim_ts"])
+        .groupBy("provider_id", month_start("claim_ts").alias("claim_month"))
+        .agg(claim_count(), total_amount())
+        .withColumn("month_number", month_number("claim_month"))
+        .withColumn("months_seen", F.least(since_first, F.lit(months)))
+        .withColumn("usual_claims", ratio(earlier_claims, "months_seen"))
+        .withColumn("deviations", 2 * (F.sqrt("claims") - F.sqrt("usual_claims")))
+        .where(F.col("months_seen") >= months / 2)
+        .where(F.col("claims") >= F.col("usual_claims") * factor)
+        .where(F.col("deviations") >= min_deviations)
+        .drop("month_number", "months_seen")
+    )
+
+
 def case_mix_index(claims: DataFrame) -> DataFrame:
     """What each provider billed, against what all others bill on average for the same diagnoses.
 

@@ -109,6 +109,11 @@ def pending_claims_aging(
     return lifecycle.pending_backlog(read_claims(spark, data_dir), report_date)
 
 
+def pending_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of pending claims after every load, and what entered and left it."""
+    return lifecycle.inventory_roll_forward(read_input(spark, data_dir, "claim_loads"))
+
+
 def turnaround_survival(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -127,6 +132,11 @@ def provider_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.risk_trend(read_claims(spark, data_dir))
 
 
+def provider_billing_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a provider suddenly billed far more claims than it used to."""
+    return providers.billing_spikes(read_claims(spark, data_dir))
+
+
 def provider_case_mix_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each provider bills against what the others bill for the same diagnoses."""
     return providers.case_mix_index(read_claims(spark, data_dir))
@@ -143,6 +153,11 @@ def member_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.utilization(read_claims(spark, data_dir), read_members(spark, data_dir))
 
 
+def member_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's main provider, and the continuity of the member's care."""
+    return members.attribution(read_claims(spark, data_dir))
+
+
 def paid_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and claims per enrolled member and month, by state and age band."""
     loads = read_input(spark, data_dir, "member_loads")

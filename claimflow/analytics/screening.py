@@ -47,7 +47,7 @@ def double_billings(claims: DataFrame, within_days: int = 3) -> DataFrame:
 
 
 def amount_outliers(claims: DataFrame, min_claims: int = 20, ranges: int = 3) -> DataFrame:
-    """Claims billed more than ``ranges`` interquartile ranges above their diagnosis's third quartile.
+    """Claims billed over ``ranges`` interquartile ranges above their diagnosis's third quartile.
 
     Quartiles are exact, over positive amounts, for diagnoses with at least ``min_claims``.
     """

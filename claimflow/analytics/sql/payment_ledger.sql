@@ -7,7 +7,8 @@ WITH balances AS (
     FROM claim_loads loads
     JOIN (SELECT DISTINCT claim_id, provider_id FROM claim_loads) payees USING (claim_id)
 ), steps AS (
-    SELECT *, lag(held, 1, 0) OVER (PARTITION BY claim_id, provider_id ORDER BY posted_ts) AS earlier
+    SELECT
+        *, lag(held, 1, 0) OVER (PARTITION BY claim_id, provider_id ORDER BY posted_ts) AS earlier
     FROM balances
 )
 SELECT

@@ -35,7 +35,7 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def total(amount: str, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum of a column, or of some of its rows; 0 if there is nothing to add."""
+    """Aggregate: the exact sum of a column, or of some of its rows; 0 if there are none."""
     return or_zero(F.sum(exact(amount) if where is None else F.when(where, exact(amount))))
 
 

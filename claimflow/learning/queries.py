@@ -54,7 +54,7 @@ def member_cost_prediction(
 def claim_volume_forecast(
     spark: SparkSession, data_dir: str, made_on: date = date(2025, 9, 1)
 ) -> DataFrame:
-    """Daily claims per speciality in the four weeks from ``made_on``, forecast from earlier ones."""
+    """Daily claims per speciality for four weeks from ``made_on``, forecast from earlier ones."""
     claims = read_claims(spark, data_dir)
     return forecasts.claim_volumes(claims, read_providers(spark, data_dir), made_on)
 

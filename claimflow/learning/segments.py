@@ -40,7 +40,8 @@ def segment_members(claims: DataFrame, segments: int = 5, seed: int = 1) -> Data
 def _standardised_logarithms(members: DataFrame) -> list[Column]:
     """The coordinates of a member; figures in which all members agree give none."""
     logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in FIGURES]
-    spreads = members.agg(*[F.array(F.avg(x), or_zero(F.stddev_pop(x))) for x in logarithms]).first()
+    moments = [F.array(F.avg(value), or_zero(F.stddev_pop(value))) for value in logarithms]
+    spreads = members.agg(*moments).first()
     return [
         (logarithm - mean) / deviation
         for logarithm, (mean, deviation) in zip(logarithms, spreads, strict=True)

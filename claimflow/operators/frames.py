@@ -13,7 +13,7 @@ from claimflow.schemas import Layout, ddl
 
 
 def normalise_names(rows: DataFrame) -> DataFrame:
-    """Upper-case the column names and turn dots into underscores; refuse names that then collide."""
+    """Upper-case the column names and turn dots into underscores; refuse any that then collide."""
     names = [name.replace(".", "_").upper() for name in rows.columns]
     collisions = sorted(name for name, count in Counter(names).items() if count > 1)
     if collisions:

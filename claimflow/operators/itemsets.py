@@ -75,7 +75,7 @@ def frequent_sets(
 
 
 def _pack(coded: DataFrame, blocks: int) -> DataFrame:
-    """Per ``block`` of baskets and item ``id`` in it: ``bits``, set for the baskets that hold it."""
+    """Per ``block`` of baskets and item ``id`` in it: ``bits``, set for the baskets with it."""
 
     def pack_block(rows: pd.DataFrame) -> pd.DataFrame:
         place, baskets = pd.factorize(rows["basket"])

@@ -15,10 +15,10 @@ from claimflow.sources.table import Table
 TARGET_FILE_BYTES = 128 * 2**20
 
 # Up to this many rows, the 8-byte hashes of a batch's keys are broadcast to filter stored rows.
-SMALL_BATCH_ROWS = 4_000_000
+SMALL_BATCH_ROWS = 1_000_000
 
 # Keys themselves are broadcast up to this size, in which each counts with a hash table's overhead.
-BROADCAST_KEY_BYTES = 128 * 2**20
+BROADCAST_KEY_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 48
 
 

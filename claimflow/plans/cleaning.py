@@ -45,15 +45,18 @@ def csv_delivery(spark: SparkSession, raw_dir: str) -> Delivery:
     return partial(raw_zone.read_dataset, spark, raw_dir)
 
 
-def clean_dataset(name: str, raw: DataFrame, clean_dir: str, run_time: datetime) -> Outcome:
-    """Overwrite one dataset's clean folder, and report the number of rows written."""
+def clean_dataset(
+    name: str, raw: DataFrame, clean_dir: str, run_time: datetime
+) -> tuple[DataFrame, int]:
+    """Overwrite one dataset's clean folder, and return the rows read back and their number."""
     dataset, folder = DATASETS[name], f"{clean_dir}/{name}"
     cleaned = dataset.clean(raw, run_time)
     rows = clean_zone.write_dataset(cleaned, folder, dataset.partition_by)
     log.info("wrote %d clean %s to %s", rows, name, folder)
+    stored = read_back(cleaned, folder)
     if name == "claims":
-        _warn_of_nonpositive_amounts(read_back(cleaned, clean_zone.latest_files(folder)))
-    return Outcome(BUILT, rows)
+        _warn_of_nonpositive_amounts(stored)
+    return stored, rows
 
 
 def clean_delivery(
@@ -66,7 +69,8 @@ def clean_delivery(
     """
 
     def step(name: str) -> Outcome:
-        return clean_dataset(name, delivery(name), clean_dir, run_time)
+        _, rows = clean_dataset(name, delivery(name), clean_dir, run_time)
+        return Outcome(BUILT, rows)
 
     claims = step("claims")
     others = attempt_all(spark, {name: partial(step, name) for name in ("members", "providers")})

@@ -45,7 +45,7 @@ def pass_or_fail(failures: Column) -> Column:
 
 @dataclass(frozen=True)
 class Suite:
-    """The tests of one table: its ``key`` is unique where it isn't null, and the ``checks`` hold."""
+    """The tests of one table: its ``key`` is unique unless null, and the ``checks`` hold."""
 
     key: str
     checks: Sequence[RowCheck]

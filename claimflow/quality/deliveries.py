@@ -1,6 +1,6 @@
 """Audits of a delivery: its files, its raw values, and what cleaning doubts or discards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.dates import parse_timestamp
@@ -30,12 +30,13 @@ def audit_files(lines: DataFrame) -> DataFrame:
         begins_as_declared = F.slice("names", 1, len(layout)).eqNullSafe(F.lit(list(layout)))
         matches |= (F.col("dataset") == dataset) & begins_as_declared
 
-    def count_lines(condition: str):
+    def count_lines(condition: str) -> Column:
         return or_zero(F.sum(F.when(F.expr(condition), F.col("count"))))
 
     return (
         lookup(widths, file_headers(lines), FILE)
-        .groupBy(*FILE, is_picked_up().alias("picked_up"), "header", matches.alias("header_matches"))
+        .withColumns({"picked_up": is_picked_up(), "header_matches": matches})
+        .groupBy(*FILE, "picked_up", "header", "header_matches")
         .agg(
             F.greatest(count_lines("width IS NOT NULL") - 1, F.lit(0)).alias("records"),
             count_lines("width < size(names)").alias("short_records"),
@@ -61,7 +62,7 @@ def profile_claims(raw: DataFrame) -> DataFrame:
         field.isin("claim_date", "adjudicated_date"), parse_timestamp("value").isNull()
     )
 
-    def count_rows(condition):
+    def count_rows(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
 
     return (
@@ -79,17 +80,12 @@ def profile_claims(raw: DataFrame) -> DataFrame:
 
 
 def nonpositive_amounts(claims: DataFrame, examples: int = 10) -> DataFrame:
-    """The first clean claims, by id, that bill nothing or less, each with the number of all such."""
+    """The first clean claims, by id, that bill nothing or less, and the number of all such."""
     suspects = claims.where("amount <= 0").select("claim_id", "amount")
     number = suspects.agg(F.count("*")).scalar()
     return suspects.orderBy("claim_id").limit(examples).withColumn("suspect_claims", number)
 
 
-def quarantine_table(spark: SparkSession, path: str) -> Table:
-    """The stored discarded records, one partition per reason."""
-    return Table(spark, path, ["reason"])
-
-
 def quarantine_claims(table: Table, raw: DataFrame) -> None:
     """Store each record that cleaning discards: its ``reason``, clean fields and ``raw`` fields.
 

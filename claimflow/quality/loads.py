@@ -64,7 +64,7 @@ def key_tests(loads: DataFrame, key: str) -> DataFrame:
 def freshness(
     sources: Mapping[str, DataFrame], check_time: datetime, max_age_hours: float = 24
 ) -> DataFrame:
-    """Per source: its last load by ``check_time``, whether that is recent, and its longest pause."""
+    """Per source: its last load by ``check_time``, whether it's recent, and its longest pause."""
     now = moment(check_time)
 
     def load_sizes(loads: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from claimflow.operators.frames import labelled
 from claimflow.operators.latest import latest_load
 from claimflow.quality import audit, deliveries, loads, preview, warehouse
 from claimflow.sources.inputs import LOAD_TABLES, read_input
-from claimflow.sources.scratch import materialize, scratch_folder
+from claimflow.sources.scratch import materialize
+from claimflow.warehouse import scratch_warehouse
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def nonpositive_amount_warning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered claim records that cleaning discards, and list them with the reason."""
-    table = deliveries.quarantine_table(spark, scratch_folder(spark, "quarantine"))
+    table = scratch_warehouse(spark).table("claims_quarantine")
     deliveries.quarantine_claims(table, read_input(spark, data_dir, "raw_claims"))
     return table.read().select("reason", "claim_id", "member_id", "amount", "status", "landed_ts")
 
@@ -45,7 +46,7 @@ def delivery_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the delivery's statuses, diagnoses, days and amounts look like those loaded so far."""
+    """Whether the delivery's statuses, diagnoses, days and amounts look like those loaded."""
     return preview.drift(_delivered_claims(spark, data_dir), read_claims(spark, data_dir))
 
 
@@ -94,7 +95,7 @@ def claims_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per claim load: the inserts, real updates and unchanged rows, and the change in paid money."""
+    """Per claim load: inserts, real updates and unchanged rows, and the change in paid money."""
     return loads.merge_effects(read_input(spark, data_dir, "claim_loads"))
 
 
@@ -111,7 +112,7 @@ def fct_claims_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_claims_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the fact rows that fail a test, so that they can be corrected."""
-    table = warehouse.failures_table(spark, scratch_folder(spark, "test_failures"))
+    table = scratch_warehouse(spark).table("fct_claims_test_failures")
     warehouse.store_fact_failures(table, fact_rows(read_claims(spark, data_dir)))
     return table.read()
 

@@ -10,7 +10,8 @@ WITH calendar AS (
 SELECT
     *,
     median(row_count) OVER (
-        PARTITION BY dayofweek(load_date) ORDER BY load_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+        PARTITION BY dayofweek(load_date) ORDER BY load_date
+        ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
     ) AS usual_rows,
     CASE
         WHEN row_count = 0 THEN 'MISSING'

@@ -44,16 +44,6 @@ def write_partitioned(rows: DataFrame, folder: str, partition_by: Sequence[str])
     return read_back(rows, folder)
 
 
-def latest_files(folder: str) -> str:
-    """The glob pattern of the files in a dataset's copy."""
-    return f"{folder}/{LATEST}/*.parquet"
-
-
-def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """A dataset's partitions, with the column order and types that its copy has kept."""
-    return read_back(spark.read.parquet(latest_files(folder)), folder)
-
-
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A Parquet folder with whatever schema it has, partition columns included."""
     latest = f"{folder}/{LATEST}"

@@ -7,6 +7,7 @@ from claimflow.functions.text import field_values, is_blank, parse_field
 from claimflow.operators.joins import lookup
 from claimflow.schemas import CLAIM_FIELDS, Layout
 from claimflow.sources.raw_zone import SUFFIX
+from claimflow.sources.scratch import materialize_observed
 from claimflow.sources.table import Table
 
 FILE = ("dataset", "file_name")
@@ -51,9 +52,9 @@ def append_by_name(table: Table, lines: DataFrame, layout: Layout) -> None:
     if table.exists():
         headers = headers.join(table.read().select("file_name").distinct(), "file_name", "anti")
 
-    names = headers.select(F.explode("names").alias("name")).where(F.col("name").isin(*layout))
-    delivered = {name for (name,) in names.distinct().collect()}
-    columns = [name for name in layout if name in delivered]
+    has_column = {name: F.bool_or(F.array_contains("names", name)) for name in layout}
+    headers, delivered = materialize_observed(headers, "headers", **has_column)
+    columns = [name for name in layout if delivered[name]]
 
     places = F.array(*[(F.array_position("names", name) - 1).cast("int") for name in columns])
     layouts = headers.select(*FILE, "header_no", places.alias("places"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimflow.functions.claims import has_status, is_high_value
 from claimflow.functions.dates import moment
 from claimflow.functions.money import total
-from claimflow.operators.frames import union_all
+from claimflow.operators.frames import decimals_to_doubles, union_all
 from claimflow.operators.merge import append_new, rows_concerning
 from claimflow.rules import DECIDED, PENDING, SLOW_TURNAROUND_DAYS
 from claimflow.schemas import CLAIM_LOADS
@@ -55,22 +55,29 @@ def raise_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 def monitor_loads(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep in ``load_windows`` the rows, money, late and incomplete rows of every seven days.
 
-    Spark's state holds one row per calendar day, so it can stay open to rows of any age.
+    Spark's state holds one row per calendar day, so it can stay open to rows of any age. The
+    sliding windows are put together from those days, which spares each row being counted seven
+    times.
     """
     late = F.datediff("ingestion_ts", "claim_ts") > LATE_FILING_DAYS
     incomplete = "provider_id IS NULL OR claim_ts IS NULL OR amount IS NULL OR status IS NULL"
-    windows = (
-        feed.read(CLAIM_LOADS)
-        .groupBy(F.window("ingestion_ts", "7 days", "1 day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            total("amount").cast("double").alias("total_amount"),
-            F.count_if(late).alias("late_rows"),
-            F.count_if(F.expr(incomplete)).alias("incomplete_rows"),
+    figures = {
+        "row_count": F.count("*"),
+        "total_amount": total("amount"),
+        "late_rows": F.count_if(late),
+        "incomplete_rows": F.count_if(F.expr(incomplete)),
+    }
+
+    def store(days: DataFrame) -> None:
+        weeks = days.groupBy(F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day"))
+        windows = weeks.agg(*[F.sum(name).alias(name) for name in figures]).selectExpr(
+            "window.start AS window_start", "window.end AS window_end", *figures
         )
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-    )
-    return feed.start(windows, warehouse.table("load_windows").overwrite, "complete")
+        warehouse.table("load_windows").overwrite(decimals_to_doubles(windows).coalesce(1))
+
+    by_day = feed.read(CLAIM_LOADS).groupBy(F.to_date("ingestion_ts").alias("day"))
+    days = by_day.agg(*[figure.alias(name) for name, figure in figures.items()])
+    return feed.start(days, store, "complete")
 
 
 def watch_decisions(feed: Feed, warehouse: Warehouse) -> StreamingQuery:

@@ -45,7 +45,8 @@ RAW_DATES = (
     "",
     None,
 )
-CSV_FIELDS = ("1", "2", " 3 ", "+4", "1e2", "1d", ".5", "3000000000", '"7"', '"a, b"', '" "', '""', "")
+QUOTED_FIELDS = ('"7"', '"a, b"', '" "', '""')
+CSV_FIELDS = ("1", "2", " 3 ", "+4", "1e2", "1d", ".5", "3000000000", *QUOTED_FIELDS, "")
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

@@ -63,4 +63,5 @@ def _same(got, wanted) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(at, round(value, 5)) for at, value in enumerate(row) if isinstance(value, float)]
+    rough = [(at, round(value, 5)) for at, value in enumerate(row) if isinstance(value, float)]
+    return exact, rough

@@ -21,11 +21,11 @@ def compare(session, name, data_dir):
 @pytest.fixture(scope="module")
 def comparisons(request):
     """The selected comparisons, started together, since each one alone leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     running = {}
-    for case in selected:
-        name, folder = case["name"], case["folder"]
+    for item in selected:
+        name, folder = item.callspec.params["name"], item.callspec.params["folder"]
         session, data_dir = map(request.getfixturevalue, (SESSIONS[folder], folder))
         running[name, folder] = pool.submit(compare, session, name, data_dir)
     yield running

@@ -20,7 +20,8 @@ def test_distinct_members_are_within_three_percent(spark, data_dir):
     exact = run_sql(
         """
         SELECT
-            ['SPECIALITY_MONTH', 'SPECIALITY', 'MONTH', 'ALL'][grouping(speciality, claim_month) + 1],
+            ['SPECIALITY_MONTH', 'SPECIALITY', 'MONTH', 'ALL']
+                [grouping(speciality, claim_month) + 1],
             speciality, claim_month, count(*), count(DISTINCT member_id)
         FROM ${claims_with_speciality} GROUP BY CUBE (speciality, claim_month) HAVING count(*) > 0
         """,
@@ -55,7 +56,9 @@ def test_heavy_hitters_are_exactly_the_values_above_the_share(spark, data_dir):
         """
         SELECT name, value, count(*) AS found, (SELECT count(*) FROM claim_loads) AS total
         FROM (
-            UNPIVOT (SELECT COLUMNS('^(provider_id|member_id|diagnosis)$')::VARCHAR FROM claim_loads)
+            UNPIVOT (
+                SELECT COLUMNS('^(provider_id|member_id|diagnosis)$')::VARCHAR FROM claim_loads
+            )
             ON COLUMNS(*)
         )
         GROUP BY name, value HAVING found * 500 >= total

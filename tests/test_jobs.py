@@ -43,7 +43,8 @@ def test_cleaning_again_leaves_no_stale_partition_and_renews_the_copy(site, capl
 def test_a_large_dataset_survives_a_cleaning_that_fails_on_a_record(site, monkeypatch):
     monkeypatch.setattr("claimflow.sources.clean_zone.SMALL_WRITE_ROWS", 0)
     raw = raw_zone.read_dataset(site.spark, str(site.raw), "claims")
-    assert cleaning.clean_dataset("claims", raw, site.clean, MONDAY).rows == 2
+    _, rows = cleaning.clean_dataset("claims", raw, site.clean, MONDAY)
+    assert rows == 2
     unreadable = raw.withColumn("status", F.raise_error("bad block").cast("string"))
     with pytest.raises(PySparkException, match="bad block"):
         cleaning.clean_dataset("claims", unreadable, site.clean, TUESDAY)

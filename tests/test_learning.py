@@ -48,8 +48,8 @@ def test_turnaround_beats_the_median(spark, sample_dir):
         sample_dir,
     ).fetchone()
     scored = queries.turnaround_prediction(spark, sample_dir)
-    listed = "SELECT claim_id, turnaround_days FROM ${current_claims} WHERE claim_ts >= '2025-07-01'"
-    assert_matches_sql(scored.drop("predicted_days"), listed, sample_dir)
+    later = "SELECT claim_id, turnaround_days FROM ${current_claims} WHERE claim_ts >= '2025-07-01'"
+    assert_matches_sql(scored.drop("predicted_days"), later, sample_dir)
     rows = scored.where("turnaround_days >= 0").toPandas()
     error = (rows.predicted_days - rows.turnaround_days).abs().mean()
     assert error <= 0.85 * (rows.turnaround_days - median).abs().mean()
@@ -153,6 +153,7 @@ def test_each_planted_kind_of_fraud_ranks_first_for_its_own_reason(spark):
     random = Random(8)
     claims = []
     for provider_id in range(60):
+        refusal_rate = 0.9 if provider_id == 4 else 0.1
         for number in range(40):
             # The odd providers are a speciality with costlier diagnoses, which is not suspicious.
             row = {
@@ -161,7 +162,7 @@ def test_each_planted_kind_of_fraud_ranks_first_for_its_own_reason(spark):
                 "diagnosis": f"D{provider_id % 2}",
                 "claim_ts": f"2025-03-{random.randint(1, 28):02d}",
                 "amount": random.uniform(80, 120) * 50 ** (provider_id % 2),
-                "status": "DENIED" if random.random() < (0.9 if provider_id == 4 else 0.1) else "PAID",
+                "status": "DENIED" if random.random() < refusal_rate else "PAID",
             }
             row["amount"] *= 3 if provider_id == 1 else 1
             twice = random.random() < (0.5 if provider_id == 3 else 0.05)

@@ -100,7 +100,7 @@ def test_repair_notices_a_claim_that_no_load_has(claims, loads):
         fact.repair_fact(claims, loads(claim("a")))
 
 
-def test_the_daily_mart_catches_up_on_several_merges_and_on_a_refresh(spark, tmp_path, claims, loads):
+def test_the_daily_mart_catches_up_on_several_merges_and_a_refresh(spark, tmp_path, claims, loads):
     mart = marts.member_day_table(spark, str(tmp_path / "mart"))
 
     def follow_and_compare():
@@ -122,7 +122,8 @@ def test_the_daily_mart_catches_up_on_several_merges_and_on_a_refresh(spark, tmp
 
 def test_the_provider_dimension_lists_idle_and_twice_named_providers(spark, loads):
     listed = [provider(10), provider(10), provider(10, city="OLM"), provider(11), provider(None)]
-    rows = fact.fact_rows(loads(claim("a"), claim("b", provider_id=None), claim("c", provider_id=9)))
+    source = loads(claim("a"), claim("b", provider_id=None), claim("c", provider_id=9))
+    rows = fact.fact_rows(source)
     dimension = marts.provider_dimension(input_frame(spark, "provider_loads", *listed), rows)
     assert values(dimension, "provider_id", *marts.PROVIDER_FIGURES) == [
         (10, 1, 4.0, "LOW_RISK"),

@@ -88,7 +88,8 @@ def test_a_salted_join_gives_every_pair_once(session):
 
 def test_as_of_join_respects_boundaries_and_gaps(session):
     times = {"early": 0, "start": 1, "boundary": 3, "gap": 5, "open": 99, "undated": None}
-    events = [(name, 1, time) for name, time in times.items()] + [("other", 2, 3), ("none", None, 3)]
+    events = [(name, 1, time) for name, time in times.items()]
+    events += [("other", 2, 3), ("none", None, 3)]
     versions = [(1, 1, 3, "a"), (1, 3, 5, "b"), (1, 7, None, "c"), (None, 1, None, "x")]
     result = as_of_join(
         frame(session, "id string, key int, time int", events),
@@ -108,7 +109,8 @@ def test_overlapping_sets_equal_comparing_all_pairs(session, min_shared, min_ove
     # Every set has element 0, and half of them have element 1.
     sets = {n: {0, n % 2, *random.sample(range(25), random.randint(0, 9))} for n in range(40)}
     rows = [(owner, element) for owner, elements in sets.items() for element in elements]
-    result = overlapping_sets(frame(session, "owner int, element int", rows), min_shared, min_overlap)
+    memberships = frame(session, "owner int, element int", rows)
+    result = overlapping_sets(memberships, min_shared, min_overlap)
     expected = [
         (a, b, len(x & y), len(x), len(y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(sets.items(), 2)
@@ -168,7 +170,8 @@ def exact_page_rank(edges):
     steps[steps.sum(axis=1) == 0] = 1
     steps /= steps.sum(axis=1, keepdims=True)
     jumps = np.full(len(nodes), 0.15 / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, jumps), strict=True))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, jumps)
+    return dict(zip(nodes, scores, strict=True))
 
 
 def test_page_rank_is_within_tolerance_with_a_hub_a_cycle_and_a_dead_end(spark):

@@ -6,6 +6,7 @@ from claimflow.models.fact import fact_rows
 from claimflow.models.marts import member_claims_daily, provider_dimension
 from claimflow.quality import deliveries, warehouse
 from claimflow.quality.checks import verdict
+from claimflow.warehouse import Warehouse
 from tests.rows import claim, frame, input_frame, provider, raw_claim, values
 
 
@@ -43,7 +44,7 @@ def test_a_sound_fact_passes(spark):
 
 
 def test_stored_failures_are_those_of_the_last_run(spark, tmp_path):
-    table = warehouse.failures_table(spark, str(tmp_path))
+    table = Warehouse(spark, str(tmp_path)).table("fct_claims_test_failures")
     warehouse.store_fact_failures(table, fact_of(spark, claim("a", amount=None)))
     warehouse.store_fact_failures(table, fact_of(spark, claim("b", paid_amt=500.0)))
     assert values(table.read(), "test_name", "claim_id") == [("paid_within_amount", "b")]
@@ -77,7 +78,7 @@ def test_a_mart_that_is_one_cent_off_does_not_reconcile(spark):
 
 
 def test_quarantine_keeps_the_raw_values(spark, tmp_path):
-    table = deliveries.quarantine_table(spark, str(tmp_path))
+    table = Warehouse(spark, str(tmp_path)).table("claims_quarantine")
     records = [raw_claim(" 1", member_id="n/a"), *[raw_claim("2 ")] * 3]
     deliveries.quarantine_claims(table, input_frame(spark, "raw_claims", *records))
     assert values(table.read(), "reason", "raw.claim_id", "raw.member_id") == [

@@ -90,9 +90,10 @@ def test_a_job_resumes_after_dying_in_a_batch(feed, warehouse, awkward_dir, monk
     assert file_stamps(warehouse.location) == caught_up
 
 
-def test_a_table_of_several_files_is_streamed_where_it_lies(spark, warehouse, awkward_dir, tmp_path):
+def test_a_table_of_several_files_is_streamed_in_place(spark, warehouse, awkward_dir, tmp_path):
     table = tmp_path / "claim_loads.parquet"
-    spark.read.parquet(f"{awkward_dir}/claim_loads.parquet").repartition(6).write.parquet(str(table))
+    rows = spark.read.parquet(f"{awkward_dir}/claim_loads.parquet")
+    rows.repartition(6).write.parquet(str(table))
     inboxes = []
 
     def job(feed):
@@ -102,7 +103,8 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, warehouse, aw
     replay(spark, str(tmp_path), "claim_loads", job)
     assert inboxes == [str(table)]
     assert warehouse.table("load_windows").version().number == 3
-    assert_matches_sql(warehouse.read("load_windows"), definition("stream_load_monitor"), awkward_dir)
+    windows = warehouse.read("load_windows")
+    assert_matches_sql(windows, definition("stream_load_monitor"), awkward_dir)
 
 
 def test_a_csv_file_is_picked_up_once_its_upload_has_finished(feed, warehouse, tmp_path):

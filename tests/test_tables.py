@@ -97,7 +97,7 @@ def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
 def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(
     table, rows, monkeypatch, small_batch_rows
 ):
-    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 1)
+    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 300)
     monkeypatch.setattr("claimflow.operators.merge.SMALL_BATCH_ROWS", small_batch_rows)
     merge(table, rows(("a", 2, 1), ("b", 0, 1), ("c", 1, None)), "id", ["load"])
     assert values(table.read()) == [("a", 2, 1), ("b", 1, 2), ("c", 1, None)]
@@ -114,7 +114,7 @@ def test_rewriting_large_partitions_shuffles_the_new_rows_once_and_the_stored_at
         return write_observed(rows, *arguments, **figures)
 
     monkeypatch.setattr("claimflow.sources.table.write_observed", write_and_explain)
-    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 1)
+    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 300)
     monkeypatch.setattr("claimflow.operators.merge.BROADCAST_KEY_BYTES", key_bytes)
     batch = frame(strained_spark, "id string, load int, month int", [("a", 2, None), ("c", 2, 2)])
     merge(Table(strained_spark, table.path, ["month"]), batch, "id", ["load"])
@@ -145,7 +145,8 @@ def test_a_retried_append_adds_nothing_and_rewrites_nothing(spark, tmp_path):
     for _ in range(2):
         append(claim("a", "2025-03-11"), claim("a", "2025-03-11"), undated)
     append()
-    assert values(table.read(), "claim_id", "day(ingestion_ts)") == [("a", 10), ("a", 11), ("b", 10)]
+    versions = values(table.read(), "claim_id", "day(ingestion_ts)")
+    assert versions == [("a", 10), ("a", 11), ("b", 10)]
     assert earlier < set(table.read().inputFiles())
 
 
