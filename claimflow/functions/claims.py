@@ -9,6 +9,7 @@ from claimflow.rules import HIGH_VALUE_AMOUNT, SLOW_TURNAROUND_DAYS
 
 CLAIM_MONTH = ("year", "month")
 JOIN_MONTH = ("join_year", "join_month")
+LOAD_MONTH = ("load_month",)
 
 
 def has_status(*statuses: str) -> Column:
@@ -47,6 +48,11 @@ def join_month() -> dict[str, Column]:
     return {"join_year": F.year("join_ts"), "join_month": F.month("join_ts")}
 
 
+def load_month() -> dict[str, Column]:
+    """The column, as yyyyMM, that logs and archives are partitioned by."""
+    return {"load_month": F.year("ingestion_ts") * 100 + F.month("ingestion_ts")}
+
+
 def claim_measures() -> dict[str, Column]:
     """The derived columns of a clean or staged claim."""
     return {

@@ -147,9 +147,9 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str], load_time: st
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the partitions that have more files than their size calls for; no row changes."""
+    """Rewrite the partitions that have twice the files their size calls for; no row changes."""
     counts = _file_counts(table, target_file_bytes)
-    files = {name: needed for name, present, needed in counts if present > needed}
+    files = {name: needed for name, present, needed in counts if present >= 2 * needed}
     if files:
         rows = table.read(files)
         filed = _by_file(table, rows, files, rows.columns).drop("_file")

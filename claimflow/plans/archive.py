@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from claimflow.functions.claims import load_month
 from claimflow.models.snapshots import PROVIDER_HISTORY
 from claimflow.models.staging import stage_providers
 from claimflow.operators.history import new_loads
@@ -28,7 +29,7 @@ def archive_loads(warehouse: Warehouse, sources: Sources) -> dict[str, Outcome]:
 
 
 def _append(archive: Table, loads: DataFrame) -> Outcome:
-    later, notes = new_loads(archive, loads)
+    later, notes = new_loads(archive, loads.withColumns(load_month()))
     return Outcome(BUILT, archive.append(later, notes) if notes or not archive.exists() else 0)
 
 

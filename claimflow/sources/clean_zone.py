@@ -1,5 +1,6 @@
 """The clean zone: one plain, Hive-partitioned Parquet folder per dataset."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ def write_dataset(rows: DataFrame, folder: str, partition_by: Sequence[str]) ->
     The copy serves tools that can't discover partitions. It is written first, beside the folder,
     so the rows are computed once, and the earlier dataset survives if computing them fails.
     """
-    spark, zone = rows.sparkSession, folder.rpartition("/")[0]
+    spark, zone = rows.sparkSession, posixpath.dirname(folder.rstrip("/")) or "."
     draft = f"{files.make_temporary_folder(spark, zone, '_draft')}/rows"
     count = write_observed(rows, draft)["count"]
     stored = read_back(rows, draft)

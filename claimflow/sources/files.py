@@ -1,7 +1,6 @@
 """Small file operations, on whichever file system Spark is configured for."""
 
 import json
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,16 +57,26 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
-@dataclass(frozen=True)
 class RecordLog:
     """JSON records in a folder, numbered from 1. A record appears whole or not at all."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._last_seen: int | None = None
 
     def last_number(self) -> int:
-        """The number of the newest record, 0 if there is none."""
-        return count_matching(self.spark, f"{self.folder}/*.json")
+        """The number of the newest record, 0 if there is none.
+
+        A stream adds a record with every batch, so the folder is listed only on the first call.
+        """
+        number = self._last_seen
+        if number is None:
+            number = count_matching(self.spark, f"{self.folder}/*.json")
+        else:
+            while exists(self.spark, self._path(number + 1)):
+                number += 1
+        self._last_seen = number
+        return number
 
     def read(self, number: int) -> dict:
         """The record with this number; record 0 is empty."""

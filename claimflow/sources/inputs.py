@@ -30,7 +30,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     archived = Table(spark, f"{data_dir}/{name}")
     if archived.exists():
-        return archived.read()
+        return archived.read().select(*LAYOUTS[name])
     return spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet(input_path(data_dir, name))
 
 

@@ -13,6 +13,7 @@ Nothing is changed in place or deleted. A table takes one writer at a time.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from itertools import accumulate
 from uuid import uuid4
 
@@ -192,7 +193,7 @@ class Table:
         self._log.write(number, asdict(version))
         return written["count"]
 
-    @property
+    @cached_property
     def _log(self) -> files.RecordLog:
         return files.RecordLog(self.spark, f"{self.path}/_versions")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimflow.functions.claims import has_status, is_high_value
+from claimflow.functions.claims import has_status, is_high_value, load_month
 from claimflow.functions.dates import moment
 from claimflow.functions.money import total
 from claimflow.operators.frames import decimals_to_doubles, union_all
@@ -44,10 +44,9 @@ def raise_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         "provider_id",
         "amount",
         "paid_amt",
-        (F.year("ingestion_ts") * 100 + F.month("ingestion_ts")).alias("load_month"),
     )
     return feed.start(
-        alerts.where("alert IS NOT NULL"),
+        alerts.where("alert IS NOT NULL").withColumns(load_month()),
         lambda batch: append_new(log, batch, ["claim_id", "alert"], "ingestion_ts"),
     )
 

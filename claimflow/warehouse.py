@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.functions.claims import CLAIM_MONTH
+from claimflow.functions.claims import CLAIM_MONTH, LOAD_MONTH
 from claimflow.models import fact, marts, snapshots
 from claimflow.operators.history import OPEN_OR_CLOSED
 from claimflow.sources.inputs import LOAD_TABLES, read_input
@@ -26,6 +26,9 @@ class Storage:
 
 SOURCE_TABLES = ("CLAIMS", "MEMBERS", "PROVIDERS")
 
+# For tables that only grow, so that compaction leaves their past alone.
+_BY_LOAD_MONTH = Storage(LOAD_MONTH, lambda rows: rows.drop(*LOAD_MONTH))
+
 TABLES = {
     **dict.fromkeys(SOURCE_TABLES, Storage()),
     # The models.
@@ -40,7 +43,7 @@ TABLES = {
     "dim_members": Storage(),
     "dim_providers": Storage(),
     # What the archive job keeps.
-    **dict.fromkeys(LOAD_TABLES, Storage()),
+    **dict.fromkeys(LOAD_TABLES, _BY_LOAD_MONTH),
     "providers_snapshot": Storage(OPEN_OR_CLOSED, snapshots.snapshot_rows),
     # What audits leave for people to correct.
     "claims_quarantine": Storage(["reason"]),
@@ -51,7 +54,7 @@ TABLES = {
         published=lambda rows: rows.select("provider_id", "speciality", *marts.PROVIDER_FIGURES)
     ),
     "received_members": Storage(),
-    "claim_alerts": Storage(["load_month"], lambda rows: rows.drop("load_month")),
+    "claim_alerts": _BY_LOAD_MONTH,
     "load_windows": Storage(),
     "status_events": Storage(),
     "overdue_claims": Storage(

@@ -76,6 +76,13 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
     assert log.read(log.last_number()) == {"by": "first"}
 
 
+def test_a_long_lived_table_sees_other_writers_without_listing_its_versions(table, monkeypatch):
+    for _ in range(2):
+        Table(table.spark, table.path, ["month"]).overwrite(table.read())
+    monkeypatch.delattr("claimflow.sources.files.count_matching")
+    assert table.version().number == 3
+
+
 def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
     untouched, stamps = table.read(["month=2"]).inputFiles(), file_stamps(table.path)
     merge(table, rows(("a", 2, 3), ("d", 1, 3)), "id", ["load"])
@@ -155,6 +162,8 @@ def test_compaction_approaches_the_target_size_and_changes_no_row(spark, tmp_pat
     for start in range(0, 6_000, 1_000):
         table.append(spark.range(start, start + 1_000).selectExpr("id", "1 AS month"))
     size = sum(values(table.data_files(), "length"))
+    compact(table, size // 5 + 1)
+    assert table.version().number == 6, "one file too many isn't worth a rewrite"
     compact(table, size // 3 + 1)
     assert 1 < table.data_files().count() <= 3
     compact(table, size)
