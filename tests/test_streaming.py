@@ -129,6 +129,22 @@ class TestLateExtracts:
         rows = (member(1, "2025-01-01"), member(1, "2025-03-01"), member(1, "2025-02-01", age=9))
         assert self.periods_after(feed, warehouse, *rows) == [(1, 40), (2, 9), (3, 40)]
 
+    def test_further_files_of_a_load_rewrite_closed_versions_only_if_they_reach_one(
+        self, feed, warehouse
+    ):
+        history, march = warehouse.table("members_snapshot"), partial(member, loaded="2025-03-01")
+        land(feed, arrow_table("member_loads", [member(1), member(2, age=50), member(3, age=60)]))
+        land(feed, arrow_table("member_loads", [march(1, age=39), march(3, age=60)]))
+        models.maintain_member_history(feed, warehouse).awaitTermination()
+        closed = set(history.read(["is_current=N"]).inputFiles())
+
+        # Member 3's second row of the load is the lesser one, and member 1's the greater.
+        periods = self.periods_after(feed, warehouse, march(2, age=51), march(3, age=59))
+        assert periods == [(1, 40), (1, 50), (1, 60), (3, 39), (3, 51)]
+        assert closed and closed < set(history.read().inputFiles())
+        periods = self.periods_after(feed, warehouse, march(1))
+        assert periods == [(1, 40), (1, 50), (1, 60), (3, 51)]
+
     def test_versions_from_before_the_stream_survive_one(self, spark, feed, warehouse):
         past = input_frame(spark, "member_loads", member(1), member(1, "2025-03-01", age=41))
         MEMBER_HISTORY.advance(warehouse.table("members_snapshot"), stage_members(past))
