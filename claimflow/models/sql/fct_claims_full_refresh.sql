@@ -2,8 +2,8 @@ SELECT
     claim_id, member_id, provider_id, claim_ts, amount, paid_amt,
     CASE WHEN paid_amt IS NOT NULL AND amount <> 0 THEN
         sign(paid_amt) * sign(amount) * (
-            (200 * abs(paid * 10000)::HUGEINT + abs(billed * 10000)::HUGEINT)
-            // (2 * abs(billed * 10000)::HUGEINT)
+            (200 * abs(paid * 10000::HUGEINT)::HUGEINT + abs(billed * 10000::HUGEINT)::HUGEINT)
+            // (2 * abs(billed * 10000::HUGEINT)::HUGEINT)
         ) / 100
     END AS reimbursement_ratio,
     turnaround_days, claim_value_bucket,
