@@ -75,8 +75,8 @@ def _row_changes(
 ) -> DataFrame:
     """Each winning incoming row as ``after``, and the stored row that it beats as ``before``.
 
-    Only the columns needed to compare are read, unless the table tracks its changes. Those
-    compress so well that Spark would take a sizeable table for one that it can broadcast.
+    Only the columns needed to compare are read, unless the table tracks its changes. The hint keeps
+    Spark from broadcasting them, which it would do on the strength of their compressed size.
     """
     compared = {key, *order, *keep, *table.partition_by}
     before = [name for name in stored.columns if table.track_changes or name in compared]
