@@ -121,12 +121,12 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Gather the small files of all tables, and list the folders that are no longer in use."""
+    """Gather the small files of all tables, and list the paths that are no longer in use."""
     warehouse = _warehouse(options)
     for table in map(warehouse.table, warehouse.names()):
         compact(table, options.file_bytes)
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 def _sql(options: argparse.Namespace) -> None:

@@ -37,7 +37,7 @@ BEFORE_ALL_LOADS = datetime(1900, 1, 1)
 
 def fact_table(spark: SparkSession, path: str, track_changes: bool = False) -> Table:
     """The stored fact at ``path``. Track its changes if marts are to follow it."""
-    return Table(spark, path, CLAIM_MONTH, track_changes)
+    return Table(spark, path, CLAIM_MONTH, track_changes, clock="ingestion_ts")
 
 
 def fact_rows(source: DataFrame) -> DataFrame:
@@ -59,7 +59,9 @@ def read_fact(table: Table) -> DataFrame:
 
 
 def high_water_mark(table: Table) -> datetime:
-    """The time of the latest load that reached the stored fact."""
+    """The time of the latest load that reached the stored fact, as its version records it."""
+    if latest := table.version().latest:
+        return datetime.fromisoformat(latest)
     return table.read().agg(F.max("ingestion_ts")).first()[0] or BEFORE_ALL_LOADS
 
 
@@ -74,9 +76,14 @@ def merge_loads(table: Table, loads: DataFrame, run: int | None = None) -> None:
 
 
 def merge_new_loads(table: Table, loads: DataFrame, run: int | None = None) -> None:
-    """The incremental run: merge only rows above the high-water mark, or all on the first run."""
+    """The incremental run: merge only rows above the high-water mark, or all on the first run.
+
+    A run without such rows opens none of the fact's files.
+    """
     if table.exists():
         loads = loads.where(F.col("ingestion_ts") > moment(high_water_mark(table)))
+        if loads.isEmpty():
+            return
     merge_loads(table, loads, run)
 
 

@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.dates import moment
 from claimflow.functions.keys import hash_bucket
-from claimflow.functions.money import or_zero
-from claimflow.operators.frames import union_all
 from claimflow.operators.latest import greatest_per_key
-from claimflow.sources.table import Table
+from claimflow.operators.patch import Patch
+from claimflow.sources.scratch import materialize_observed, short_lived
+from claimflow.sources.table import FILE, PLACE, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Up to this many rows, the 8-byte hashes of a batch's keys are broadcast to filter stored rows.
-SMALL_BATCH_ROWS = 1_000_000
-
-# Keys themselves are broadcast up to this size, in which each counts with a hash table's overhead.
-BROADCAST_KEY_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 48
-
 
+@short_lived()
 def merge(
     table: Table, batch: DataFrame, key: str, order: Sequence[str], keep: Sequence[str] = ()
 ) -> None:
@@ -31,93 +25,48 @@ def merge(
     a tie. The winner replaces the whole row except the ``keep`` columns, which stay as they were
     inserted. Keys must not be null, and nothing is deleted.
 
-    The rows that really change are worked out first, and stored. Then just the partitions that
-    lose a row are rewritten; one that only gains rows gets a further file. Every join is between
-    unique keys, so none can be skewed, and a small batch shuffles no large table.
+    The batch meets only the stored keys, order columns and places. Then just the files that lose a
+    row are rewritten, and the winners go to new ones. Whatever the batch's size, no stored row that
+    stays is shuffled at full width. Every join is between unique keys, so none can be skewed.
     """
     incoming = greatest_per_key(batch, [key], order)
     if not table.exists():
         table.overwrite(incoming)
         return
 
-    key_length = F.octet_length(F.col(f"before.{key}").cast("string"))
-    staged, changes, observed = table.stage_changes(
-        _row_changes(table, incoming, rows_concerning(table, batch, key), key, order, keep),
-        outdated=F.collect_set(F.when(F.isnotnull("before"), table.partition_name("before"))),
-        key_bytes=or_zero(F.sum(key_length + _BYTES_PER_ENTRY)),
-    )
-    if observed["count"]:
-        outdated = set(observed["outdated"])
-        rows = _rewritten(table, outdated, changes, key, observed["key_bytes"])
-        recorded = [staged] if table.track_changes else None
-        table.replace(rows, outdated, changes=recorded, rebalance=False)
-
-
-def rows_concerning(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows with a key of the batch, and any others that aren't cheap to leave out.
-
-    A large table is filtered while it is scanned, if the batch is small enough to broadcast.
-    """
-    stored = table.read()
-    if not table.is_larger_than(TARGET_FILE_BYTES) or batch.count() > SMALL_BATCH_ROWS:
-        return stored
-    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
-    return stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
-
-
-def _row_changes(
-    table: Table,
-    incoming: DataFrame,
-    stored: DataFrame,
-    key: str,
-    order: Sequence[str],
-    keep: Sequence[str],
-) -> DataFrame:
-    """Each winning incoming row as ``after``, and the stored row that it beats as ``before``.
-
-    Only the columns needed to compare are read, unless the table tracks its changes. The hint keeps
-    Spark from broadcasting them, which it would do on the strength of their compressed size.
-    """
-    compared = {key, *order, *keep, *table.partition_by}
-    before = [name for name in stored.columns if table.track_changes or name in compared]
-    outranks = F.struct(*order) > F.struct(*[f"before.{name}" for name in order])
-    rivals = stored.select(key, F.struct(*before).alias("before"))
-    return (
+    # Spark broadcasts the keys if their size allows; otherwise both joins share one shuffle. The hint
+    # keeps it from broadcasting the stored side on the strength of its compressed size.
+    rival = F.struct(*dict.fromkeys([*order, *keep])).alias("_rival")
+    rivals = table.located().select(key, rival, *PLACE).join(batch.select(key), key, "semi")
+    outranks = F.struct(*order) > F.struct(*[f"_rival.{name}" for name in order])
+    winners = (
         incoming.join(rivals.hint("merge"), key, "left")
-        .where(F.isnull("before") | outranks)
-        .withColumns({name: F.coalesce(f"before.{name}", name) for name in keep})
-        .select("before", F.struct(*stored.columns).alias("after"))
+        .where(F.isnull("_rival") | outranks)
+        .withColumns({name: F.coalesce(f"_rival.{name}", name) for name in keep})
     )
+    apply_changes(table, winners.select(F.struct(*batch.columns).alias("after"), *PLACE))
 
 
-def _rewritten(
-    table: Table, outdated: set[str], changes: DataFrame, key: str, key_bytes: int
-) -> DataFrame:
-    """The added rows and those that stay in the outdated partitions, laid out for writing.
+@short_lived()
+def apply_changes(table: Table, changes: DataFrame, notes: Mapping | None = None) -> None:
+    """Put each struct ``after`` instead of the row at its ``PLACE``, in one step.
 
-    Small partitions are gathered into one file each. Large ones are copied from file to file if
-    the keys that they lose can be broadcast. Otherwise a single shuffle both brings each stored row
-    to its new file and lets it meet the marker that removes it.
+    A null place inserts, and a null struct deletes. Without changes or notes, nothing is written.
     """
-    added, replaced, stored = rows_added(changes), rows_replaced(changes), table.read(outdated)
-    if not table.is_larger_than(len(outdated) * TARGET_FILE_BYTES, outdated):
-        return table.laid_out(added.unionByName(stored.join(replaced.select(key), key, "anti")))
-
-    if key_bytes <= BROADCAST_KEY_BYTES:
-        staying = stored.join(F.broadcast(replaced.select(key)), key, "anti")
-    else:
-        markers = replaced.select(*table.partition_by, key, F.lit(True).alias("_replaced"))
-        counts = _file_counts(table, TARGET_FILE_BYTES)
-        files = {name: needed for name, _, needed in counts if name in outdated}
-        filed = _by_file(table, union_all([stored, markers]), files, [key])
-        judged = greatest_per_key(filed, [*table.partition_by, "_file", key], ["_replaced"])
-        staying = judged.where("_replaced IS NULL").select(*stored.columns)
-    return table.laid_out(added).unionByName(staying)
+    changes, seen = materialize_observed(changes, "changes")
+    if not seen["count"] and not notes:
+        return
+    patch, recorded = Patch(table, changes.where(F.isnotnull(FILE))), None
+    added = rows_added(changes)
+    if table.track_changes:
+        replaced = patch.rows().select(F.struct(*added.columns).alias("before"), *PLACE)
+        recorded = changes.join(replaced, list(PLACE), "left").select("before", "after")
+    patch.replace_with(added, notes=notes, changes=recorded)
 
 
 def rows_added(changes: DataFrame) -> DataFrame:
     """The rows that a table's changes put into it."""
-    return changes.select("after.*")
+    return changes.where("after IS NOT NULL").select("after.*")
 
 
 def rows_replaced(changes: DataFrame) -> DataFrame:
@@ -151,9 +100,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     counts = _file_counts(table, target_file_bytes)
     files = {name: needed for name, present, needed in counts if present >= 2 * needed}
     if files:
-        rows = table.read(files)
-        filed = _by_file(table, rows, files, rows.columns).drop("_file")
-        table.replace(filed, files, changes=[], rebalance=False)
+        written = table.write(_dealt_into(table, files))
+        table.commit([written], files, dropped_rows=written.row_count, changes=[])
 
 
 def _file_counts(table: Table, target_file_bytes: int) -> list[tuple[str, int, int]]:
@@ -162,10 +110,9 @@ def _file_counts(table: Table, target_file_bytes: int) -> list[tuple[str, int, i
     return table.data_files().groupBy(table.partition_name()).agg(F.count("*"), needed).collect()
 
 
-def _by_file(
-    table: Table, rows: DataFrame, files: Mapping[str, int], keys: Sequence[str]
-) -> DataFrame:
-    """The rows shuffled into so many ``files`` per partition; equal keys share their ``_file``."""
+def _dealt_into(table: Table, files: Mapping[str, int]) -> DataFrame:
+    """The rows of some partitions, shuffled evenly into so many ``files`` each."""
+    rows = table.read(files)
     counts = F.create_map(*[F.lit(value) for entry in files.items() for value in entry])
-    numbered = rows.withColumn("_file", hash_bucket(counts[table.partition_name()], *keys))
-    return numbered.repartition(sum(files.values()), *table.partition_by, "_file")
+    number = hash_bucket(counts[table.partition_name()], *rows.columns)
+    return rows.repartition(sum(files.values()), *table.partition_by, number)

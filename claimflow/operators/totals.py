@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.frames import union_all
 from claimflow.operators.merge import rows_added, rows_replaced
+from claimflow.operators.patch import Patch
+from claimflow.sources.scratch import short_lived
 from claimflow.sources.table import Table
 
 
@@ -29,13 +30,15 @@ class Totals:
         """The aggregate of these rows, from scratch."""
         return self._add_up(self.contribute(rows))
 
+    @short_lived()
     def follow(self, target: Table, source: Table) -> None:
         """Bring the stored aggregate up to the source's current version.
 
         The target notes that version in the same step as its rows, so each change is applied
-        exactly once wherever a run stops. Groups left without rows disappear, and only partitions
-        with a changed group are rewritten. If the source was replaced rather than merged into, the
-        aggregate is rebuilt. The target's partition columns must be among the keys.
+        exactly once wherever a run stops. Groups left without rows disappear, and only the files
+        with a changed group are rewritten. If the source was replaced rather than merged into, or
+        the target lacks one of the sums, the aggregate is rebuilt. The target's partition columns
+        must be among the keys.
         """
         applied = target.version().notes.get("source_version")
         current = source.version().number
@@ -43,16 +46,21 @@ class Totals:
             return
         notes = {"source_version": current}
         changes = source.changes(applied, current) if applied else None
-        if changes is None:
+        if changes is None or not self._has_all_sums(target, rows_added(changes)):
             target.overwrite(self.of(source.read(version=current)), notes)
             return
 
         added = self.contribute(rows_added(changes))
         replaced = self.contribute(rows_replaced(changes))
         withdrawn = replaced.withColumns({name: -F.col(name) for name in self._sums(added)})
-        touched = target.partitions_of(added.unionByName(withdrawn))
-        stored = target.read(touched).select(*added.columns)
-        target.replace(self._add_up(union_all([stored, added, withdrawn])), touched, notes)
+        moves = added.unionByName(withdrawn)
+        stored = target.located(target.partitions_of(moves))
+        groups = Patch.of_keys(target, moves.select(*self.keys), stored)
+        earlier = groups.rows().select(*moves.columns)
+        groups.replace_with(self._add_up(earlier.unionByName(moves)), notes=notes)
+
+    def _has_all_sums(self, target: Table, rows: DataFrame) -> bool:
+        return set(self.contribute(rows).columns) <= set(target.read([]).columns)
 
     def _sums(self, parts: DataFrame) -> list[str]:
         return [name for name in parts.columns if name not in self.keys]

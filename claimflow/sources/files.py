@@ -1,6 +1,7 @@
 """Small file operations, on whichever file system Spark is configured for."""
 
 import json
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,6 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files under a folder."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that must not be taken yet."""
     file_system, location = _locate(spark, target)
@@ -57,6 +52,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` ahead of time. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class RecordLog:
     """JSON records in a folder, numbered from 1. A record appears whole or not at all."""
 

@@ -1,13 +1,21 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimflow.sources import files
 from claimflow.sources.parquet import read_back, write_observed
 
+# The folder that was made for each stored DataFrame, and those of the current short-lived block.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_block: ContextVar[list[DataFrame]] = ContextVar("in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -37,13 +45,39 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so later passes neither repeat the work nor lose it with an executor. It
     also shows Spark the true size, which is what decides whether a join may broadcast the rows.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return read_back(rows, path)
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(f"{folder}/rows")
+    return _stored(rows, folder)
 
 
 def materialize_observed(rows: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict]:
     """As ``materialize``, also returning the rows' ``count`` and the aggregates in ``figures``."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    observed = write_observed(rows, path, **figures)
-    return read_back(rows, path), observed
+    folder = scratch_folder(rows.sparkSession, label)
+    observed = write_observed(rows, f"{folder}/rows", **figures)
+    return _stored(rows, folder), observed
+
+
+def discard(rows: DataFrame) -> None:
+    """Free what ``materialize`` returned, once nothing will read it. Other frames are left alone."""
+    if folder := _folders.pop(rows, None):
+        files.remove_temporary_folder(rows.sparkSession, folder)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Discard at the end of the block whatever this thread materialized in it."""
+    token = _in_block.set([])
+    try:
+        yield
+    finally:
+        stored = _in_block.get()
+        _in_block.reset(token)
+        for rows in stored:
+            discard(rows)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    stored = read_back(rows, f"{folder}/rows")
+    _folders[stored] = folder
+    _in_block.get([]).append(stored)
+    return stored

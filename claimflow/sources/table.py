@@ -2,7 +2,7 @@
 
 Spark can't overwrite a Parquet folder from a plan that reads it, and a write that dies midway
 leaves the folder broken. So every write goes to a new subfolder, and only then does a small JSON
-record say which partition folders make up the table::
+record say which folders, or which of their files, make up the table::
 
     fct_claims/write=1-9f2c/year=2025/month=9/part-....parquet
     fct_claims/write=2-07ab/year=2025/month=10/part-....parquet
@@ -11,10 +11,13 @@ record say which partition folders make up the table::
 Nothing is changed in place or deleted. A table takes one writer at a time.
 """
 
+import posixpath
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
-from itertools import accumulate
+from datetime import datetime
+from functools import cached_property, reduce
+from itertools import groupby
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.sources import files
-from claimflow.sources.parquet import read_back, write_observed
+from claimflow.sources.parquet import write_observed
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where a row is stored: its file, relative to the table, and its position in that file.
+FILE, ROW = PLACE = ("_file", "_row")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,25 +39,41 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
-    # Per write folder: its partition folders, and whether each still belongs to the table.
-    writes: dict[str, dict[str, bool]] = field(default_factory=dict)
+    # Per write folder and partition folder: whether it still belongs to the table, or, if only some
+    # of its files do, their names.
+    writes: dict[str, dict[str, bool | list[str]]] = field(default_factory=dict)
     # The folders with the row changes that led to this version; None if they weren't recorded.
     changes: Sequence[str] | None = None
     # What jobs need to remember together with the rows, such as the last load applied.
     notes: dict = field(default_factory=dict)
+    # The number of rows, and the latest time that was written to the table's ``clock`` column. The
+    # writes count both as they go; None means unknown.
+    row_count: int | None = None
+    latest: str | None = None
+
+
+class Write(NamedTuple):
+    """A folder of rows that is stored, but not yet part of the table."""
+
+    name: str
+    schema: StructType
+    row_count: int
+    latest: datetime | None
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Partition columns hold numbers or plain words and have few values.
 
-    With ``track_changes``, each merge also keeps the rows it changed, for marts to follow.
+    With ``track_changes``, each merge also keeps the rows it changed, for marts to follow. The
+    latest time in the column that ``clock`` names is kept with each version.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
     track_changes: bool = False
+    clock: str | None = None
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
@@ -66,16 +88,27 @@ class Table:
     ) -> DataFrame:
         """The rows, or those of some partitions. Later writes don't affect the result."""
         state = self.version(version)
-        if state.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(state.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*self._folders(state, partitions))
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+        return self._scan(state, self._paths(state, partitions))
+
+    def located(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows, or those of some partitions, each with its ``PLACE``."""
+        state = self.version()
+        return self._scan(state, self._paths(state, partitions), with_places=True)
+
+    def located_in(self, file_names: Collection[str]) -> DataFrame:
+        """The rows of some files, each with its ``PLACE``."""
+        paths = [f"{self.path}/{name}" for name in file_names]
+        return self._scan(self.version(), paths, with_places=True)
+
+    def row_count(self) -> int:
+        """The number of rows, for which usually no data file is opened."""
+        known = self.version().row_count
+        return self.read().count() if known is None else known
 
     def changes(self, after: int, through: int) -> DataFrame | None:
-        """Each row change between two versions, as structs ``before`` (null if new) and ``after``.
+        """Each row change between two versions, as structs ``before`` and ``after``.
 
+        ``before`` is null for an inserted row, and ``after`` for a deleted one. The result is
         None if a version in between didn't record its changes.
         """
         states = [self.version(number) for number in range(after + 1, through + 1)]
@@ -86,23 +119,17 @@ class Table:
         names = [name for state in states for name in state.changes]
         return reader.parquet(*[f"{self.path}/{name}" for name in names])
 
-    def is_larger_than(self, limit: int, partitions: Collection[str] | None = None) -> bool:
-        """Whether the files of the table, or of some partitions, exceed ``limit`` bytes."""
-        folders = self._folders(self.version(), partitions)
-        sizes = (files.size(self.spark, folder) for folder in folders)
-        return any(so_far > limit for so_far in accumulate(sizes))
-
     def data_files(self) -> DataFrame:
         """One row per data file, with its partition columns and its ``length`` in bytes."""
-        folders, stored = self._folders(self.version(), None), self.read([])
+        folders, stored = self._paths(self.version(), None), self.read([])
         if not folders:
             return stored.select(*self.partition_by, F.lit(0).cast("bigint").alias("length"))
         listing = self.spark.read.format("binaryFile").option("basePath", self.path).load(folders)
         typed = [F.col(name).cast(stored.schema[name].dataType) for name in self.partition_by]
         return listing.select(*typed, "length")
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version doesn't need, for a retention policy to expire.
+    def unused_paths(self) -> list[str]:
+        """Folders and files that the current version doesn't need, for a retention policy to expire.
 
         Keep them for as long as a query may run, a write may take, or a mart may lag behind.
         """
@@ -116,13 +143,16 @@ class Table:
         unused = set(folders) - {*state.writes, *(state.changes or ())}
         for write, parts in state.writes.items():
             unused |= {f"{write}/{part}" for part, live in parts.items() if not live}
+            for part, live in parts.items():
+                if isinstance(live, list):
+                    dropped = set(found(_joined(write, part, "*.parquet"))) - set(live)
+                    unused |= {_joined(write, part, name) for name in dropped}
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
-    def partition_name(self, struct: str | None = None) -> Column:
-        """The partition that a row, or a ``struct`` in it, belongs to: ``year=2025/month=9``."""
-        prefix = f"{struct}." if struct else ""
+    def partition_name(self) -> Column:
+        """The partition that a row belongs to: ``year=2025/month=9``."""
         levels = [
-            F.expr(f"'{name}=' || ifnull(string({prefix}{name}), '{NULL_PARTITION}')")
+            F.expr(f"'{name}=' || ifnull(string({name}), '{NULL_PARTITION}')")
             for name in self.partition_by
         ]
         return F.concat_ws("/", *levels)
@@ -135,14 +165,11 @@ class Table:
         """The rows shuffled so that a small partition makes one file, and a large one many."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def stage_changes(self, changes: DataFrame, **figures: Column) -> tuple[str, DataFrame, dict]:
-        """Store row changes ahead of applying them.
-
-        Returns their name, the stored rows, and their ``count`` and aggregate ``figures``.
-        """
+    def stage_changes(self, changes: DataFrame) -> str:
+        """Store row changes ahead of applying them, and return their name."""
         name = f"_changes/{uuid4().hex}"
-        observed = write_observed(changes, f"{self.path}/{name}", **figures)
-        return name, read_back(changes, f"{self.path}/{name}"), observed
+        changes.write.parquet(f"{self.path}/{name}")
+        return name
 
     def overwrite(
         self, rows: DataFrame, notes: Mapping | None = None, *, rebalance: bool = True
@@ -169,29 +196,51 @@ class Table:
         out first. That costs a shuffle, so turn it off for rows that are already laid out, or
         evenly spread over just two partitions.
         """
-        current = self.version()
-        kept = Version() if partitions is None else current
-        schema = _widen(kept.schema, rows.schema)
-        number = current.number + 1
-        new_write = f"write={number}-{uuid4().hex[:8]}"
-
-        rows = self.laid_out(rows) if rebalance else rows
-        written = write_observed(rows, f"{self.path}/{new_write}", self.partition_by)
+        written = self.write(self.laid_out(rows) if rebalance else rows)
+        self.commit([written], partitions, notes=notes, changes=changes)
+        return written.row_count
+
+    def write(self, rows: DataFrame) -> Write:
+        """Store rows as they are laid out, for a later ``commit``."""
+        name = f"write={self._log.last_number() + 1}-{uuid4().hex[:8]}"
+        figures = {"latest": F.max(self.clock)} if self.clock else {}
+        seen = write_observed(rows, f"{self.path}/{name}", self.partition_by, **figures)
+        return Write(name, rows.schema, seen["count"], seen.get("latest"))
+
+    def commit(
+        self,
+        added: Sequence[Write],
+        partitions: Collection[str] | None = (),
+        file_names: Collection[str] = (),
+        *,
+        dropped_rows: int | None = None,
+        notes: Mapping | None = None,
+        changes: Sequence[str] | None = None,
+    ) -> None:
+        """In one step, add writes and drop ``partitions`` (None for everything) and files.
 
-        writes = {
-            write: {part: live and part not in partitions for part, live in parts.items()}
-            for write, parts in kept.writes.items()
-        }
-        writes[new_write] = dict.fromkeys(self._partitions_in(new_write), True)
+        Give the number of ``dropped_rows`` if it is known, so that the table's stays known.
+        """
+        current = self.version()
+        kept = Version(row_count=0) if partitions is None or not current.number else current
+        writes = self._without(kept, partitions or (), file_names)
+        writes |= {new.name: dict.fromkeys(self._partitions_in(new.name), True) for new in added}
+
+        dropped_rows = dropped_rows if partitions or file_names else 0
+        row_count = None
+        if kept.row_count is not None and dropped_rows is not None:
+            row_count = kept.row_count - dropped_rows + sum(new.row_count for new in added)
+        times = [kept.latest, *(new.latest and new.latest.isoformat() for new in added)]
         version = Version(
-            number,
-            schema,
+            current.number + 1,
+            reduce(_widen, [new.schema for new in added], kept.schema),
             {write: parts for write, parts in writes.items() if any(parts.values())},
             changes,
             {**kept.notes, **(notes or {})},
+            row_count,
+            max(filter(None, times), default=None),
         )
-        self._log.write(number, asdict(version))
-        return written["count"]
+        self._log.write(version.number, asdict(version))
 
     @cached_property
     def _log(self) -> files.RecordLog:
@@ -202,15 +251,50 @@ class Table:
         paths = files.matching(self.spark, pattern)
         return [path.rpartition(write)[2].lstrip("/") for path in paths]
 
-    def _folders(self, state: Version, partitions: Collection[str] | None) -> list[str]:
-        """The fewest folders that hold exactly these partitions."""
-        folders = []
+    def _without(
+        self, state: Version, partitions: Collection[str], file_names: Collection[str]
+    ) -> dict[str, dict[str, bool | list[str]]]:
+        """A version's writes, less some partitions and files."""
+        writes = {
+            write: {part: part not in partitions and live for part, live in parts.items()}
+            for write, parts in state.writes.items()
+        }
+        for folder, names in groupby(sorted(file_names), posixpath.dirname):
+            write, _, part = folder.partition("/")
+            live = writes[write][part]
+            if live is True:
+                found = files.matching(self.spark, f"{self.path}/{folder}/*.parquet")
+                live = map(posixpath.basename, found)
+            staying = set(live or ()) - set(map(posixpath.basename, names))
+            writes[write][part] = sorted(staying) or False
+        return writes
+
+    def _paths(self, state: Version, partitions: Collection[str] | None) -> list[str]:
+        """The fewest folders and files that hold exactly these partitions."""
+        paths = []
         for write, parts in state.writes.items():
-            live = [part for part, is_live in parts.items() if is_live]
-            wanted = [part for part in live if partitions is None or part in partitions]
-            whole = len(wanted) == len(parts)
-            folders += [write] if whole else [f"{write}/{part}" for part in wanted]
-        return [f"{self.path}/{folder}" for folder in folders]
+            wanted = {part: parts[part] for part in parts if partitions is None or part in partitions}
+            if wanted == dict.fromkeys(parts, True):
+                wanted = {"": True}
+            for part, live in wanted.items():
+                names = [""] if live is True else live or []
+                paths += [_joined(self.path, write, part, name) for name in names]
+        return paths
+
+    def _scan(self, state: Version, paths: list[str], with_places: bool = False) -> DataFrame:
+        if state.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(state.schema)
+        columns = [f"`{name}`" for name in schema.names]
+        if with_places:
+            file_name = f"substring_index(_metadata.file_path, '/', -{len(self.partition_by) + 2})"
+            columns += [f"{file_name} AS {FILE}", f"_metadata.row_index AS {ROW}"]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*columns)
+
+
+def _joined(*parts: str) -> str:
+    return "/".join(filter(None, parts))
 
 
 def _widen(stored: dict | None, incoming: StructType) -> dict:

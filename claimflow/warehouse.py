@@ -22,6 +22,7 @@ class Storage:
     partition_by: Sequence[str] = ()
     published: Callable[[DataFrame], DataFrame] = lambda rows: rows
     track_changes: bool = False
+    clock: str | None = None
 
 
 SOURCE_TABLES = ("CLAIMS", "MEMBERS", "PROVIDERS")
@@ -33,7 +34,10 @@ TABLES = {
     **dict.fromkeys(SOURCE_TABLES, Storage()),
     # The models.
     "fct_claims": Storage(
-        CLAIM_MONTH, lambda rows: rows.select(*fact.FACT_COLUMNS), track_changes=True
+        CLAIM_MONTH,
+        lambda rows: rows.select(*fact.FACT_COLUMNS),
+        track_changes=True,
+        clock="ingestion_ts",
     ),
     "fct_claims_tests": Storage(),
     "fct_member_claims_daily": Storage(
@@ -87,7 +91,7 @@ class Warehouse:
         """The stored table of that name, which need not exist yet."""
         storage = TABLES.get(name, Storage())
         path = f"{self.location}/{name}"
-        return Table(self.spark, path, storage.partition_by, storage.track_changes)
+        return Table(self.spark, path, storage.partition_by, storage.track_changes, storage.clock)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is published."""

@@ -80,6 +80,15 @@ def test_an_incremental_run_takes_only_rows_above_the_mark(claims, loads):
     ]
 
 
+def test_an_idle_incremental_run_opens_no_file_of_the_fact(claims, loads, tmp_path):
+    source = loads(claim("a", "2025-03-10"), claim("b", "2025-03-11 06:00:00.5"))
+    fact.merge_new_loads(claims, source)
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_text("deliberately corrupted for the test")
+    fact.merge_new_loads(claims, source)
+    assert (claims.version().number, claims.row_count()) == (1, 2)
+
+
 def test_a_full_refresh_forgets_the_stored_fact(claims, loads):
     fact.merge_new_loads(claims, loads(claim("old")))
     fact.refresh_fact(claims, loads(claim("new", "2020-01-01")))

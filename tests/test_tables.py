@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.claims import CLAIM_MONTH, claim_month
 from claimflow.operators.merge import append_new, compact, merge
-from claimflow.sources.files import RecordLog
+from claimflow.sources.files import RecordLog, remove_temporary_folder
 from claimflow.sources.parquet import write_observed
-from claimflow.sources.scratch import shared_folder
+from claimflow.sources.scratch import discard, materialize, shared_folder, short_lived
 from claimflow.sources.table import Table
 from tests.compare import executed_plan
 from tests.rows import claim, file_stamps, frame, input_frame, values
@@ -90,7 +91,7 @@ def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
     assert table.read(["month=2"]).inputFiles() == untouched
     assert table.read(["month=1"]).inputFiles() == []
     assert stamps.items() <= file_stamps(table.path).items()
-    assert [Path(folder).name for folder in table.unused_folders()] == ["month=1"]
+    assert [Path(folder).name for folder in table.unused_paths()] == ["month=1"]
 
 
 def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
@@ -100,20 +101,42 @@ def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
     assert earlier < set(table.read().inputFiles())
 
 
-@pytest.mark.parametrize("small_batch_rows", [0, 100], ids=["large", "small"])
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(
-    table, rows, monkeypatch, small_batch_rows
+    request, table, session
 ):
-    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 300)
-    monkeypatch.setattr("claimflow.operators.merge.SMALL_BATCH_ROWS", small_batch_rows)
-    merge(table, rows(("a", 2, 1), ("b", 0, 1), ("c", 1, None)), "id", ["load"])
+    spark = request.getfixturevalue(session)
+    batch = frame(spark, "id string, load int, month int", [("a", 2, 1), ("b", 0, 1), ("c", 1, None)])
+    merge(Table(spark, table.path, ["month"]), batch, "id", ["load"])
     assert values(table.read()) == [("a", 2, 1), ("b", 1, 2), ("c", 1, None)]
 
 
-@pytest.mark.parametrize(("key_bytes", "shuffles"), [(1_000, 1), (10, 2)])
-def test_rewriting_large_partitions_shuffles_the_new_rows_once_and_the_stored_at_most_once(
-    strained_spark, table, monkeypatch, key_bytes, shuffles
-):
+def numbered(spark, start, end, step=1, load=1, month="1"):
+    rows = spark.range(start, end, step, numPartitions=8)
+    return rows.selectExpr("id", f"{load} AS load", f"'{load}:' || id AS wide", f"{month} AS month")
+
+
+@pytest.fixture
+def many_files(strained_spark, tmp_path):
+    """A table with one month of eight files, in a session that never broadcasts of its own accord."""
+    table = Table(strained_spark, str(tmp_path / "many"), ["month"], track_changes=True)
+    table.overwrite(numbered(strained_spark, 0, 800), rebalance=False)
+    return table
+
+
+def test_one_corrected_row_rewrites_one_file_of_its_month(many_files):
+    for corrected in (5, 705):
+        earlier = set(many_files.read().inputFiles())
+        merge(many_files, numbered(many_files.spark, corrected, corrected + 1, load=2), "id", ["load"])
+        (dropped,) = earlier - set(many_files.read().inputFiles())
+        assert any(dropped.endswith(path) for path in many_files.unused_paths())
+    assert values(many_files.read().where("load = 2"), "id") == [5, 705]
+    assert many_files.version().row_count == many_files.read().count() == 800
+    assert values(many_files.changes(1, 2), "before.wide", "after.wide") == [("1:5", "2:5")]
+
+
+@pytest.mark.parametrize(("wave_places", "waves"), [(120, 4), (10_000, 1)])
+def test_no_batch_shuffles_the_stored_rows_at_full_width(many_files, monkeypatch, wave_places, waves):
     plans = []
 
     def write_and_explain(rows, *arguments, **figures):
@@ -121,12 +144,20 @@ def test_rewriting_large_partitions_shuffles_the_new_rows_once_and_the_stored_at
         return write_observed(rows, *arguments, **figures)
 
     monkeypatch.setattr("claimflow.sources.table.write_observed", write_and_explain)
-    monkeypatch.setattr("claimflow.operators.merge.TARGET_FILE_BYTES", 300)
-    monkeypatch.setattr("claimflow.operators.merge.BROADCAST_KEY_BYTES", key_bytes)
-    batch = frame(strained_spark, "id string, load int, month int", [("a", 2, None), ("c", 2, 2)])
-    merge(Table(strained_spark, table.path, ["month"]), batch, "id", ["load"])
-    assert values(table.read()) == [("a", 2, None), ("b", 1, 2), ("c", 2, 2)]
-    assert plans[-1].count("Exchange hashpartitioning") == shuffles
+    monkeypatch.setattr("claimflow.sources.scratch.write_observed", write_and_explain)
+    monkeypatch.setattr("claimflow.operators.patch.WAVE_PLACES", wave_places)
+    batch = numbered(many_files.spark, 0, 1_000, 2, load=2, month="int(id % 3)")
+    merge(many_files, batch, "id", ["load"])
+
+    staying = numbered(many_files.spark, 1, 800, 2)
+    assert values(many_files.read()) == values(batch.union(staying))
+    assert many_files.version().row_count == 900
+    assert many_files.changes(1, 2).where("before.wide = '1:' || after.id").count() == 400
+    search, *writes = plans
+    assert "wide" not in search.partition("FileScan")[2].partition("\n")[0]
+    copies = [plan for plan in writes if "LeftAnti" in plan]
+    assert len(copies) == waves
+    assert not any("Exchange hashpartitioning" in plan for plan in copies)
 
 
 def test_merging_a_batch_again_changes_nothing(table, rows):
@@ -182,6 +213,16 @@ def test_a_compaction_that_stops_before_its_record_loses_no_row(table, rows, mon
     assert values(table.read()) == [*FIRST_ROWS, ("d", 1, 1)]
 
 
+def test_working_copies_are_freed_but_nothing_else_is(spark, table):
+    with short_lived():
+        (copy,) = materialize(spark.range(1, numPartitions=1), "copy").inputFiles()
+        assert Path(urlparse(copy).path).exists()
+    assert not Path(urlparse(copy).path).exists()
+    discard(table.read())
+    remove_temporary_folder(spark, table.path)
+    assert values(table.read()) == FIRST_ROWS
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
