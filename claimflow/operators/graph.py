@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.money import or_zero
 from claimflow.operators.frames import union_all
 from claimflow.operators.joins import lookup
-from claimflow.sources.scratch import materialize, materialize_observed
+from claimflow.sources.scratch import discard, materialize, materialize_observed
 
 _STEPS_PER_WRITE = 6
 
@@ -36,11 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = lower.groupBy("source").agg(F.min_by("end.node", "end.hash"))
         replacement = materialize(lowest.toDF("node", "label"), "replacements")
         replacements.append(replacement)
+        renamed = superseded = remaining
         for end in ("source", "target"):
-            renamed = lookup(remaining, replacement.toDF(end, "label"), [end], "inner")
-            remaining = renamed.drop(end).withColumnRenamed("label", end)
-        contracted = remaining.where("source != target").distinct()
-        remaining, left = materialize_observed(contracted, "edges")
+            labelled = lookup(renamed, replacement.toDF(end, "label"), [end], "inner")
+            renamed = labelled.drop(end).withColumnRenamed("label", end)
+        remaining, left = materialize_observed(renamed.where("source != target").distinct(), "edges")
+        discard(superseded)
         if not left["count"]:
             break
 
@@ -84,7 +85,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     )
 
     # A node's traffic is a good first guess. Scores are scaled to a sum of 1 only at the end.
-    scores = links.where("chance IS NULL").selectExpr(
+    scores = walked = links.where("chance IS NULL").selectExpr(
         "*", "double(weight_in + weight_out) AS score", "double('infinity') AS before"
     )
     figures = {
@@ -94,13 +95,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     }
     jump = 0.0
     while True:
-        scores, state = materialize_observed(scores, "scores", **figures)
+        superseded = scores
+        scores, state = materialize_observed(walked, "scores", **figures)
+        discard(superseded)
         if not state["count"] or state["change"] <= jump * tolerance / (2 + tolerance):
             share = (F.col("score") / F.lit(state["mass"])).alias("score")
             return scores.select(F.col("source").alias("node"), "weight_in", "weight_out", share)
         # Any jump mass gives the same shares in the end; the one that keeps the total is fastest.
         jump = ((1 - damping) * state["mass"] + damping * state["stranded"]) / state["count"]
-        scores = _walk(links, scores, damping, jump)
+        walked = _walk(links, scores, damping, jump)
 
 
 def _walk(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimflow.functions import ColumnOrName, as_column
 from claimflow.functions.money import or_zero
 from claimflow.operators.frames import shuffle_width
-from claimflow.sources.scratch import materialize
+from claimflow.sources.scratch import discard, materialize
 
 # The session setting for the size up to which a group is never split, and its default.
 SMALL_GROUP_SETTING = "spark.claimflow.smallGroupRows"
@@ -107,17 +107,11 @@ def scan_groups(
     # Range borders come from a random sample, so the assignment is stored before it is used twice.
     ranged = rows.repartitionByRange(shuffle_width(rows) * _RANGES_PER_PARTITION, *keys, *order)
     rows = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
-
-    # Only the first and the last group of a range can continue in another one.
-    piece = F.struct(*keys, "_range")
-    border_pieces = (
-        rows.groupBy("_range")
-        .agg(F.array(F.min(piece), F.max(piece)).alias("ends"))
-        .select(F.explode("ends").alias("_piece"))
-    )
-    for scans in passes:
-        rows = _scan_ranges(rows, border_pieces, keys, order, scans)
-    return rows.drop("_range")
+    for scans in passes[:-1]:
+        superseded = rows
+        rows = materialize(_scan_ranges(rows, keys, order, scans), "ranges")
+        discard(superseded)
+    return _scan_ranges(rows, keys, order, passes[-1]).drop("_range")
 
 
 def _has_hot_group(rows: DataFrame, keys: Sequence[str], identity: str) -> bool:
@@ -136,14 +130,16 @@ def _has_hot_group(rows: DataFrame, keys: Sequence[str], identity: str) -> bool:
 
 
 def _scan_ranges(
-    rows: DataFrame,
-    border_pieces: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    scans: Mapping[str, Scan],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    """One pass over ranged rows. Both broadcasts have at most two rows per range."""
+    """One pass over stored, ranged rows. Both broadcasts have at most two rows per range."""
     piece, position = F.struct(*keys, "_range"), F.struct(*order)
+    # Only the first and the last group of a range can continue in another one.
+    border_pieces = (
+        rows.groupBy("_range")
+        .agg(F.array(F.min(piece), F.max(piece)).alias("ends"))
+        .select(F.explode("ends").alias("_piece"))
+    )
     ranges = Window.partitionBy(*keys).orderBy("_range")
     carried = [scan.carry(F.col(name), ranges).alias(name) for name, scan in scans.items()]
     carries = (
