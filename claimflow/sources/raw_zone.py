@@ -1,11 +1,15 @@
 """The raw zone: one folder of headered CSV files per dataset, as the senders delivered them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from claimflow.functions.text import is_blank, parse_field
-from claimflow.schemas import DATASET_FIELDS, Layout, ddl
+from claimflow.functions.text import is_blank, parse_field, split_fields, unquote
+from claimflow.schemas import DATASET_FIELDS, Layout
 from claimflow.sources import files
 
 # Only files with this ending are read; unfinished uploads carry another.
@@ -17,36 +21,72 @@ def read_records(
 ) -> DataFrame:
     """The records of headered CSV files, with the time each file arrived as ``landed_ts``.
 
+    Lines that are empty or only spaces are skipped, and each file's first other line is its header.
     Fields map to the layout by position, whatever the header says. Missing fields are null and
     extra ones are cut off. Numbers are read as text first, so a bad one costs only its own field.
+
+    The lines are read whole, because Spark's CSV reader fails on one with very many fields and drops
+    one that has only tabs.
     """
-    fields = (
-        reader.schema(ddl(dict.fromkeys(layout, "string")))
-        .options(header=True, mode="PERMISSIVE", escape='"', recursiveFileLookup=True)
-        .csv(paths)
+    opened_file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    landed = _arrival_time(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+    lines = (
+        reader.text(paths, recursiveFileLookup=True)
+        .where(~is_blank("value"))
+        .select("value", landed.alias("landed_ts"), opened_file.alias("opened_file"))
     )
+    records = _without_headers(lines).withColumn("fields", split_fields("value"))
+    texts = [unquote(F.get("fields", place)).alias(name) for place, name in enumerate(layout)]
     typed = [parse_field(name, kind).alias(name) for name, kind in layout.items()]
-    return fields.select(*typed, _arrival_time().alias("landed_ts"))
+    return records.select(*texts, "landed_ts").select(*typed, "landed_ts")
+
 
+def refuse_hidden_uploads(spark: SparkSession, folder: str) -> None:
+    """Raise if Spark would silently skip an upload, because its name begins with ``_`` or ``.``."""
+    if hidden := files.matching(spark, f"{folder}/[_.]*{SUFFIX}"):
+        raise ValueError(f"rename these uploads, whose names hide them from Spark: {hidden}")
 
-def finished_uploads(folder: str) -> str:
-    """The glob pattern of the files in a dataset's folder that are ready to be read."""
+
+def finished_uploads(spark: SparkSession, folder: str) -> str:
+    """The glob pattern of a folder's files that are ready to be read, all of which are visible."""
+    refuse_hidden_uploads(spark, folder)
     return f"{folder}/*{SUFFIX}"
 
 
+def is_delivered(spark: SparkSession, raw_dir: str, dataset: str) -> bool:
+    """Whether a dataset's folder has a finished upload. A missing folder is an error."""
+    folder = f"{raw_dir}/{dataset}"
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return files.count_matching(spark, finished_uploads(spark, folder)) > 0
+
+
 def read_dataset(spark: SparkSession, raw_dir: str, dataset: str) -> DataFrame:
     """The delivered ``claims``, ``members`` or ``providers``, with their declared layout.
 
     A missing folder is an error; a folder without CSV files has no records.
     """
-    folder = f"{raw_dir}/{dataset}"
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    uploads = finished_uploads(folder)
-    paths = [uploads] if files.count_matching(spark, uploads) else []
+    uploads = finished_uploads(spark, f"{raw_dir}/{dataset}")
+    paths = [uploads] if is_delivered(spark, raw_dir, dataset) else []
     return read_records(spark.read, paths, DATASET_FIELDS[dataset])
 
 
+def list_uploads(spark: SparkSession, raw_dir: str, dataset: str) -> DataFrame:
+    """The name, as ``upload``, and the ``landed_ts`` of each finished upload in a dataset's folder.
+
+    The pieces of a restored file have all landed with the last of them.
+    """
+    folder = f"{raw_dir}/{dataset}"
+    paths = [finished_uploads(spark, folder)] if is_delivered(spark, raw_dir, dataset) else []
+    listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    upload = F.regexp_extract("path", rf"([^/]*\{SUFFIX})(/[^/]*(?<!\{SUFFIX}))*\z", 1)
+    whole_file = F.regexp_replace(upload, r"\Alanded=.*~", "")
+    landed = F.max(_arrival_time(F.col("path"), F.col("modificationTime")))
+    return listing.select(
+        upload.alias("upload"), landed.over(Window.partitionBy(whole_file)).alias("landed_ts")
+    ).distinct()
+
+
 def restore_files(
     lines: DataFrame, raw_dir: str, dataset: str, lines_per_piece: int = 250_000
 ) -> None:
@@ -54,21 +94,18 @@ def restore_files(
 
     A long file comes back in pieces that each start with its header, so that no task handles a
     whole one. Spark chooses the names of files itself, so each piece is a folder, named
-    ``landed=<arrival>~<piece>~<file name>``.
+    ``landed=<arrival>~<piece>~<hash of the file's name>`` and ending like a finished upload if the
+    file did.
     """
-    # Spark's CSV reader takes a line of control characters for a blank one unless it is quoted.
-    unprintable = F.col("line").rlike(r"\A[\x00-\x20]++\z") & ~is_blank("line")
+    ending = F.when(F.col("file_name").endswith(SUFFIX), SUFFIX).otherwise("")
     piece = F.concat_ws(
         "~",
         F.translate(F.col("landed_ts").cast("string"), " :", "T_"),
         F.floor(F.col("line_no") / lines_per_piece),
-        "file_name",
+        F.concat(F.sha1("file_name"), ending),
     )
     body = lines.where(F.col("dataset") == dataset).select(
-        "file_name",
-        piece.alias("landed"),
-        "line_no",
-        F.when(unprintable, F.format_string('"%s"', "line")).otherwise(F.col("line")).alias("line"),
+        "file_name", piece.alias("landed"), "line_no", "line"
     )
     repeated_headers = (
         body.where(~is_blank("line"))
@@ -89,10 +126,24 @@ def restore_files(
     )
 
 
-def _arrival_time() -> Column:
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first line of each file. ``opened_file`` is 0 outside a file's first split.
+
+    A task reads a split's lines in order, but no built-in function sees the line before without a
+    shuffle or a second scan.
+    """
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = np.zeros(1, np.int64)
+        for batch in batches:
+            opened = np.append(opened[-1], batch["opened_file"].to_numpy())
+            yield batch.filter((opened[1:] == opened[:-1]) | (opened[1:] == 0))
+
+    return lines.mapInArrow(drop_headers, lines.schema)
+
+
+def _arrival_time(path: Column, modified: Column) -> Column:
     """The arrival time in the name of a restored file, else the file's modification time."""
-    path = F.col("_metadata.file_path")
     stamp = F.substring_index(F.substring_index(path, "/landed=", -1), "~", 1)
     restored = F.translate(stamp, "T_", " :").try_cast("timestamp_ntz")
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return F.coalesce(F.when(path.contains("/landed="), restored), modified)
+    return F.coalesce(F.when(path.contains("/landed="), restored), modified.cast("timestamp_ntz"))

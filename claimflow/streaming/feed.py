@@ -37,7 +37,8 @@ class Feed:
 
     def read_csv(self, layout: Layout) -> DataFrame:
         """The records of new CSV files, as a stream; they are read as in the raw zone."""
-        return raw_zone.read_records(self._reader(), raw_zone.finished_uploads(self.inbox), layout)
+        uploads = raw_zone.finished_uploads(self.spark, self.inbox)
+        return raw_zone.read_records(self._reader(), uploads, layout)
 
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame], None], mode: str = "append"

@@ -18,6 +18,7 @@ from claimflow.operators.latest import last_seen
 from claimflow.operators.merge import merge, rows_concerning
 from claimflow.operators.totals import Totals
 from claimflow.session import side_by_side
+from claimflow.sources import raw_zone
 from claimflow.streaming.feed import Feed
 from claimflow.warehouse import Warehouse
 
@@ -37,9 +38,16 @@ def provider_risk(providers: DataFrame) -> Followers:
 
 
 def pick_up_claim_files(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Clean the senders' claims CSV files as they land, and upsert ``clean_claims``."""
-    records = feed.read_csv(schemas.CLAIM_FIELDS)
-    return feed.start(records, partial(upsert_clean_claims, warehouse))
+    """Clean the senders' claims CSV files as they land, and upsert ``clean_claims``.
+
+    The job stops if it finds an upload whose name hides it from Spark, until that is renamed.
+    """
+
+    def store(batch: DataFrame) -> None:
+        raw_zone.refuse_hidden_uploads(feed.spark, feed.inbox)
+        upsert_clean_claims(warehouse, batch)
+
+    return feed.start(feed.read_csv(schemas.CLAIM_FIELDS), store)
 
 
 def pick_up_claims(feed: Feed, warehouse: Warehouse) -> StreamingQuery:

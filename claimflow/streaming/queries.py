@@ -26,7 +26,7 @@ def stream_claims_csv_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw_dir = scratch_warehouse(spark), scratch_folder(spark, "raw")
     raw_zone.restore_files(read_input(spark, data_dir, "landing_lines"), raw_dir, "claims")
     inbox = f"{raw_dir}/claims"
-    waiting = files.count_matching(spark, raw_zone.finished_uploads(inbox))
+    waiting = files.count_matching(spark, raw_zone.finished_uploads(spark, inbox))
     if waiting:
         feed = backfill_feed(spark, inbox, waiting)
         models.pick_up_claim_files(feed, warehouse).awaitTermination()
