@@ -116,7 +116,8 @@ def _stream(options: argparse.Namespace) -> None:
     """Keep warehouse tables current from the files that arrive in a folder."""
     warehouse = _warehouse(options)
     checkpoint = f"{warehouse.location}/_checkpoints/{options.job}"
-    feed = Feed(warehouse.spark, options.inbox, checkpoint, interval=options.interval)
+    settings = {"interval": options.interval, "archive": options.move_to}
+    feed = Feed(warehouse.spark, options.inbox, checkpoint, **settings)
     STREAMS[options.job](feed, warehouse).awaitTermination()
 
 
@@ -193,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of merging"},
         "--archive": {"action": "store_true", "help": "also keep the loads, for the reports"},
         "--interval": {"help": "such as '1 minute', to keep running (default: catch up and stop)"},
+        "--move-to": {"help": "folder that finished files are moved to (default: leave them)"},
         "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size to aim for"},
         "--database": {"required": True, "help": "an existing database, as [catalog.]name"},
         "--output": {"help": "new folder for the result, as Parquet (default: show some rows)"},
@@ -213,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
         "audit": (_audit, "--warehouse"),
         "export": (_export, "tables", "--warehouse", "--database"),
         "repair": (_repair, "--data", "--warehouse", "--output"),
-        "stream": (_stream, "job", "--inbox", "--warehouse", "--interval"),
+        "stream": (_stream, "job", "--inbox", "--warehouse", "--interval", "--move-to"),
         "compact": (_compact, "--warehouse", "--file-bytes"),
         "sql": (_sql, "statement", "--warehouse", "--output"),
         "query": (_query, "name", "--data", "--set", "--output"),

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import ColumnOrName, as_column
 
+KEY_BUCKET = ("bucket",)
+
+# Stored tables are laid out by this number, so it can't change without rebuilding them.
+_KEY_BUCKETS = 16
+
 
 def surrogate_key(*parts: ColumnOrName) -> Column:
     """A SHA-256 key of the values, in hexadecimal.
@@ -23,3 +28,8 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
 def hash_bucket(buckets: Column | int, *parts: ColumnOrName) -> Column:
     """An evenly spread number below ``buckets``, the same on every retry of a task."""
     return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+
+
+def key_bucket(key: str) -> dict[str, Column]:
+    """The partition column of a table in which rows are looked up by this key."""
+    return dict.fromkeys(KEY_BUCKET, hash_bucket(_KEY_BUCKETS, key))

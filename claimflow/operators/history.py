@@ -11,6 +11,7 @@ from claimflow.functions.dates import moment
 from claimflow.functions.keys import surrogate_key
 from claimflow.operators.joins import lookup
 from claimflow.operators.latest import loaded_between, one_per_load
+from claimflow.operators.patch import Patch
 from claimflow.sources.table import Table
 
 # The bookkeeping columns, under the names that reports on such histories expect.
@@ -93,20 +94,17 @@ class History:
 
         A late row can split a version or remove one, so this needs the rows ``received`` so far,
         the late ones included. Stored versions stand in for loads from before those were kept.
-        Closed versions are only rewritten if a late row can reach one. The usual late rows, the
-        further files of the latest load, don't.
+        Only the files with a version that a late row can reach are rewritten. The usual late rows,
+        the further files of the latest load, reach no closed version, and need no earlier load.
         """
         earliest, newest = late_rows.agg(F.min("ingestion_ts"), F.max("ingestion_ts")).first()
         if not newest:
             return
-        keys, outdated = late_rows.select(self.key).distinct(), [_OPEN, _CLOSED]
-        within_reach = table.read([_CLOSED]).where(F.col(VALID_TO) >= moment(earliest))
-        if within_reach.join(keys, self.key, "semi").isEmpty():
-            received, outdated = loaded_between(received, start=earliest), [_OPEN]
-
-        stored = table.read(outdated)
-        known = received.unionByName(stored.select(*received.columns))
-        rebuilt = self.versions(lookup(known, keys, [self.key], "semi"))
-        others = stored.join(keys, self.key, "anti")
+        keys = late_rows.select(self.key).distinct()
+        within_reach = F.isnull(VALID_TO) | (F.col(VALID_TO) >= moment(earliest))
+        reached = Patch.of_keys(table, keys, table.located().where(within_reach))
+        # The first version within reach stands in for all of its key's earlier loads.
+        since = lookup(loaded_between(received, start=earliest), keys, [self.key], "semi")
+        rebuilt = self.versions(since.unionByName(reached.rows().select(*received.columns)))
         notes = {"last_load": max(newest, last_load(table) or newest).isoformat()}
-        table.replace(others.unionByName(rebuilt), outdated, notes, rebalance=False)
+        reached.replace_with(rebuilt, notes=notes)

@@ -2,16 +2,17 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from claimflow.functions.keys import hash_bucket
 from claimflow.schemas import Layout, ddl
 from claimflow.sources import files, raw_zone
 from claimflow.sources.inputs import input_path, read_input
-from claimflow.sources.scratch import scratch_folder
+from claimflow.sources.scratch import scratch_folder, short_lived
+from claimflow.sources.table import Table
 
 # The number of batches in which a backfill takes in the past.
 BACKFILL_BATCHES = 3
@@ -22,7 +23,11 @@ class Feed:
     """An ``inbox`` folder, and the ``checkpoint`` in which one job remembers the files it has done.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without, it stops once it has
-    caught up, which suits a scheduler.
+    caught up, which suits a scheduler. Only files whose names match the glob ``names`` are taken.
+
+    The inbox is listed at every trigger. To keep it short, name an ``archive`` folder outside it, on
+    the same file system: files are moved there some time after their batch is committed. No other
+    job may read that inbox then.
     """
 
     spark: SparkSession
@@ -30,10 +35,17 @@ class Feed:
     checkpoint: str
     files_per_batch: int = 10_000
     interval: str | None = None
+    archive: str | None = None
+    names: str = "*"
 
     def read(self, layout: Layout) -> DataFrame:
-        """The rows of new Parquet files, as a stream with the declared layout."""
-        return self._reader().schema(ddl(layout)).parquet(self.inbox)
+        """The rows of new Parquet files, as a stream with the declared layout.
+
+        If the inbox has ``column=value`` folders when the job starts, they give those columns.
+        """
+        is_partitioned = files.count_matching(self.spark, f"{self.inbox}/*=*/*") > 0
+        reader = self._reader().schema(ddl(layout))
+        return reader.parquet(self.inbox, recursiveFileLookup=not is_partitioned).select(*layout)
 
     def read_csv(self, layout: Layout) -> DataFrame:
         """The records of new CSV files, as a stream; they are read as in the raw zone."""
@@ -44,22 +56,41 @@ class Feed:
         self, stream: DataFrame, store: Callable[[DataFrame], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to ``store``, which must tolerate the last one again after a failure."""
+
+        @short_lived()
+        def store_batch(batch: DataFrame, _: int) -> None:
+            store(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store_batch)
             .start()
         )
 
     def _reader(self) -> DataStreamReader:
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        archiving = {"cleanSource": "archive", "sourceArchiveDir": self.archive}
         return self.spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+            maxFilesPerTrigger=self.files_per_batch,
+            pathGlobFilter=self.names,
+            # By default Spark ignores a file that is a week older than the newest one it has seen.
+            maxFileAge="36500d",
+            **(archiving if self.archive else {}),
         )
 
 
+def append_once(table: Table, rows: DataFrame) -> None:
+    """From within a feed's ``store``, append rows of the batch, unless it is being repeated."""
+    named = rows.sparkSession.sparkContext.getLocalProperty
+    batch = [named("sql.streaming.queryId"), named("streaming.sql.batchId")]
+    if None in batch:
+        raise RuntimeError("this thread is not storing a batch of a stream")
+    if table.version().notes.get("last_batch") != batch:
+        table.append(rows, {"last_batch": batch})
+
+
 def backfill_feed(spark: SparkSession, inbox: str, waiting_files: int) -> Feed:
     """A feed with a new checkpoint that takes the files waiting in ``inbox`` in a few batches."""
     per_batch = max(1, math.ceil(waiting_files / BACKFILL_BATCHES))
@@ -71,25 +102,27 @@ def replay(
 ) -> None:
     """Backfill a streaming job from all rows of an input table.
 
-    A table of several files is streamed where it lies. A batch can't be less than a file, so any
-    other table is first dealt into deliveries. These land in a new inbox one by one, and after
-    each the job resumes from its checkpoint and runs until it has caught up.
+    The job is started on a first file, and stops once it has that. Then it resumes from its checkpoint
+    and takes the others in a few batches. So a job that can't store, or can't resume, fails before
+    the bulk of the table is read.
+    """
+    inbox = _as_deliveries(spark, data_dir, name)
+    listing = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
+    first, count = listing.agg(F.min(F.substring_index("path", "/", -1)), F.count("*")).first()
+    feed = backfill_feed(spark, inbox, count)
+    for names in (files.escape_glob(first), "*"):
+        job(replace(feed, names=names)).awaitTermination()
+
+
+def _as_deliveries(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder of a table's files, which is the table itself if that is a folder.
+
+    A stream can't read a lone file, or a warehouse's versioned table, so those are copied into one.
     """
     path = input_path(data_dir, name)
-    parts = files.count_matching(spark, f"{path}/*.parquet")
-    if parts >= BACKFILL_BATCHES:
-        job(backfill_feed(spark, path, parts)).awaitTermination()
-        return
-
-    rows, folder = read_input(spark, data_dir, name), scratch_folder(spark, "replay")
-    feed = Feed(spark, f"{folder}/inbox", f"{folder}/checkpoint")
-    dealt = rows.withColumn("delivery", hash_bucket(BACKFILL_BATCHES, *rows.columns))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    waiting = files.matching(spark, f"{folder}/waiting/delivery=*")
-    if not waiting:
-        # A job creates its tables with its first batch, so even no rows must arrive as a file.
-        rows.write.parquet(feed.inbox)
-        job(feed).awaitTermination()
-    for number, delivery in enumerate(waiting):
-        files.rename(spark, delivery, f"{feed.inbox}/{number}")
-        job(feed).awaitTermination()
+    if files.count_matching(spark, f"{path}/[^_.]*"):
+        return path
+    rows, folder = read_input(spark, data_dir, name), f"{scratch_folder(spark, 'replay')}/inbox"
+    per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+    return folder

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimflow import schemas
+from claimflow.functions.keys import key_bucket
 from claimflow.models import clean, fact, marts
 from claimflow.models.reporting import with_speciality
 from claimflow.models.snapshots import MEMBER_HISTORY
 from claimflow.models.staging import stage_members
 from claimflow.operators.history import last_load
 from claimflow.operators.latest import last_seen
-from claimflow.operators.merge import merge, rows_concerning
+from claimflow.operators.merge import merge
 from claimflow.operators.totals import Totals
 from claimflow.session import side_by_side
 from claimflow.sources import raw_zone
-from claimflow.streaming.feed import Feed
+from claimflow.streaming.feed import Feed, append_once
 from claimflow.warehouse import Warehouse
 
 # Aggregates of the fact that a job keeps current along with it, by the names of their tables.
@@ -89,7 +91,8 @@ def maintain_fact(
 def maintain_fact_and_marts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep the fact, the daily mart and the risk of providers current from arriving claim loads.
 
-    Specialities are those of the loaded ``PROVIDERS`` when the job starts.
+    A provider whose figures change gets its speciality from ``PROVIDERS``, as loaded when the job
+    started.
     """
     providers = last_seen(warehouse.source("PROVIDERS"), "provider_id")
     return maintain_fact(feed, warehouse, {**DAILY_MART, **provider_risk(providers)})
@@ -104,10 +107,12 @@ def maintain_member_history(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     received, history = warehouse.table("received_members"), warehouse.table("members_snapshot")
 
     def store(batch: DataFrame) -> None:
-        received.append(batch)
-        applied, (earliest,) = last_load(history), batch.agg(F.min("ingestion_ts")).first()
-        if applied and earliest and earliest <= applied:
-            MEMBER_HISTORY.restate(history, batch, rows_concerning(received, batch, "member_id"))
+        bucketed = batch.withColumns(key_bucket("member_id"))
+        append_once(received, bucketed)
+        reached = F.collect_set(received.partition_name())
+        earliest, buckets = bucketed.agg(F.min("ingestion_ts"), reached).first()
+        if earliest and earliest <= (last_load(history) or datetime.min):
+            MEMBER_HISTORY.restate(history, batch, received.read(buckets).select(*batch.columns))
         else:
             MEMBER_HISTORY.advance(history, batch)
 

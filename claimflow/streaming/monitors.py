@@ -2,25 +2,30 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimflow.functions.claims import has_status, is_high_value, load_month
 from claimflow.functions.dates import moment
+from claimflow.functions.keys import KEY_BUCKET, key_bucket
 from claimflow.functions.money import total
 from claimflow.operators.frames import decimals_to_doubles, union_all
-from claimflow.operators.merge import append_new, rows_concerning
+from claimflow.operators.merge import append_new
+from claimflow.operators.patch import Patch
 from claimflow.rules import DECIDED, PENDING, SLOW_TURNAROUND_DAYS
 from claimflow.schemas import CLAIM_LOADS
+from claimflow.sources.scratch import materialize
+from claimflow.sources.table import FILE, PLACE
 from claimflow.streaming.feed import Feed
 from claimflow.warehouse import Warehouse
 
 # A row that is loaded more days than this after its claim is late.
 LATE_FILING_DAYS = 30
 
-# The partitions of the watch list that age with every batch.
+# The partitions of the watch list that age with every batch, and the one that doesn't.
 _UNDECIDED = ("stage=WAITING", "stage=OVERDUE")
+_DECIDED_LATE = "stage=DECIDED_LATE"
 
 
 def raise_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -82,35 +87,74 @@ def monitor_loads(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 def watch_decisions(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep in ``overdue_claims`` those that waited too long from first being pending to a decision.
 
-    Undecided claims wait until the latest load seen, so each batch restates them. A late pending
-    row can make an earlier decision count, so ``status_events`` keeps the time of each, and a
-    batch's claims are judged anew. Decided claims are only rewritten for a batch with late rows.
+    ``decision_states`` has one small row per claim, which says all that a late row could still need.
+    Only the claims whose state a batch changes are judged anew, and only their files are rewritten.
+    Undecided claims wait until the latest load seen, so each batch also restates that backlog.
     """
-    events, watchlist = warehouse.table("status_events"), warehouse.table("overdue_claims")
+    states, watchlist = warehouse.table("decision_states"), warehouse.table("overdue_claims")
 
     def store(batch: DataFrame) -> None:
-        noted = watchlist.version().notes.get("clock")
-        last_clock = datetime.fromisoformat(noted) if noted else datetime.min
-        earliest, newest = batch.agg(F.min("ingestion_ts"), F.max("ingestion_ts")).first()
-        clock = max(last_clock, newest or last_clock)
+        noted = watchlist.version().notes.get("clock", datetime.min.isoformat())
+        reached = F.collect_set(states.partition_name())
+        newest, buckets = batch.agg(F.max("ingestion_ts"), reached).first()
+        clock = max(datetime.fromisoformat(noted), newest or datetime.min)
+
+        arrived = _as_states(batch)
+        if not states.exists():
+            watchlist.overwrite(_judged(_waits(arrived), clock).limit(0))
+            states.overwrite(arrived.limit(0))
+        changed = materialize(_changed_states(states.located(buckets), arrived), "states")
+
+        # The watch list goes first: a batch that is repeated after it still finds the same changes.
+        claims = changed.select("claim_id")
+        backlog = watchlist.read(_UNDECIDED).join(claims, "claim_id", "anti")
+        judged = _judged(union_all([_waits(changed), backlog]), clock)
+        rejudged = Patch.of_keys(watchlist, claims, watchlist.located([_DECIDED_LATE]))
+        rejudged.replace_with(judged, _UNDECIDED, {"clock": clock.isoformat()})
+        Patch(states, changed.dropna(subset=FILE)).replace_with(changed.drop(*PLACE))
 
-        arrived = batch.where(has_status(PENDING, *DECIDED)).select(
-            "claim_id", "ingestion_ts", "provider_id", has_status(PENDING).alias("is_pending")
+    rows = feed.read(CLAIM_LOADS).select("claim_id", "ingestion_ts", "provider_id", "status")
+    return feed.start(rows.withColumns(key_bucket("claim_id")), store)
+
+
+def _as_states(loads: DataFrame) -> DataFrame:
+    """Each pending or decided row as the state of a claim of which nothing else is known."""
+    is_pending, loaded = has_status(PENDING), F.col("ingestion_ts")
+    return loads.where(has_status(PENDING, *DECIDED)).select(
+        "claim_id",
+        F.when(is_pending, F.struct(loaded.alias("pending_ts"), "provider_id")).alias("first_pending"),
+        F.array_compact(F.array(F.when(~is_pending, loaded))).alias("decisions"),
+        *KEY_BUCKET,
+    )
+
+
+def _changed_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The states that differ once the arrived ones are folded in, with the places of the old ones.
+
+    A late row can only move the first pending one back. So of the decisions after that, none but the
+    first can ever count, and the others are forgotten.
+    """
+    state, decisions = F.struct("first_pending", "decisions"), F.col("decisions")
+    known = stored.join(arrived.select("claim_id"), "claim_id", "semi")
+    old = F.when(F.isnotnull(FILE), F.struct(*PLACE, state.alias("state")))
+    can_count = F.filter(decisions, lambda time: time <= F.coalesce("decided_ts", time))
+    return (
+        union_all([known, arrived])
+        .groupBy("claim_id", *KEY_BUCKET)
+        .agg(
+            F.min("first_pending").alias("first_pending"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set(decisions)))).alias("decisions"),
+            F.max(old).alias("old"),
         )
-        events.append(arrived.distinct())
-        affected = arrived.select("claim_id").distinct()
-        known = rows_concerning(events, arrived, "claim_id")
-        waits, outdated = _waits(known.join(affected, "claim_id", "semi")), None
-        if earliest is None or earliest > last_clock:
-            waits = waits.where(F.isnull("decided_ts") | (F.col("decided_ts") > moment(last_clock)))
-            outdated = _UNDECIDED
-        if watchlist.exists():
-            waits = union_all([waits, watchlist.read(outdated).join(affected, "claim_id", "anti")])
-        notes = {"clock": clock.isoformat()}
-        watchlist.replace(_judged(waits, clock), outdated, notes, rebalance=False)
+        .withColumn("decided_ts", _next_decision())
+        .withColumn("decisions", can_count)
+        .where(~state.eqNullSafe(F.col("old.state")))
+        .select(*arrived.columns, *[f"old.{name}" for name in PLACE])
+    )
 
-    rows = feed.read(CLAIM_LOADS).select("claim_id", "ingestion_ts", "provider_id", "status")
-    return feed.start(rows, store)
+
+def _next_decision() -> Column:
+    return F.array_min(F.filter("decisions", lambda time: time > F.col("first_pending.pending_ts")))
 
 
 def _judged(waits: DataFrame, clock: datetime) -> DataFrame:
@@ -122,18 +166,11 @@ def _judged(waits: DataFrame, clock: datetime) -> DataFrame:
     return waits.withColumns({"days_waited": days, "stage": stage}).where("stage IS NOT NULL")
 
 
-def _waits(events: DataFrame) -> DataFrame:
-    """Per claim that was ever pending: since when, and its next decision, of one per load."""
-    pending_at = F.when(F.col("is_pending"), F.col("ingestion_ts"))
-    decided_at = F.when(~F.col("is_pending"), F.col("ingestion_ts"))
-    later = F.filter("decisions", lambda decided: decided > F.col("pending_ts"))
-    return (
-        events.groupBy("claim_id")
-        .agg(
-            F.min_by("provider_id", pending_at).alias("provider_id"),
-            F.min(pending_at).alias("pending_ts"),
-            F.collect_set(decided_at).alias("decisions"),
-        )
-        .where("pending_ts IS NOT NULL")
-        .select("claim_id", "provider_id", "pending_ts", F.array_min(later).alias("decided_ts"))
+def _waits(states: DataFrame) -> DataFrame:
+    """Per claim that was ever pending: since when, and its next decision."""
+    return states.where("first_pending IS NOT NULL").select(
+        "claim_id",
+        "first_pending.provider_id",
+        "first_pending.pending_ts",
+        _next_decision().alias("decided_ts"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.claims import CLAIM_MONTH, LOAD_MONTH
+from claimflow.functions.keys import KEY_BUCKET
 from claimflow.models import fact, marts, snapshots
 from claimflow.operators.history import OPEN_OR_CLOSED
 from claimflow.sources.inputs import LOAD_TABLES, read_input
@@ -30,6 +31,9 @@ SOURCE_TABLES = ("CLAIMS", "MEMBERS", "PROVIDERS")
 # For tables that only grow, so that compaction leaves their past alone.
 _BY_LOAD_MONTH = Storage(LOAD_MONTH, lambda rows: rows.drop(*LOAD_MONTH))
 
+# For the state of streams, so that a few late rows search only their own buckets.
+_BY_KEY = Storage(KEY_BUCKET, lambda rows: rows.drop(*KEY_BUCKET))
+
 TABLES = {
     **dict.fromkeys(SOURCE_TABLES, Storage()),
     # The models.
@@ -57,10 +61,10 @@ TABLES = {
     "provider_risk": Storage(
         published=lambda rows: rows.select("provider_id", "speciality", *marts.PROVIDER_FIGURES)
     ),
-    "received_members": Storage(),
+    "received_members": _BY_KEY,
     "claim_alerts": _BY_LOAD_MONTH,
     "load_windows": Storage(),
-    "status_events": Storage(),
+    "decision_states": _BY_KEY,
     "overdue_claims": Storage(
         ["stage"], lambda rows: rows.where("stage != 'WAITING'").drop("stage")
     ),

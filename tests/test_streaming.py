@@ -1,7 +1,9 @@
 """Each streaming job gives its defined result despite disorder, repeats and a crash."""
 
 import os
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -90,23 +92,52 @@ def test_a_job_resumes_after_dying_in_a_batch(feed, warehouse, awkward_dir, monk
     assert file_stamps(warehouse.location) == caught_up
 
 
-def test_a_table_of_several_files_is_streamed_in_place(spark, warehouse, awkward_dir, tmp_path):
+@pytest.mark.parametrize("name", ["stream_members_snapshot", "stream_overdue_decisions"])
+def test_a_repeated_batch_adds_no_row_to_any_table(feed, warehouse, awkward_dir, name):
+    source, job, _ = JOBS[name]
+    land(feed, pq.read_table(f"{awkward_dir}/{source}.parquet"))
+    contents = []
+    for _ in range(2):
+        job(feed, warehouse).awaitTermination()
+        contents.append({table: values(warehouse.table(table).read()) for table in warehouse.names()})
+        # Without its commit record, Spark takes the batch for unfinished.
+        for record in Path(feed.checkpoint, "commits").glob("*0*"):
+            record.unlink()
+    assert len(contents[0]) == 2 and contents[0] == contents[1]
+
+
+@pytest.mark.parametrize("layout", ["one file", "many files", "partitioned"])
+def test_any_table_is_replayed_in_two_starts_and_a_folder_where_it_lies(
+    spark, warehouse, awkward_dir, tmp_path, layout
+):
     table = tmp_path / "claim_loads.parquet"
-    rows = spark.read.parquet(f"{awkward_dir}/claim_loads.parquet")
-    rows.repartition(6).write.parquet(str(table))
+    rows = spark.read.parquet(f"{awkward_dir}/claim_loads.parquet").repartition(6)
+    rows.write.parquet(str(table), partitionBy=["provider_id"] if layout == "partitioned" else None)
     inboxes = []
 
     def job(feed):
         inboxes.append(feed.inbox)
         return monitors.monitor_loads(feed, warehouse)
 
-    replay(spark, str(tmp_path), "claim_loads", job)
-    assert inboxes == [str(table)]
-    assert warehouse.table("load_windows").version().number == 3
+    replay(spark, awkward_dir if layout == "one file" else str(tmp_path), "claim_loads", job)
+    assert inboxes == [inboxes[0] if layout == "one file" else str(table)] * 2
+    assert warehouse.table("load_windows").version().number in (3, 4)
     windows = warehouse.read("load_windows")
     assert_matches_sql(windows, definition("stream_load_monitor"), awkward_dir)
 
 
+def test_finished_files_can_be_moved_to_an_archive(feed, warehouse, tmp_path):
+    session = feed.spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
+    feed = replace(feed, spark=session, archive=str(tmp_path / "archive"))
+    for claim_id in "abc":
+        land(feed, arrow_table("claim_loads", [claim(claim_id, amount=None)]))
+    monitors.raise_alerts(feed, warehouse).awaitTermination()
+    assert values(warehouse.read("claim_alerts"), "claim_id") == ["a", "b", "c"]
+    archived = list((tmp_path / "archive").rglob("*.parquet"))
+    assert len(archived) >= 2 and len(archived) + len(os.listdir(feed.inbox)) == 3
+
+
 def test_a_csv_file_is_picked_up_once_its_upload_has_finished(feed, warehouse, tmp_path):
     # The record is made up for the test.
     upload = tmp_path / "inbox" / "monday.csv.tmp"
@@ -145,6 +176,15 @@ class TestLateExtracts:
         periods = self.periods_after(feed, warehouse, march(1))
         assert periods == [(1, 40), (1, 50), (1, 60), (3, 51)]
 
+    def test_one_leaves_the_files_of_other_members_alone(self, feed, warehouse):
+        history = warehouse.table("members_snapshot")
+        self.periods_after(feed, warehouse, member(2, "2024-01-01"), member(2, "2024-06-01", age=8))
+        others = set(history.read().inputFiles())
+        rows = (member(1), member(1, "2025-03-01", age=41), member(1, "2025-02-01", age=9))
+        periods = self.periods_after(feed, warehouse, *rows)
+        assert periods == [(1, 40), (1, 40), (2, 9), (3, 41), (6, 8)]
+        assert {path for path in others if "=N/" in path} < set(history.read().inputFiles())
+
     def test_versions_from_before_the_stream_survive_one(self, spark, feed, warehouse):
         past = input_frame(spark, "member_loads", member(1), member(1, "2025-03-01", age=41))
         MEMBER_HISTORY.advance(warehouse.table("members_snapshot"), stage_members(past))
@@ -175,3 +215,17 @@ def test_loads_in_order_neither_rewrite_nor_repeat_a_late_decision(feed, warehou
     assert decided < take(pending("a", "2025-04-01"), claim("b", "2025-04-09"))
     overdue = values(warehouse.read("overdue_claims"), "claim_id", "days_waited")
     assert overdue == [("a", 19), ("b", 21)]
+
+
+def test_a_late_row_leaves_the_files_of_other_claims_alone(feed, warehouse):
+    def take(*rows):
+        land(feed, arrow_table("claim_loads", rows))
+        monitors.watch_decisions(feed, warehouse).awaitTermination()
+        return {path for name in warehouse.names() for path in warehouse.read(name).inputFiles()}
+
+    pending = partial(claim, status="PENDING")
+    others = take(pending("a", "2025-03-01"), claim("a", "2025-03-20"))
+    take(pending("b", "2025-03-02"), claim("b", "2025-02-20"), claim("b", "2025-03-25"))
+    assert others < take(pending("b", "2025-02-01"))
+    overdue = values(warehouse.read("overdue_claims"), "claim_id", "days_waited")
+    assert overdue == [("a", 19), ("b", 19)]
