@@ -13,7 +13,7 @@ from claimflow.operators.merge import TARGET_FILE_BYTES, compact
 from claimflow.plans import cleaning, daily, loading
 from claimflow.plans.archive import archive_loads
 from claimflow.plans.build import build_warehouse
-from claimflow.plans.journal import Journal, Outcome
+from claimflow.plans.journal import NOT_DELIVERED, Journal, Outcome
 from claimflow.quality.audit import audit_models
 from claimflow.quality.checks import SEVERITIES
 from claimflow.quality.deliveries import quarantine_claims
@@ -76,10 +76,10 @@ def _daily(options: argparse.Namespace) -> int:
 
 
 def _backfill(options: argparse.Namespace) -> int:
-    """Start a warehouse with the fact and member history of a data folder's past loads."""
+    """Start a warehouse with the fact and the histories of a data folder's past loads."""
     warehouse = _warehouse(options)
     past = past_loads(warehouse.spark, options.data)
-    daily.backfill(warehouse, past.claims, past.members)
+    daily.backfill(warehouse, past)
     return _report(archive_loads(warehouse, past) if options.archive else {})
 
 
@@ -163,7 +163,9 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 def _report(outcomes: Mapping[str, Outcome]) -> int:
     width = max(map(len, outcomes), default=0) + 2
     for name, outcome in outcomes.items():
-        print(f"{name:<{width}}{outcome.status:<9}{'' if outcome.rows is None else outcome.rows}")
+        rows = "" if outcome.rows is None else outcome.rows
+        absent = [f"({part}: {end})" for part, end in outcome.detail.items() if end == NOT_DELIVERED]
+        print(f"{name:<{width}}{outcome.status:<9}{rows}", *absent)
     return 0 if all(outcome.succeeded for outcome in outcomes.values()) else 1
 
 

@@ -8,8 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from claimflow.functions.claims import load_month
-from claimflow.models.snapshots import PROVIDER_HISTORY
-from claimflow.models.staging import stage_providers
 from claimflow.operators.history import new_loads
 from claimflow.plans.journal import BUILT, Outcome, attempt_all
 from claimflow.sources.inputs import LAYOUTS, LOAD_TABLES
@@ -18,21 +16,14 @@ from claimflow.warehouse import Sources, Warehouse
 
 
 def archive_loads(warehouse: Warehouse, sources: Sources) -> dict[str, Outcome]:
-    """Add the loads that are later than all archived ones, and advance the provider history."""
+    """Add the loads that are later than all archived ones."""
     steps = {
         name: partial(_append, warehouse.table(name), loads.select(*LAYOUTS[name]))
         for name, loads in zip(LOAD_TABLES, sources, strict=True)
     }
-    history = warehouse.table("providers_snapshot")
-    steps["providers_snapshot"] = partial(_advance_providers, history, sources.providers)
     return attempt_all(warehouse.spark, steps)
 
 
 def _append(archive: Table, loads: DataFrame) -> Outcome:
     later, notes = new_loads(archive, loads.withColumns(load_month()))
     return Outcome(BUILT, archive.append(later, notes) if notes or not archive.exists() else 0)
-
-
-def _advance_providers(history: Table, loads: DataFrame) -> Outcome:
-    PROVIDER_HISTORY.advance(history, stage_providers(loads))
-    return Outcome(BUILT, history.read().count())

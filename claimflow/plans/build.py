@@ -1,4 +1,4 @@
-"""The build job: staging, fact, history, tests and marts, each after what it depends on."""
+"""The build job: staging, fact, histories, tests and marts, each after what it depends on."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +15,11 @@ from claimflow.warehouse import Sources, Warehouse
 # The stored nodes in the order in which they are built, each with the nodes that it needs. Those
 # of one layer are independent, and run side by side.
 LAYERS = (
-    {"fct_claims": ["staging_claims"], "members_snapshot": ["staging_members"]},
+    {
+        "fct_claims": ["staging_claims"],
+        "members_snapshot": ["staging_members"],
+        "providers_snapshot": ["staging_providers"],
+    },
     {"fct_claims_tests": ["fct_claims"], "dim_members": ["members_snapshot"]},
     {
         "dim_providers": ["staging_providers", "fct_claims_tests"],
@@ -24,6 +28,15 @@ LAYERS = (
 )
 
 
+def staging_models(sources: Sources) -> dict[str, DataFrame]:
+    """The views of the sources that the stored models build on, by name."""
+    return {
+        "staging_claims": staging.stage_claims(staging.current_claims(sources.claims)),
+        "staging_members": staging.stage_members(latest_load(sources.members)),
+        "staging_providers": staging.stage_providers(latest_load(sources.providers)),
+    }
+
+
 def build_warehouse(
     warehouse: Warehouse,
     sources: Sources,
@@ -33,19 +46,15 @@ def build_warehouse(
 ) -> dict[str, Outcome]:
     """The model entry point. Returns the outcome of each node that wasn't finished already.
 
-    Staging models are views of the sources; all others are stored. Every finished node is
+    Staging models are views of the sources, and aren't counted; all others are stored. Every finished node is
     published as a view of the session under its name. If the fact fails a test at severity
     ``error``, the marts over it are skipped and keep their earlier rows; at ``warn`` they are
     built. ``full_refresh`` rebuilds the fact instead of merging into it.
     """
-    staged = {
-        "staging_claims": staging.stage_claims(staging.current_claims(sources.claims)),
-        "staging_members": staging.stage_members(latest_load(sources.members)),
-        "staging_providers": staging.stage_providers(latest_load(sources.providers)),
-    }
+    staged = staging_models(sources)
     for name, rows in staged.items():
         rows.createOrReplaceTempView(name)
-    journal.run({name: partial(_counted, rows) for name, rows in staged.items()})
+    journal.run(dict.fromkeys(staged, partial(Outcome, BUILT)))
 
     nodes = _Nodes(warehouse, sources, staged["staging_providers"], severity, full_refresh)
     for layer in LAYERS:
@@ -54,10 +63,6 @@ def build_warehouse(
     return journal.attempted
 
 
-def _counted(rows: DataFrame) -> Outcome:
-    return Outcome(BUILT, rows.count())
-
-
 @dataclass(frozen=True)
 class _Nodes:
     """The stored nodes of a build, each named after its table and safe to run twice."""
@@ -78,6 +83,11 @@ class _Nodes:
         snapshots.MEMBER_HISTORY.advance(self.warehouse.table("members_snapshot"), loads)
         return self._built("members_snapshot")
 
+    def providers_snapshot(self) -> Outcome:
+        loads = staging.stage_providers(self.sources.providers)
+        snapshots.PROVIDER_HISTORY.advance(self.warehouse.table("providers_snapshot"), loads)
+        return self._built("providers_snapshot")
+
     def fct_claims_tests(self) -> Outcome:
         """Test each version of the fact once; only the verdict depends on the severity."""
         claims, results = map(self.warehouse.table, ("fct_claims", "fct_claims_tests"))
@@ -100,4 +110,4 @@ class _Nodes:
         return self._built("fct_member_claims_daily")
 
     def _built(self, name: str) -> Outcome:
-        return _counted(self.warehouse.table(name).read())
+        return Outcome(BUILT, self.warehouse.table(name).row_count())

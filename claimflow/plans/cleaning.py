@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from claimflow.functions.claims import CLAIM_MONTH, JOIN_MONTH
 from claimflow.functions.money import total
 from claimflow.models import clean
-from claimflow.operators.frames import decimals_to_doubles, union_all
-from claimflow.plans.journal import BUILT, Outcome, attempt_all
+from claimflow.operators.frames import columns_first, decimals_to_doubles, small_frame, union_all
+from claimflow.plans.journal import BUILT, NOT_DELIVERED, Outcome, attempt_all
 from claimflow.quality.deliveries import nonpositive_amounts
+from claimflow.schemas import DATASET_FIELDS
 from claimflow.sources import clean_zone, raw_zone
 from claimflow.sources.parquet import read_back
 
 log = logging.getLogger(__name__)
 
-# Gives the delivered records of the dataset with that name.
-Delivery = Callable[[str], DataFrame]
+# Gives the delivered records of the dataset with that name, or None if no file of it came.
+Delivery = Callable[[str], DataFrame | None]
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,21 @@ DATASETS = {
 
 
 def csv_delivery(spark: SparkSession, raw_dir: str) -> Delivery:
-    """The delivery that lies in the CSV folders of a raw zone."""
-    return partial(raw_zone.read_dataset, spark, raw_dir)
+    """The delivery that lies in the CSV folders of a raw zone. A header-only file counts."""
+
+    def delivered(dataset: str) -> DataFrame | None:
+        if raw_zone.is_delivered(spark, raw_dir, dataset):
+            return raw_zone.read_dataset(spark, raw_dir, dataset)
+        return None
+
+    return delivered
+
+
+def no_clean_rows(spark: SparkSession, name: str) -> DataFrame:
+    """A dataset without rows, with the columns that its clean folder would have."""
+    dataset = DATASETS[name]
+    rows = dataset.clean(small_frame(spark, [], DATASET_FIELDS[name]), datetime.min)
+    return columns_first(rows, [column for column in rows.columns if column not in dataset.partition_by])
 
 
 def clean_dataset(
@@ -65,11 +79,14 @@ def clean_delivery(
     """Clean all three datasets, and report the outcome and row count of each.
 
     Nothing downstream is of use without claims, so their failure is raised at once. A failure of
-    members or providers is reported and leaves the other datasets alone.
+    members or providers is reported and leaves the other datasets alone. A dataset that was not
+    delivered keeps its clean folder.
     """
 
     def step(name: str) -> Outcome:
-        _, rows = clean_dataset(name, delivery(name), clean_dir, run_time)
+        if (raw := delivery(name)) is None:
+            return Outcome(NOT_DELIVERED)
+        _, rows = clean_dataset(name, raw, clean_dir, run_time)
         return Outcome(BUILT, rows)
 
     claims = step("claims")
@@ -80,8 +97,11 @@ def clean_delivery(
 def clean_raw_zone(
     spark: SparkSession, raw_dir: str, clean_dir: str, run_time: datetime
 ) -> dict[str, Outcome]:
-    """The cleaning entry point: turn the CSV folders in ``raw_dir`` into the clean zone."""
-    return clean_delivery(spark, csv_delivery(spark, raw_dir), clean_dir, run_time)
+    """The cleaning entry point: turn the CSV folders in ``raw_dir`` into the clean zone.
+
+    The clean zone then mirrors the raw zone, so here a folder without files is an empty dataset.
+    """
+    return clean_delivery(spark, partial(raw_zone.read_dataset, spark, raw_dir), clean_dir, run_time)
 
 
 def partition_summary(spark: SparkSession, clean_dir: str, names: Sequence[str]) -> DataFrame:

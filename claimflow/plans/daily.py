@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.dates import moment
-from claimflow.models import fact, snapshots, staging
+from claimflow.models import fact, staging
+from claimflow.models.snapshots import MEMBER_HISTORY, PROVIDER_HISTORY
 from claimflow.operators.frames import union_all
 from claimflow.plans.archive import archive_loads
 from claimflow.plans.build import build_warehouse
 from claimflow.plans.cleaning import Delivery, clean_delivery
-from claimflow.plans.journal import Journal, Outcome, combined
-from claimflow.plans.loading import clean_folders, load_warehouse
+from claimflow.plans.journal import NOT_DELIVERED, Journal, Outcome, combined
+from claimflow.plans.loading import clean_folders, keep_undelivered, load_warehouse
 from claimflow.session import side_by_side
-from claimflow.warehouse import Warehouse
+from claimflow.warehouse import Sources, Warehouse
 
 # The tables that take their rows from a delivery, and the id of each.
 _ID_COLUMNS = {
@@ -32,12 +33,13 @@ def run_id(run_time: datetime) -> str:
     return run_time.isoformat().replace(":", "")
 
 
-def backfill(warehouse: Warehouse, claim_loads: DataFrame, member_loads: DataFrame) -> None:
-    """Give a new warehouse the fact and the member history of all past loads."""
-    claims, history = warehouse.table("fct_claims"), warehouse.table("members_snapshot")
+def backfill(warehouse: Warehouse, past: Sources) -> None:
+    """Give a new warehouse the fact and the histories of all past loads."""
+    members, providers = map(warehouse.table, ("members_snapshot", "providers_snapshot"))
     tasks = [
-        partial(fact.refresh_fact, claims, claim_loads),
-        partial(snapshots.MEMBER_HISTORY.advance, history, staging.stage_members(member_loads)),
+        partial(fact.refresh_fact, warehouse.table("fct_claims"), past.claims),
+        partial(MEMBER_HISTORY.advance, members, staging.stage_members(past.members)),
+        partial(PROVIDER_HISTORY.advance, providers, staging.stage_providers(past.providers)),
     ]
     side_by_side(warehouse.spark, tasks)
 
@@ -57,13 +59,21 @@ def run_daily(
     same time resumes at the first unfinished stage, and changes nothing once all are finished.
     ``stop_after`` names a stage or model at which to pause. With ``archive``, the loaded delivery
     is also kept for the reports.
+
+    A dataset of which no file came keeps its clean folder and its source table, and the details of
+    ``clean`` and ``load`` list it as NOT_DELIVERED.
     """
 
     def clean() -> Outcome:
         return combined(clean_delivery(warehouse.spark, delivery, clean_dir, run_time))
 
     def load() -> Outcome:
-        return combined(load_warehouse(warehouse, clean_folders(clean_dir)))
+        folders, kept = clean_folders(clean_dir), {}
+        for dataset, cleaned in journal.outcomes["clean"].detail.items():
+            if cleaned == NOT_DELIVERED:
+                del folders[dataset.upper()]
+                kept[dataset.upper()] = keep_undelivered(warehouse, dataset.upper())
+        return combined(load_warehouse(warehouse, folders) | kept)
 
     def keep() -> Outcome:
         return combined(archive_loads(warehouse, warehouse.sources()))

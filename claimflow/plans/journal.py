@@ -14,12 +14,12 @@ from claimflow.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BUILT, SKIPPED, ERROR = "BUILT", "SKIPPED", "ERROR"
+BUILT, NOT_DELIVERED, SKIPPED, ERROR = "BUILT", "NOT_DELIVERED", "SKIPPED", "ERROR"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a step ended: BUILT, SKIPPED or ERROR, and for tests PASS, WARN or FAIL."""
+    """How a step ended: BUILT, NOT_DELIVERED, SKIPPED or ERROR, and for tests PASS, WARN or FAIL."""
 
     status: str
     rows: int | None = None
@@ -28,7 +28,7 @@ class Outcome:
     @property
     def succeeded(self) -> bool:
         """Whether steps that depend on this one may go ahead."""
-        return self.status in (BUILT, PASS, WARN)
+        return self.status in (BUILT, NOT_DELIVERED, PASS, WARN)
 
 
 Step = Callable[[], Outcome]
@@ -60,11 +60,14 @@ def errors(outcomes: Mapping[str, Outcome]) -> dict[str, str]:
 
 
 def combined(outcomes: Mapping[str, Outcome]) -> Outcome:
-    """The outcome of a stage from those of its datasets. Raises if any of them is an error."""
+    """The outcome of a stage from those of its datasets. Raises if any of them is an error.
+
+    The detail has the rows of each dataset, or says that it was not delivered.
+    """
     if failed := errors(outcomes):
         raise StepError(failed)
-    rows = {name: part.rows for name, part in outcomes.items()}
-    return Outcome(BUILT, sum(rows.values()), rows)
+    detail = {name: part.status if part.rows is None else part.rows for name, part in outcomes.items()}
+    return Outcome(BUILT, sum(part.rows or 0 for part in outcomes.values()), detail)
 
 
 class Journal:

@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from claimflow.operators.frames import normalise_names, type_untyped_columns
-from claimflow.plans.journal import BUILT, Outcome, attempt_all
+from claimflow.plans.cleaning import no_clean_rows
+from claimflow.plans.journal import BUILT, NOT_DELIVERED, Outcome, attempt_all
 from claimflow.sources.clean_zone import read_folder
 from claimflow.sources.table import Table
 from claimflow.warehouse import SOURCE_TABLES, Warehouse
@@ -37,6 +38,14 @@ def load_warehouse(warehouse: Warehouse, folders: Mapping[str, str]) -> dict[str
     return attempt_all(warehouse.spark, loads)
 
 
+def keep_undelivered(warehouse: Warehouse, name: str) -> Outcome:
+    """Leave a source table as it is. One that was never delivered is created without rows."""
+    table = warehouse.table(name)
+    if not table.exists():
+        table.overwrite(normalise_names(no_clean_rows(table.spark, name.lower())))
+    return Outcome(NOT_DELIVERED)
+
+
 def export_tables(warehouse: Warehouse, names: Sequence[str], database: str) -> dict[str, Outcome]:
     """Replace the tables of these names in a database with the warehouse's; report on each.
 

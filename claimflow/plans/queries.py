@@ -13,7 +13,7 @@ from claimflow.operators.frames import small_frame, union_all
 from claimflow.operators.latest import loaded_between
 from claimflow.operators.merge import TARGET_FILE_BYTES
 from claimflow.plans import cleaning, daily, loading, partitions
-from claimflow.plans.build import build_warehouse
+from claimflow.plans.build import build_warehouse, staging_models
 from claimflow.plans.journal import Journal
 from claimflow.session import side_by_side
 from claimflow.sources import clean_zone, raw_zone
@@ -72,12 +72,20 @@ def warehouse_build(
     """Build all models, then resume with failing tests lowered to warnings; report each node.
 
     There is one attempt per severity, and each deals only with what the earlier ones left undone.
+    The report covers staging, the fact and all that reaches a mart, so not the provider history.
     """
     warehouse, sources = scratch_warehouse(spark), past_loads(spark, data_dir)
     report = []
     for attempt, severity in enumerate(severities, start=1):
         outcomes = build_warehouse(warehouse, sources, Journal(warehouse, "first-build"), severity)
+        outcomes.pop("providers_snapshot", None)
         report += [(attempt, node, done.status, done.rows) for node, done in outcomes.items()]
+
+    # A first build takes every staged claim into the fact, which spares deduplicating them again.
+    extracts = {name: rows for name, rows in staging_models(sources).items() if "claims" not in name}
+    views = dict(zip(extracts, side_by_side(spark, [rows.count for rows in extracts.values()])))
+    views["staging_claims"] = warehouse.table("fct_claims").row_count()
+    report = [(attempt, node, status, views.get(node, rows)) for attempt, node, status, rows in report]
     layout = {"attempt": "int", "node": "string", "status": "string", "row_count": "bigint"}
     return small_frame(spark, report, layout)
 
@@ -156,8 +164,7 @@ def _run_on_past_loads(
     spark: SparkSession, data_dir: str, run_time: datetime, stops: Sequence[str | None]
 ) -> Warehouse:
     warehouse, clean_dir = scratch_warehouse(spark), scratch_folder(spark, "clean")
-    past = [read_input(spark, data_dir, name) for name in ("claim_loads", "member_loads")]
-    daily.backfill(warehouse, *past)
+    daily.backfill(warehouse, past_loads(spark, data_dir))
     delivery = partial(read_delivery, spark, data_dir)
     for stop_after in stops:
         daily.run_daily(warehouse, delivery, clean_dir, run_time, stop_after=stop_after)

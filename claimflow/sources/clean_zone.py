@@ -11,10 +11,6 @@ from claimflow.sources.parquet import read_back, write_observed
 # Spark skips names with a leading underscore, so readers of the dataset don't see the copy.
 LATEST = "_latest"
 
-# A write of up to this many rows spends its time on creating files rather than on filling them.
-SMALL_WRITE_ROWS = 200_000
-_SMALL_WRITE_TASKS = 8
-
 
 def write_dataset(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
     """Replace a dataset's partitions and its copy without partitions; return the number of rows.
@@ -25,23 +21,14 @@ def write_dataset(rows: DataFrame, folder: str, partition_by: Sequence[str]) ->
     spark, zone = rows.sparkSession, posixpath.dirname(folder.rstrip("/")) or "."
     draft = f"{files.make_temporary_folder(spark, zone, '_draft')}/rows"
     count = write_observed(rows, draft)["count"]
-    stored = read_back(rows, draft)
-    if count <= SMALL_WRITE_ROWS:
-        # Rebalancing goes by bytes alone, and would leave all these files to a single task.
-        laid_out = stored.repartition(_SMALL_WRITE_TASKS, *partition_by)
-    else:
-        laid_out = stored.hint("rebalance", *partition_by)
-    _overwrite(laid_out, folder, partition_by)
+    _overwrite(read_back(rows, draft), folder, partition_by)
     files.rename(spark, draft, f"{folder}/{LATEST}")
     return count
 
 
 def write_partitioned(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """Overwrite a folder with partitions but no copy, and return the rows read back.
-
-    Rebalancing writes a small month as one file and spreads a large one over many tasks.
-    """
-    _overwrite(rows.hint("rebalance", *partition_by), folder, partition_by)
+    """Overwrite a folder with partitions but no copy, and return the rows read back."""
+    _overwrite(rows, folder, partition_by)
     return read_back(rows, folder)
 
 
@@ -55,6 +42,10 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """Replace the whole folder, leaving no stale partition whatever the session's settings."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+    """Replace the whole folder.
+
+    Rebalancing writes a small month as one file and spreads a large one over many tasks. No stale
+    partition is left, whatever the session's settings.
+    """
+    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))

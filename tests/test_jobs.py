@@ -40,8 +40,7 @@ def test_cleaning_again_leaves_no_stale_partition_and_renews_the_copy(site, capl
     assert "1 claims bill nothing or less" in caplog.text
 
 
-def test_a_large_dataset_survives_a_cleaning_that_fails_on_a_record(site, monkeypatch):
-    monkeypatch.setattr("claimflow.sources.clean_zone.SMALL_WRITE_ROWS", 0)
+def test_a_dataset_survives_a_cleaning_that_fails_on_a_record(site):
     raw = raw_zone.read_dataset(site.spark, str(site.raw), "claims")
     _, rows = cleaning.clean_dataset("claims", raw, site.clean, MONDAY)
     assert rows == 2
@@ -102,6 +101,21 @@ def test_two_daily_runs_merge_claims_and_hold_back_marts_over_a_failed_test(site
     assert site.warehouse.table("fct_claims").version().number == 2
 
 
+def test_a_day_with_only_claims_keeps_the_last_extracts(site):
+    site.run_daily()
+    extracts = file_stamps(f"{site.clean}/providers")
+    for dataset in ("members", "providers"):
+        (site.raw / dataset / "delivery.csv").unlink()
+    site.deliver("claims", claim_line(3))
+    delivery = cleaning.csv_delivery(site.spark, str(site.raw))
+    outcomes = daily.run_daily(site.warehouse, delivery, site.clean, TUESDAY)
+    absent = {"MEMBERS": "NOT_DELIVERED", "PROVIDERS": "NOT_DELIVERED"}
+    assert outcomes["load"].detail == {"CLAIMS": 1, **absent}
+    assert [site.warehouse.read(name).count() for name in absent] == [1, 1]
+    assert values(site.warehouse.read("dim_providers"), "provider_id", "total_claims") == [(10, 3)]
+    assert file_stamps(f"{site.clean}/providers") == extracts
+
+
 def test_a_run_resumes_after_dying_between_a_write_and_its_record(site, tmp_path, monkeypatch):
     record = Journal._record
 
