@@ -3,14 +3,14 @@
 import argparse
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow import catalog
 from claimflow.models.fact import repair_fact
 from claimflow.operators.merge import TARGET_FILE_BYTES, compact
-from claimflow.plans import cleaning, daily, loading
+from claimflow.plans import cleaning, daily, loading, rollback, scheduled
 from claimflow.plans.archive import archive_loads
 from claimflow.plans.build import build_warehouse
 from claimflow.plans.journal import NOT_DELIVERED, Journal, Outcome
@@ -75,6 +75,19 @@ def _daily(options: argparse.Namespace) -> int:
     return _report(daily.run_daily(*run, archive=options.archive))
 
 
+def _scheduled(options: argparse.Namespace) -> int:
+    """Do the daily run on the files that have landed since the last scheduled run."""
+    run = (_warehouse(options), options.raw, options.run_time, options.severity, options.archive)
+    return _report(scheduled.run_scheduled(*run))
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    """Withdraw the claim loads of some days, and show or store what became of their claims."""
+    warehouse = _warehouse(options)
+    loads = read_input(warehouse.spark, options.data, "claim_loads")
+    _deliver(rollback.roll_back(warehouse, *options.days, loads), options.output)
+
+
 def _backfill(options: argparse.Namespace) -> int:
     """Start a warehouse with the fact and the histories of a data folder's past loads."""
     warehouse = _warehouse(options)
@@ -193,6 +206,13 @@ def _parser() -> argparse.ArgumentParser:
             "default": "error",
             "help": "whether a failing test holds back the marts (default: error)",
         },
+        "--days": {
+            "required": True,
+            "nargs": 2,
+            "type": date.fromisoformat,
+            "metavar": ("FIRST", "LAST"),
+            "help": "the days on which the bad loads were made",
+        },
         "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of merging"},
         "--archive": {"action": "store_true", "help": "also keep the loads, for the reports"},
         "--interval": {"help": "such as '1 minute', to keep running (default: catch up and stop)"},
@@ -212,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
         "load": (_load, "--clean", "--warehouse"),
         "build": (_build, "--warehouse", "--run-time", "--severity", "--full-refresh"),
         "daily": (_daily, *zones, "--run-time", "--severity", "--archive"),
+        "scheduled": (_scheduled, "--raw", "--warehouse", "--run-time", "--severity", "--archive"),
+        "rollback": (_rollback, "--days", "--data", "--warehouse", "--output"),
         "backfill": (_backfill, "--data", "--warehouse", "--archive"),
         "quarantine": (_quarantine, "--raw", "--warehouse"),
         "audit": (_audit, "--warehouse"),

@@ -1,8 +1,9 @@
 """The claims fact: one row per claim, stored by month of claim and kept current by merges."""
 
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.claims import CLAIM_MONTH
@@ -10,8 +11,9 @@ from claimflow.functions.dates import moment
 from claimflow.functions.money import rounded_ratio
 from claimflow.models.staging import current_claims, stage_claims
 from claimflow.operators.frames import same_rows
-from claimflow.operators.merge import merge
-from claimflow.sources.table import Table
+from claimflow.operators.joins import lookup
+from claimflow.operators.merge import apply_changes, merge
+from claimflow.sources.table import PLACE, Table
 
 # The published columns. The stored fact also has its partition columns and the audit columns
 # inserted_run and written_run: the numbers of the runs that first and last wrote a claim.
@@ -35,6 +37,20 @@ AUDIT_COLUMNS = ("inserted_run", "written_run")
 BEFORE_ALL_LOADS = datetime(1900, 1, 1)
 
 
+class Withdrawal(NamedTuple):
+    """The days whose loads were taken back, in ISO form, and the fact's version until then."""
+
+    first_day: str
+    last_day: str
+    version_before: int
+
+    def covers(self) -> Column:
+        """Whether a row came with one of those loads."""
+        start, last = (moment(date.fromisoformat(day)) for day in (self.first_day, self.last_day))
+        loaded = F.col("ingestion_ts")
+        return (start <= loaded) & (loaded < last + F.expr("INTERVAL 1 DAY"))
+
+
 def fact_table(spark: SparkSession, path: str, track_changes: bool = False) -> Table:
     """The stored fact at ``path``. Track its changes if marts are to follow it."""
     return Table(spark, path, CLAIM_MONTH, track_changes, clock="ingestion_ts")
@@ -66,13 +82,15 @@ def high_water_mark(table: Table) -> datetime:
 
 
 def refresh_fact(table: Table, loads: DataFrame, run: int | None = None) -> None:
-    """Build the fact from scratch, replacing whatever the table held."""
-    table.overwrite(_audited(table, current_claims(loads), run))
+    """Build the fact from scratch, replacing its rows. Withdrawn loads stay withdrawn."""
+    claims = current_claims(_not_withdrawn(table, loads))
+    table.overwrite(_audited(table, claims, run), table.version().notes)
 
 
 def merge_loads(table: Table, loads: DataFrame, run: int | None = None) -> None:
     """Merge rows in any order: each is inserted, or replaces its claim if it was loaded later."""
-    merge(table, _audited(table, loads, run), "claim_id", ["ingestion_ts"], keep=["inserted_run"])
+    rows = _audited(table, _not_withdrawn(table, loads), run)
+    merge(table, rows, "claim_id", ["ingestion_ts"], keep=["inserted_run"])
 
 
 def merge_new_loads(table: Table, loads: DataFrame, run: int | None = None) -> None:
@@ -96,7 +114,7 @@ def repair_fact(table: Table, loads: DataFrame) -> DataFrame:
     table = fact_table(table.spark, table.path, track_changes=True)
     damaged = table.version().number
     merge_loads(table, loads)
-    expected = fact_rows(current_claims(loads)).select(*FACT_COLUMNS)
+    expected = fact_rows(current_claims(_not_withdrawn(table, loads))).select(*FACT_COLUMNS)
     if not same_rows(read_fact(table), expected):
         raise ValueError(f"{table.path} differs from its source even after repair; refresh it")
 
@@ -109,6 +127,39 @@ def repair_fact(table: Table, loads: DataFrame) -> DataFrame:
     )
 
 
+def withdraw_loads(table: Table, loads: DataFrame, first_day: date, last_day: date) -> Withdrawal:
+    """Take the loads of these days out of the fact, unless that is done already, and bar them.
+
+    A claim that one of them wrote last gets its latest other row from all ``loads``, or is deleted if
+    there is none. Loads above the high-water mark are left to the next incremental run.
+    """
+    withdrawal = Withdrawal(first_day.isoformat(), last_day.isoformat(), table.version().number)
+    earlier = _withdrawals(table)
+    for done in earlier:
+        if (done.first_day, done.last_day) == (withdrawal.first_day, withdrawal.last_day):
+            return done
+
+    spoilt = table.located().where(withdrawal.covers()).select("claim_id", "inserted_run", *PLACE)
+    was_due = F.col("ingestion_ts") <= moment(high_water_mark(table))
+    others = _not_withdrawn(table, loads).where(was_due & ~withdrawal.covers())
+    restored = _audited(table, current_claims(lookup(others, spoilt, ["claim_id"], "semi")), None)
+    rows = restored.select("claim_id", F.struct(*restored.columns).alias("after"))
+    after = F.col("after").withField("inserted_run", F.col("inserted_run")).alias("after")
+    changes = spoilt.join(rows, "claim_id", "left").select(after, *PLACE)
+    apply_changes(table, changes, {"withdrawn": [*earlier, withdrawal]})
+    return withdrawal
+
+
+def _withdrawals(table: Table) -> list[Withdrawal]:
+    return [Withdrawal(*noted) for noted in table.version().notes.get("withdrawn", [])]
+
+
+def _not_withdrawn(table: Table, loads: DataFrame) -> DataFrame:
+    for withdrawal in _withdrawals(table):
+        loads = loads.where(~withdrawal.covers())
+    return loads
+
+
 def _audited(table: Table, loads: DataFrame, run: int | None) -> DataFrame:
     number = F.lit(table.version().number + 1 if run is None else run)
     return fact_rows(loads).withColumns(dict.fromkeys(AUDIT_COLUMNS, number))

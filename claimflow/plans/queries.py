@@ -1,18 +1,19 @@
 """The batch jobs, run on a data folder. What they write goes to the session's shared folder."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.functions.claims import CLAIM_MONTH, claim_month
+from claimflow.models import fact, marts
 from claimflow.models.staging import read_claims
 from claimflow.operators.frames import small_frame, union_all
 from claimflow.operators.latest import loaded_between
 from claimflow.operators.merge import TARGET_FILE_BYTES
-from claimflow.plans import cleaning, daily, loading, partitions
+from claimflow.plans import cleaning, daily, loading, partitions, rollback, scheduled
 from claimflow.plans.build import build_warehouse, staging_models
 from claimflow.plans.journal import Journal
 from claimflow.session import side_by_side
@@ -47,10 +48,7 @@ def clean_providers_job(
 
 def clean_zone_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Clean the archived CSV files of all three datasets, and summarise each partition written."""
-    raw_dir, clean_dir = scratch_folder(spark, "raw"), scratch_folder(spark, "clean")
-    lines = read_input(spark, data_dir, "landing_lines")
-    restore = partial(raw_zone.restore_files, lines, raw_dir)
-    side_by_side(spark, [partial(restore, dataset) for dataset in cleaning.DATASETS])
+    raw_dir, clean_dir = _restored_raw_zone(spark, data_dir), scratch_folder(spark, "clean")
     outcomes = cleaning.clean_raw_zone(spark, raw_dir, clean_dir, run_time)
     written = [dataset for dataset, outcome in outcomes.items() if outcome.succeeded]
     return cleaning.partition_summary(spark, clean_dir, written)
@@ -110,6 +108,32 @@ def daily_run_restart(
     return daily.run_footprint(_run_on_past_loads(spark, data_dir, run_time, stops), run_time)
 
 
+def scheduled_daily_runs(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2025, 11, 2, 6), days: int = 7
+) -> DataFrame:
+    """Do a scheduled run a day on the archived CSV files, and report the tables that each leaves."""
+    warehouse, raw_dir = scratch_warehouse(spark), _restored_raw_zone(spark, data_dir)
+    reports = []
+    for run_time in (first_run + timedelta(days=day) for day in range(days)):
+        outcomes = scheduled.run_scheduled(warehouse, raw_dir, run_time)
+        reports.append(scheduled.run_report(warehouse, run_time, outcomes))
+    return union_all(reports)
+
+
+def bad_load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 9, 15),
+    last_day: date = date(2025, 9, 17),
+) -> DataFrame:
+    """Store the fact and daily mart, withdraw the loads of some days, and list the claims they held."""
+    warehouse, loads = scratch_warehouse(spark), read_input(spark, data_dir, "claim_loads")
+    claims = warehouse.table("fct_claims")
+    fact.refresh_fact(claims, loads)
+    marts.MEMBER_DAYS.follow(warehouse.table("fct_member_claims_daily"), claims)
+    return rollback.roll_back(warehouse, first_day, last_day, loads)
+
+
 def claims_partition_upsert(
     spark: SparkSession, data_dir: str, batch_from: date = date(2025, 10, 25)
 ) -> DataFrame:
@@ -151,6 +175,14 @@ def claims_period_extract(
     return extract.drop("adjudicated_ts", "ingestion_ts")
 
 
+def _restored_raw_zone(spark: SparkSession, data_dir: str) -> str:
+    """A new raw zone with the files of the data folder's landing archive."""
+    raw_dir = scratch_folder(spark, "raw")
+    restore = partial(raw_zone.restore_files, read_input(spark, data_dir, "landing_lines"), raw_dir)
+    side_by_side(spark, [partial(restore, dataset) for dataset in cleaning.DATASETS])
+    return raw_dir
+
+
 def _clean_one(
     spark: SparkSession, data_dir: str, dataset: str, clean_dir: str | None, run_time: datetime
 ) -> DataFrame:

@@ -48,11 +48,12 @@ TABLES = {
         CLAIM_MONTH, lambda rows: rows.select(*marts.MEMBER_DAY_COLUMNS)
     ),
     "members_snapshot": Storage(OPEN_OR_CLOSED, snapshots.snapshot_rows),
+    "providers_snapshot": Storage(OPEN_OR_CLOSED, snapshots.snapshot_rows),
     "dim_members": Storage(),
     "dim_providers": Storage(),
-    # What the archive job keeps.
+    # What the archive job and the scheduled run keep.
     **dict.fromkeys(LOAD_TABLES, _BY_LOAD_MONTH),
-    "providers_snapshot": Storage(OPEN_OR_CLOSED, snapshots.snapshot_rows),
+    "taken_files": Storage(),
     # What audits leave for people to correct.
     "claims_quarantine": Storage(["reason"]),
     "fct_claims_test_failures": Storage(["test_name"]),
