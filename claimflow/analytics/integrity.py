@@ -1,41 +1,71 @@
 """Payment integrity: claims that were not covered, and money that should come back."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.analytics.screening import SERVICE, double_billings
 from claimflow.functions.claims import has_status
+from claimflow.functions.dates import moment
 from claimflow.functions.money import exact, or_zero
-from claimflow.operators.joins import lookup
-from claimflow.operators.latest import last_seen
-from claimflow.rules import REFUSED
+from claimflow.operators.joins import as_of_join, lookup
+from claimflow.operators.latest import last_seen, one_per_load
+from claimflow.rules import PAID, REFUSED
 from claimflow.sources.scratch import materialize
 
 
-def coverage(loads: DataFrame, key: str) -> DataFrame:
-    """Each member or provider with its period of cover, ``covered_from`` and ``covered_until``.
+def coverage(loads: DataFrame, notices: DataFrame, key: str) -> DataFrame:
+    """The periods of cover of each member or provider, from ``covered_from`` to ``covered_until``.
 
-    Cover starts at the last known ``join_ts``. Every load is a full extract, so it ends with the
-    load that follows the last one to list the id, and is open for those still listed.
+    Every load is a full extract, so there is one period per unbroken run of extracts that list the id.
+    It ends with the first extract that lacks the id, or at the ``end_ts`` of the id's latest termination
+    notice if that is earlier. The first period starts at the last known ``join_ts``, and a later one
+    no sooner than its first extract. Each period answers for the claims made from its start until the
+    next one's, ``answers_from`` to ``answers_until``; the first one also for all earlier claims.
     """
-    # One row per load, so the window is small however many ids there are.
-    next_load = F.lead("ingestion_ts").over(Window.orderBy("ingestion_ts"))
-    load_ends = loads.select("ingestion_ts").distinct().withColumn("covered_until", next_load)
-    ids = last_seen(loads, key).select(key, "ingestion_ts", F.col("join_ts").alias("covered_from"))
-    return lookup(ids, load_ends, ["ingestion_ts"]).drop("ingestion_ts")
+    loaded = F.col("ingestion_ts")
+    # No window sees a load twice, so all are small however many rows there are.
+    next_load = F.lead(loaded).over(Window.orderBy(loaded))
+    extracts = loads.select(loaded).distinct().withColumn("next_load", next_load)
+    listings = Window.partitionBy(key).orderBy(loaded)
+    all_listings = listings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    returns = F.when(F.lag("next_load").over(listings) != loaded, loaded)
+    run_ends = (
+        lookup(one_per_load(loads, key).select(key, loaded, "join_ts"), extracts, ["ingestion_ts"])
+        .withColumn("returns", returns)
+        .select(
+            key,
+            "next_load",
+            F.last("join_ts").over(all_listings).alias("joined"),
+            F.max("returns").over(listings).alias("returned"),
+            F.lead(loaded).over(listings).alias("answers_until"),
+        )
+        .where("answers_until IS NULL OR answers_until > next_load")
+    )
+    return lookup(run_ends, last_seen(notices, key).select(key, "end_ts"), [key]).select(
+        key,
+        F.greatest("joined", "returned").alias("covered_from"),
+        F.least("next_load", "end_ts").alias("covered_until"),
+        F.coalesce("returned", moment(datetime.min)).alias("answers_from"),
+        "answers_until",
+    )
 
 
 def uncovered_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per claim and ``party`` that didn't cover it yet, or no longer, when it was made.
 
-    ``members`` and ``providers`` are periods of cover. Unknown ids and dates give no row.
+    ``members`` and ``providers`` are periods of cover. A claim made during a lapse is shown with the
+    period before it. Unknown ids and dates give no row.
     """
     covers = {"MEMBER": (members, "member_id"), "PROVIDER": (providers, "provider_id")}
     shown = ("claim_id", "member_id", "provider_id", "claim_ts", "paid_amt")
+    span = {"valid_from": "answers_from", "valid_to": "answers_until"}
     rows = claims.select(*shown)
     for party, (periods, key) in covers.items():
         cover = F.struct(F.lit(party).alias("party"), "covered_from", "covered_until").alias(party)
-        rows = lookup(rows, periods.select(key, cover), [key])
+        versions = periods.select(key, cover, *span.values())
+        rows = as_of_join(rows, versions, key, event_time="claim_ts", **span).drop(*span.values())
 
     made = F.col("claim_ts")
     problem = F.when(made < F.col("covered_from"), "NOT_YET_COVERED").when(
@@ -48,12 +78,12 @@ def uncovered_claims(claims: DataFrame, members: DataFrame, providers: DataFrame
 def overpayments(claims: DataFrame) -> DataFrame:
     """The claims on which money can be recovered, each with its first ``reason`` and the sum.
 
-    All that was paid comes back on a refused claim, and on one that repeats a paid claim. Otherwise
-    only what exceeds the bill does.
+    All that was paid comes back on a refused claim, and on one that repeats a paid claim, whatever
+    unpaid twins lie between the two. Otherwise only what exceeds the bill does.
     """
     columns = claims.select("claim_id", *SERVICE, "claim_ts", "amount", "paid_amt", "status")
     stored = materialize(columns, "claims")
-    repeats = double_billings(stored).where("paid_twice").select("claim_id", "previous_claim_id")
+    repeats = double_billings(stored.where(has_status(PAID))).select("claim_id", "previous_claim_id")
     reason = (
         F.when(has_status(*REFUSED), "PAID_THOUGH_REFUSED")
         .when(F.col("previous_claim_id").isNotNull(), "PAID_TWICE")

@@ -16,7 +16,7 @@ from claimflow.analytics import (
     sketches,
 )
 from claimflow.models.staging import read_claims, read_members, read_providers
-from claimflow.sources.inputs import read_input
+from claimflow.sources.inputs import read_input, read_notices
 from claimflow.sources.scratch import scratch_folder
 from claimflow.sources.table import Table
 
@@ -195,12 +195,14 @@ def duplicate_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims made before their member or provider had joined, or after either had left."""
-    return integrity.uncovered_claims(
-        read_claims(spark, data_dir),
-        integrity.coverage(read_input(spark, data_dir, "member_loads"), "member_id"),
-        integrity.coverage(read_input(spark, data_dir, "provider_loads"), "provider_id"),
-    )
+    """Claims made before their member or provider had joined, or while either had left."""
+
+    def periods(party: str) -> DataFrame:
+        loads = read_input(spark, data_dir, f"{party}_loads")
+        return integrity.coverage(loads, read_notices(spark, data_dir, party), f"{party}_id")
+
+    claims = read_claims(spark, data_dir)
+    return integrity.uncovered_claims(claims, periods("member"), periods("provider"))
 
 
 def overpayment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,11 @@
-WITH repeats AS (
-    SELECT claim_id, previous_claim_id FROM ${duplicate_billing_suspects} WHERE paid_twice
+WITH settled AS (
+    FROM ${current_claims} WHERE status = 'PAID' AND amount > 0
+), repeats AS (
+    SELECT later.claim_id, max((twin.claim_ts, twin.claim_id))[2] AS previous_claim_id
+    FROM settled later JOIN settled twin USING (member_id, provider_id, diagnosis, amount)
+    WHERE (twin.claim_ts, twin.claim_id) < (later.claim_ts, later.claim_id)
+        AND later.claim_date - twin.claim_date <= 3
+    GROUP BY later.claim_id
 )
 SELECT
     claim_id, provider_id,

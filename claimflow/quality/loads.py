@@ -91,27 +91,33 @@ def freshness(
     )
 
 
-def volume_anomalies(loads: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
+def volume_anomalies(loads: DataFrame, weeks: int = 8, tolerance: float = 0.5) -> DataFrame:
     """Every day between the first load and the last, with its rows and whether that is usual.
 
     Usual is the median of the same weekday in the ``weeks`` before. A day is MISSING without rows,
-    and LOW or HIGH if it is off by more than ``factor``. The windows see one row per day.
+    and LOW or HIGH if it is off by more than the share ``tolerance``. Whatever is usual, it is DOUBLED
+    if its rows exceed its distinct claim ``versions`` by more than that share, as they do when a load
+    is sent twice. The windows see one row per day.
     """
     day, received = F.col("load_date"), F.col("row_count")
     through = F.coalesce(F.lead(day).over(Window.orderBy(day)) - 1, day)
+    content = [name for name in loads.columns if name != "ingestion_ts"]
+    version = F.xxhash64(*content, *map(F.isnull, content))
+    counts = {"row_count": F.count("*"), "versions": F.count_distinct(version)}
     days = (
         loads.groupBy(F.to_date("ingestion_ts").alias("load_date"))
-        .count()
+        .agg(*[count.alias(name) for name, count in counts.items()])
         .withColumn("days", F.sequence(day, through))
-        .select(F.posexplode("days").alias("days_since_load", "load_date"), "count")
-        .select(day, F.expr("if(days_since_load = 0, count, 0) AS row_count"))
+        .select(F.posexplode("days").alias("days_since_load", "load_date"), *counts)
+        .select(day, *[F.expr(f"if(days_since_load = 0, {name}, 0) AS {name}") for name in counts])
     )
     earlier = Window.partitionBy(F.dayofweek(day)).orderBy(day).rowsBetween(-weeks, -1)
     usual = F.col("usual_rows")
     status = (
         F.when(received == 0, "MISSING")
-        .when(received * factor < usual, "LOW")
-        .when(received > usual * factor, "HIGH")
+        .when(received > F.col("versions") * (1 + tolerance), "DOUBLED")
+        .when(received < usual * (1 - tolerance), "LOW")
+        .when(received > usual * (1 + tolerance), "HIGH")
         .otherwise("NORMAL")
     )
     compared = days.withColumn("usual_rows", F.percentile(received, 0.5).over(earlier))

@@ -3,7 +3,12 @@ WITH calendar AS (
         AS load_date
     FROM claim_loads
 ), days AS (
-    SELECT load_date, count(ingestion_ts) AS row_count
+    SELECT
+        load_date, count(ingestion_ts) AS row_count,
+        count(DISTINCT (
+            claim_id, member_id, provider_id, diagnosis, claim_ts, amount, paid_amt, status,
+            adjudicated_ts
+        )) FILTER (ingestion_ts IS NOT NULL) AS versions
     FROM calendar LEFT JOIN claim_loads ON ingestion_ts::DATE = load_date
     GROUP BY load_date
 )
@@ -15,8 +20,9 @@ SELECT
     ) AS usual_rows,
     CASE
         WHEN row_count = 0 THEN 'MISSING'
+        WHEN row_count > versions * 1.5 THEN 'DOUBLED'
         WHEN row_count < usual_rows / 2 THEN 'LOW'
-        WHEN row_count > usual_rows * 2 THEN 'HIGH'
+        WHEN row_count > usual_rows * 1.5 THEN 'HIGH'
         ELSE 'NORMAL'
     END AS status
 FROM days

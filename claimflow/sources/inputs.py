@@ -6,6 +6,7 @@ A warehouse that archives its loads can stand in for a data folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow import schemas
+from claimflow.sources import files
 from claimflow.sources.table import Table
 
 LOAD_TABLES = ("claim_loads", "member_loads", "provider_loads")
@@ -18,6 +19,8 @@ LAYOUTS = {
     "claim_loads": schemas.CLAIM_LOADS,
     "member_loads": schemas.MEMBER_LOADS,
     "provider_loads": schemas.PROVIDER_LOADS,
+    "member_terminations": schemas.MEMBER_TERMINATIONS,
+    "provider_terminations": schemas.PROVIDER_TERMINATIONS,
 }
 
 
@@ -34,6 +37,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet(input_path(data_dir, name))
 
 
+def read_notices(spark: SparkSession, data_dir: str, party: str) -> DataFrame:
+    """The termination notices of each ``member`` or ``provider``; none if the table is absent."""
+    name = f"{party}_terminations"
+    if files.exists(spark, input_path(data_dir, name)):
+        return read_input(spark, data_dir, name)
+    return spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet()
+
+
 def read_delivery(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The delivered, uncleaned records of ``claims``, ``members`` or ``providers``."""
     return read_input(spark, data_dir, f"raw_{dataset}")

@@ -50,12 +50,13 @@ CSV_FIELDS = ("1", "2", " 3 ", "+4", "1e2", "1d", ".5", "3000000000", *QUOTED_FI
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all seven input tables."""
+    """The rows of all input tables."""
     random = Random(seed)
     pick = random.choice
     joins = ("2023-12-31", "2024-11-15", "2025-07-01", None)
     places = ("AV", "AV", "BQ", "", None)
     extracts = (LOAD_TIMES[0], LOAD_TIMES[1], LOAD_TIMES[3], LOAD_TIMES[4], LOAD_TIMES[8])
+    notices = {"end_ts": (*CLAIM_DAYS, None), "ingestion_ts": LOAD_TIMES[:3]}
 
     def rows(count: int, **pools) -> list[dict]:
         drawn = [{name: pick(pool) for name, pool in pools.items()} for _ in range(count)]
@@ -112,6 +113,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             join_date=RAW_DATES,
         ),
         "landing_lines": _landing_lines(random),
+        "member_terminations": rows(20, member_id=_ids(40) + [None], **notices),
+        "provider_terminations": rows(8, provider_id=_ids(12) + [None], **notices),
     }
 
 
