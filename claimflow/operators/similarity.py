@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.money import or_zero
 from claimflow.operators.joins import lookup, salted_join
-from claimflow.sources.scratch import materialize
+from claimflow.operators.ordered import group_sum, row_number, scan_groups
+from claimflow.sources.scratch import discard, materialize
 
 # The most places in a text at which a wildcard starts; together they always cover all of it.
 _WILDCARD_PLACES = 512
@@ -20,56 +20,67 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_overlap: float
     times. The result has ``owner_a`` < ``owner_b``, ``shared``, ``size_a``, ``size_b`` and
     ``overlap``: the shared part of the union, which is at least ``min_overlap``.
 
-    This is a prefix-filter join (Chaudhuri, Ganti and Kaushik, 2006). Each set puts aside its
-    ``min_shared - 1`` most popular elements. A qualifying pair must still meet at one of the rest,
-    so an element that nearly every set has proposes no pairs at all. The elements put aside are
-    then looked up for the proposed pairs only, which makes the counts exact.
+    The pairs that ``candidate_pairs`` proposes are completed by looking up the elements that were put
+    aside, which makes the counts exact.
+    """
+    pairs, aside = candidate_pairs(memberships, min_shared, min_overlap)
+    # Everything below the lower of the two cuts is counted. What the sets share from there on is
+    # among the elements put aside by the set with that cut.
+    asking = pairs.withColumn("owner", F.expr("if(cut_a <= cut_b, owner_a, owner_b)"))
+    asked = asking.join(aside, "owner").withColumn(
+        "owner", F.expr("if(cut_a <= cut_b, owner_b, owner_a)")
+    )
+    return (
+        lookup(asked, memberships.withColumn("found", F.lit(1)), ["owner", "element"])
+        .groupBy("owner_a", "owner_b", "size_a", "size_b", "met")
+        .agg((F.col("met") + F.count("found")).alias("shared"))
+        .select("owner_a", "owner_b", "shared", "size_a", "size_b")
+        .withColumn("overlap", F.expr("shared / (size_a + size_b - shared)"))
+        .where((F.col("shared") >= min_shared) & (F.col("overlap") >= min_overlap))
+    )
+
+
+def candidate_pairs(
+    memberships: DataFrame, min_shared: int, min_overlap: float
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of sets that may qualify, and the memberships that were put aside to find them.
+
+    This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). A set must share ``min_shared``
+    elements, and ``min_overlap`` of its own. It puts aside one less than that, its most popular ones.
+    A qualifying pair must still meet at one of the rest, so the elements that nearly every set has
+    propose no pairs at all. ``met`` counts the meetings, and ``cut`` is the least rank put aside.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     popularity = memberships.groupBy("element").agg(F.count("*").alias("owners"))
-    ranked = lookup(memberships, popularity, ["element"], "inner").withColumn(
-        "rank", F.struct("owners", "element")
-    )
-    place = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("rank")))
-    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
-    sets = materialize(
-        ranked.withColumn("place", place)
-        .where(F.col("place") < min_shared)
-        .groupBy("owner")
-        .agg(F.collect_list("element").alias("aside"), F.min("rank").alias("cut"))
-        .join(sizes.where(F.col("size") >= min_shared), "owner"),
+    ranked = materialize(lookup(memberships, popularity, ["element"], "inner"), "popularity")
+    figures = {"place": row_number(), "size": group_sum(F.lit(1))}
+    # Rounding must never ask for one element more than the overlap does.
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_overlap * (1 - 1e-12)))
+    placed = materialize(
+        scan_groups(ranked, ["owner"], ["owners", "element"], figures)
+        .where(F.col("size") >= min_shared)
+        .withColumn("past_cut", F.col("place") - (F.col("size") - needed + 2)),
         "sets",
     )
+    discard(ranked)
 
-    prefixes = lookup(ranked, sets, ["owner"], "inner").where("rank < cut")
+    prefixes = placed.where("past_cut < 0 AND owners > 1")
     left, right = (
         prefixes.selectExpr("element", "owners", f"owner AS owner_{side}", f"size AS size_{side}")
         for side in "ab"
     )
-    similar_size = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * min_overlap
+    similar_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_overlap
     pairs = (
         salted_join(left, right, "element", "owners")
         .where((F.col("owner_a") < F.col("owner_b")) & similar_size)
-        .groupBy("owner_a", "owner_b")
-        .agg(F.count("*").alias("shared"))
+        .groupBy("owner_a", "owner_b", "size_a", "size_b")
+        .agg(F.count("*").alias("met"))
     )
-
-    # Everything below the lower of the two cuts is counted. What the sets share from there on is
-    # among the elements put aside by the set with that cut.
+    cuts = placed.where("past_cut = 0").select("owner", F.struct("owners", "element").alias("cut"))
     for side in "ab":
-        pairs = lookup(pairs, _suffixed(sets, side), [f"owner_{side}"], "inner")
-    pairs = pairs.withColumn("owner", F.expr("if(cut_a <= cut_b, owner_b, owner_a)"))
-    for index in range(min_shared - 1):
-        asked = pairs.withColumn("element", F.expr("if(cut_a <= cut_b, aside_a, aside_b)")[index])
-        found = lookup(asked, memberships.withColumn("found", F.lit(1)), ["owner", "element"])
-        pairs = found.withColumn("shared", F.col("shared") + or_zero("found")).drop("found")
-
-    return (
-        pairs.select("owner_a", "owner_b", "shared", "size_a", "size_b")
-        .withColumn("overlap", F.expr("shared / (size_a + size_b - shared)"))
-        .where((F.col("shared") >= min_shared) & (F.col("overlap") >= min_overlap))
-    )
+        pairs = lookup(pairs, _suffixed(cuts, side), [f"owner_{side}"], "inner")
+    return pairs, placed.where("past_cut >= 0").select("owner", "element")
 
 
 def within_one_edit(rows: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from claimflow.operators import frames, graph, ordered
 from claimflow.operators.itemsets import frequent_sets
 from claimflow.operators.joins import as_of_join, lookup, salted_join
 from claimflow.operators.latest import greatest_per_key
-from claimflow.operators.similarity import overlapping_sets, within_one_edit
+from claimflow.operators.similarity import candidate_pairs, overlapping_sets, within_one_edit
 from tests.compare import assert_same_rows, executed_plan
 from tests.rows import frame, values
 
@@ -119,6 +119,15 @@ def test_overlapping_sets_equal_comparing_all_pairs(session, min_shared, min_ove
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.parametrize("hubs", [3, 5])
+def test_elements_that_every_set_has_propose_no_pairs(spark, hubs):
+    # Each of 8,000 sets of 30 has the hubs, and shares one more element with each neighbour.
+    element = f"if(id % 30 < {hubs}, -1 - id % 30, id div 30 * {29 - hubs} + id % 30)"
+    memberships = spark.range(240_000).selectExpr("id div 30 AS owner", f"{element} AS element")
+    pairs, _ = candidate_pairs(memberships, 3, 0.25)
+    assert pairs.selectExpr("count(*)", "ifnull(sum(met), 0)").first() <= (8_000, 8_000)
+
+
 def edit_distance(a, b):
     if not a or not b:
         return len(a) + len(b)
