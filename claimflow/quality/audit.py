@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.money import or_zero
+from claimflow.models.marts import MEMBER_DAY
 from claimflow.operators.frames import labelled, union_all
 from claimflow.operators.history import VALID_FROM, VALID_TO
 from claimflow.quality.checks import Suite, accepted_values, not_null, pass_or_fail
@@ -16,8 +17,25 @@ from claimflow.quality.loads import orphan_keys
 from claimflow.quality.warehouse import FACT_TESTS, history_violations, reconcile_marts
 from claimflow.rules import STATUSES
 
-FACT_AUDIT = replace(FACT_TESTS, checks=(*FACT_TESTS.checks, accepted_values("status", STATUSES)))
-PROVIDER_TESTS = Suite("provider_id", [not_null("provider_id")])
+FACT_AUDIT = replace(
+    FACT_TESTS,
+    checks=(
+        *FACT_TESTS.checks,
+        accepted_values("status", STATUSES),
+        accepted_values("claim_value_bucket", ("HIGH", "NORMAL")),
+        accepted_values("high_value_flag", ("1", "0")),
+    ),
+)
+MEMBER_TESTS = Suite(
+    "version", [not_null("member_id"), not_null(VALID_FROM), accepted_values("is_current", ("Y", "N"))]
+)
+PROVIDER_TESTS = Suite(
+    "provider_id",
+    [not_null("provider_id"), accepted_values("provider_risk_flag", ("HIGH_RISK", "LOW_RISK"))],
+)
+MEMBER_DAY_TESTS = Suite(
+    "member_day", [not_null("member_id"), RowCheck("has_claims", "total_claims > 0")]
+)
 
 
 def audit_models(
@@ -36,10 +54,14 @@ def audit_models(
     }
     links = _counted(orphan_keys(fact, dimensions), **orphaned)
     broken = history_violations(members, "member_id", VALID_FROM, VALID_TO)
+    periods = _counted(broken, valid_periods=F.count("*"))
+    versions = members.withColumn("version", F.struct("member_id", VALID_FROM))
+    days = member_days.withColumn("member_day", F.struct(*MEMBER_DAY))
     own_tests = {
         "fct_claims": union_all([FACT_AUDIT.run(fact), links]),
-        "dim_members": _counted(broken, valid_periods=F.count("*")),
+        "dim_members": union_all([MEMBER_TESTS.run(versions), periods]),
         "dim_providers": PROVIDER_TESTS.run(providers),
+        "fct_member_claims_daily": MEMBER_DAY_TESTS.run(days),
     }
     marts = (
         reconcile_marts(fact, member_days, providers)

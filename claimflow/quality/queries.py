@@ -136,7 +136,7 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         fact,
         materialize(member_dimension(history), "dim_members"),
         materialize(marts.provider_dimension(listed, fact), "dim_providers"),
-        marts.member_claims_daily(fact),
+        materialize(marts.member_claims_daily(fact), "fct_member_claims_daily"),
     )
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import functions as F
 
 from claimflow.models.fact import fact_rows
 from claimflow.models.marts import member_claims_daily, provider_dimension
+from claimflow.models.snapshots import MEMBER_HISTORY, member_dimension
 from claimflow.quality import deliveries, warehouse
+from claimflow.quality.audit import audit_models
 from claimflow.quality.checks import verdict
 from claimflow.warehouse import Warehouse
-from tests.rows import claim, frame, input_frame, provider, raw_claim, values
+from tests.rows import claim, frame, input_frame, member, provider, raw_claim, values
 
 
 def fact_of(spark, *claims):
@@ -77,6 +79,25 @@ def test_a_mart_that_is_one_cent_off_does_not_reconcile(spark):
     assert values(report.where("NOT reconciled"), "model") == ["fct_member_claims_daily"]
 
 
+def test_the_audit_finds_doubled_keys_and_strange_values_in_the_marts(spark):
+    fact = fact_of(spark, claim("a"), claim("undated", claim_ts=None))
+    members = member_dimension(MEMBER_HISTORY.versions(input_frame(spark, "member_loads", member(1))))
+    providers = provider_dimension(input_frame(spark, "provider_loads", provider(10)), fact)
+    days = member_claims_daily(fact)
+    report = audit_models(
+        fact,
+        members.withColumn("is_current", F.lit("yes")),
+        providers.withColumn("provider_risk_flag", F.lit("")),
+        days.union(days),
+    )
+    assert values(report.where("status = 'FAIL'"), "model", "test_name", "failures") == [
+        ("dim_members", "accepted_is_current", 1),
+        ("dim_providers", "accepted_provider_risk_flag", 1),
+        ("fct_member_claims_daily", "adds_up_to_fact", 1),
+        ("fct_member_claims_daily", "unique_member_day", 2),
+    ]
+
+
 def test_quarantine_keeps_the_raw_values(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).table("claims_quarantine")
     records = [raw_claim(" 1", member_id="n/a"), *[raw_claim("2 ")] * 3]
