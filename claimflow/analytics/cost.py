@@ -11,7 +11,6 @@ from claimflow.functions.claims import is_high_value, value_bucket
 from claimflow.functions.dates import month_number, month_start
 from claimflow.functions.money import or_zero, ratio, total
 from claimflow.models.reporting import with_member_state, with_speciality
-from claimflow.operators.frames import decimals_to_doubles
 from claimflow.operators.joins import lookup
 from claimflow.sources.scratch import materialize
 
@@ -32,12 +31,12 @@ def cost_by_speciality(claims: DataFrame, providers: DataFrame) -> DataFrame:
             total_paid(),
         )
     )
-    month_paid = F.sum("total_paid").over(Window.partitionBy("claim_month"))
+    month_paid = total("total_paid", over=Window.partitionBy("claim_month"))
     ratios = {
         "payment_ratio": ratio("total_paid", "total_amount"),
         "paid_share": ratio("total_paid", month_paid),
     }
-    return decimals_to_doubles(cells.withColumns(ratios))
+    return cells.withColumns(ratios)
 
 
 def payment_cube(claims: DataFrame, members: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def payment_cube(claims: DataFrame, members: DataFrame) -> DataFrame:
         (F.col("left_out") + F.grouping("state") * _CUBE_BITS["state"]).alias("rolled_up"),
         *sums("members", *figures),
     )
-    return decimals_to_doubles(cube).select(
+    return cube.select(
         "rolled_up",
         *_CUBE_BITS,
         "claims",
@@ -123,11 +122,11 @@ def daily_trend(claims: DataFrame) -> DataFrame:
         "claims",
         "total_paid",
         F.avg("claims").over(calendar.rowsBetween(-6, 0)).alias("claims_avg_7d"),
-        F.sum("total_paid").over(calendar.rowsBetween(-27, 0)).alias("paid_28d"),
+        total("total_paid", over=calendar.rowsBetween(-27, 0)).alias("paid_28d"),
         F.sum("members").over(calendar).alias("active_members_28d"),
-        F.sum("total_paid").over(Window.partitionBy(F.year(day)).orderBy(day)).alias("paid_ytd"),
+        total("total_paid", over=Window.partitionBy(F.year(day)).orderBy(day)).alias("paid_ytd"),
     )
-    return decimals_to_doubles(trend)
+    return trend
 
 
 def diagnosis_growth(claims: DataFrame) -> DataFrame:
@@ -150,7 +149,7 @@ def diagnosis_growth(claims: DataFrame) -> DataFrame:
             }
         )
     )
-    return decimals_to_doubles(growth)
+    return growth
 
 
 def top_diagnoses(claims: DataFrame, members: DataFrame, per_state: int = 5) -> DataFrame:
@@ -163,9 +162,9 @@ def top_diagnoses(claims: DataFrame, members: DataFrame, per_state: int = 5) ->
     )
     costliest_first = Window.partitionBy("state").orderBy(F.desc("total_paid"), "diagnosis")
     ranked = costs.withColumn("cost_rank", F.row_number().over(costliest_first))
-    states = costs.groupBy("state").agg(F.sum("total_paid").alias("state_paid"))
+    states = costs.groupBy("state").agg(total("total_paid").alias("state_paid"))
     top = lookup(ranked.where(F.col("cost_rank") <= per_state), states, ["state"])
-    return decimals_to_doubles(top).select(
+    return top.select(
         "state",
         "cost_rank",
         "diagnosis",
@@ -201,4 +200,4 @@ def trend_drivers(claims: DataFrame, until: date, months: int = 6) -> DataFrame:
         "mix_effect": at_old_prices - base * growth,
         "price_effect": current - at_old_prices,
     }
-    return decimals_to_doubles(periods).withColumns(effects)
+    return periods.withColumns(effects)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.analytics.screening import SERVICE, double_billings
 from claimflow.functions.claims import has_status
 from claimflow.functions.dates import moment
-from claimflow.functions.money import exact, or_zero
+from claimflow.functions.money import difference
 from claimflow.operators.joins import as_of_join, lookup
 from claimflow.operators.latest import last_seen, one_per_load
 from claimflow.rules import PAID, REFUSED
@@ -94,6 +94,7 @@ def overpayments(claims: DataFrame) -> DataFrame:
         .join(repeats, "claim_id", "left")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
+        .withColumn("owed", _owed())
         .select(
             "claim_id",
             "provider_id",
@@ -101,12 +102,12 @@ def overpayments(claims: DataFrame) -> DataFrame:
             "previous_claim_id",
             "amount",
             "paid_amt",
-            (exact("paid_amt") - _owed()).cast("double").alias("recoverable"),
+            difference("paid_amt", "owed").alias("recoverable"),
         )
     )
 
 
 def _owed() -> Column:
-    """The part of an overpayment that the provider keeps."""
+    """The part of an overpayment that the provider keeps, if any."""
     keeps_the_bill = (F.col("reason") == "PAID_ABOVE_BILL") & (F.col("amount") > 0)
-    return or_zero(F.when(keeps_the_bill, exact("amount")))
+    return F.when(keeps_the_bill, F.col("amount"))

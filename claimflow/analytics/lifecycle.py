@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.analytics.measures import claim_count
 from claimflow.functions.claims import has_status, turnaround_days
-from claimflow.functions.money import ratio, total
+from claimflow.functions.money import net_total, ratio, total
 from claimflow.models.reporting import with_speciality
 from claimflow.rules import DECIDED, PAID, PENDING, REFUSED
 
@@ -91,7 +91,7 @@ def pending_backlog(claims: DataFrame, report_date: date) -> DataFrame:
         .groupBy("provider_id", band.alias("age_band"))
         .agg(
             claim_count(),
-            (total("amount") - total("paid_amt")).cast("double").alias("outstanding"),
+            net_total("amount", "paid_amt").alias("outstanding"),
             F.max("age").alias("oldest_days"),
         )
     )
@@ -119,7 +119,7 @@ def inventory_roll_forward(loads: DataFrame) -> DataFrame:
             F.expr("count_if(is_pending AND was_pending IS NULL) AS received"),
             F.expr("count_if(is_pending AND NOT was_pending) AS reopened"),
             F.expr("count_if(was_pending AND NOT is_pending) AS resolved"),
-            (total("held") - total("was_held")).alias("amount_change"),
+            net_total("held", "was_held").alias("amount_change"),
         )
     )
     so_far, change = Window.orderBy("ingestion_ts"), F.expr("received + reopened - resolved")
@@ -131,7 +131,7 @@ def inventory_roll_forward(loads: DataFrame) -> DataFrame:
         "reopened",
         "resolved",
         closing.alias("closing"),
-        F.sum("amount_change").over(so_far).cast("double").alias("closing_amount"),
+        total("amount_change", over=so_far).alias("closing_amount"),
     )
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.money import or_zero, total
 
+_MONEY = ("total_amount", "total_paid")
+
 
 def claim_count() -> Column:
     """``claims``: the number of rows."""
@@ -23,4 +25,4 @@ def total_paid() -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Counts or totals of finer groups added up, under the same names; 0 if there are none."""
-    return [or_zero(F.sum(name)).alias(name) for name in names]
+    return [(total(name) if name in _MONEY else or_zero(F.sum(name))).alias(name) for name in names]

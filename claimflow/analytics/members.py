@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from claimflow.analytics.measures import claim_count, sums, total_amount, total_paid
 from claimflow.functions.dates import month_number, month_start, quarter_start
-from claimflow.functions.money import exact, or_zero, ratio
-from claimflow.operators.frames import decimals_to_doubles
+from claimflow.functions.money import extreme, or_zero, ordinary, ratio, rejoined, total
 from claimflow.operators.latest import one_per_load
 from claimflow.operators.ordered import group_sum, previous, row_number, running_sum, scan_groups
 from claimflow.rules import HIGH_VALUE_AMOUNT
@@ -45,7 +44,7 @@ def utilization(claims: DataFrame, members: DataFrame) -> DataFrame:
     )
     counts = ("claims", "visit_days", "providers", "total_amount", "total_paid")
     gaps = F.transform("days", lambda day, at: F.datediff(day, F.get("days", at - 1)))
-    everyone = members.select("member_id").join(decimals_to_doubles(usage), "member_id", "left")
+    everyone = members.select("member_id").join(usage, "member_id", "left")
     return everyone.select(
         "member_id",
         *[or_zero(name).alias(name) for name in counts],
@@ -113,7 +112,7 @@ def per_member_month(claims: DataFrame, member_loads: DataFrame) -> DataFrame:
         "paid_per_member": ratio("total_paid", "members"),
         "claims_per_1000": ratio(F.col("claims") * 1000, "members"),
     }
-    return decimals_to_doubles(cells).withColumns(rates)
+    return cells.withColumns(rates)
 
 
 def cohort_utilization(claims: DataFrame, members: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def cohort_utilization(claims: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("cohort", quarters.alias("quarters_since_join"))
         .agg(F.count("*").alias("active_members"), *sums("claims", "total_paid"))
     )
-    return decimals_to_doubles(cells.join(sizes, "cohort")).select(
+    return cells.join(sizes, "cohort").select(
         "cohort",
         "quarters_since_join",
         "cohort_members",
@@ -155,9 +154,9 @@ def cost_concentration(claims: DataFrame) -> DataFrame:
             F.min("total_paid").alias("least_member_paid"),
         )
     )
-    paid = F.sum("total_paid")
-    share = ratio(paid.over(Window.orderBy("percentile")), paid.over(Window.partitionBy()))
-    return decimals_to_doubles(hundredths.withColumn("cumulative_share", share))
+    so_far, in_all = Window.orderBy("percentile"), Window.partitionBy()
+    share = ratio(total("total_paid", over=so_far), total("total_paid", over=in_all))
+    return hundredths.withColumn("cumulative_share", share)
 
 
 def threshold_crossings(claims: DataFrame, threshold: int = HIGH_VALUE_AMOUNT) -> DataFrame:
@@ -167,20 +166,27 @@ def threshold_crossings(claims: DataFrame, threshold: int = HIGH_VALUE_AMOUNT) -
         F.year("claim_ts").alias("year"),
         "claim_id",
         "claim_ts",
-        or_zero(exact("paid_amt")).alias("paid"),
+        or_zero(ordinary("paid_amt")).alias("paid"),
+        or_zero(extreme("paid_amt")).alias("extreme"),
     )
     figures = {
         "claim_number": row_number(),
-        "paid_at_crossing": running_sum("paid"),
-        "paid_in_year": group_sum("paid"),
+        **{f"{name}_so_far": running_sum(name) for name in ("paid", "extreme")},
+        **{f"{name}_in_all": group_sum(name) for name in ("paid", "extreme")},
     }
+    paid = {
+        "paid_at_crossing": rejoined("paid_so_far", "extreme_so_far"),
+        "paid_in_year": rejoined("paid_in_all", "extreme_in_all"),
+    }
+    crossing = F.struct("claim_id", "claim_ts", "claim_number", *paid)
     crossings = (
         scan_groups(dated, ["member_id", "year"], ["claim_ts", "claim_id"], figures)
+        .withColumns(paid)
         .where(F.col("paid_at_crossing") >= threshold)
         .groupBy("member_id", "year")
-        .agg(F.min_by(F.struct("claim_id", "claim_ts", *figures), "claim_number").alias("first"))
+        .agg(F.min_by(crossing, "claim_number").alias("first"))
     )
-    return decimals_to_doubles(crossings.select("member_id", "year", "first.*"))
+    return crossings.select("member_id", "year", "first.*")
 
 
 def episodes(claims: DataFrame, max_gap_days: int = 30) -> DataFrame:
@@ -203,14 +209,12 @@ def episodes(claims: DataFrame, max_gap_days: int = 30) -> DataFrame:
         {"previous_start": previous(start)},
     )
     start_date = F.coalesce(start, "previous_start").alias("start_date")
-    return decimals_to_doubles(
-        marked.groupBy("member_id", "diagnosis", start_date).agg(
-            F.max("day").alias("end_date"),
-            claim_count(),
-            F.count_distinct("provider_id").alias("providers"),
-            total_amount(),
-            total_paid(),
-        )
+    return marked.groupBy("member_id", "diagnosis", start_date).agg(
+        F.max("day").alias("end_date"),
+        claim_count(),
+        F.count_distinct("provider_id").alias("providers"),
+        total_amount(),
+        total_paid(),
     )
 
 

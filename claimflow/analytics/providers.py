@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from claimflow.analytics.measures import claim_count, sums, total_amount, total_paid
 from claimflow.functions.claims import has_status, risk_flag, turnaround_days
 from claimflow.functions.dates import month_number, month_start, quarter_start
-from claimflow.functions.money import or_zero, ratio
+from claimflow.functions.money import difference, or_zero, ratio, total
 from claimflow.models.reporting import with_speciality
-from claimflow.operators.frames import decimals_to_doubles
 from claimflow.operators.joins import lookup
 from claimflow.operators.ordered import group_sum, previous, row_number, scan_groups
 from claimflow.operators.quantiles import distribution, percentile
@@ -54,7 +53,7 @@ def scorecard(claims: DataFrame, providers: DataFrame) -> DataFrame:
         "speciality",
         "claims",
         "members",
-        F.col("total_paid").cast("double"),
+        "total_paid",
         ratio("refused", "decided").alias("refusal_rate"),
         ratio("peers_refused", "peers_decided").alias("peer_refusal_rate"),
         "avg_turnaround_days",
@@ -93,7 +92,7 @@ def billing_spikes(
     timeline = Window.partitionBy("provider_id").orderBy("month_number")
     since_first = F.col("month_number") - F.min("month_number").over(timeline)
     earlier_claims = or_zero(F.sum("claims").over(timeline.rangeBetween(-months, -1)))
-    return decimals_to_doubles(
+    return (
         claims.dropna(subset=["provider_id", "claim_ts"])
         .groupBy("provider_id", month_start("claim_ts").alias("claim_month"))
         .agg(claim_count(), total_amount())
@@ -119,16 +118,16 @@ def case_mix_index(claims: DataFrame) -> DataFrame:
         .agg(claim_count(), total_amount())
     )
     market = own.groupBy("diagnosis").agg(
-        F.sum("claims").alias("all_claims"), F.sum("total_amount").alias("all_amount")
+        F.sum("claims").alias("all_claims"), total("total_amount").alias("all_amount")
     )
-    others_mean = ratio(F.expr("all_amount - total_amount"), F.expr("all_claims - claims"))
+    others_mean = ratio(difference("all_amount", "total_amount"), F.expr("all_claims - claims"))
     return (
         lookup(own, market, ["diagnosis"], "inner")
         .where("all_claims > claims")
         .groupBy("provider_id")
         .agg(
             *sums("claims"),
-            F.sum("total_amount").cast("double").alias("billed"),
+            total("total_amount").alias("billed"),
             F.sum(F.col("claims") * others_mean).alias("expected"),
         )
         .withColumn("cost_index", ratio("billed", "expected"))

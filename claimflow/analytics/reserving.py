@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from claimflow.analytics.measures import claim_count
 from claimflow.functions.claims import has_status
 from claimflow.functions.dates import moment, month_number, month_start
-from claimflow.functions.money import exact, or_zero, ratio, to_cents, total
+from claimflow.functions.money import difference, or_zero, ratio, to_cents, total
 from claimflow.models.staging import current_claims
-from claimflow.operators.frames import decimals_to_doubles
 from claimflow.operators.latest import loaded_between
 from claimflow.rules import PAID
 
@@ -47,7 +46,7 @@ def payment_postings(loads: DataFrame) -> DataFrame:
         "posted_ts",
         "provider_id",
         entry_type.alias("entry_type"),
-        (exact("balance") - exact("opening")).cast("double").alias("posted"),
+        difference("balance", "opening").alias("posted"),
         "balance",
     )
 
@@ -88,12 +87,13 @@ def restatement(loads: DataFrame, reported_on: date) -> DataFrame:
         "moved_in": ("claims", "moved AND is_current"),
         "moved_out": ("claims", "moved AND NOT is_current"),
     }
-    added_up = [
-        F.expr(f"sum(if({condition}, {value}, 0))").alias(name)
-        for name, (value, condition) in figures.items()
-    ]
+    add_up = {
+        "claims": lambda condition: F.expr(f"sum(if({condition}, claims, 0))"),
+        "paid": lambda condition: total("paid", F.expr(condition)),
+    }
+    added_up = [add_up[value](condition).alias(name) for name, (value, condition) in figures.items()]
     months = sides.where("is_current OR reported").groupBy("claim_month").agg(*added_up)
-    return decimals_to_doubles(months)
+    return months
 
 
 def payment_triangle(claims: DataFrame, valued_on: date) -> DataFrame:
@@ -119,7 +119,7 @@ def payment_triangle(claims: DataFrame, valued_on: date) -> DataFrame:
         .drop("cells")
     )
     so_far = F.sum("paid").over(Window.partitionBy("claim_month").orderBy("lag_months"))
-    return decimals_to_doubles(triangle.withColumn("cumulative_paid", so_far))
+    return triangle.withColumn("cumulative_paid", so_far)
 
 
 def chain_ladder(triangle: DataFrame) -> DataFrame:
@@ -162,14 +162,7 @@ def reserve_run_off(loads: DataFrame, valued_on: date, checked_on: date) -> Data
         return payment_triangle(current_claims(loaded_between(loads, end=day)), day)
 
     outcome = triangle(checked_on).groupBy("claim_month").agg(total("paid").alias("paid"))
-    paid_since = or_zero("paid") - exact("paid_to_date")
     compared = chain_ladder(triangle(valued_on)).join(outcome, "claim_month", "left")
-    return decimals_to_doubles(
-        compared.select(
-            "claim_month",
-            "paid_to_date",
-            "reserve",
-            paid_since.alias("paid_since"),
-            (exact("reserve") - paid_since).alias("surplus"),
-        )
-    )
+    paid_since = difference("paid", "paid_to_date").alias("paid_since")
+    run_off = compared.select("claim_month", "paid_to_date", "reserve", paid_since)
+    return run_off.withColumn("surplus", difference("reserve", "paid_since"))

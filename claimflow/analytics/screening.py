@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.claims import has_status, value_bucket
-from claimflow.functions.money import exact, ratio
+from claimflow.functions.money import ordinary, ratio
 from claimflow.operators.frames import union_all
 from claimflow.operators.itemsets import frequent_sets
 from claimflow.operators.joins import lookup
@@ -53,13 +53,14 @@ def amount_outliers(claims: DataFrame, min_claims: int = 20, ranges: int = 3) ->
     """
     billed = claims.where("amount > 0 AND diagnosis IS NOT NULL")
     billed = materialize(billed.select("claim_id", "provider_id", "diagnosis", "amount"), "billed")
-    fence = exact("q3") + (exact("q3") - exact("q1")) * ranges
+    quartiles = [(ordinary("q1"), ordinary("q3")), (F.col("q1"), F.col("q3"))]
+    fence = F.coalesce(*[(q3 + (q3 - q1) * ranges).cast("double") for q1, q3 in quartiles])
     fences = (
         distribution(billed, ["diagnosis"], "amount")
         .where(F.col("total") >= min_claims)
         .groupBy("diagnosis")
         .agg(percentile("amount", 25).alias("q1"), percentile("amount", 75).alias("q3"))
-        .withColumn("fence", fence.cast("double"))
+        .withColumn("fence", fence)
     )
     return lookup(billed, fences, ["diagnosis"], "inner").where("amount > fence")
 

@@ -2,15 +2,20 @@
 
 Amounts are stored as doubles that stand for their shortest decimal form. They are added and
 compared as decimals, so that totals, ties and thresholds don't depend on how rows are partitioned.
+A sender can also write an absurd amount, such as 1e30, that no decimal holds. Those are added apart, as
+doubles, so that they neither stop a job nor vanish from its figures.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from claimflow.functions import ColumnOrName, as_column
 
 MONEY = "decimal(38,9)"
 
+# Amounts below this are exact. A hundred billion of them still fit a decimal.
+EXACT_BELOW = 1e18
+
 
 def to_cents(amount: ColumnOrName) -> Column:
     """The amount rounded to cents, halves away from zero."""
@@ -18,7 +23,7 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 
 def exact(amount: str) -> Column:
-    """The amount in the column of that name, as a decimal.
+    """The amount in the column of that name as a decimal, which fails from 1e29 on.
 
     Spark converts a double by printing it, which costs more than adding it up. Nearly every amount
     is a whole number of cents, and those are converted as integers instead.
@@ -34,9 +39,41 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def total(amount: str, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum of a column, or of some of its rows; 0 if there are none."""
-    return or_zero(F.sum(exact(amount) if where is None else F.when(where, exact(amount))))
+def ordinary(amount: str) -> Column:
+    """The amount as a decimal, or null if it is ``extreme``."""
+    return F.when(F.abs(amount) < EXACT_BELOW, exact(amount))
+
+
+def extreme(amount: str) -> Column:
+    """The amount if it is too large to be added exactly, else null."""
+    return F.expr(f"if(abs({amount}) < {EXACT_BELOW}, NULL, {amount})")
+
+
+def rejoined(ordinary_sum: ColumnOrName, extreme_sum: ColumnOrName) -> Column:
+    """The double that the sums of the ordinary and of the extreme amounts make together."""
+    return or_zero(as_column(ordinary_sum).cast("double")) + or_zero(extreme_sum)
+
+
+def total(amount: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of a column, or of some of its rows; 0 if there are none.
+
+    The result is the double nearest to the exact sum, and so can be totalled again. With ``over`` this
+    is a window function.
+    """
+    parts = [ordinary(amount), extreme(amount)]
+    sums = [F.sum(part if where is None else F.when(where, part)) for part in parts]
+    return rejoined(*[each if over is None else each.over(over) for each in sums])
+
+
+def difference(amount: str, less: str) -> Column:
+    """One column less another, as the double nearest to the exact result; null counts as 0."""
+    return rejoined(*[or_zero(part(amount)) - or_zero(part(less)) for part in (ordinary, extreme)])
+
+
+def net_total(amount: str, less: str) -> Column:
+    """Aggregate: the total of one column less that of another, rounded only at the end."""
+    changes = [or_zero(part(amount)) - or_zero(part(less)) for part in (ordinary, extreme)]
+    return rejoined(*map(F.sum, changes))
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -52,7 +89,8 @@ def rounded_ratio(part: str, whole: str) -> Column:
     """
     hundredths = f"(try_divide({part}, {whole}) * 100)"
     below = f"floor(abs({hundredths}))"
-    is_close = f"abs(abs({hundredths}) - {below} - 0.5) < 1e-3"
+    fits = f"greatest(abs({part}), abs({whole})) < {EXACT_BELOW}"
+    is_close = f"abs(abs({hundredths}) - {below} - 0.5) < 1e-3 AND {fits}"
     reaches_half = f"abs({part}::{MONEY}) * 200 >= abs({whole}::{MONEY}) * ({below} * 2 + 1)"
     settled = f"signum({hundredths}) * ({below} + int({reaches_half}))"
     # Adding zero turns -0.0 into 0.0.

@@ -35,7 +35,7 @@ def member_costs(claims: DataFrame, made_on: date, months: int = 6) -> DataFrame
     weight = F.pow(0.5, F.datediff(today, day) / _FREQUENCY_HALF_LIFE_DAYS)
 
     def paid(during: Column) -> Column:
-        return total("paid_amt", during).cast("double")
+        return total("paid_amt", during)
 
     members = claims.groupBy("member_id").agg(
         F.count_if(past).alias("history_claims"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from claimflow.analytics.measures import claim_count, total_paid
 from claimflow.functions.money import or_zero
-from claimflow.operators.frames import decimals_to_doubles
 from claimflow.sources.scratch import materialize
 
 FIGURES = ("claims", "total_paid", "providers", "diagnoses")
@@ -24,7 +23,7 @@ def segment_members(claims: DataFrame, segments: int = 5, seed: int = 1) -> Data
         F.count_distinct("provider_id").alias("providers"),
         F.count_distinct("diagnosis").alias("diagnoses"),
     )
-    members = materialize(decimals_to_doubles(members), "member_figures")
+    members = materialize(members, "member_figures")
     point = _standardised_logarithms(members)
     if not point:
         return members.withColumn("segment", F.lit(0))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.claims import CLAIM_MONTH, risk_flag
-from claimflow.functions.money import exact, or_zero, ratio
+from claimflow.functions.money import extreme, or_zero, ordinary, ratio, rejoined
 from claimflow.operators.joins import lookup
 from claimflow.operators.totals import Totals
 from claimflow.sources.table import Table
@@ -30,32 +30,45 @@ MEMBER_DAY_COLUMNS = (
 PROVIDER_ATTRIBUTES = ("provider_id", "provider_name", "speciality", "city", "state")
 PROVIDER_FIGURES = ("total_claims", "avg_turnaround_days", "provider_risk_flag")
 
+# Ratios are added as whole hundredths up to this size, and beyond it as doubles, like extreme amounts.
+_EXACT_HUNDREDTHS = 1e8
+_EXTREME_SUMS = ("extreme_billed", "extreme_paid", "extreme_hundredths")
+
 
 def _is_known(name: str) -> Column:
     return F.col(name).isNotNull().cast("int")
 
 
 def _member_day_parts(fact: DataFrame) -> DataFrame:
+    hundredths = F.rint(F.col("reimbursement_ratio") * 100)
+    is_ordinary = F.abs(hundredths) < _EXACT_HUNDREDTHS
+    extremes = (extreme("amount"), extreme("paid_amt"), F.when(~is_ordinary, hundredths))
     return fact.select(
         "member_id",
         F.to_date("claim_ts").alias("claim_date"),
         *CLAIM_MONTH,
         F.lit(1).alias("total_claims"),
-        exact("amount").alias("billed"),
+        ordinary("amount").alias("billed"),
         _is_known("amount").alias("billed_claims"),
-        exact("paid_amt").alias("paid"),
+        ordinary("paid_amt").alias("paid"),
         _is_known("paid_amt").alias("paid_claims"),
-        F.rint(F.col("reimbursement_ratio") * 100).cast("bigint").alias("ratio_hundredths"),
+        F.when(is_ordinary, hundredths.cast("bigint")).alias("ratio_hundredths"),
         _is_known("reimbursement_ratio").alias("ratio_claims"),
+        *[value.alias(name) for name, value in zip(_EXTREME_SUMS, extremes, strict=True)],
+        F.coalesce(*extremes).isNotNull().cast("int").alias("extreme_claims"),
     )
 
 
 def _member_day_figures(sums: DataFrame) -> DataFrame:
-    return sums.withColumns(
+    # Doubles don't cancel exactly, so their sums are cleared when the last extreme claim is withdrawn.
+    cleared = {name: F.expr(f"if(extreme_claims > 0, {name}, NULL)") for name in _EXTREME_SUMS}
+    billed, paid = rejoined("billed", "extreme_billed"), rejoined("paid", "extreme_paid")
+    hundredths = rejoined("ratio_hundredths", "extreme_hundredths")
+    return sums.withColumns(cleared).withColumns(
         {
-            "total_claimed_amount": F.expr("double(if(billed_claims > 0, billed, NULL))"),
-            "total_paid_amount": F.expr("double(if(paid_claims > 0, paid, NULL))"),
-            "avg_reimbursement_ratio": ratio("ratio_hundredths", F.col("ratio_claims") * 100),
+            "total_claimed_amount": F.when(F.col("billed_claims") > 0, billed),
+            "total_paid_amount": F.when(F.col("paid_claims") > 0, paid),
+            "avg_reimbursement_ratio": ratio(hundredths, F.col("ratio_claims") * 100),
         }
     )
 

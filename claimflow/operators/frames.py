@@ -7,7 +7,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NullType
+from pyspark.sql.types import NullType
 
 from claimflow.schemas import Layout, ddl
 
@@ -39,12 +39,6 @@ def columns_first(rows: DataFrame, leading: Sequence[str]) -> DataFrame:
     return rows.select(*leading, *[f"`{name}`" for name in rows.columns if name not in leading])
 
 
-def decimals_to_doubles(rows: DataFrame) -> DataFrame:
-    """Present exact totals as doubles, like the amounts they were added up from."""
-    decimals = [column.name for column in rows.schema if isinstance(column.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

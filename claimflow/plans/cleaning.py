@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.claims import CLAIM_MONTH, JOIN_MONTH
 from claimflow.functions.money import total
 from claimflow.models import clean
-from claimflow.operators.frames import columns_first, decimals_to_doubles, small_frame, union_all
+from claimflow.operators.frames import columns_first, small_frame, union_all
 from claimflow.plans.journal import BUILT, NOT_DELIVERED, Outcome, attempt_all
 from claimflow.quality.deliveries import nonpositive_amounts
 from claimflow.schemas import DATASET_FIELDS
@@ -120,7 +120,7 @@ def partition_summary(spark: SparkSession, clean_dir: str, names: Sequence[str])
             )
         )
 
-    return decimals_to_doubles(union_all(summarise(name) for name in names))
+    return union_all(summarise(name) for name in names)
 
 
 def _warn_of_nonpositive_amounts(claims: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.claims import CLAIM_MONTH, claim_month
 from claimflow.functions.dates import month_number
 from claimflow.functions.money import total
-from claimflow.operators.frames import decimals_to_doubles, union_all
+from claimflow.operators.frames import union_all
 from claimflow.operators.joins import lookup
 from claimflow.operators.merge import append_new, compact, merge
 from claimflow.sources.table import Table
@@ -45,7 +45,7 @@ def upsert_report(table: Table, before: int) -> DataFrame:
             total("amount").alias("total_amount"),
         )
     )
-    return decimals_to_doubles(report)
+    return report
 
 
 def append_loads(table: Table, loads: DataFrame) -> None:
@@ -71,7 +71,7 @@ def compact_with_report(table: Table, target_file_bytes: int) -> DataFrame:
         )
     )
     files = lookup(files_before, file_counts("files_after"), CLAIM_MONTH)
-    return decimals_to_doubles(lookup(contents, files, CLAIM_MONTH))
+    return lookup(contents, files, CLAIM_MONTH)
 
 
 def extract_period(stored: DataFrame, first_month: date, last_month: date) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.dates import hours_between, moment
-from claimflow.functions.money import exact, or_zero, total
-from claimflow.operators.frames import decimals_to_doubles, labelled, union_all
+from claimflow.functions.money import net_total, or_zero, total
+from claimflow.operators.frames import labelled, union_all
 from claimflow.operators.latest import one_per_load
 from claimflow.quality.checks import pass_or_fail
 
@@ -27,7 +27,7 @@ def orphan_keys(claims: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
     )
     ids = {key: rows.select(F.col(key).alias("orphan_id")) for key, rows in dimensions.items()}
     known = labelled("column_name", ids).distinct()
-    return decimals_to_doubles(used.join(known, ["column_name", "orphan_id"], "anti"))
+    return used.join(known, ["column_name", "orphan_id"], "anti")
 
 
 def unaccepted_values(loads: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
@@ -132,7 +132,6 @@ def merge_effects(loads: DataFrame) -> DataFrame:
     version = ("claim_id", "ingestion_ts")
     content = F.struct(*[name for name in loads.columns if name not in version])
     before = F.lag("after").over(Window.partitionBy("claim_id").orderBy("ingestion_ts"))
-    paid_change = or_zero(exact("after.paid_amt")) - or_zero(exact("before.paid_amt"))
     per_load = (
         loads.groupBy(*loads.columns)
         .count()
@@ -144,13 +143,13 @@ def merge_effects(loads: DataFrame) -> DataFrame:
             F.count_if(F.col("before").isNull()).alias("inserted"),
             F.count_if(F.col("after") != F.col("before")).alias("updated"),
             F.count_if(F.col("after") == F.col("before")).alias("unchanged"),
-            F.sum(paid_change).alias("paid"),
+            net_total("after.paid_amt", "before.paid_amt").alias("paid"),
         )
     )
     return per_load.withColumns(
         {
             "fact_rows_after": F.sum("inserted").over(Window.orderBy("ingestion_ts")),
-            "paid_change": F.col("paid").cast("double"),
+            "paid_change": F.col("paid"),
         }
     ).drop("paid")
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.claims import turnaround_days
-from claimflow.functions.money import total
-from claimflow.operators.frames import decimals_to_doubles, labelled
+from claimflow.functions.money import net_total
+from claimflow.operators.frames import labelled
 from claimflow.schemas import CLAIM_LOADS
 
 # The customary readings of a population stability index: up to each value, and beyond.
@@ -25,15 +25,15 @@ def merge_preview(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
     differing = [F.when(~stored[name].eqNullSafe(F.col(name)), name) for name in content]
     changed = F.when(stored.isNotNull(), F.concat_ws(",", *differing))
     effect = F.when(stored.isNull(), "INSERT").when(changed != "", "UPDATE").otherwise("UNCHANGED")
-    return decimals_to_doubles(
+    return (
         delivered.join(
             loaded.select("claim_id", F.struct(*content).alias("stored")), "claim_id", "left"
         )
         .groupBy(effect.alias("effect"), changed.alias("changed_columns"))
         .agg(
             F.count("*").alias("claims"),
-            (total("amount") - total("stored.amount")).alias("amount_change"),
-            (total("paid_amt") - total("stored.paid_amt")).alias("paid_change"),
+            net_total("amount", "stored.amount").alias("amount_change"),
+            net_total("paid_amt", "stored.paid_amt").alias("paid_change"),
         )
     )
 

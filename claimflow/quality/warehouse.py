@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.money import or_zero, to_cents, total
-from claimflow.operators.frames import decimals_to_doubles, union_all
+from claimflow.operators.frames import union_all
 from claimflow.operators.ordered import previous_max, scan_groups
 from claimflow.quality.checks import RowCheck, Suite, not_null
 from claimflow.rules import HIGH_VALUE_AMOUNT
@@ -105,4 +105,4 @@ def reconcile_marts(fact: DataFrame, member_days: DataFrame, providers: DataFram
     for money in ("total_amount", "total_paid"):
         reconciled &= F.col(money).isNull() | (to_cents(money) == to_cents(f"fact.{money}"))
     compared = beside_fact.withColumns({"claims_gap": gap, "reconciled": reconciled})
-    return decimals_to_doubles(compared.drop("fact"))
+    return compared.drop("fact")

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimflow.analytics.measures import sums
 from claimflow.functions.claims import has_status, is_high_value, load_month
 from claimflow.functions.dates import moment
 from claimflow.functions.keys import KEY_BUCKET, key_bucket
 from claimflow.functions.money import total
-from claimflow.operators.frames import decimals_to_doubles, union_all
+from claimflow.operators.frames import union_all
 from claimflow.operators.merge import append_new
 from claimflow.operators.patch import Patch
 from claimflow.rules import DECIDED, PENDING, SLOW_TURNAROUND_DAYS
@@ -74,10 +75,10 @@ def monitor_loads(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
     def store(days: DataFrame) -> None:
         weeks = days.groupBy(F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day"))
-        windows = weeks.agg(*[F.sum(name).alias(name) for name in figures]).selectExpr(
+        windows = weeks.agg(*sums(*figures)).selectExpr(
             "window.start AS window_start", "window.end AS window_end", *figures
         )
-        warehouse.table("load_windows").overwrite(decimals_to_doubles(windows).coalesce(1))
+        warehouse.table("load_windows").overwrite(windows.coalesce(1))
 
     by_day = feed.read(CLAIM_LOADS).groupBy(F.to_date("ingestion_ts").alias("day"))
     days = by_day.agg(*[figure.alias(name) for name, figure in figures.items()])

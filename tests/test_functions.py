@@ -104,6 +104,12 @@ def test_totals_are_exact(spark):
     assert rows.agg(money.total("amount")).first()[0] == 0
 
 
+def test_extreme_amounts_are_totalled_apart_and_leave_the_others_exact(spark):
+    amounts = [(1, 1e30), (1, 2e30), (2, 1e300), (2, 0.1), (2, 0.2), (2, -1e300)]
+    totals = frame(spark, "id int, amount double", amounts).groupBy("id").agg(money.total("amount"))
+    assert values(totals) == [(1, 1e30 + 2e30), (2, 0.3)]
+
+
 def test_surrogate_keys_tell_similar_values_apart(spark):
     pairs = [("1", "23"), ("12", "3"), (None, "1"), ("1", None), ("-", "1"), ("", "1"), ("1:1", "")]
     rows = frame(spark, "a string, b string", pairs * 2).select(keys.surrogate_key("a", "b"))

@@ -101,6 +101,20 @@ def test_two_daily_runs_merge_claims_and_hold_back_marts_over_a_failed_test(site
     assert site.warehouse.table("fct_claims").version().number == 2
 
 
+def test_absurd_amounts_pass_through_to_the_mart_and_can_be_corrected(site):
+    absurd = [claim_line(2, amount="2e32", paid="1e30"), claim_line(3, amount="0.01", paid="1e15")]
+    site.deliver("claims", claim_line(1, amount="0.1", paid="0.1"), *absurd)
+    site.run_daily(severity="warn")
+    figures = ("total_claimed_amount", "total_paid_amount", "avg_reimbursement_ratio")
+    (day,) = values(site.warehouse.read("fct_member_claims_daily"), *figures)
+    assert day == pytest.approx((2e32, 1e30 + 1e15, 1e17 / 3), rel=1e-15)
+    assert values(cleaning.partition_summary(site.spark, site.clean, ["claims"]), "total_amount") == [2e32]
+
+    site.deliver("claims", *[claim_line(number, amount="0.1", paid="0.1") for number in (2, 3)])
+    site.run_daily(TUESDAY)
+    assert values(site.warehouse.read("fct_member_claims_daily"), *figures) == [(0.3, 0.3, 1.0)]
+
+
 def test_a_day_with_only_claims_keeps_the_last_extracts(site):
     site.run_daily()
     extracts = file_stamps(f"{site.clean}/providers")
