@@ -18,11 +18,12 @@ from claimflow.sources.scratch import materialize
 def coverage(loads: DataFrame, notices: DataFrame, key: str) -> DataFrame:
     """The periods of cover of each member or provider, from ``covered_from`` to ``covered_until``.
 
-    Every load is a full extract, so there is one period per unbroken run of extracts that list the id.
-    It ends with the first extract that lacks the id, or at the ``end_ts`` of the id's latest termination
-    notice if that is earlier. The first period starts at the last known ``join_ts``, and a later one
-    no sooner than its first extract. Each period answers for the claims made from its start until the
-    next one's, ``answers_from`` to ``answers_until``; the first one also for all earlier claims.
+    Every load is a full extract, so there is one period per unbroken run of extracts that list the
+    id. It ends with the first extract that lacks the id, or at the ``end_ts`` of the id's latest
+    termination notice if that is earlier. The first period starts at the last known ``join_ts``,
+    and a later one no sooner than its first extract. Each period answers for the claims made from
+    its start until the next one's, ``answers_from`` to ``answers_until``; the first one also for
+    all earlier claims.
     """
     loaded = F.col("ingestion_ts")
     # No window sees a load twice, so all are small however many rows there are.
@@ -55,8 +56,8 @@ def coverage(loads: DataFrame, notices: DataFrame, key: str) -> DataFrame:
 def uncovered_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per claim and ``party`` that didn't cover it yet, or no longer, when it was made.
 
-    ``members`` and ``providers`` are periods of cover. A claim made during a lapse is shown with the
-    period before it. Unknown ids and dates give no row.
+    ``members`` and ``providers`` are periods of cover. A claim made during a lapse is shown with
+    the period before it. Unknown ids and dates give no row.
     """
     covers = {"MEMBER": (members, "member_id"), "PROVIDER": (providers, "provider_id")}
     shown = ("claim_id", "member_id", "provider_id", "claim_ts", "paid_amt")
@@ -83,7 +84,9 @@ def overpayments(claims: DataFrame) -> DataFrame:
     """
     columns = claims.select("claim_id", *SERVICE, "claim_ts", "amount", "paid_amt", "status")
     stored = materialize(columns, "claims")
-    repeats = double_billings(stored.where(has_status(PAID))).select("claim_id", "previous_claim_id")
+    repeats = double_billings(stored.where(has_status(PAID))).select(
+        "claim_id", "previous_claim_id"
+    )
     reason = (
         F.when(has_status(*REFUSED), "PAID_THOUGH_REFUSED")
         .when(F.col("previous_claim_id").isNotNull(), "PAID_TWICE")

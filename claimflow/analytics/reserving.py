@@ -91,7 +91,9 @@ def restatement(loads: DataFrame, reported_on: date) -> DataFrame:
         "claims": lambda condition: F.expr(f"sum(if({condition}, claims, 0))"),
         "paid": lambda condition: total("paid", F.expr(condition)),
     }
-    added_up = [add_up[value](condition).alias(name) for name, (value, condition) in figures.items()]
+    added_up = [
+        add_up[value](condition).alias(name) for name, (value, condition) in figures.items()
+    ]
     months = sides.where("is_current OR reported").groupBy("claim_month").agg(*added_up)
     return months
 

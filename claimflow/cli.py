@@ -177,7 +177,9 @@ def _report(outcomes: Mapping[str, Outcome]) -> int:
     width = max(map(len, outcomes), default=0) + 2
     for name, outcome in outcomes.items():
         rows = "" if outcome.rows is None else outcome.rows
-        absent = [f"({part}: {end})" for part, end in outcome.detail.items() if end == NOT_DELIVERED]
+        absent = [
+            f"({part}: {end})" for part, end in outcome.detail.items() if end == NOT_DELIVERED
+        ]
         print(f"{name:<{width}}{outcome.status:<9}{rows}", *absent)
     return 0 if all(outcome.succeeded for outcome in outcomes.values()) else 1
 

@@ -2,8 +2,8 @@
 
 Amounts are stored as doubles that stand for their shortest decimal form. They are added and
 compared as decimals, so that totals, ties and thresholds don't depend on how rows are partitioned.
-A sender can also write an absurd amount, such as 1e30, that no decimal holds. Those are added apart, as
-doubles, so that they neither stop a job nor vanish from its figures.
+A sender can also write an absurd amount, such as 1e30, that no decimal holds. Those are added
+apart, as doubles, so that they neither stop a job nor vanish from its figures.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -57,8 +57,8 @@ def rejoined(ordinary_sum: ColumnOrName, extreme_sum: ColumnOrName) -> Column:
 def total(amount: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
     """Aggregate: the sum of a column, or of some of its rows; 0 if there are none.
 
-    The result is the double nearest to the exact sum, and so can be totalled again. With ``over`` this
-    is a window function.
+    The result is the double nearest to the exact sum, and so can be totalled again. With ``over``
+    this is a window function.
     """
     parts = [ordinary(amount), extreme(amount)]
     sums = [F.sum(part if where is None else F.when(where, part)) for part in parts]

@@ -130,8 +130,8 @@ def repair_fact(table: Table, loads: DataFrame) -> DataFrame:
 def withdraw_loads(table: Table, loads: DataFrame, first_day: date, last_day: date) -> Withdrawal:
     """Take the loads of these days out of the fact, unless that is done already, and bar them.
 
-    A claim that one of them wrote last gets its latest other row from all ``loads``, or is deleted if
-    there is none. Loads above the high-water mark are left to the next incremental run.
+    A claim that one of them wrote last gets its latest other row from all ``loads``, or is deleted
+    if there is none. Loads above the high-water mark are left to the next incremental run.
     """
     withdrawal = Withdrawal(first_day.isoformat(), last_day.isoformat(), table.version().number)
     earlier = _withdrawals(table)

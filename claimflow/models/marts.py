@@ -30,7 +30,8 @@ MEMBER_DAY_COLUMNS = (
 PROVIDER_ATTRIBUTES = ("provider_id", "provider_name", "speciality", "city", "state")
 PROVIDER_FIGURES = ("total_claims", "avg_turnaround_days", "provider_risk_flag")
 
-# Ratios are added as whole hundredths up to this size, and beyond it as doubles, like extreme amounts.
+# Ratios are added as whole hundredths up to this size, and beyond it as doubles, like extreme
+# amounts.
 _EXACT_HUNDREDTHS = 1e8
 _EXTREME_SUMS = ("extreme_billed", "extreme_paid", "extreme_hundredths")
 
@@ -60,7 +61,8 @@ def _member_day_parts(fact: DataFrame) -> DataFrame:
 
 
 def _member_day_figures(sums: DataFrame) -> DataFrame:
-    # Doubles don't cancel exactly, so their sums are cleared when the last extreme claim is withdrawn.
+    # Doubles don't cancel exactly, so their sums are cleared when the last extreme claim is
+    # withdrawn.
     cleared = {name: F.expr(f"if(extreme_claims > 0, {name}, NULL)") for name in _EXTREME_SUMS}
     billed, paid = rejoined("billed", "extreme_billed"), rejoined("paid", "extreme_paid")
     hundredths = rejoined("ratio_hundredths", "extreme_hundredths")

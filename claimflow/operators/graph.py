@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             labelled = lookup(renamed, replacement.toDF(end, "label"), [end], "inner")
             renamed = labelled.drop(end).withColumnRenamed("label", end)
-        remaining, left = materialize_observed(renamed.where("source != target").distinct(), "edges")
+        remaining, left = materialize_observed(
+            renamed.where("source != target").distinct(), "edges"
+        )
         discard(superseded)
         if not left["count"]:
             break

@@ -1,8 +1,8 @@
 """Replacing some rows of a stored table, at a cost that follows those rows and not the table.
 
 The rows are found from their key columns alone. Only the files that hold one are then read in full.
-They are copied from file to file, less the rows at the broadcast places, so that the rows which stay
-are never shuffled. All other files are left alone.
+They are copied from file to file, less the rows at the broadcast places, so that the rows which
+stay are never shuffled. All other files are left alone.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -44,7 +44,7 @@ class Patch:
         return cls(table, materialize(places, "places"))
 
     def rows(self) -> DataFrame:
-        """The rows, with their places. Earlier waves are stored, to hold one broadcast at a time."""
+        """The rows and their places. Earlier waves are stored, to broadcast one at a time."""
         *earlier, last = [self._wave(names, "semi") for names in self._waves or [[]]]
         return union_all([*(materialize(rows, "patched") for rows in earlier), last])
 

@@ -20,8 +20,8 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_overlap: float
     times. The result has ``owner_a`` < ``owner_b``, ``shared``, ``size_a``, ``size_b`` and
     ``overlap``: the shared part of the union, which is at least ``min_overlap``.
 
-    The pairs that ``candidate_pairs`` proposes are completed by looking up the elements that were put
-    aside, which makes the counts exact.
+    The pairs that ``candidate_pairs`` proposes are completed by looking up the elements that were
+    put aside, which makes the counts exact.
     """
     pairs, aside = candidate_pairs(memberships, min_shared, min_overlap)
     # Everything below the lower of the two cuts is counted. What the sets share from there on is
@@ -46,9 +46,10 @@ def candidate_pairs(
     """The pairs of sets that may qualify, and the memberships that were put aside to find them.
 
     This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). A set must share ``min_shared``
-    elements, and ``min_overlap`` of its own. It puts aside one less than that, its most popular ones.
-    A qualifying pair must still meet at one of the rest, so the elements that nearly every set has
-    propose no pairs at all. ``met`` counts the meetings, and ``cut`` is the least rank put aside.
+    elements, and ``min_overlap`` of its own. It puts aside one less than that, its most popular
+    ones. A qualifying pair must still meet at one of the rest, so the elements that nearly every
+    set has propose no pairs at all. ``met`` counts the meetings, and ``cut`` is the least rank put
+    aside.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")

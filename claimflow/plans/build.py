@@ -46,10 +46,10 @@ def build_warehouse(
 ) -> dict[str, Outcome]:
     """The model entry point. Returns the outcome of each node that wasn't finished already.
 
-    Staging models are views of the sources, and aren't counted; all others are stored. Every finished node is
-    published as a view of the session under its name. If the fact fails a test at severity
-    ``error``, the marts over it are skipped and keep their earlier rows; at ``warn`` they are
-    built. ``full_refresh`` rebuilds the fact instead of merging into it.
+    Staging models are views of the sources, and aren't counted; all others are stored. Every
+    finished node is published as a view of the session under its name. If the fact fails a test at
+    severity ``error``, the marts over it are skipped and keep their earlier rows; at ``warn`` they
+    are built. ``full_refresh`` rebuilds the fact instead of merging into it.
     """
     staged = staging_models(sources)
     for name, rows in staged.items():

@@ -19,7 +19,7 @@ BUILT, NOT_DELIVERED, SKIPPED, ERROR = "BUILT", "NOT_DELIVERED", "SKIPPED", "ERR
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a step ended: BUILT, NOT_DELIVERED, SKIPPED or ERROR, and for tests PASS, WARN or FAIL."""
+    """How a step ended: BUILT, NOT_DELIVERED, SKIPPED or ERROR; for tests PASS, WARN or FAIL."""
 
     status: str
     rows: int | None = None
@@ -66,7 +66,9 @@ def combined(outcomes: Mapping[str, Outcome]) -> Outcome:
     """
     if failed := errors(outcomes):
         raise StepError(failed)
-    detail = {name: part.status if part.rows is None else part.rows for name, part in outcomes.items()}
+    detail = {
+        name: part.status if part.rows is None else part.rows for name, part in outcomes.items()
+    }
     return Outcome(BUILT, sum(part.rows or 0 for part in outcomes.values()), detail)
 
 

@@ -80,10 +80,14 @@ def warehouse_build(
         report += [(attempt, node, done.status, done.rows) for node, done in outcomes.items()]
 
     # A first build takes every staged claim into the fact, which spares deduplicating them again.
-    extracts = {name: rows for name, rows in staging_models(sources).items() if "claims" not in name}
+    extracts = {
+        name: rows for name, rows in staging_models(sources).items() if "claims" not in name
+    }
     views = dict(zip(extracts, side_by_side(spark, [rows.count for rows in extracts.values()])))
     views["staging_claims"] = warehouse.table("fct_claims").row_count()
-    report = [(attempt, node, status, views.get(node, rows)) for attempt, node, status, rows in report]
+    report = [
+        (attempt, node, status, views.get(node, rows)) for attempt, node, status, rows in report
+    ]
     layout = {"attempt": "int", "node": "string", "status": "string", "row_count": "bigint"}
     return small_frame(spark, report, layout)
 
@@ -109,9 +113,11 @@ def daily_run_restart(
 
 
 def scheduled_daily_runs(
-    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2025, 11, 2, 6), days: int = 7
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(
+        2025, 11, 2, 6
+    ), days: int = 7
 ) -> DataFrame:
-    """Do a scheduled run a day on the archived CSV files, and report the tables that each leaves."""
+    """Do a scheduled run a day on the archived CSV files, and report the tables each leaves."""
     warehouse, raw_dir = scratch_warehouse(spark), _restored_raw_zone(spark, data_dir)
     reports = []
     for run_time in (first_run + timedelta(days=day) for day in range(days)):
@@ -126,7 +132,7 @@ def bad_load_rollback(
     first_day: date = date(2025, 9, 15),
     last_day: date = date(2025, 9, 17),
 ) -> DataFrame:
-    """Store the fact and daily mart, withdraw the loads of some days, and list the claims they held."""
+    """Store the fact and daily mart, withdraw some days' loads, and list the claims they held."""
     warehouse, loads = scratch_warehouse(spark), read_input(spark, data_dir, "claim_loads")
     claims = warehouse.table("fct_claims")
     fact.refresh_fact(claims, loads)

@@ -17,9 +17,9 @@ def roll_back(
 ) -> DataFrame:
     """Withdraw the claim loads of these days, and say what became of each claim that they held.
 
-    The fact, the daily mart and the archive end up as if those loads had never come. Earlier versions
-    are taken from all ``loads``, by default the archived ones. Each table is changed in one step and
-    at most once, so after a failure, or for no reason, the rollback can be run again.
+    The fact, the daily mart and the archive end up as if those loads had never come. Earlier
+    versions are taken from all ``loads``, by default the archived ones. Each table is changed in
+    one step and at most once, so after a failure, or for no reason, the rollback can be run again.
 
     A claim is DELETED if no other load has it, KEPT if a later one has, and otherwise RESTORED.
     """

@@ -39,7 +39,7 @@ def run_scheduled(
     severity: str = "warn",
     archive: bool = False,
 ) -> dict[str, Outcome]:
-    """Take the files that have landed by ``run_time`` and no earlier run took, and do the daily run.
+    """Do the daily run on the files that have landed by ``run_time`` and no earlier run took.
 
     The choice is stored in ``taken_files`` first, so a resumed run cleans the same files, and a
     finished one changes nothing. A file that lands again under its old name is taken again. The
@@ -61,7 +61,7 @@ def run_scheduled(
 
 
 def run_report(warehouse: Warehouse, run_time: datetime, outcomes: dict[str, Outcome]) -> DataFrame:
-    """Per source table and model: how a run left it, with its rows and, for claims, billed money."""
+    """Per source table and model: how a run left it, with its rows and any billed money."""
     loads = outcomes["load"].detail
     statuses = {name: end if end == NOT_DELIVERED else "LOADED" for name, end in loads.items()}
     statuses |= {name: outcomes[name].status for name in MODELS}

@@ -27,7 +27,11 @@ FACT_AUDIT = replace(
     ),
 )
 MEMBER_TESTS = Suite(
-    "version", [not_null("member_id"), not_null(VALID_FROM), accepted_values("is_current", ("Y", "N"))]
+    "version", [
+        not_null("member_id"),
+        not_null(VALID_FROM),
+        accepted_values("is_current", ("Y", "N")),
+    ]
 )
 PROVIDER_TESTS = Suite(
     "provider_id",

@@ -95,9 +95,9 @@ def volume_anomalies(loads: DataFrame, weeks: int = 8, tolerance: float = 0.5) -
     """Every day between the first load and the last, with its rows and whether that is usual.
 
     Usual is the median of the same weekday in the ``weeks`` before. A day is MISSING without rows,
-    and LOW or HIGH if it is off by more than the share ``tolerance``. Whatever is usual, it is DOUBLED
-    if its rows exceed its distinct claim ``versions`` by more than that share, as they do when a load
-    is sent twice. The windows see one row per day.
+    and LOW or HIGH if it is off by more than the share ``tolerance``. Whatever is usual, it is
+    DOUBLED if its rows exceed its distinct claim ``versions`` by more than that share, as they do
+    when a load is sent twice. The windows see one row per day.
     """
     day, received = F.col("load_date"), F.col("row_count")
     through = F.coalesce(F.lead(day).over(Window.orderBy(day)) - 1, day)

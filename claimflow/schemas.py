@@ -75,8 +75,8 @@ PROVIDER_LOADS = {
     "ingestion_ts": "timestamp_ntz",
 }
 
-# Notices that cover or a contract ends at ``end_ts``. A later one replaces the id's earlier ones, and
-# withdraws them if it has no date.
+# Notices that cover or a contract ends at ``end_ts``. A later one replaces the id's earlier ones,
+# and withdraws them if it has no date.
 _NOTICE = {"end_ts": "timestamp_ntz", "ingestion_ts": "timestamp_ntz"}
 MEMBER_TERMINATIONS = {"member_id": "bigint", **_NOTICE}
 PROVIDER_TERMINATIONS = {"provider_id": "bigint", **_NOTICE}

@@ -53,7 +53,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 def remove_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder from ``make_temporary_folder`` ahead of time. Any other path is left alone."""
+    """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
     file_system, location = _locate(spark, path)
     if file_system.cancelDeleteOnExit(location):
         file_system.delete(location, True)

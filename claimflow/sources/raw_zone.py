@@ -25,8 +25,8 @@ def read_records(
     Fields map to the layout by position, whatever the header says. Missing fields are null and
     extra ones are cut off. Numbers are read as text first, so a bad one costs only its own field.
 
-    The lines are read whole, because Spark's CSV reader fails on one with very many fields and drops
-    one that has only tabs.
+    The lines are read whole, because Spark's CSV reader fails on one with very many fields and
+    drops one that has only tabs.
     """
     opened_file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
     landed = _arrival_time(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))

@@ -58,7 +58,7 @@ def materialize_observed(rows: DataFrame, label: str, **figures: Column) -> tupl
 
 
 def discard(rows: DataFrame) -> None:
-    """Free what ``materialize`` returned, once nothing will read it. Other frames are left alone."""
+    """Free what ``materialize`` returned, once nothing reads it. Other frames are left alone."""
     if folder := _folders.pop(rows, None):
         files.remove_temporary_folder(rows.sparkSession, folder)
 

@@ -129,7 +129,7 @@ class Table:
         return listing.select(*typed, "length")
 
     def unused_paths(self) -> list[str]:
-        """Folders and files that the current version doesn't need, for a retention policy to expire.
+        """Folders and files that the current version doesn't need, for a retention policy.
 
         Keep them for as long as a query may run, a write may take, or a mart may lag behind.
         """
@@ -273,7 +273,9 @@ class Table:
         """The fewest folders and files that hold exactly these partitions."""
         paths = []
         for write, parts in state.writes.items():
-            wanted = {part: parts[part] for part in parts if partitions is None or part in partitions}
+            wanted = {
+                part: parts[part] for part in parts if partitions is None or part in partitions
+            }
             if wanted == dict.fromkeys(parts, True):
                 wanted = {"": True}
             for part, live in wanted.items():

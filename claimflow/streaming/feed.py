@@ -25,9 +25,9 @@ class Feed:
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without, it stops once it has
     caught up, which suits a scheduler. Only files whose names match the glob ``names`` are taken.
 
-    The inbox is listed at every trigger. To keep it short, name an ``archive`` folder outside it, on
-    the same file system: files are moved there some time after their batch is committed. No other
-    job may read that inbox then.
+    The inbox is listed at every trigger. To keep it short, name an ``archive`` folder outside it,
+    on the same file system: files are moved there some time after their batch is committed. No
+    other job may read that inbox then.
     """
 
     spark: SparkSession
@@ -102,9 +102,9 @@ def replay(
 ) -> None:
     """Backfill a streaming job from all rows of an input table.
 
-    The job is started on a first file, and stops once it has that. Then it resumes from its checkpoint
-    and takes the others in a few batches. So a job that can't store, or can't resume, fails before
-    the bulk of the table is read.
+    The job is started on a first file, and stops once it has that. Then it resumes from its
+    checkpoint and takes the others in a few batches. So a job that can't store, or can't resume,
+    fails before the bulk of the table is read.
     """
     inbox = _as_deliveries(spark, data_dir, name)
     listing = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)

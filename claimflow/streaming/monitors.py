@@ -88,9 +88,10 @@ def monitor_loads(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 def watch_decisions(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep in ``overdue_claims`` those that waited too long from first being pending to a decision.
 
-    ``decision_states`` has one small row per claim, which says all that a late row could still need.
-    Only the claims whose state a batch changes are judged anew, and only their files are rewritten.
-    Undecided claims wait until the latest load seen, so each batch also restates that backlog.
+    ``decision_states`` has one small row per claim, which says all that a late row could still
+    need. Only the claims whose state a batch changes are judged anew, and only their files are
+    rewritten. Undecided claims wait until the latest load seen, so each batch also restates that
+    backlog.
     """
     states, watchlist = warehouse.table("decision_states"), warehouse.table("overdue_claims")
 
@@ -123,7 +124,9 @@ def _as_states(loads: DataFrame) -> DataFrame:
     is_pending, loaded = has_status(PENDING), F.col("ingestion_ts")
     return loads.where(has_status(PENDING, *DECIDED)).select(
         "claim_id",
-        F.when(is_pending, F.struct(loaded.alias("pending_ts"), "provider_id")).alias("first_pending"),
+        F.when(is_pending, F.struct(loaded.alias("pending_ts"), "provider_id")).alias(
+            "first_pending"
+        ),
         F.array_compact(F.array(F.when(~is_pending, loaded))).alias("decisions"),
         *KEY_BUCKET,
     )
@@ -132,8 +135,8 @@ def _as_states(loads: DataFrame) -> DataFrame:
 def _changed_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The states that differ once the arrived ones are folded in, with the places of the old ones.
 
-    A late row can only move the first pending one back. So of the decisions after that, none but the
-    first can ever count, and the others are forgotten.
+    A late row can only move the first pending one back. So of the decisions after that, none but
+    the first can ever count, and the others are forgotten.
     """
     state, decisions = F.struct("first_pending", "decisions"), F.col("decisions")
     known = stored.join(arrived.select("claim_id"), "claim_id", "semi")

@@ -108,7 +108,9 @@ def test_absurd_amounts_pass_through_to_the_mart_and_can_be_corrected(site):
     figures = ("total_claimed_amount", "total_paid_amount", "avg_reimbursement_ratio")
     (day,) = values(site.warehouse.read("fct_member_claims_daily"), *figures)
     assert day == pytest.approx((2e32, 1e30 + 1e15, 1e17 / 3), rel=1e-15)
-    assert values(cleaning.partition_summary(site.spark, site.clean, ["claims"]), "total_amount") == [2e32]
+    assert values(
+        cleaning.partition_summary(site.spark, site.clean, ["claims"]), "total_amount"
+    ) == [2e32]
 
     site.deliver("claims", *[claim_line(number, amount="0.1", paid="0.1") for number in (2, 3)])
     site.run_daily(TUESDAY)

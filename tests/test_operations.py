@@ -24,7 +24,11 @@ DATASETS = {
     "members": ("read_members_csv", "member_loads"),
     "providers": ("read_providers_csv", "provider_loads"),
 }
-BILLED = {"CLAIMS": "amount", "fct_claims": "amount", "fct_member_claims_daily": "total_claimed_amount"}
+BILLED = {
+    "CLAIMS": "amount",
+    "fct_claims": "amount",
+    "fct_member_claims_daily": "total_claimed_amount",
+}
 
 
 def land(path, when: datetime):
@@ -32,8 +36,10 @@ def land(path, when: datetime):
 
 
 def runs_by_definition(data_dir: str, run_times: list[datetime]) -> list[tuple]:
-    """The report of scheduled runs, from the SQL definitions applied to each run's files in turn."""
-    db, report, last_run = run_sql("ALTER TABLE landing_lines RENAME TO sent", data_dir), [], datetime.min
+    """The report of scheduled runs, from the SQL definitions applied to each run's files."""
+    db, report, last_run = run_sql(
+        "ALTER TABLE landing_lines RENAME TO sent", data_dir
+    ), [], datetime.min
     for _, loads in DATASETS.values():
         db.execute(f"DELETE FROM {loads}")
     for run_time in run_times:
@@ -50,7 +56,8 @@ def runs_by_definition(data_dir: str, run_times: list[datetime]) -> list[tuple]:
             db.execute(f"CREATE OR REPLACE TABLE raw_{dataset} AS {definition(records)}")
             cleaned = f"""SELECT * REPLACE (TIMESTAMP '{run_time}' AS ingestion_ts)
                 FROM ({definition(f"clean_{dataset}_job")})"""
-            db.execute(f"CREATE {'OR REPLACE TABLE' if came else 'TABLE IF NOT EXISTS'} {dataset} AS {cleaned}")
+            create = "CREATE OR REPLACE TABLE" if came else "CREATE TABLE IF NOT EXISTS"
+            db.execute(f"{create} {dataset} AS {cleaned}")
             db.execute(f"INSERT INTO {loads} SELECT {', '.join(LAYOUTS[loads])} FROM ({cleaned})")
             tables[dataset.upper()] = ("LOADED" if came else "NOT_DELIVERED", f"FROM {dataset}")
         listed = f"SELECT DISTINCT {', '.join(marts.PROVIDER_ATTRIBUTES)} FROM providers"
@@ -62,7 +69,11 @@ def runs_by_definition(data_dir: str, run_times: list[datetime]) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("folder", "first_day", "days"), [("sample_dir", 2, 7), ("awkward_dir", 1, 2), ("empty_dir", 2, 1)]
+    ("folder", "first_day", "days"), [
+        ("sample_dir", 2, 7),
+        ("awkward_dir", 1, 2),
+        ("empty_dir", 2, 1),
+    ]
 )
 def test_scheduled_runs_match_the_definitions_run_by_run(spark, request, folder, first_day, days):
     data_dir, first_run = request.getfixturevalue(folder), datetime(2025, 11, first_day, 6)
@@ -93,7 +104,10 @@ def test_a_scheduled_run_takes_each_landing_of_a_file_once(site, tmp_path):
 def test_a_rollback_restores_deletes_keeps_and_bars_the_bad_loads(site, tmp_path):
     rows = [
         claim("restored", "2025-03-09 23:59:59", paid_amt=None),
-        *[claim("restored", day, member_id=2, claim_ts=None) for day in ("2025-03-10", "2025-03-11")],
+        *[
+            claim("restored", day, member_id=2, claim_ts=None)
+            for day in ("2025-03-10", "2025-03-11")
+        ],
         *[claim("deleted", "2025-03-11 23:59:59", member_id=3)] * 2,
         claim("kept", "2025-03-10"),
         claim("kept", "2025-03-12", paid_amt=5.0),

@@ -81,7 +81,9 @@ def test_a_mart_that_is_one_cent_off_does_not_reconcile(spark):
 
 def test_the_audit_finds_doubled_keys_and_strange_values_in_the_marts(spark):
     fact = fact_of(spark, claim("a"), claim("undated", claim_ts=None))
-    members = member_dimension(MEMBER_HISTORY.versions(input_frame(spark, "member_loads", member(1))))
+    members = member_dimension(
+        MEMBER_HISTORY.versions(input_frame(spark, "member_loads", member(1)))
+    )
     providers = provider_dimension(input_frame(spark, "provider_loads", provider(10)), fact)
     days = member_claims_daily(fact)
     report = audit_models(

@@ -1,4 +1,4 @@
-"""Reading real CSV files, in batch and as a stream. All records are made up, most of them corrupt."""
+"""Reading real CSV files, in batch and as a stream. The corrupt records are made up."""
 
 import pytest
 
@@ -36,7 +36,12 @@ def test_no_line_fails_the_read_and_only_blank_ones_are_skipped(folder, read):
     (folder / "a.csv").write_text("\r\n".join(["", "  ", "header", wide, "\t", "   ", quoted]))
     (folder / "b.csv").write_text("\t\nheader\n")
     (folder / "c.csv").write_text("")
-    assert read() == [("1", "2", 5.0), ("3,4", "5", None), ("\t", None, None), ("header", None, None)]
+    assert read() == [
+        ("1", "2", 5.0),
+        ("3,4", "5", None),
+        ("\t", None, None),
+        ("header", None, None),
+    ]
 
 
 @pytest.mark.parametrize("name", ["_x.csv", ".x.csv"])
@@ -57,12 +62,16 @@ def test_a_file_of_many_splits_and_batches_loses_only_its_header(spark, folder):
     for name, size in sizes.items():
         (folder / f"{name}.csv").write_text("\n".join(["id", *[f"{name}{n}" for n in range(size)]]))
     found = values(raw_zone.read_dataset(session, str(folder.parent), "claims"), "claim_id")
-    assert sorted(found) == sorted(f"{name}{n}" for name, size in sizes.items() for n in range(size))
+    assert sorted(found) == sorted(
+        f"{name}{n}" for name, size in sizes.items() for n in range(size)
+    )
 
 
 @pytest.mark.parametrize("name", ["n" * 230 + ".csv", "_x.csv"])
 def test_an_archived_file_is_restored_whatever_its_name(spark, tmp_path, name):
     place = {"dataset": "claims", "file_name": name, "landed_ts": "2025-11-01"}
-    lines = [{**place, "line_no": n, "line": line} for n, line in enumerate(["header", "1,2", "\t"])]
+    lines = [
+        {**place, "line_no": n, "line": line} for n, line in enumerate(["header", "1,2", "\t"])
+    ]
     records = read_claims_csv(spark, write_data_dir(tmp_path, landing_lines=lines))
     assert values(records, *SHOWN) == [("1", "2", None), ("\t", None, None)]

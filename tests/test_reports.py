@@ -1,4 +1,4 @@
-"""Each report on a few rows at its boundaries, with results worked out by hand. All rows are made up."""
+"""Each report on a few made-up rows at its boundaries, with results worked out by hand."""
 
 import math
 from datetime import date, datetime, timedelta
@@ -87,7 +87,9 @@ class TestCost:
     def test_growth_compares_calendar_months(self, claims):
         days = {"2024-02-29": 10.0, "2025-01-31": 0.0, "2025-02-01": 30.0}
         expect(
-            cost.diagnosis_growth(claims(*[made(day, paid_amt=paid) for day, paid in days.items()])),
+            cost.diagnosis_growth(
+                claims(*[made(day, paid_amt=paid) for day, paid in days.items()])
+            ),
             ("A1", date(2024, 2, 1), 1, 10.0, None, None, None, None),
             ("A1", JAN, 1, 0.0, None, None, None, None),
             ("A1", FEB, 1, 30.0, 0.0, 10.0, None, 3.0),
@@ -140,12 +142,16 @@ class TestMembers:
 
     def test_cohorts_count_calendar_quarters_from_joining(self, claims, people):
         cohort = people(*[member(number, join_ts="2025-03-31") for number in (1, 2)])
-        rows = claims(made("2024-12-31"), made("2025-01-01"), made("2025-04-01"), made("2025-06-30"))
+        rows = claims(
+            made("2024-12-31"), made("2025-01-01"), made("2025-04-01"), made("2025-06-30")
+        )
         report = members.cohort_utilization(rows, cohort)
         expect(report, (JAN, 0, 2, 1, 1, 80.0, 0.5), (JAN, 1, 2, 1, 2, 160.0, 0.5))
 
     def test_concentration_rounds_places_up_to_hundredths(self, claims):
-        rows = claims(*[made(member_id=n, paid_amt=paid) for n, paid in enumerate([10.0, 70.0, 20.0])])
+        rows = claims(
+            *[made(member_id=n, paid_amt=paid) for n, paid in enumerate([10.0, 70.0, 20.0])]
+        )
         expect(
             members.cost_concentration(rows),
             (34, 1, 70.0, 70.0, 0.7),
@@ -154,7 +160,12 @@ class TestMembers:
         )
 
     def test_the_threshold_is_reached_to_the_cent_within_one_year(self, claims):
-        paid = {"2024-12-31": 49_999.99, "2025-01-01": 49_999.9, "2025-01-02": 0.1, "2025-01-03": -5.0}
+        paid = {
+            "2024-12-31": 49_999.99,
+            "2025-01-01": 49_999.9,
+            "2025-01-02": 0.1,
+            "2025-01-03": -5.0,
+        }
         rows = claims(*[claim(day, claim_ts=day, paid_amt=amount) for day, amount in paid.items()])
         crossing = (1, 2025, "2025-01-02", at("2025-01-02"), 2, 50_000.0, 49_995.0)
         expect(members.threshold_crossings(rows), crossing)
@@ -211,7 +222,9 @@ class TestProviders:
     def test_the_case_mix_index_leaves_out_the_providers_own_claims(self, claims):
         others = [made(provider_id=11, amount=amount) for amount in (40.0, 60.0, 0.0)]
         rows = claims(made(), made(diagnosis="ONLY"), *others)
-        expect(providers.case_mix_index(rows), (10, 1, 100.0, 50.0, 2.0), (11, 2, 100.0, 200.0, 0.5))
+        expect(
+            providers.case_mix_index(rows), (10, 1, 100.0, 50.0, 2.0), (11, 2, 100.0, 200.0, 0.5)
+        )
 
     def test_percentiles_are_observed_values(self, claims, practices):
         rows = claims(*[decided_after(days) for days in (-1, 0, 3, 15, 16)])
@@ -251,7 +264,9 @@ class TestLifecycle:
     def test_the_backlog_is_banded_by_calendar_days(self, claims):
         days = [at("2025-04-01") - timedelta(days=age) for age in (-1, 0, 15, 16, 90, 91)]
         expect(
-            lifecycle.pending_backlog(claims(made(), *[made(day, status="PENDING") for day in days]), APR),
+            lifecycle.pending_backlog(
+                claims(made(), *[made(day, status="PENDING") for day in days]), APR
+            ),
             (10, "UNKNOWN", 1, 20.0, None),
             (10, "0-15", 2, 40.0, 15),
             (10, "16-30", 1, 20.0, 16),
@@ -316,7 +331,8 @@ class TestIntegrity:
         joined = datetime(2024, 6, 1)
         listings = [member(1, day, join_ts=joined) for day in ("2025-01-01", "2025-07-01")]
         listings += [member(2, "2025-04-01"), member(2, "2025-10-01")]
-        days = "2024-05-31 2024-06-01 2025-03-31 2025-04-01 2025-05-15 2025-07-01 2025-10-01".split()
+        days = ["2024-05-31", "2024-06-01", "2025-03-31", "2025-04-01", "2025-05-15"]
+        days += ["2025-07-01", "2025-10-01"]
         expect(
             self.findings(spark, days, listings),
             ("2024-05-31", "NOT_YET_COVERED", joined, at("2025-04-01")),
@@ -327,7 +343,9 @@ class TestIntegrity:
 
     def test_the_latest_notice_ends_cover_or_withdraws_the_earlier_ones(self, spark):
         ends = {"2025-01-05": "2025-01-10", "2025-01-06": "2025-02-01", "2025-01-07": None}
-        notices = [{"member_id": 1, "ingestion_ts": day, "end_ts": end} for day, end in ends.items()]
+        notices = [
+            {"member_id": 1, "ingestion_ts": day, "end_ts": end} for day, end in ends.items()
+        ]
         days = ["2025-01-31", "2025-02-01"]
         ended = ("2025-02-01", "NO_LONGER_COVERED", None, at("2025-02-01"))
         expect(self.findings(spark, days, [member(1)], notices[:2]), ended)

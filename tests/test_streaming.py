@@ -99,7 +99,9 @@ def test_a_repeated_batch_adds_no_row_to_any_table(feed, warehouse, awkward_dir,
     contents = []
     for _ in range(2):
         job(feed, warehouse).awaitTermination()
-        contents.append({table: values(warehouse.table(table).read()) for table in warehouse.names()})
+        contents.append(
+            {table: values(warehouse.table(table).read()) for table in warehouse.names()}
+        )
         # Without its commit record, Spark takes the batch for unfinished.
         for record in Path(feed.checkpoint, "commits").glob("*0*"):
             record.unlink()

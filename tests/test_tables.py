@@ -106,7 +106,9 @@ def test_a_losing_row_is_ignored_even_if_its_rival_is_in_an_untouched_partition(
     request, table, session
 ):
     spark = request.getfixturevalue(session)
-    batch = frame(spark, "id string, load int, month int", [("a", 2, 1), ("b", 0, 1), ("c", 1, None)])
+    batch = frame(
+        spark, "id string, load int, month int", [("a", 2, 1), ("b", 0, 1), ("c", 1, None)]
+    )
     merge(Table(spark, table.path, ["month"]), batch, "id", ["load"])
     assert values(table.read()) == [("a", 2, 1), ("b", 1, 2), ("c", 1, None)]
 
@@ -118,7 +120,7 @@ def numbered(spark, start, end, step=1, load=1, month="1"):
 
 @pytest.fixture
 def many_files(strained_spark, tmp_path):
-    """A table with one month of eight files, in a session that never broadcasts of its own accord."""
+    """A table with one month of eight files, in a session without automatic broadcasts."""
     table = Table(strained_spark, str(tmp_path / "many"), ["month"], track_changes=True)
     table.overwrite(numbered(strained_spark, 0, 800), rebalance=False)
     return table
@@ -127,7 +129,9 @@ def many_files(strained_spark, tmp_path):
 def test_one_corrected_row_rewrites_one_file_of_its_month(many_files):
     for corrected in (5, 705):
         earlier = set(many_files.read().inputFiles())
-        merge(many_files, numbered(many_files.spark, corrected, corrected + 1, load=2), "id", ["load"])
+        merge(
+            many_files, numbered(many_files.spark, corrected, corrected + 1, load=2), "id", ["load"]
+        )
         (dropped,) = earlier - set(many_files.read().inputFiles())
         assert any(dropped.endswith(path) for path in many_files.unused_paths())
     assert values(many_files.read().where("load = 2"), "id") == [5, 705]
@@ -136,7 +140,9 @@ def test_one_corrected_row_rewrites_one_file_of_its_month(many_files):
 
 
 @pytest.mark.parametrize(("wave_places", "waves"), [(120, 4), (10_000, 1)])
-def test_no_batch_shuffles_the_stored_rows_at_full_width(many_files, monkeypatch, wave_places, waves):
+def test_no_batch_shuffles_the_stored_rows_at_full_width(
+    many_files, monkeypatch, wave_places, waves
+):
     plans = []
 
     def write_and_explain(rows, *arguments, **figures):
