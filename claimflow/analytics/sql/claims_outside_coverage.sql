@@ -28,7 +28,9 @@ WITH listings AS (
             is_listed AND NOT was_listed AND times_listed > 1 AND ingestion_ts <= claim_ts
         ) AS last_return
     FROM (
-        SELECT *, unnest(['MEMBER', 'PROVIDER']) AS party, unnest([member_id, provider_id]) AS id
+        SELECT
+            * EXCLUDE (ingestion_ts), unnest(['MEMBER', 'PROVIDER']) AS party,
+            unnest([member_id, provider_id]) AS id
         FROM ${current_claims}
     )
     JOIN grid USING (party, id)

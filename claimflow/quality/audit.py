@@ -12,7 +12,7 @@ from claimflow.functions.money import or_zero
 from claimflow.models.marts import MEMBER_DAY
 from claimflow.operators.frames import labelled, union_all
 from claimflow.operators.history import VALID_FROM, VALID_TO
-from claimflow.quality.checks import Suite, accepted_values, not_null, pass_or_fail
+from claimflow.quality.checks import RowCheck, Suite, accepted_values, not_null, pass_or_fail
 from claimflow.quality.loads import orphan_keys
 from claimflow.quality.warehouse import FACT_TESTS, history_violations, reconcile_marts
 from claimflow.rules import STATUSES

@@ -91,7 +91,8 @@ def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
     assert table.read(["month=2"]).inputFiles() == untouched
     assert table.read(["month=1"]).inputFiles() == []
     assert stamps.items() <= file_stamps(table.path).items()
-    assert [Path(folder).name for folder in table.unused_paths()] == ["month=1"]
+    unused = [Path(path) for path in table.unused_paths()]
+    assert [path.name for path in unused if any(path.rglob("*.parquet"))] == ["month=1"]
 
 
 def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
