@@ -14,6 +14,8 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and hot output partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A write into many small partitions costs more than its bytes suggest, so let idle cores help.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Streams repeat their plans in every batch. Spark reuses the compiled code only while it stays
     # cached, and across restarts only if sessions share their class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
