@@ -11,7 +11,7 @@ from claimflow.llm.decontamination.leaks import drop_contaminated
 from claimflow.llm.queries import read_table, tokenize, toxicity_model
 from claimflow.llm.simhash.dedup import drop_near_duplicates
 from claimflow.llm.toxicity.scoring import drop_toxic
-from claimflow.sources.scratch import materialize
+from claimflow.sources.scratch import discard, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,5 +46,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each one's result as shared Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        superseded = docs
         docs = materialize(stage(spark, docs, sf_dir), name)
+        discard(superseded)
     return docs
