@@ -48,6 +48,17 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
     return append_columns(rows, source, partial(kernel, tokenizer.labels), "decoded string")
 
 
+def round_trip(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """As a packed ``encode`` followed by ``decode``, but in one Python worker per task, not two."""
+    fields = "n_tokens long, token_ids binary, decoded string"
+    return append_columns(rows, whole_text(text), partial(_round_trip, tokenizer), fields)
+
+
+def _round_trip(tokenizer: Tokenizer, texts: pa.Array) -> list:
+    counts, packed = _encode_packed(tokenizer, texts)
+    return [counts, packed, *_decode_packed(tokenizer.labels, packed)]
+
+
 def _encode_packed(tokenizer: Tokenizer, texts: pa.Array) -> list:
     ids, bounds = tokenizer.encode(texts)
     return [np.diff(bounds), pack(ids, bounds)]

@@ -1,5 +1,6 @@
 """Running Python, NumPy and Arrow code over a column, in pieces of bounded size."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from uuid import uuid4
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 # Turns some values into columns of the same length: Arrow arrays, NumPy arrays or lists.
 Kernel = Callable[[pa.Array], Sequence]
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 
 def whole_text(name: str) -> Column:
@@ -54,11 +55,14 @@ def kernel_column(
     shared = rows.sparkSession.sparkContext.broadcast(_WithCode(kernel))
 
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker may still hold the kernels of earlier jobs, whose caches refer back to them.
+        gc.collect()
         for batch in batches:
             for piece in pieces(batch, piece_bytes):
                 columns = zip(shared.value(piece), layout, strict=True)
                 typed = [_as_array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(typed, fields=layout)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run_kernel, schema)(source)
 

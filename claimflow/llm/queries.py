@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.blocking.aliases import declared_aliases
 from claimflow.llm.blocking.rules import RULE_LAYOUT
 from claimflow.llm.blocking.verdicts import judge_urls
-from claimflow.llm.bpe.coding import decode, encode, load_tokenizer
+from claimflow.llm.bpe.coding import load_tokenizer, round_trip
 from claimflow.llm.decontamination.leaks import find_leaks
 from claimflow.llm.embeddings import near_duplicate_vectors
 from claimflow.llm.extraction.line_blocks import extract_main_text
@@ -66,7 +66,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """
     path = tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
     tokenizer = load_tokenizer(docs.sparkSession, path)
-    return decode(encode(docs, tokenizer, packed=True), tokenizer).select(
+    return round_trip(docs, tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
