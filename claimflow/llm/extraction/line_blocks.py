@@ -13,20 +13,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.extraction.lines import Line, strip_markup
+from claimflow.llm.extraction.lines import Box, Line, strip_markup
 from claimflow.llm.kernels import append_columns, whole_text
 
-_BLANK = Line("", 0, False, False)
+_BLANK = Line()
 
 
 class Stretch(NamedTuple):
-    """The lines from ``start`` to before ``end``, between two dives of the window sum."""
+    """The lines between two dives of the window sum, that sum's ``peak``, and their length."""
 
-    start: int
-    end: int
+    lines: list[Line]
     peak: int
     chars: int
 
+    def box(self) -> Box:
+        """The box of the longest line."""
+        return max(self.lines, key=lambda line: len(line.text)).box
+
+    def has_title(self) -> bool:
+        """Whether one of the lines is a top-level heading."""
+        return any(line.is_title for line in self.lines)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -36,24 +43,35 @@ class LineBlocks:
     window: int = 3
     # The sum that makes a surge. On a page that never reaches it, the highest sum does.
     surge_chars: int = 100
-    # A stretch matters if it has this share of the text of the page's largest.
-    least_share: float = 0.2
+    # The main stretch is the largest, and one with a title counts this many times.
+    title_weight: float = 3
+    # Another stretch that surges matters if it has this share of the main one's text: the first
+    # share if it is set in the same style, else the second.
+    least_shares: tuple[float, float] = (0.2, 0.7)
     # A line with more than this share of link text counts as blank.
     link_share: float = 0.6
 
     def main_text(self, html: str) -> str:
         """The article's blocks in page order, joined by one space."""
-        lines = self._lay_out(strip_markup(html))
-        lengths = [self._length(line) for line in lines]
-        stretches = self._stretches(lengths)
-        if not stretches:
-            return ""
-        largest = max(stretches, key=lambda stretch: stretch.chars)
-        surge, least = min(self.surge_chars, largest.peak), self.least_share * largest.chars
-        chosen = [each for each in stretches if each.peak >= surge and each.chars >= least]
-        between = [each for each in stretches if chosen[0].start <= each.start < chosen[-1].end]
-        kept = [line.text for each in between for line in lines[each.start : each.end]]
-        return " ".join(filter(None, kept))
+        stretches = self._stretches(self._lay_out(strip_markup(html)))
+        kept = self._article(stretches) if stretches else []
+        return " ".join(line.text for stretch in kept for line in stretch.lines if line.text)
+
+    def _article(self, stretches: list[Stretch]) -> list[Stretch]:
+        """The stretches from the first that matters to the last, less brief insertions."""
+        main = max(stretches, key=lambda each: each.chars * self.title_weight ** each.has_title())
+        home, surge = main.box(), min(self.surge_chars, main.peak)
+
+        def matters(stretch: Stretch) -> bool:
+            least = self.least_shares[stretch.box().style != home.style] * main.chars
+            return stretch.box() == home or (stretch.peak >= surge and stretch.chars >= least)
+
+        first, *others = [place for place, stretch in enumerate(stretches) if matters(stretch)]
+        between = stretches[first : max(others, default=first) + 1]
+        body = [each for each in between if each.peak >= surge or each.box().style == home.style]
+        if first and stretches[first - 1].has_title() and not any(map(Stretch.has_title, body)):
+            return [stretches[first - 1], *body]
+        return body
 
     def _lay_out(self, lines: list[Line]) -> list[Line]:
         """The lines with blanks for each gap, and outside the main content if it's declared."""
@@ -68,16 +86,17 @@ class LineBlocks:
         is_links = line.link_chars > self.link_share * len(line.text)
         return 0 if is_links else len(line.text) - line.link_chars
 
-    def _stretches(self, lengths: list[int]) -> list[Stretch]:
+    def _stretches(self, lines: list[Line]) -> list[Stretch]:
         """Each run of windows with text. The window at a position ends with that line."""
+        lengths = list(map(self._length, lines))
         totals = [0] * self.window + list(accumulate(lengths + [0] * self.window))
         sums = [later - earlier for earlier, later in zip(totals, totals[self.window :])]
         stretches, position = [], 0
         for has_text, run in groupby(sums, bool):
             run = list(run)
             if has_text:
-                end = position + len(run) - (self.window - 1)
-                stretches.append(Stretch(position, end, max(run), sum(lengths[position:end])))
+                own = slice(position, position + len(run) - (self.window - 1))
+                stretches.append(Stretch(lines[own], max(run), sum(lengths[own])))
             position += len(run)
         return stretches
 

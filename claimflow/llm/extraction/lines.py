@@ -9,6 +9,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
+from zlib import crc32
 
 
 def _names(text: str) -> frozenset[str]:
@@ -50,18 +51,29 @@ _DESCRIBING_WORDS = _names("and category has layout no tag with without")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Box(NamedTuple):
+    """An element that holds text. Boxes set in the same tags and classes have the same ``style``."""
+
+    number: int = 0
+    style: int = 0
+
+
 class Line(NamedTuple):
-    """A block's text, how much of it is links, and whether the markup calls it main content."""
+    """The text of one block, and what its markup says about it."""
 
-    text: str
-    link_chars: int
-    is_declared: bool
-    follows_gap: bool
+    text: str = ""
+    link_chars: int = 0
+    box: Box = Box()
+    is_title: bool = False
+    # Whether the markup calls it main content.
+    is_declared: bool = False
+    follows_gap: bool = False
 
 
 @dataclass(slots=True)
 class _Element:
     tag: str
+    box: Box = Box()
     is_unseen: bool = False
     is_furniture: bool = False
     in_form: bool = False
@@ -92,7 +104,9 @@ class _Stripper(HTMLParser):
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._boxes = 0
         self._follows_gap = False
+        self._last_was_bare = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -100,7 +114,12 @@ class _Stripper(HTMLParser):
         if tag in _VOID:
             return
         self._end_implied(tag)
-        element = _describe(tag, dict(attrs), self._open[-1])
+        given = dict(attrs)
+        element = _describe(tag, given, self._open[-1])
+        if tag in _BOXES:
+            self._boxes += 1
+            looks = " ".join([tag, *_NAME_WORD.findall(given.get("class") or "")])
+            element.box = Box(self._boxes, crc32(looks.encode(), element.box.style))
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
@@ -161,9 +180,14 @@ class _Stripper(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            is_declared = self._open_blocks[-1].in_main
-            self.lines.append(Line(text, self._link_chars, is_declared, self._follows_gap))
-            self._follows_gap = False
+            block = self._open_blocks[-1]
+            is_bare = block.tag in _BOXES
+            # Text that has a box to itself stands apart from the paragraphs beside that box.
+            if is_bare != self._last_was_bare and self.lines and not block.in_article:
+                self._follows_gap |= block.box != self.lines[-1].box
+            marks = (block.tag == "h1", block.in_main, self._follows_gap)
+            self.lines.append(Line(text, self._link_chars, block.box, *marks))
+            self._follows_gap, self._last_was_bare = False, is_bare
         self._pieces, self._link_chars = [], 0
 
 
@@ -174,6 +198,7 @@ def _describe(tag: str, given: dict[str, str | None], parent: _Element) -> _Elem
     is_main = tag == "main" or given.get("role") == "main"
     return _Element(
         tag,
+        parent.box,
         is_unseen=parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
         is_furniture=not is_main and (parent.is_furniture or _is_furniture(tag, given, parent)),
         in_form=parent.in_form or tag == "form",

@@ -47,6 +47,23 @@ def test_text_between_two_surges_stays_and_link_lists_go():
     assert main_text(page) == f"{FIRST} A caption. {SECOND}"
 
 
+def test_long_comments_notices_and_adverts_go_although_their_classes_say_nothing():
+    comment = f"<div class=k4><b>A reader</b><p>{SECOND}</p></div>"
+    page = f"""
+        <div class=q1>{SECOND}</div><div class=t9><h1>Flood</h1></div>
+        <div class=z7><p>{FIRST}<div class=w2>Buy two, pay for one.</div><p>{FIRST}
+        <ul>{LINKS}</ul><p>{FIRST}<p>{FIRST}<ul>{LINKS}</ul><p>The end.</div>
+        <div class=r5>{comment * 9}</div><div class=y3>{SECOND}</div>"""
+    assert main_text(page) == f"Flood {FIRST} {FIRST} {FIRST} {FIRST} The end."
+
+
+def test_paragraphs_may_be_boxes_or_broken_lines():
+    for body in (f"<div>{FIRST}</div><div>Oh.</div>", f"{FIRST}<br><br>Oh.", f"{FIRST}<p>Oh."):
+        assert main_text(
+            f"<div><h1>Flood</h1>{body}</div><div>Imprint</div>"
+        ) == f"Flood {FIRST} Oh."
+
+
 def test_a_table_layout():
     page = f"<table><tr><td><ul>{LINKS}</ul><td><p>{FIRST}<p>Short.<td><p>Weather: fine</table>"
     assert main_text(page) == f"{FIRST} Short."
