@@ -58,20 +58,21 @@ def drop_near_duplicates(
     A hash of the text decides between equal ids; of rows equal in both, any one stays.
     """
     members = _members(docs, shingle_words, max_distance, tile_rows)
-    leaders = members.where("member = leader").groupBy("leader").agg(F.count("*").alias("rows"))
-    leaders, seen = materialize_observed(leaders, "leaders", repeated=F.count_if(F.col("rows") > 1))
-
+    copies = members.groupBy("member", F.expr("member = leader AS leads")).count()
+    surplus, seen = materialize_observed(
+        copies.where("NOT leads OR count > 1"), "surplus", repeated=F.count_if("leads")
+    )
     name = spare_name()
 
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.join(
-            chosen.select(F.col("leader").alias(name)), _member() == F.col(name), "semi"
-        )
+    def joined(listed: DataFrame, how: str) -> DataFrame:
+        return docs.join(listed.select(F.col("member").alias(name)), _member() == F.col(name), how)
 
-    kept = rows_of(leaders.where("rows = 1"))
+    # The list is stored, so Spark knows its size, and shuffles the texts only if it can't broadcast
+    # it.
+    kept = joined(surplus, "anti")
     if not seen["repeated"]:
         return kept
-    repeated = rows_of(leaders.where("rows > 1")).withColumn(name, _member())
+    repeated = joined(surplus.where("leads"), "semi").withColumn(name, _member())
     return kept.union(repeated.dropDuplicates([name]).drop(name))
 
 
