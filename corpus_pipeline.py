@@ -3,14 +3,19 @@
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder. The
 three filters return rows unchanged, with whatever columns they have. They read a null text as
 empty, which is neither toxic nor leaked, and is a duplicate of every other empty text.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.llm.decontamination.leaks import drop_contaminated
 from claimflow.llm.queries import read_table, tokenize, toxicity_model
 from claimflow.llm.simhash.dedup import drop_near_duplicates
 from claimflow.llm.toxicity.scoring import drop_toxic
+from claimflow.session import get_session
 from claimflow.sources.scratch import discard, materialize
 
 
@@ -50,3 +55,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, docs, sf_dir), name)
         discard(superseded)
     return docs
+
+
+if __name__ == "__main__":
+    corpus_folder, output_folder = sys.argv[1:]
+    run(get_session("corpus-pipeline"), corpus_folder).write.parquet(output_folder)
