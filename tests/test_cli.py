@@ -76,6 +76,13 @@ def test_an_archiving_warehouse_is_reported_on_audited_and_exported(site, tmp_pa
     assert values(site.spark.table("reporting.CLAIMS"), "CLAIM_ID") == ["1", "2"]
 
 
+def test_a_scheduled_load_is_rolled_back(site, capsys):
+    assert run(site, "scheduled", "--raw", site.raw, "--archive", "--run-time", "2999-01-02") == 0
+    run(site, "rollback", "--days", "2999-01-01", "2999-01-02", "--data", site.warehouse.location)
+    assert capsys.readouterr().out.count("DELETED") == 2
+    assert site.warehouse.read("fct_member_claims_daily").isEmpty()
+
+
 def test_discarded_csv_records_are_quarantined(site):
     site.deliver("claims", claim_line(1), claim_line(1), claim_line(""))
     assert run(site, "quarantine", "--raw", site.raw) == 0
