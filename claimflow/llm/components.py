@@ -40,7 +40,9 @@ def label_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFr
     component is ever gathered in one place. Each pass is stored in the shared folder. Edges with a
     null end are ignored.
     """
-    edges = edges.select("source", "target").dropna()
+    # Sorted edges fall into the same chunks when a lost task is repeated, so its labels still fit
+    # those that were read from its first attempt.
+    edges = edges.select("source", "target").dropna().sortWithinPartitions("target", "source")
     kind = edges.schema["source"].dataType.simpleString()
     least, others = F.col("labels")[0], F.slice("labels", 2, F.size("labels"))
     passes = []
@@ -75,7 +77,7 @@ def _deal(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
     """Bring edges together at a random end, so that even a chain shrinks by a constant factor."""
     owner = F.least(*[F.xxhash64(F.lit(seed), end) for end in ("source", "target")])
     dealt = edges.withColumn("owner", owner).hint("rebalance", "owner").coalesce(tasks)
-    return dealt.sortWithinPartitions("owner").drop("owner")
+    return dealt.sortWithinPartitions("owner", "source", "target").drop("owner")
 
 
 def _label(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Box(NamedTuple):
-    """An element that holds text. Boxes set in the same tags and classes have the same ``style``."""
+    """An element that holds text. Boxes set in the same tags and classes share a ``style``."""
 
     number: int = 0
     style: int = 0

@@ -34,6 +34,8 @@ def search_tiles(
     )
 
     def search_pair(table: pa.Table) -> pa.Table:
+        # A task that is repeated must see its rows in the same order.
+        table = table.sort_by("node")
         if table["low"][0] == table["high"][0]:
             return search(table, None)
         is_low = pc.equal(table["tile"], table["low"])
