@@ -28,7 +28,12 @@ from claimflow.sources.scratch import materialize
 MIN_COSINE = 0.98
 TILE_ROWS = 4096
 
-_STRIP_ROWS = 256
+# Once a label has this many tiles, they grow instead, which shuffles less, up to so many
+# components.
+_FEW_TILES = 8
+_TILE_COMPONENTS = 1 << 21
+
+_STRIP_PAIRS = 1 << 20
 _COMPONENTS_AT_ONCE = 1 << 18
 # Covers the few single-precision roundings, of at most 6e-8 each, in evaluating the bound.
 _ROUNDING = 1e-5
@@ -57,8 +62,9 @@ def possible_pairs(
     # BLAS multiplies only floats, which hold these integer sums exactly.
     exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
     columns = right.codes.T.astype(exact)
-    for start in range(0, len(left.codes), _STRIP_ROWS):
-        codes, scales, errors = (part[start : start + _STRIP_ROWS] for part in left)
+    strip_rows = max(1, _STRIP_PAIRS // len(right.codes))
+    for start in range(0, len(left.codes), strip_rows):
+        codes, scales, errors = (part[start : start + strip_rows] for part in left)
         highest = codes.astype(exact) @ columns
         highest *= np.outer(scales, right.scales)
         highest += np.outer(1 + errors, 1 + right.errors) - 1
@@ -87,7 +93,9 @@ def near_duplicate_vectors(
     )
     distinct = materialize(distinct, "distinct-vectors")
     search, fields = partial(_link_tiles, min_cosine), "source binary, target binary, links long"
-    found = search_tiles(distinct.drop("first"), ["label", "dimensions"], tile_rows, search, fields)
+    grown = F.least(F.count("*") / _FEW_TILES, _TILE_COMPONENTS / F.col("dimensions"))
+    size = F.greatest(F.lit(tile_rows), grown)
+    found = search_tiles(distinct.drop("first"), ["label", "dimensions"], size, search, fields)
     found = materialize(found, "vector-links")
 
     nodes = with_leaders(distinct.select("node", "first", "copies"), found, "first")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.frames import shuffle_width
@@ -15,13 +15,14 @@ TileSearch = Callable[[pa.Table, pa.Table | None], pa.Table]
 
 
 def search_tiles(
-    rows: DataFrame, group: Sequence[str], tile_rows: int, search: TileSearch, fields: str
+    rows: DataFrame, group: Sequence[str], tile_rows: int | Column, search: TileSearch, fields: str
 ) -> DataFrame:
     """What ``search`` finds in every tile, and every pair of tiles, of the same group.
 
     Each group is dealt by its distinct ``node`` values into tiles of about ``tile_rows`` rows, so
     any two of its rows meet in exactly one call. A group that fits a tile is shuffled once; a
     larger one is spread over many tasks, at the price of one copy of its rows per tile.
+    ``tile_rows`` may be an aggregate of the group.
     """
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     tiles = F.coalesce("tiles", F.lit(1))
