@@ -39,16 +39,15 @@ _LATTICE_CHARS = 256
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 _INVISIBLE = re.compile(r"[\xad​-‏⁠﻿]")
-# Three or more single characters, each after a space. Punctuation may cling to the first and last.
-_SPACED_OUT = re.compile(
-    rf" (?=\S\S? \S )[^\w\s]?[\w{_SIGNS}](?: [\w{_SIGNS}]){{2,}}[^\w\s]*(?!\S)"
-)
-_LATIN_LETTER = re.compile("[a-z]")
-_AMBIGUOUS = re.compile(rf"[{_SIGNS}]|(\w)\1|[^\W_][\W_]+[^\W_]")
+# Three or more single characters with spaces between. Punctuation may cling to the first and last.
+_SPACED_OUT = rf"(?=\S\S? \S )[^\w\s]?[\w{_SIGNS}](?: [\w{_SIGNS}]){{2,}}[^\w\s]*(?!\S)"
+# A token with a repeat, or with anything but Latin letters and a final stop or comma. The lattice of
+# any other token has just one path, and needs no search.
+_AMBIGUOUS = r"[^ ]*?(?:([^ ])\1|[^a-zß-öø-ÿ., ]|[.,][^ ])[^ ]*"
+_SUSPECT = re.compile(f" (?:{_SPACED_OUT}|{_AMBIGUOUS})")
 _DOUBTFUL = re.compile(rf"[\W_{_SIGNS}]|(?<=(\w))\1|(?<=(\w)[\W_])\2")
+_LATIN_LETTER = re.compile("[a-z]")
 _WORD_SPAN = re.compile(r"[^\W_].*[^\W_]")
-# Stands for the spaces inside a spaced-out word while the text is split at the others.
-_HELD_SPACE = "\N{ZERO WIDTH SPACE}"
 
 
 class Arc(NamedTuple):
@@ -64,13 +63,13 @@ class Deobfuscator:
     def __init__(self, model: CharModel):
         self._symbols, self._costs = model.symbols, array("f", model.costs.tobytes())
         self._literal = Memo(lambda character: [Arc(character, 0.0)])
-        self._restored = Memo(self._restore_token)
+        self._restored = Memo(self._restore_span)
 
     def restore(self, text: str) -> str:
         """The likeliest original of a whole text, in lower case and with single spaces."""
         text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).lower()
-        text = _SPACED_OUT.sub(_hold_together, f" {' '.join(text.split())}")
-        return " ".join(map(self._restored.__getitem__, text.split()))
+        spaced = " ".join(["", *text.split()])
+        return _SUSPECT.sub(lambda suspect: self._restored[suspect[0]], spaced)[1:]
 
     def lattice(self, written: str) -> list[list[Arc]]:
         """The readings of each character."""
@@ -102,13 +101,12 @@ class Deobfuscator:
             for state, (cost, text) in paths.items()
         )
 
-    def _restore_token(self, token: str) -> str:
-        """A lattice with one path needs no search, and a token without a-z is no disguised word."""
-        token = token.replace(_HELD_SPACE, " ")
-        if not (_AMBIGUOUS.search(token) and _LATIN_LETTER.search(token)):
-            return token
-        parts = [token[at : at + _LATTICE_CHARS] for at in range(0, len(token), _LATTICE_CHARS)]
-        return "".join(self.best_path(self.lattice(part))[1] for part in parts)
+    def _restore_span(self, span: str) -> str:
+        """Decode what follows the span's leading space. Without a-z, it is no disguised word."""
+        if not _LATIN_LETTER.search(span):
+            return span
+        parts = [span[at : at + _LATTICE_CHARS] for at in range(1, len(span), _LATTICE_CHARS)]
+        return " " + "".join([self.best_path(self.lattice(part))[1] for part in parts])
 
 
 def _arcs(written: str, place: int, is_inside: bool) -> Iterator[Arc]:
@@ -130,7 +128,3 @@ def _arcs(written: str, place: int, is_inside: bool) -> Iterator[Arc]:
         yield Arc("", SPACING_COST)
     elif is_inside:
         yield Arc("", STRETCHING_COST if is_repeat else SEPARATOR_COST)
-
-
-def _hold_together(spaced_out: re.Match) -> str:
-    return f" {spaced_out[0][1:].replace(' ', _HELD_SPACE)}"
