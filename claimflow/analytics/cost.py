@@ -117,7 +117,7 @@ def daily_trend(claims: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.sequence("claim_date", "through")))
         .select(F.col("col").alias("claim_date"), *figures)
     )
-    trend = days.select(
+    return days.select(
         "claim_date",
         "claims",
         "total_paid",
@@ -126,13 +126,12 @@ def daily_trend(claims: DataFrame) -> DataFrame:
         F.sum("members").over(calendar).alias("active_members_28d"),
         total("total_paid", over=Window.partitionBy(F.year(day)).orderBy(day)).alias("paid_ytd"),
     )
-    return trend
 
 
 def diagnosis_growth(claims: DataFrame) -> DataFrame:
     """Monthly payments per diagnosis, against the month before and the same month a year before."""
     months = Window.partitionBy("diagnosis").orderBy(month_number("claim_month"))
-    growth = (
+    return (
         claims.where("claim_ts IS NOT NULL")
         .groupBy("diagnosis", month_start("claim_ts").alias("claim_month"))
         .agg(claim_count(), total_paid())
@@ -149,7 +148,6 @@ def diagnosis_growth(claims: DataFrame) -> DataFrame:
             }
         )
     )
-    return growth
 
 
 def top_diagnoses(claims: DataFrame, members: DataFrame, per_state: int = 5) -> DataFrame:

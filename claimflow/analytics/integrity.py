@@ -84,9 +84,8 @@ def overpayments(claims: DataFrame) -> DataFrame:
     """
     columns = claims.select("claim_id", *SERVICE, "claim_ts", "amount", "paid_amt", "status")
     stored = materialize(columns, "claims")
-    repeats = double_billings(stored.where(has_status(PAID))).select(
-        "claim_id", "previous_claim_id"
-    )
+    paid = stored.where(has_status(PAID))
+    repeats = double_billings(paid).select("claim_id", "previous_claim_id")
     reason = (
         F.when(has_status(*REFUSED), "PAID_THOUGH_REFUSED")
         .when(F.col("previous_claim_id").isNotNull(), "PAID_TWICE")

@@ -94,8 +94,7 @@ def restatement(loads: DataFrame, reported_on: date) -> DataFrame:
     added_up = [
         add_up[value](condition).alias(name) for name, (value, condition) in figures.items()
     ]
-    months = sides.where("is_current OR reported").groupBy("claim_month").agg(*added_up)
-    return months
+    return sides.where("is_current OR reported").groupBy("claim_month").agg(*added_up)
 
 
 def payment_triangle(claims: DataFrame, valued_on: date) -> DataFrame:
@@ -120,7 +119,7 @@ def payment_triangle(claims: DataFrame, valued_on: date) -> DataFrame:
         .withColumns({name: or_zero(cell[name]) for name in ("claims", "paid")})
         .drop("cells")
     )
-    so_far = F.sum("paid").over(Window.partitionBy("claim_month").orderBy("lag_months"))
+    so_far = total("paid", over=Window.partitionBy("claim_month").orderBy("lag_months"))
     return triangle.withColumn("cumulative_paid", so_far)
 
 

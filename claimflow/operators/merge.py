@@ -37,7 +37,8 @@ def merge(
     # Spark broadcasts the keys if their size allows; otherwise both joins share one shuffle. The
     # hint keeps it from broadcasting the stored side on the strength of its compressed size.
     rival = F.struct(*dict.fromkeys([*order, *keep])).alias("_rival")
-    rivals = table.located().select(key, rival, *PLACE).join(batch.select(key), key, "semi")
+    keys = batch.select(key).distinct()
+    rivals = table.located().select(key, rival, *PLACE).join(keys, key, "semi")
     outranks = F.struct(*order) > F.struct(*[f"_rival.{name}" for name in order])
     winners = (
         incoming.join(rivals.hint("merge"), key, "left")

@@ -40,7 +40,7 @@ class Patch:
     @classmethod
     def of_keys(cls, table: Table, keys: DataFrame, stored: DataFrame) -> "Patch":
         """Those of some ``Table.located`` rows that equal a row of ``keys`` in all its columns."""
-        places = lookup(stored, keys, keys.columns, "semi").select(*PLACE)
+        places = lookup(stored, keys.distinct(), keys.columns, "semi").select(*PLACE)
         return cls(table, materialize(places, "places"))
 
     def rows(self) -> DataFrame:
@@ -81,8 +81,8 @@ class Patch:
 
     def _wave(self, file_names: Sequence[str], how: str) -> DataFrame:
         """The rows of these files that are in the patch (``semi``), or that aren't (``anti``)."""
-        names = ", ".join(map(repr, ["", *file_names]))
-        places = self._places.where(f"{FILE} IN ({names})").select(_place().alias("_patched"))
+        in_wave = F.col(FILE).between(min(file_names, default=""), max(file_names, default=""))
+        places = self._places.where(in_wave).select(_place().alias("_patched"))
         stored = self._table.located_in(file_names)
         return stored.join(F.broadcast(places), _place() == F.col("_patched"), how)
 

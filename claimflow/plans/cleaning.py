@@ -56,9 +56,7 @@ def no_clean_rows(spark: SparkSession, name: str) -> DataFrame:
     """A dataset without rows, with the columns that its clean folder would have."""
     dataset = DATASETS[name]
     rows = dataset.clean(small_frame(spark, [], DATASET_FIELDS[name]), datetime.min)
-    return columns_first(
-        rows, [column for column in rows.columns if column not in dataset.partition_by]
-    )
+    return columns_first(rows, rows.drop(*dataset.partition_by).columns)
 
 
 def clean_dataset(
@@ -103,9 +101,8 @@ def clean_raw_zone(
 
     The clean zone then mirrors the raw zone, so here a folder without files is an empty dataset.
     """
-    return clean_delivery(
-        spark, partial(raw_zone.read_dataset, spark, raw_dir), clean_dir, run_time
-    )
+    delivery = partial(raw_zone.read_dataset, spark, raw_dir)
+    return clean_delivery(spark, delivery, clean_dir, run_time)
 
 
 def partition_summary(spark: SparkSession, clean_dir: str, names: Sequence[str]) -> DataFrame:

@@ -139,7 +139,7 @@ def _changed_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     the first can ever count, and the others are forgotten.
     """
     state, decisions = F.struct("first_pending", "decisions"), F.col("decisions")
-    known = stored.join(arrived.select("claim_id"), "claim_id", "semi")
+    known = stored.join(arrived.select("claim_id").distinct(), "claim_id", "semi")
     old = F.when(F.isnotnull(FILE), F.struct(*PLACE, state.alias("state")))
     can_count = F.filter(decisions, lambda time: time <= F.coalesce("decided_ts", time))
     return (
