@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.dates import moment
 from claimflow.functions.money import total
 from claimflow.operators.frames import labelled, small_frame, union_all
+from claimflow.plans.build import LAYERS
 from claimflow.plans.daily import run_daily, run_id
 from claimflow.plans.journal import BUILT, NOT_DELIVERED, Journal, Outcome
 from claimflow.schemas import DATASET_FIELDS
@@ -43,9 +44,13 @@ def run_scheduled(
 
     The choice is stored in ``taken_files`` first, so a resumed run cleans the same files, and a
     finished one changes nothing. A file that lands again under its old name is taken again. The
-    clean zone is the warehouse's ``clean_zone`` folder. Run times must increase from run to run.
+    clean zone is the warehouse's ``clean_zone`` folder. Run times must increase from run to run. If
+    the last run stopped before it had stored its files' rows, that run is resumed first.
     """
     taken = warehouse.table("taken_files")
+    last_run = _last_run(taken) or run_time
+    if last_run < run_time and not Journal(warehouse, run_id(last_run)).finished(*LAYERS[0]):
+        run_scheduled(warehouse, raw_dir, last_run, severity, archive)
     Journal(warehouse, run_id(run_time)).run({"take": partial(_take, taken, raw_dir, run_time)})
     chosen = taken.read().where(F.col("run_ts") == moment(run_time)).collect()
 
@@ -84,9 +89,13 @@ def run_report(warehouse: Warehouse, run_time: datetime, outcomes: dict[str, Out
     return small_frame(warehouse.spark, rows, layout)
 
 
+def _last_run(taken: Table) -> datetime | None:
+    noted = taken.version().notes.get("last_run")
+    return datetime.fromisoformat(noted) if noted else None
+
+
 def _take(taken: Table, raw_dir: str, run_time: datetime) -> Outcome:
-    last_run = taken.version().notes.get("last_run")
-    if last_run and run_time < datetime.fromisoformat(last_run):
+    if (last_run := _last_run(taken)) and run_time < last_run:
         raise ValueError(f"a later run, of {last_run}, has taken its files already")
     listings = {name: raw_zone.list_uploads(taken.spark, raw_dir, name) for name in DATASET_FIELDS}
     landed = labelled("dataset", listings).where(F.col("landed_ts") <= moment(run_time))

@@ -2,12 +2,14 @@
 
 import os
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 
 from claimflow.definitions import definition
 from claimflow.models import fact, marts
 from claimflow.plans.archive import archive_loads
+from claimflow.plans.daily import run_daily
 from claimflow.plans.journal import StepError
 from claimflow.plans.queries import scheduled_daily_runs
 from claimflow.plans.rollback import roll_back
@@ -101,6 +103,16 @@ def test_a_scheduled_run_takes_each_landing_of_a_file_once(site, tmp_path):
         run_scheduled(site.warehouse, str(site.raw), MONDAY + timedelta(hours=1))
 
 
+def test_the_files_of_a_run_that_stopped_are_not_lost_to_the_next(site, monkeypatch):
+    for path in site.raw.glob("*/*.csv"):
+        land(path, MONDAY)
+    with monkeypatch.context() as patch:
+        patch.setattr("claimflow.plans.scheduled.run_daily", partial(run_daily, stop_after="clean"))
+        run_scheduled(site.warehouse, str(site.raw), MONDAY)
+    run_scheduled(site.warehouse, str(site.raw), TUESDAY)
+    assert values(site.warehouse.read("fct_claims"), "ingestion_ts") == [MONDAY, MONDAY]
+
+
 def test_a_rollback_restores_deletes_keeps_and_bars_the_bad_loads(site, tmp_path):
     rows = [
         claim("restored", "2025-03-09 23:59:59", paid_amt=None),
