@@ -19,10 +19,15 @@ def write_dataset(rows: DataFrame, folder: str, partition_by: Sequence[str]) ->
     so the rows are computed once, and the earlier dataset survives if computing them fails.
     """
     spark, zone = rows.sparkSession, posixpath.dirname(folder.rstrip("/")) or "."
-    draft = f"{files.make_temporary_folder(spark, zone, '_draft')}/rows"
+    drafts = files.make_temporary_folder(spark, zone, "_draft")
+    draft = f"{drafts}/rows"
     count = write_observed(rows, draft)["count"]
     _overwrite(read_back(rows, draft), folder, partition_by)
-    files.rename(spark, draft, f"{folder}/{LATEST}")
+    if files.renames_in_place(spark, folder):
+        files.rename(spark, draft, f"{folder}/{LATEST}")
+    else:
+        read_back(rows, draft).write.parquet(f"{folder}/{LATEST}")
+    files.remove_temporary_folder(spark, drafts)
     return count
 
 

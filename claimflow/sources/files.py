@@ -43,6 +43,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def renames_in_place(spark: SparkSession, path: str) -> bool:
+    """Whether a rename there moves no data. On an object store, it copies every file."""
+    return _locate(spark, path)[0].getUri().getScheme() in ("file", "hdfs", "viewfs")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

@@ -50,6 +50,15 @@ def test_a_dataset_survives_a_cleaning_that_fails_on_a_record(site):
     assert values(site.spark.read.parquet(f"{site.clean}/claims"), "month") == [2, 3]
 
 
+def test_on_an_object_store_the_executors_write_the_copy(site, monkeypatch):
+    monkeypatch.setattr("claimflow.sources.files.renames_in_place", lambda *_: False)
+    monkeypatch.delattr("claimflow.sources.files.rename")
+    raw = raw_zone.read_dataset(site.spark, str(site.raw), "members")
+    cleaning.clean_dataset("members", raw, site.clean, MONDAY)
+    assert values(site.spark.read.parquet(f"{site.clean}/members/_latest"), "member_id") == [1]
+    assert os.listdir(site.clean) == ["members"]
+
+
 def test_the_file_that_arrived_last_has_the_final_word(site):
     older = site.deliver("claims", claim_line(1, amount="900"), name="older.csv")
     landed = datetime(2020, 1, 1, tzinfo=UTC).timestamp()
