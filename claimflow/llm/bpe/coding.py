@@ -15,7 +15,7 @@ _compile = lru_cache(maxsize=1)(Tokenizer)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
-    """Compile a ``tokenizer.json``: a local file, or one that Spark can read if it has a scheme."""
+    """Compile a tokenizer file: a local one, or any that Spark can read if it has a scheme."""
     if "://" in path:
         return _compile(spark.read.text(path, wholetext=True).first().value)
     with open(path, encoding="utf-8") as file:

@@ -1,6 +1,5 @@
 """A byte-level tokenizer file, compiled for encoding and decoding batches."""
 
-import json
 import re
 import struct
 from itertools import pairwise
@@ -8,38 +7,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from claimflow.llm.bpe.automaton import Merge, TokenAutomaton
+from claimflow.llm.bpe.automaton import TokenAutomaton
 from claimflow.llm.bpe.presplit import character_classes, presplit
+from claimflow.llm.bpe.vocabulary import parse_vocabulary
 from claimflow.llm.kernels import Memo
 from claimflow.llm.words import cut, flatten
 
-# The largest vocabulary accepted, which bounds what is broadcast.
-MAX_TOKENS = 500_000
-
-# The bytes that a vocabulary writes as themselves. The others, in order, are U+0100 and up.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 class Tokenizer:
-    """The tokenizer of a ``tokenizer.json``. Options that would change its ids are refused.
+    """The tokenizer that a ``tokenizer.json`` or a ``.tiktoken`` file defines.
 
     Truncation, padding and the post-processor's special tokens are never applied.
     """
 
     def __init__(self, definition: str):
-        settings = json.loads(definition)
-        _check_supported(settings)
-        vocabulary = settings["model"]["vocab"]
-        added = {token["content"]: token["id"] for token in settings.get("added_tokens", [])}
-        size = max([*vocabulary.values(), *added.values()]) + 1
-        if size > MAX_TOKENS:
-            raise ValueError(f"the vocabulary has {size} ids; at most {MAX_TOKENS} are supported")
-
-        merges = []
-        for merge in settings["model"]["merges"]:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            merges.append(Merge(vocabulary[left], vocabulary[right], vocabulary[left + right]))
-        labels = _byte_labels(vocabulary, size)
+        labels, merges, added = parse_vocabulary(definition)
         self.automaton = TokenAutomaton(labels, merges)
 
         self._added = {content.encode(): token for content, token in added.items()}
@@ -88,34 +70,3 @@ def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if (offsets % 4).any():
         raise ValueError("packed token ids must be a whole number of 32-bit integers")
     return data.view("<u4"), offsets // 4
-
-
-def _byte_labels(vocabulary: dict[str, int], size: int) -> list[bytes]:
-    shifted = sorted(set(range(256)) - set(_PRINTABLE))
-    byte_of = {chr(byte): byte for byte in _PRINTABLE}
-    byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(shifted)}
-    labels = [b""] * size
-    for spelling, token in vocabulary.items():
-        is_bytes = byte_of.keys() >= set(spelling)
-        labels[token] = bytes(map(byte_of.get, spelling)) if is_bytes else spelling.encode()
-    return labels
-
-
-def _check_supported(settings: dict) -> None:
-    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    used = {
-        "a model other than BPE": model.get("type", "BPE") != "BPE",
-        "a normalizer": settings.get("normalizer"),
-        "a pre-tokenizer other than ByteLevel with its own pattern": (
-            splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True)
-        ),
-        "add_prefix_space": splitter.get("add_prefix_space"),
-        **{option: model.get(option) for option in model_options},
-        **{
-            option: any(token.get(option) for token in settings.get("added_tokens", []))
-            for option in ("single_word", "lstrip", "rstrip")
-        },
-    }
-    if unsupported := [feature for feature, is_used in used.items() if is_used]:
-        raise ValueError(f"unsupported in a tokenizer file: {', '.join(unsupported)}")

@@ -7,11 +7,13 @@ import os
 import random
 import struct
 import sys
+from base64 import b64decode
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +25,7 @@ from claimflow.llm.queries import TOKENIZER_FILE, token_round_trip
 from claimflow.operators.frames import small_frame
 from tests.llm.samples import DOCUMENTS, documents, tuples, with_clashing_columns
 
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FRAGMENTS = [
     *["'", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S", "l", "e", "a", "the", "7", "42", "."],
     *[" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "　", "\0", "é", "́", "漢"],
@@ -136,6 +139,17 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     assert [row.decoded for row in decode(rows, tokenizer).collect()] == [*expected, "", ""]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_ranked_tokens_get_the_ids_of_their_library(spark, path, sample_dir, name):
+    lines = map(bytes.split, path.with_name(name).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    texts += ["Привет, мир! 你好世界 مرحبا नमस्ते", "".join(FRAGMENTS), "a" * 99 + "-" * 99]
+    tokenizer = load_tokenizer(spark, str(path.with_name(name)))
+    assert own_ids(tokenizer, texts) == list(map(library.encode_ordinary, texts))
+
+
 def test_options_that_would_change_the_ids_are_refused(path):
     settings = {**json.loads(path.read_text("utf-8")), "normalizer": {"type": "NFC"}}
     with pytest.raises(ValueError, match="normalizer"):
