@@ -106,7 +106,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     members = materialize(hashed.selectExpr("member", "fingerprint AS node"), "fingerprints")
     distinct = members.groupBy("node").agg(F.min("member").alias("first"))
     distinct, seen = materialize_observed(distinct, "distinct-fingerprints")
-    links = connecting_links(distinct, seen["count"], max_distance, tile_rows)
+    # Stored links keep the search and the contraction apart, so a task needs one Python worker.
+    links = materialize(connecting_links(distinct, seen["count"], max_distance, tile_rows), "links")
     return lookup(members, with_leaders(distinct, links, "first").drop("first"), ["node"], "inner")
 
 
