@@ -16,14 +16,21 @@ from tests.site import Site
 def spark(tmp_path_factory):
     """A local session that, like a cluster, retries a failed task.
 
-    The tests' data is tiny, so the JVM is told not to optimise at length.
+    The tests' data is tiny, so the JVM is told not to optimise at length, and Spark to spend little
+    on describing and remembering its thousands of jobs.
     """
     settings = {
         "spark.master": "local[*,2]",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+        ),
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,16 +50,23 @@ def strained_spark(spark):
     return session
 
 
+def data_folder(name: str) -> str:
+    """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with about 18,000 claim rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """A data folder with ten times as many, where the accuracy of a forecast can be measured."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
