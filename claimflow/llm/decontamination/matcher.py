@@ -58,7 +58,7 @@ class ItemMatcher:
         order = np.lexsort((-ranges.pattern, ranges.length, items))
         for own in np.split(order, np.flatnonzero(np.diff(items[order])) + 1):
             if len(own):
-                yield Ranges(*[column[own] for column in ranges])
+                yield ranges.where(own)
 
 
 def _outermost_matches(index: SuffixArray, ranges: Ranges) -> tuple[np.ndarray, ...]:

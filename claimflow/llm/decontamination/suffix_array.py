@@ -7,6 +7,9 @@ import numpy as np
 # In a text, this stands for a break that no match can cross. Words are numbered from 1.
 BREAK = 0
 
+_FIRST_STRIDE = 16
+_WORDS_AT_ONCE = 1 << 18
+
 
 class Ranges(NamedTuple):
     """Suffixes ``low`` to ``high - 1`` share exactly ``length`` words with a pattern."""
@@ -16,6 +19,14 @@ class Ranges(NamedTuple):
     high: np.ndarray
     length: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "Ranges":
+        """The ranges that a mask or an array of positions chooses."""
+        return Ranges(*[column[chosen] for column in self])
+
+    def occupied(self) -> "Ranges":
+        """The ranges that have a suffix."""
+        return self.where(self.low < self.high)
+
 
 class SuffixArray:
     """The positions of a text's words, ordered by what follows them up to the next break."""
@@ -23,41 +34,73 @@ class SuffixArray:
     def __init__(self, text: np.ndarray):
         self.text = np.append(text, BREAK)
         self.positions = _sort_suffixes(self.text)
+        # The word before each suffix, and where each run of equal ones begins.
+        self._before = self.text[self.positions - 1]
+        self._runs = np.flatnonzero(np.diff(self._before, prepend=-1, append=-1))
 
     def search(self, words: np.ndarray, starts: np.ndarray, least: np.ndarray) -> Ranges:
-        """All matches of the patterns that run from ``starts`` to the next break in ``words``.
+        """The matches of the patterns that run from ``starts`` to the next break in ``words``.
 
         Every pattern narrows its range of suffixes by binary search, a word at a time. The suffixes
         that drop out have reached their longest match, which is reported if it has at least the
         pattern's ``least`` words.
+
+        A match that extends to the left may be left out, as the pattern before reports more of it.
+        So a long quotation is followed once, and not once from each of its words.
         """
-        pattern = np.arange(len(starts))
-        low, high = np.zeros_like(pattern), np.full_like(pattern, len(self.positions))
-        found, depth = [np.empty((4, 0), np.int64)], 0
-        while len(pattern):
-            wanted = words[starts[pattern] + depth]
-            new_low = self._first_at_least(wanted, depth, low, high)
-            new_high = self._first_at_least(wanted + (wanted != BREAK), depth, new_low, high)
-            for first, end in ((low, new_low), (new_high, high)):
-                columns = np.stack([pattern, first, end, np.full_like(pattern, depth)])
-                found.append(columns[:, (first < end) & (depth >= least[pattern])])
-            goes_on = new_low < new_high
-            pattern, low, high = pattern[goes_on], new_low[goes_on], new_high[goes_on]
-            depth += 1
+        none = np.zeros(len(starts), np.int64)
+        live = Ranges(np.arange(len(starts)), none, none + len(self.positions), none)
+        found = [np.empty((4, 0), np.int64)]
+        while len(live.pattern):
+            wanted = words[starts[live.pattern] + live.length]
+            low = self._first_at_least(wanted, live)
+            high = self._first_at_least(wanted + (wanted != BREAK), live._replace(low=low))
+            is_long = live.length >= least[live.pattern]
+            for ended in (live._replace(high=low), live._replace(low=high)):
+                found.append(np.stack(ended.where(is_long).occupied()))
+
+            live = Ranges(live.pattern, low, high, live.length + 1).occupied()
+            live = self._trimmed(live, words[starts[live.pattern] - 1])
+            is_long = live.length >= least[live.pattern]
+            live.length[is_long] = self._shared_length(words, starts, live.where(is_long))
         return Ranges(*np.hstack(found))
 
-    def _first_at_least(
-        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        """In each range, the first suffix whose word at this depth is not below the wanted one."""
-        low, high = low.copy(), high.copy()
+    def _first_at_least(self, wanted: np.ndarray, ranges: Ranges) -> np.ndarray:
+        """In each range, the first suffix whose next word is not below the wanted one."""
+        low, high = ranges.low.copy(), ranges.high.copy()
         while len(unsettled := np.flatnonzero(low < high)):
             middle = (low[unsettled] + high[unsettled]) // 2
-            is_below = self.text[self.positions[middle] + depth] < wanted[unsettled]
+            following = self.text[self.positions[middle] + ranges.length[unsettled]]
+            is_below = following < wanted[unsettled]
             low[unsettled[is_below]] = middle[is_below] + 1
             high[unsettled[~is_below]] = middle[~is_below]
         return low
 
+    def _trimmed(self, ranges: Ranges, before: np.ndarray) -> Ranges:
+        """The ranges less the suffixes, at either end, that follow the word ``before``."""
+        first, last = ranges.low, ranges.high - 1
+        extends = (before != BREAK) & (self._before[np.stack([first, last])] == before)
+        low, high = ranges.low.copy(), ranges.high.copy()
+        low[extends[0]] = self._runs[np.searchsorted(self._runs, first[extends[0]], "right")]
+        high[extends[1]] = self._runs[np.searchsorted(self._runs, last[extends[1]], "right") - 1]
+        return ranges._replace(low=low, high=high).occupied()
+
+    def _shared_length(self, words: np.ndarray, starts: np.ndarray, ranges: Ranges) -> np.ndarray:
+        """How far each pattern agrees with its range's first and last suffix, and so with all."""
+        length, stride = ranges.length.copy(), _FIRST_STRIDE
+        outer = self.positions[np.stack([ranges.low, ranges.high - 1])]
+        agreeing = np.arange(len(length))
+        while len(agreeing):
+            stride = max(min(stride, _WORDS_AT_ONCE // len(agreeing)), 1)
+            ahead = length[agreeing, None] + np.arange(stride)
+            wanted = words.take(starts[ranges.pattern[agreeing], None] + ahead, mode="clip")
+            first, last = self.text.take(outer[:, agreeing, None] + ahead, mode="clip")
+            differs = (wanted != first) | (wanted != last) | (wanted == BREAK)
+            stops = differs.any(axis=1)
+            length[agreeing] += np.where(stops, differs.argmax(axis=1), stride)
+            agreeing, stride = agreeing[~stops], 2 * stride
+        return length
+
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """Prefix doubling (Larsson and Sadakane, 2007): each pass sorts only the suffixes still tied.

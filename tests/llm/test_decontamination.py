@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tests.llm.samples import DOCUMENTS, documents, prose, tuples, with_clashing
 ITEMS = {"item_id": "bigint", "text": "string"}
 
 repetitive = st.lists(st.lists(st.sampled_from("aaabbc"), max_size=14).map(" ".join), max_size=5)
+two_words = st.text("ab", min_size=1, max_size=60)
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -74,6 +76,31 @@ def test_a_repetitive_item_in_a_long_repetitive_text():
     assert len(matches) == 100_000 - 299 and {length for _, length, *_ in matches} == {300}
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=two_words, item=two_words, window=st.integers(1, 6))
+def test_matches_are_the_outermost_of_all_shared_runs(text, item, window):
+    expected, reached = [], 0
+    for start in range(len(text)):
+        lengths = [len(commonprefix([text[start:], item[at:]])) for at in range(len(item))]
+        longest = max(lengths)
+        if longest >= min(window, len(item)) and start + longest > reached:
+            expected.append((start, longest, lengths.index(longest), 1))
+            reached = start + longest
+    _, (matches,) = ItemMatcher([1], [" ".join(item)], window)(pa.array([" ".join(text)]))
+    assert matches == expected
+
+
+def test_a_very_long_item_is_followed_to_the_end_of_each_quotation():
+    item = prose(random.Random(2), 200_000)
+    texts = [item, ["then", *item[50_000:]], [*item[:70_000], "changed", *item[70_001:]]]
+    _, found = ItemMatcher([1], [" ".join(item)], 10)(pa.array(map(" ".join, texts)))
+    assert found == [
+        [(0, 200_000, 0, 1)],
+        [(1, 150_000, 50_000, 1)],
+        [(0, 70_000, 0, 1), (70_001, 129_999, 70_001, 1)],
+    ]
+
+
 def test_blocks_and_shards_do_not_change_the_result(strained_spark):
     chance = random.Random(1)
     items = [prose(chance, length) for length in (3, 10, 25, 40)]
