@@ -1,7 +1,6 @@
 """Edges between URLs that lead to the same content, each with a ``source`` and a ``target``."""
 
 import re
-from html import unescape
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -9,15 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.kernels import append_columns, whole_text
+from claimflow.llm.markup import StartTag, tokens
 from claimflow.llm.warc.headers import header
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
-# Comments and scripts are matched too, so that the tags inside them are passed over.
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(link|meta|base|body)\b([^<>]*)", re.I | re.S
-)
-_ATTRIBUTE = re.compile(r"""(?<![\w-])([\w-]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S+))""")
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.I)
 
 
@@ -48,12 +43,9 @@ def _locations(moves: pa.Array) -> list:
 
 def _declared_targets(url: str, html: str) -> list[str]:
     base, references = None, []
-    for found in _TAG.finditer(html):
-        tag = (found[1] or "").lower()
+    for tag, given in (token for token in tokens(html) if isinstance(token, StartTag)):
         if tag == "body":
             break
-        pairs = reversed(_ATTRIBUTE.findall(found[2] or ""))
-        given = {name.lower(): unescape("".join(values)) for name, *values in pairs}
         if tag == "base":
             base = base or _resolve(url, given.get("href", ""))
         elif tag == "link" and "canonical" in given.get("rel", "").lower().split():

@@ -7,10 +7,11 @@ and a gap wherever a box of blocks begins or ends.
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 from zlib import crc32
 
+from claimflow.llm.markup import EndTag, StartTag, tokens
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -88,16 +89,11 @@ def strip_markup(html: str) -> list[Line]:
 
     Character references are decoded and white space is collapsed. Markup may be broken in any way.
     """
-    stripper = _Stripper()
-    # Browsers read a marked section as a comment; some versions of the parser fail on it.
-    stripper.feed(html.replace("<![", "<! ["))
-    stripper.close()
-    return stripper.lines
+    return _Stripper().read(html)
 
 
-class _Stripper(HTMLParser):
+class _Stripper:
     def __init__(self):
-        super().__init__()
         self.lines: list[Line] = []
         self._open = [_Element("")]
         self._open_blocks = self._open[:]
@@ -108,17 +104,27 @@ class _Stripper(HTMLParser):
         self._follows_gap = False
         self._last_was_bare = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> list[Line]:
+        for token in tokens(html):
+            if isinstance(token, StartTag):
+                self._start_tag(*token)
+            elif isinstance(token, EndTag):
+                self._end_tag(token.name)
+            else:
+                self._add_text(token)
+        self._end_line()
+        return self.lines
+
+    def _start_tag(self, tag: str, given: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_line()
         if tag in _VOID:
             return
         self._end_implied(tag)
-        given = dict(attrs)
         element = _describe(tag, given, self._open[-1])
         if tag in _BOXES:
             self._boxes += 1
-            looks = " ".join([tag, *_NAME_WORD.findall(given.get("class") or "")])
+            looks = " ".join([tag, *_NAME_WORD.findall(given.get("class", ""))])
             element.box = Box(self._boxes, crc32(looks.encode(), element.box.style))
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -131,7 +137,7 @@ class _Stripper(HTMLParser):
         if tag in ("article", "h1", "main"):
             self._admit_form()
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
         if tag in _BLOCKS or tag in _UNSEEN or tag in _CONTROLS or self._is_innermost(tag):
@@ -139,26 +145,22 @@ class _Stripper(HTMLParser):
             while self._open_tags[tag] > max(still_open, 0):
                 self._end_element()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         element = self._open[-1]
         if not (element.is_unseen or element.is_furniture or element.in_form):
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if element.in_link else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
     def _is_innermost(self, tag: str) -> bool:
         """Whether a formatting tag may end here: it can't end a box that was opened inside it."""
         return self._open[-1].tag == tag or self._open[-1].tag not in _BOXES
 
     def _end_implied(self, tag: str) -> None:
         if tag in _BLOCKS and self._open_blocks[-1].tag == "p":
-            self.handle_endtag("p")
+            self._end_tag("p")
         innermost = self._open_blocks if tag in _BLOCKS else self._open
         while innermost[-1].tag in _ENDS.get(tag, ()):
-            self.handle_endtag(innermost[-1].tag)
+            self._end_tag(innermost[-1].tag)
 
     def _end_element(self) -> None:
         if self._open[-1].tag in _BLOCKS:
@@ -191,8 +193,8 @@ class _Stripper(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _describe(tag: str, given: dict[str, str | None], parent: _Element) -> _Element:
-    style = (given.get("style") or "").replace(" ", "").lower()
+def _describe(tag: str, given: dict[str, str], parent: _Element) -> _Element:
+    style = given.get("style", "").replace(" ", "").lower()
     is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in style
     is_article = tag == "article" or given.get("itemprop") == "articleBody"
     is_main = tag == "main" or given.get("role") == "main"
@@ -208,14 +210,14 @@ def _describe(tag: str, given: dict[str, str | None], parent: _Element) -> _Elem
     )
 
 
-def _is_furniture(tag: str, given: dict[str, str | None], parent: _Element) -> bool:
+def _is_furniture(tag: str, given: dict[str, str], parent: _Element) -> bool:
     if tag in ("html", "body", "form"):
         return False
     # A header inside the main content holds its title.
     marks = _FURNITURE_WORDS if parent.in_main else _FURNITURE_WORDS | {"header"}
     if tag in _CONTROLS or (tag in _FURNITURE and (tag != "header" or tag in marks)):
         return True
-    for name in f"{given.get('class') or ''} {given.get('id') or ''}".split():
+    for name in f"{given.get('class', '')} {given.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         if words & marks and not words & _DESCRIBING_WORDS:
             return True

@@ -131,12 +131,14 @@ def test_pages_declare_aliases_only_in_their_head(spark):
         "<link rel=canonical href='http://[bad'><meta http-equiv=refresh content=30>",
         "<link rel=canonical><body><link rel=canonical href=/no>",
         None,
+        f"<link rel=canonical title='a > b' href='/&#{'0' * 5_000}99;'>",
     ]
     rows = [(f"http://site.example/{number}/a", html) for number, html in enumerate(heads)]
     pages = small_frame(spark, [*rows, (None, heads[0])], {"url": "string", "html": "string"})
     assert tuples(declared_aliases(pages)) == [
         ("http://site.example/0/a", "http://site.example/b?x=1&y=2"),
         ("http://site.example/1/a", "http://cdn.example/d/e"),
+        ("http://site.example/6/a", "http://site.example/c"),
     ]
 
 

@@ -110,6 +110,8 @@ def test_named_furniture_goes_however_long_it_is(furniture, box):
         ("<nav><a href=x>Never closed<main><p>Text after all of that", "Text after all of that"),
         ("<ul><li class=ad>Buy<li>Kept</ul>", "Kept"),
         ("<title>Tab</title><![if x]>No markup", "No markup"),
+        ("<p>Cut off in a link <a href='/next", "Cut off in a link"),
+        ("<p>Cut off in a comment <!-- <p>unseen", "Cut off in a comment"),
         (f"<nav>Menu</nav><ul>{LINKS}</ul>", ""),
     ],
 )
