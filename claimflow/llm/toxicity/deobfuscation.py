@@ -1,10 +1,11 @@
 """Restoring disguised words, as the likeliest input of a noisy channel.
 
-The channel may write a letter as a look-alike ("1d10t"), put separators between letters ("i d i o
-t", "i.d.i.o.t") and repeat a letter ("idiooot"). Each written character is so a column of a
-lattice, with one arc per reading. An arc costs what the channel charges for it and what the
-character model charges for the letter, and Viterbi's algorithm finds the cheapest path. The literal
-reading is always among the arcs, so plain words and numbers stay as they are.
+The channel may write a letter as a look-alike ("1d10t") or draw it with several signs ("idi()t"),
+put separators between letters ("i d i o t", "i. d. i. o. t") and repeat a letter ("idiooot"). Each
+written character is so a column of a lattice, with one arc per reading that begins there. An arc
+costs what the channel charges for it and what the character model charges for the letter, and
+Viterbi's algorithm finds the cheapest path. The literal reading is always among the arcs, so plain
+words and numbers stay as they are.
 """
 
 import re
@@ -25,6 +26,13 @@ LOOK_ALIKES = {
     **dict(zip("αβεικνορτυχ", "abeikvoptux", strict=True)),
 }
 
+# The letters that several signs together may draw.
+FIGURES = {
+    **{"/\\": "a", "/-\\": "a", "|3": "b", "|)": "d", "|=": "f", "|-|": "h", "|<": "k", "|_": "l"},
+    **{"|\\/|": "m", "/\\/\\": "m", "|\\|": "n", "()": "o", "[]": "o", "|2": "r", "|_|": "u"},
+    **{"(_)": "u", "\\/": "v", "\\/\\/": "w", "><": "x"},
+}
+
 # What the channel charges, in nats.
 LOOK_ALIKE_COST = 2.5
 DOUBLING_COST = 7.0
@@ -38,11 +46,15 @@ _CONTEXTS = (1 << SYMBOL_BITS * (ORDER - 1)) - 1
 _LATTICE_CHARS = 256
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
+_SINGLE = rf"[\w{_SIGNS}]"
 _INVISIBLE = re.compile(r"[\xad​-‏⁠﻿]")
-# Three or more single characters with spaces between. Punctuation may cling to the first and last.
-_SPACED_OUT = rf"(?=\S\S? \S )[^\w\s]?[\w{_SIGNS}](?: [\w{_SIGNS}]){{2,}}[^\w\s]*(?!\S)"
-# A token with a repeat, or with anything but Latin letters and a final stop or comma. The lattice of
-# any other token has just one path, and needs no search.
+# Three or more single characters with a space, and perhaps a mark, between each two. Punctuation
+# may cling to the first and last.
+_SPACED_OUT = rf"(?=\S\S? \S\S? )[^\w\s]?{_SINGLE}(?:(?: ?[-.~/])? {_SINGLE}){{2,}}[^\w\s]*(?!\S)"
+_WIDE_GAP = re.compile(r" ?[-.~/_*] ")
+_FIGURE_START = re.compile("|".join(re.escape(figure[0]) for figure in FIGURES))
+# A token with a repeat, or with anything but Latin letters and a final stop or comma. The lattice
+# of any other token has just one path, and needs no search.
 _AMBIGUOUS = r"[^ ]*?(?:([^ ])\1|[^a-zß-öø-ÿ., ]|[.,][^ ])[^ ]*"
 _SUSPECT = re.compile(f" (?:{_SPACED_OUT}|{_AMBIGUOUS})")
 _DOUBTFUL = re.compile(rf"[\W_{_SIGNS}]|(?<=(\w))\1|(?<=(\w)[\W_])\2")
@@ -51,10 +63,11 @@ _WORD_SPAN = re.compile(r"[^\W_].*[^\W_]")
 
 
 class Arc(NamedTuple):
-    """One reading of a written character, which may be empty, and what the channel charges."""
+    """One reading, perhaps empty, of ``width`` written characters, and what the channel charges."""
 
     reading: str
     cost: float
+    width: int = 1
 
 
 class Deobfuscator:
@@ -72,21 +85,23 @@ class Deobfuscator:
         return _SUSPECT.sub(lambda suspect: self._restored[suspect[0]], spaced)[1:]
 
     def lattice(self, written: str) -> list[list[Arc]]:
-        """The readings of each character."""
+        """The readings that begin at each character."""
         columns = [self._literal[character] for character in written]
         word = _WORD_SPAN.search(written)
         for place in (doubtful.start() for doubtful in _DOUBTFUL.finditer(written)):
             is_inside = word is not None and word.start() < place < word.end()
             columns[place] = list(_arcs(written, place, is_inside))
+        for place, arc in _wide_arcs(written):
+            columns[place] = [*columns[place], arc]
         return columns
 
     def best_path(self, lattice: list[list[Arc]]) -> tuple[float, str]:
         """The cost and text of the cheapest path. A state is the last three symbols read."""
-        paths = {BOUNDARY: (0.0, "")}
-        for arcs in lattice:
-            extended = {}
-            for state, (cost, text) in paths.items():
-                for reading, charge in arcs:
+        paths_to = [{BOUNDARY: (0.0, "")}, *[{} for _ in lattice]]
+        for place, arcs in enumerate(lattice):
+            for reading, charge, width in arcs:
+                extended = paths_to[place + width]
+                for state, (cost, text) in paths_to[place].items():
                     reached, total = state, cost + charge
                     if reading:
                         symbol = self._symbols[ord(reading)]
@@ -95,10 +110,9 @@ class Deobfuscator:
                         total += self._costs[gram]
                     if reached not in extended or total < extended[reached][0]:
                         extended[reached] = (total, text + reading)
-            paths = extended
         return min(
             (cost + self._costs[state << SYMBOL_BITS | BOUNDARY], text)
-            for state, (cost, text) in paths.items()
+            for state, (cost, text) in paths_to[-1].items()
         )
 
     def _restore_span(self, span: str) -> str:
@@ -114,8 +128,10 @@ def _arcs(written: str, place: int, is_inside: bool) -> Iterator[Arc]:
     character, before = written[place], written[place - 1 : place]
     breaks_word = not character.isalpha() and (is_inside or character.isalnum())
     yield Arc(character, BREAK_IN_WORD_COST if breaks_word else 0.0)
-    for letter in LOOK_ALIKES.get(character, ""):
-        yield Arc(letter, LOOK_ALIKE_COST)
+    # No word has a letter three times in a row, so the rest of a row of signs stands for none.
+    if not written.endswith(character * 2, 0, place):
+        for letter in LOOK_ALIKES.get(character, ""):
+            yield Arc(letter, LOOK_ALIKE_COST)
 
     # In a spaced-out word, a letter's neighbours are two places away.
     step = 2 if character.isalnum() and not before.isalnum() else 1
@@ -128,3 +144,13 @@ def _arcs(written: str, place: int, is_inside: bool) -> Iterator[Arc]:
         yield Arc("", SPACING_COST)
     elif is_inside:
         yield Arc("", STRETCHING_COST if is_repeat else SEPARATOR_COST)
+
+
+def _wide_arcs(written: str) -> Iterator[tuple[int, Arc]]:
+    """The readings of several characters at once, each with the place where it begins."""
+    for place in (sign.start() for sign in _FIGURE_START.finditer(written)):
+        for figure, letter in FIGURES.items():
+            if written.startswith(figure, place):
+                yield place, Arc(letter, LOOK_ALIKE_COST, len(figure))
+    for gap in _WIDE_GAP.finditer(written):
+        yield gap.start(), Arc("", SPACING_COST, len(gap[0]))

@@ -43,7 +43,11 @@ DISGUISES = {
     "fooooool": "fool",
     "f00l": "fool",
     "5 7 u u u p ! d": "stupid",
-    "id​iоt": "idiot",
+    "id\N{ZERO WIDTH SPACE}i\N{CYRILLIC SMALL LETTER O}t": "idiot",
+    "idi()t": "idiot",
+    "st|_|pi|)": "stupid",
+    "be i - d - i - 0 - t ha": "be idiot ha",
+    "f. o. o. l. ha": "fool. ha",
 }
 
 
@@ -105,7 +109,7 @@ def test_plain_text_stays_as_it_is(deobfuscator):
 
 
 @settings(deadline=None)
-@given(st.text("fol10$. ", min_size=1, max_size=6))
+@given(st.text("fol10$. ()|_", min_size=1, max_size=6))
 def test_viterbi_finds_the_cheapest_of_all_paths(deobfuscator, char_model, written):
     def total_cost(path) -> float:
         cost, context = sum(arc.cost for arc in path), 0
@@ -114,8 +118,13 @@ def test_viterbi_finds_the_cheapest_of_all_paths(deobfuscator, char_model, writt
             cost, context = cost + char_model.costs[gram], gram % SYMBOLS**3 * character.isalpha()
         return cost
 
+    def paths(columns: list) -> list[list]:
+        if not columns:
+            return [[]]
+        return [[arc, *rest] for arc in columns[0] for rest in paths(columns[arc.width :])]
+
     lattice = deobfuscator.lattice(written)
-    cheapest = min(map(total_cost, itertools.product(*lattice)))
+    cheapest = min(map(total_cost, paths(lattice)))
     assert deobfuscator.best_path(lattice)[0] == pytest.approx(cheapest, abs=1e-3)
 
 
