@@ -125,12 +125,19 @@ def _count_cues(texts: pa.Array) -> list:
 
 
 def _specific(counts: list[Row]) -> list[Cue]:
-    """The cues, less the stems that are only toxic where a longer cue already says so."""
+    """The cues, less the stems that are only toxic where a longer cue already says so.
+
+    Of stems that were seen in the very same words, only the longest stays. So "worthless" speaks
+    against "worthlessness", but not against "worthy".
+    """
     cues, explained = [], Counter()
+    stems = [row for row in counts if not row.cue.endswith(" ")]
+    superseded = {(stem.cue[:-1], stem.words) for stem in stems}
     for row in sorted(counts, key=lambda row: -len(row.cue)):
         clean_words = row.words - row.toxic_words
         own_surplus = row.toxic_words - clean_words - explained[row.cue]
-        if own_surplus > 0 or (own_surplus == 0 and len(row.cue) >= _LONG_STEM):
+        generalises = len(row.cue) >= _LONG_STEM and (row.cue, row.words) not in superseded
+        if own_surplus > 0 or (own_surplus == 0 and generalises):
             explained.update({row.cue[:end]: own_surplus for end in range(len(row.cue))})
             strength = math.log((row.toxic_words + 1) / (clean_words + 1))
             floor = row.toxic_texts / (row.toxic_texts + 2 * row.clean_texts + _DOUBT)

@@ -138,6 +138,11 @@ def test_disguised_and_inflected_insults_are_caught_anywhere_in_a_text(spark, mo
     assert [score >= THRESHOLD for _, score in scored] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_a_word_that_only_begins_like_an_insult_is_clean(spark, model):
+    scored = score_toxicity(documents(spark, ["dimwitless", "dimwick", "stupor"]), model)
+    assert [row.score >= THRESHOLD for row in scored.collect()] == [True, False, False]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (2, ""), (None, "fine"), (3, "idiot"), (3, "idiot")]
     docs = with_clashing_columns(small_frame(spark, rows, DOCUMENTS), "Score", "cue")
