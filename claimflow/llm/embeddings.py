@@ -28,13 +28,14 @@ from claimflow.sources.scratch import materialize
 MIN_COSINE = 0.98
 TILE_ROWS = 4096
 
-# Once a label has this many tiles, they grow instead, which shuffles less, up to so many
-# components.
+# Beyond so many tiles, those of a label grow instead, up to so many components. That shuffles less.
 _FEW_TILES = 8
 _TILE_COMPONENTS = 1 << 21
 
 _STRIP_PAIRS = 1 << 20
 _COMPONENTS_AT_ONCE = 1 << 18
+# Where this share of a block's pairs may link, one matrix product is cheaper than picking them out.
+_CROWDED = 1 / 16
 # Covers the few single-precision roundings, of at most 6e-8 each, in evaluating the bound.
 _ROUNDING = 1e-5
 
@@ -47,6 +48,14 @@ class Quantised(NamedTuple):
     errors: np.ndarray
 
 
+class Candidates(NamedTuple):
+    """Some ``rows`` and ``partners``, and a matrix that says which of their pairs may link."""
+
+    rows: np.ndarray
+    partners: np.ndarray
+    is_possible: np.ndarray
+
+
 def quantise(units: np.ndarray) -> Quantised:
     """Round each unit vector on its own scale, on which its largest component is 127."""
     scales = np.abs(units).max(axis=1) / 127
@@ -55,21 +64,26 @@ def quantise(units: np.ndarray) -> Quantised:
     return Quantised(codes, scales.astype(np.float32), errors.astype(np.float32))
 
 
-def possible_pairs(
-    left: Quantised, right: Quantised, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of all pairs whose cosine may reach the threshold, strip by strip."""
+def possible_pairs(left: Quantised, right: Quantised, min_cosine: float) -> Iterator[Candidates]:
+    """All pairs whose cosine may reach the threshold, strip by strip.
+
+    The largest error on the right rules out most pairs at the cost of one comparison. The others
+    are then held to their own bound.
+    """
     # BLAS multiplies only floats, which hold these integer sums exactly.
     exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
     columns = right.codes.T.astype(exact)
     strip_rows = max(1, _STRIP_PAIRS // len(right.codes))
     for start in range(0, len(left.codes), strip_rows):
         codes, scales, errors = (part[start : start + strip_rows] for part in left)
-        highest = codes.astype(exact) @ columns
-        highest *= np.outer(scales, right.scales)
-        highest += np.outer(1 + errors, 1 + right.errors) - 1
-        rows, partners = np.nonzero(highest >= min_cosine - _ROUNDING)
-        yield rows + start, partners
+        products = codes.astype(exact) @ columns
+        products *= right.scales
+        needed = (min_cosine - _slack(errors, right.errors.max())) / scales
+        is_near = products >= needed[:, None]
+        rows, partners = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))
+        highest = products[rows].take(partners, axis=1) * scales[rows, None]
+        highest += _slack(errors[rows, None], right.errors[partners])
+        yield Candidates(rows + start, partners, highest >= min_cosine)
 
 
 def near_duplicate_vectors(
@@ -110,6 +124,11 @@ def near_duplicate_vectors(
     )
 
 
+def _slack(left_errors: np.ndarray, right_errors: np.ndarray) -> np.ndarray:
+    """The most by which a cosine can exceed its estimate from the codes."""
+    return (1 + left_errors) * right_errors + (left_errors + _ROUNDING)
+
+
 def _with_nodes(vectors: DataFrame) -> DataFrame:
     """The rows with a 128-bit hash of label and vector as ``node``, null if they can't link."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -125,10 +144,11 @@ def _link_tiles(min_cosine: float, tile: pa.Table, other: pa.Table | None) -> pa
     values = pc.list_flatten(both["embedding"]).to_numpy().astype(np.float64).reshape(len(both), -1)
     copies = both["copies"].to_numpy()
     links, forest = np.zeros(len(both), np.int64), Forest(len(both))
-    for left, right in _linked_pairs(values, len(tile), other is None, min_cosine):
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        forest.unite(left, right)
+    for rows, partners, is_link in _linked_pairs(values, len(tile), other is None, min_cosine):
+        links[rows] += np.einsum("ij,j->i", is_link, copies[partners])
+        links[partners] += np.einsum("ij,i->j", is_link, copies[rows])
+        left, right = np.nonzero(is_link & (forest.root[rows, None] != forest.root[partners]))
+        forest.unite(rows[left], partners[right])
     linked = np.flatnonzero(links)
     ends = {"source": both["node"].take(linked), "target": both["node"].take(forest.root[linked])}
     return pa.table({**ends, "links": links[linked]})
@@ -136,20 +156,35 @@ def _link_tiles(min_cosine: float, tile: pa.Table, other: pa.Table | None) -> pa
 
 def _linked_pairs(
     values: np.ndarray, split: int, within: bool, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[Candidates]:
     """Each link of the first ``split`` vectors, among themselves or else with the rest, once."""
     # Scaling by a power of two changes no cosine, and keeps the squares from overflowing.
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
     lengths = np.linalg.norm(values, axis=1)
     units = values / lengths[:, None]
     offset = 0 if within else split
-    step = max(1, _COMPONENTS_AT_ONCE // values.shape[1])
     strips = possible_pairs(quantise(units[:split]), quantise(units[offset:]), min_cosine)
-    for rows, partners in strips:
-        ordered = rows < partners + offset
-        rows, partners = rows[ordered], partners[ordered] + offset
-        for start in range(0, len(rows), step):
-            left, right = rows[start : start + step], partners[start : start + step]
-            products = np.einsum("ij,ij->i", values[left], values[right])
-            is_link = products / (lengths[left] * lengths[right]) >= min_cosine
-            yield left[is_link], right[is_link]
+    for rows, partners, is_possible in strips:
+        partners = partners + offset
+        ordered = Candidates(rows, partners, is_possible & (rows[:, None] < partners))
+        yield Candidates(rows, partners, _confirmed(ordered, values, lengths, min_cosine))
+
+
+def _confirmed(
+    candidates: Candidates, values: np.ndarray, lengths: np.ndarray, min_cosine: float
+) -> np.ndarray:
+    """Which of the possible pairs reach the threshold in double precision."""
+    rows, partners, is_possible = candidates
+    if np.count_nonzero(is_possible) > _CROWDED * is_possible.size:
+        cosines = values[rows] @ values[partners].T
+        cosines /= np.outer(lengths[rows], lengths[partners])
+        return is_possible & (cosines >= min_cosine)
+
+    is_link, places = np.zeros_like(is_possible), np.argwhere(is_possible)
+    step = max(1, _COMPONENTS_AT_ONCE // values.shape[1])
+    for start in range(0, len(places), step):
+        row, partner = places[start : start + step].T
+        left, right = rows[row], partners[partner]
+        products = np.einsum("ij,ij->i", values[left], values[right])
+        is_link[row, partner] = products / (lengths[left] * lengths[right]) >= min_cosine
+    return is_link

@@ -36,8 +36,8 @@ def by_comparing_every_pair(ids: list[int], vectors: np.ndarray, labels: np.ndar
 def test_screening_loses_no_link_and_rules_out_most_other_pairs(dimensions):
     vectors = units(near_the_threshold(1, 600, dimensions))
     is_possible = np.zeros((600, 600), bool)
-    for rows, partners in possible_pairs(quantise(vectors), quantise(vectors), 0.98):
-        is_possible[rows, partners] = True
+    for rows, partners, may_link in possible_pairs(quantise(vectors), quantise(vectors), 0.98):
+        is_possible[np.ix_(rows, partners)] = may_link
     assert quantise(vectors).codes.dtype == np.int8
     assert is_possible[vectors @ vectors.T >= 0.98].all() and is_possible.mean() < 0.15
 
@@ -53,6 +53,16 @@ def test_a_hot_label_with_copies_matches_comparing_every_pair(strained_spark, ti
     assert found == by_comparing_every_pair(ids, vectors, labels)
 
 
+def test_a_crowd_of_near_copies_matches_comparing_every_pair(spark):
+    chance = np.random.default_rng(4)
+    crowd = 1 + chance.normal(0, 0.16, (1_500, 32))
+    vectors = np.vstack([crowd, near_the_threshold(5, 1_000, 32), crowd[:100]])
+    ids, labels = chance.permutation(len(vectors)).tolist(), np.zeros(len(vectors), int)
+    rows = small_frame(spark, list(zip(ids, vectors.tolist(), labels.tolist())), VECTORS)
+    found = tuples(near_duplicate_vectors(rows, tile_rows=1_300))
+    assert found == by_comparing_every_pair(ids, vectors, labels)
+
+
 def test_the_threshold_is_decided_in_double_precision(spark):
     cosines = {1: 0.98 + 1e-12, 2: 0.98 - 1e-12}
     rows = [(label, [cosine, math.sqrt(1 - cosine**2)], label) for label, cosine in cosines.items()]
