@@ -7,6 +7,9 @@ from claimflow.functions import ColumnOrName, as_column
 
 # Query parameters that record where a visitor came from, and never select content.
 _TRACKING = r"^(utm_[a-z]+|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(=|\z)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and "-._~", which mean the same when written out.
+_NEEDLESS_ESCAPE = "(?i)%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -30,7 +33,7 @@ def canonical_url(url: ColumnOrName) -> Column:
 
     Scheme and host are lower-cased. Credentials, a default port, a host's final dot, the fragment
     and tracking parameters are removed, the other parameters are sorted, and an empty path is
-    ``/``.
+    ``/``. Escapes and the segments ``.`` and ``..`` are normalised as in RFC 3986.
     """
     url = F.trim(as_column(url))
     origin = F.concat(
@@ -39,12 +42,42 @@ def canonical_url(url: ColumnOrName) -> Column:
         F.regexp_replace(F.substring_index(host(url), "@", -1), r"\.(?=(:\d*)?\z)", ""),
     )
     origin = F.regexp_replace(origin, r"^(?:(http://.*):(?:80)?|(https://.*):(?:443)?)\z", "$1$2")
-    parameters = F.split(_part(url, r"://[^?#]*\?([^#]*)"), "&")
+    parameters = F.split(_with_plain_escapes(_part(url, r"://[^?#]*\?([^#]*)")), "&")
     selecting = F.filter(parameters, lambda given: (given != "") & ~given.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(selecting), "&"), F.lit(""))
-    address = F.concat(origin, F.regexp_replace(path(url), r"^\z", "/"))
+    resolved = _without_dot_segments(_with_plain_escapes(path(url)))
+    address = F.concat(origin, F.regexp_replace(resolved, r"^\z", "/"))
     return F.when(host(url) != "", F.concat_ws("?", address, query))
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Needless escapes written out, and the others in upper case."""
+
+    def normalise(piece: Column) -> Column:
+        digits, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(~piece.rlike(f"^{_ESCAPE}"), piece)
+            .when(~piece.rlike(f"^{_NEEDLESS_ESCAPE}"), F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(F.concat(F.unhex(digits).cast("string"), rest))
+        )
+
+    pieces = F.transform(F.split(text, f"(?={_ESCAPE})"), normalise)
+    return F.when(text.contains("%"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _without_dot_segments(given: Column) -> Column:
+    """The path that its ``.`` and ``..`` lead to, which is never above the root."""
+
+    def follow(reached: Column, segment: Column) -> Column:
+        last = F.substring_index(reached, "/", -1)
+        parent = F.left(reached, F.length(reached) - F.length(last) - 1)
+        child = F.concat_ws("/", reached, segment)
+        return F.when(segment == ".", reached).when(segment == "..", parent).otherwise(child)
+
+    relative = F.substr(F.regexp_replace(given, r"/\.\.?\z", "$0/"), F.lit(2))
+    resolved = F.aggregate(F.split(relative, "/"), F.lit(""), follow)
+    return F.when(given.contains("/."), resolved).otherwise(given)
+
+
 def _part(url: ColumnOrName, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))

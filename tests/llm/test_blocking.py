@@ -123,6 +123,27 @@ def test_canonical_urls(spark):
     assert dict(tuples(rows.select("url", urls.canonical_url("url")))) == cases
 
 
+def test_escapes_and_dot_segments_have_one_spelling(spark):
+    spellings = {
+        "/%7eu/%41%2f%c3%a9?q=%61%26b": "/~u/A%2F%C3%A9?q=a%26b",
+        "/100%/%zz/%4/%2541?%61": "/100%/%zz/%4/%2541?a",
+        "/a/b/c/./../../g": "/a/g",
+        "/a/%2E%2e/../é/.": "/é/",
+        "/a/b/..?to=/../c": "/a/?to=/../c",
+        "/..": "/",
+        "//a//.hidden/.../": "//a//.hidden/.../",
+    }
+    rows = small_frame(spark, [(f"http://a.example{end}",) for end in spellings], {"url": "string"})
+    found = [row[0] for row in rows.select(urls.canonical_url("url")).collect()]
+    assert found == [f"http://a.example{end}" for end in spellings.values()]
+
+
+def test_another_spelling_does_not_get_round_a_block(spark):
+    addresses = ["http://example.com/%64e/page", "http://example.com/en/../de/page"]
+    found = judged(spark, addresses).select("verdict", "alias_of")
+    assert tuples(found) == [("block", "http://example.com/de/page")] * 2
+
+
 def test_pages_declare_aliases_only_in_their_head(spark):
     heads = [
         "<LINK href='../b?x=1&amp;y=2' REL=Canonical>",
