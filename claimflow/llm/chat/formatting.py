@@ -89,9 +89,8 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = CHATML) -> D
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
-    divided = said.where("NOT is_whole").repartition("conv_id").sortWithinPartitions(
-        "conv_id", "part"
-    )
+    divided = said.where("NOT is_whole").repartition("conv_id")
+    divided = divided.sortWithinPartitions("conv_id", "part")
     key = parts.schema["conv_id"].dataType.simpleString()
     return whole.unionByName(divided.mapInArrow(_digest_in_order, f"conv_id {key}, {_DIGESTS}"))
 

@@ -43,9 +43,8 @@ def scan_licenses(
         "labels": distinct_labels(counted),
         "score": F.coalesce(F.array_max(counted["confidence"]), F.lit(0.0)),
     }
-    return append_columns(
-        rows, whole_text(text), scanner, _FIELDS
-    ).drop(*summary).withColumns(summary)
+    scanned = append_columns(rows, whole_text(text), scanner, _FIELDS)
+    return scanned.drop(*summary).withColumns(summary)
 
 
 def distinct_labels(detections: Column) -> Column:

@@ -47,7 +47,7 @@ _LATTICE_CHARS = 256
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 _SINGLE = rf"[\w{_SIGNS}]"
-_INVISIBLE = re.compile(r"[\xad​-‏⁠﻿]")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]")
 # Three or more single characters with a space, and perhaps a mark, between each two. Punctuation
 # may cling to the first and last.
 _SPACED_OUT = rf"(?=\S\S? \S\S? )[^\w\s]?{_SINGLE}(?:(?: ?[-.~/])? {_SINGLE}){{2,}}[^\w\s]*(?!\S)"

@@ -31,9 +31,8 @@ main_text = LineBlocks().main_text
 
 def test_density_alone_finds_an_article_among_nameless_boxes():
     page = f"""
-        <div><div>The Valley Post</div><ul>{
-            LINKS
-        }</ul></div><div>Buy two, pay for one, today only.</div>
+        <div><div>The Valley Post</div><ul>{LINKS}</ul></div>
+        <div>Buy two, pay for one, today only.</div>
         <div><h1>Flood</h1><p>{FIRST}<p>Oh.<p>No.<p>Yes.<p>{SECOND}<p>The end.</div>
         <div><div><p>Nice one.</p></div><div><p>First!</p></div></div>
         <div><ul>{LINKS}</ul></div><div>All stories are invented. Write to the editor.</div>"""
@@ -59,9 +58,8 @@ def test_long_comments_notices_and_adverts_go_although_their_classes_say_nothing
 
 def test_paragraphs_may_be_boxes_or_broken_lines():
     for body in (f"<div>{FIRST}</div><div>Oh.</div>", f"{FIRST}<br><br>Oh.", f"{FIRST}<p>Oh."):
-        assert main_text(
-            f"<div><h1>Flood</h1>{body}</div><div>Imprint</div>"
-        ) == f"Flood {FIRST} Oh."
+        page = f"<div><h1>Flood</h1>{body}</div><div>Imprint</div>"
+        assert main_text(page) == f"Flood {FIRST} Oh."
 
 
 def test_a_table_layout():
