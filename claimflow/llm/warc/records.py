@@ -1,6 +1,5 @@
 """Splitting web archives into records, and HTTP responses into status, headers and payload."""
 
-import gzip
 import io
 import re
 import zlib
@@ -14,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimflow.llm.warc.headers import HEADERS
+from claimflow.llm.warc.members import MAGIC, GzipMembers
 
 # The WARC fields that become columns.
 _COLUMNS = {
@@ -78,21 +78,34 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
 
 def _records(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    is_lost = False
-    try:
-        for line in stream:
-            if _VERSION.fullmatch(line):
-                record = _read_record(stream)
-                is_lost = "problem" in record
+    return _unpack_records(content) if content.startswith(MAGIC) else _split(io.BytesIO(content))
+
+
+def _unpack_records(content: bytes) -> Iterator[dict]:
+    """The records of all sound members, and one problem for each stretch of damaged ones."""
+    members, is_lost = GzipMembers(content), False
+    while members:
+        try:
+            for record in _split(io.BufferedReader(members)):
+                is_lost = False
                 yield record
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield {"problem": "data outside any record"}
-    except (EOFError, OSError, zlib.error):
-        yield {"problem": "damaged compression"}
+            return
+        except zlib.error:
+            if not is_lost:
+                yield {"problem": "damaged compression"}
+            members, is_lost = members.after_damage(), True
+
+
+def _split(stream: BinaryIO) -> Iterator[dict]:
+    is_lost = False
+    for line in stream:
+        if _VERSION.fullmatch(line):
+            record = _read_record(stream)
+            is_lost = "problem" in record
+            yield record
+        elif line.strip() and not is_lost:
+            is_lost = True
+            yield {"problem": "data outside any record"}
 
 
 def _read_record(stream: BinaryIO) -> dict:

@@ -4,6 +4,9 @@ The as-of join is a running "last response" over each URL's captures; a URL with
 them is cut into time ranges. Payloads stay out of it. They join in afterwards, in a single shuffle.
 """
 
+import hashlib
+from base64 import b16encode, b32encode
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,13 @@ from claimflow.sources.scratch import materialize, materialize_observed
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 
+# Some crawlers give a revisit the digest of the 304's own, empty body, which validates nothing.
+_EMPTY_DIGESTS = [
+    f"{algorithm}:{notation(hashlib.new(algorithm).digest()).decode().lower().rstrip('=')}"
+    for algorithm in ("sha1", "sha256")
+    for notation in (b16encode, b32encode)
+]
+
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among parsed records, with its ``outcome``.
@@ -56,10 +66,11 @@ def _captures(records: DataFrame) -> DataFrame:
     """The revisits and full responses, with a key in place of the payload."""
     not_modified = F.col("profile").endswith(NOT_MODIFIED_PROFILE) | (F.col("http_status") == 304)
     is_revisit = (F.col("warc_type") == "revisit") & not_modified
+    digest = F.btrim(F.lower("payload_digest"), F.lit("="))
     validators = F.struct(
         F.coalesce(header("http_headers", "ETag"), "warc_etag").alias("etag"),
         header("http_headers", "Last-Modified").alias("modified"),
-        F.lower("payload_digest").alias("digest"),
+        F.when(~(is_revisit & digest.isin(_EMPTY_DIGESTS)), digest).alias("digest"),
     )
     captures = records.where(is_revisit | _is_full_response()).select(
         "record_id",
@@ -100,8 +111,7 @@ def _match(captures: DataFrame) -> DataFrame:
 
 def _outcome() -> Column:
     fresh, stored = F.col("validators"), F.col("stored.validators")
-    algorithms = [F.substring_index(side["digest"], ":", 1) for side in (fresh, stored)]
-    digests_agree = F.when(algorithms[0] == algorithms[1], fresh["digest"] == stored["digest"])
+    digests_agree = _digests_agree(stored["digest"], fresh["digest"])
     agree = F.coalesce(
         etags_agree(stored["etag"], fresh["etag"]),
         fresh["modified"] == stored["modified"],
@@ -117,6 +127,12 @@ def _outcome() -> Column:
     )
 
 
+def _digests_agree(stored: Column, fresh: Column) -> Column:
+    """Null unless both have the same algorithm and, by their length, the same notation."""
+    same_algorithm = F.substring_index(stored, ":", 1) == F.substring_index(fresh, ":", 1)
+    return F.when(same_algorithm & (F.length(stored) == F.length(fresh)), stored == fresh)
+
+
 def _with_payloads(revisits: DataFrame, count: int, payloads: DataFrame) -> DataFrame:
     """Join the payloads on. One that many revisits want is copied to as many tasks as they fill.
 

@@ -3,6 +3,7 @@
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimflow.llm.blocking.aliases import http_redirects
@@ -84,6 +85,26 @@ def test_damage_is_reported_and_reading_goes_on(spark):
     ]
 
 
+@pytest.mark.parametrize("place", [0, 12, 50_000, -6], ids=["magic", "length", "body", "checksum"])
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark, place):
+    body = random.Random(1).randbytes(100_000)
+    members = [bytearray(gzip.compress(response(name, 1, body=body))) for name in "abc"]
+    members[1][place] ^= 0xFF
+    found = parsed(spark, b"".join(members)).select("record_id", "payload", "problem")
+    assert tuples(found) == [
+        (None, None, "damaged compression"),
+        ("a", body, None),
+        ("c", body, None),
+    ]
+
+
+def test_gzip_members_may_end_anywhere_and_be_padded(spark):
+    plain = response("a", 1) + response("b", 1)
+    members = [gzip.compress(plain[start : start + 50]) for start in range(0, len(plain), 50)]
+    found = parsed(spark, gzip.compress(plain), b"".join([gzip.compress(b""), *members, bytes(9)]))
+    assert tuples(found.select("payload", "problem")) == [(b"a", None)] * 2 + [(b"b", None)] * 2
+
+
 def test_a_revisit_takes_the_latest_earlier_full_response_of_its_canonical_url(spark):
     tag = 'ETag: "1"'
     same_payload = f"WARC-Profile: {PROFILES}/identical-payload-digest"
@@ -138,6 +159,24 @@ def test_validators_decide_whether_the_response_is_the_one_meant(spark):
     assert found == {**expected, "other digest": "validator_mismatch"}
 
 
+def test_digests_that_say_nothing_about_each_other_are_no_mismatch(spark):
+    stored = "sha1:" + "A" * 32
+    digests = {
+        "of the empty 304 body": "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ",
+        "in another notation": "sha1:" + "0" * 40,
+        "by another algorithm": "md5:" + "0" * 32,
+    }
+    records = parsed(
+        spark,
+        response("r", 1, 'ETag: "1"', fields=[f"WARC-Payload-Digest: {stored}"]),
+        *[
+            revisit(name, 2, 'ETag: "1"', fields=[f"WARC-Payload-Digest: {digest}"])
+            for name, digest in digests.items()
+        ],
+    )
+    assert outcomes(records) == [(name, "resolved", "r", b"r") for name in sorted(digests)]
+
+
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Type: text/html", "Content-Length: 1", "Vary: a", "vary: b", "X-Hop: old"]
     fresh = ["Content-Length: 0", "VARY: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 3"]
