@@ -24,8 +24,8 @@ class ItemMatcher:
         self.vocabulary = items.values.unique()
         self.words, first_words = self._number(items)
         # Every word of an item starts one of the suffixes that are searched for.
-        self.starts = np.flatnonzero(self.words != BREAK)
-        self.item = items.owners()
+        self.starts = SuffixArray(self.words).positions
+        self.item = np.searchsorted(first_words, self.starts, "right") - 1
         self.item_word = self.starts - first_words[self.item]
         self.least = np.minimum(items.counts(), window)[self.item]
 
@@ -55,7 +55,7 @@ class ItemMatcher:
     def _by_item(self, ranges: Ranges) -> Iterator[Ranges]:
         """The ranges of each item that has any, shortest matches first."""
         items = self.item[ranges.pattern]
-        order = np.lexsort((-ranges.pattern, ranges.length, items))
+        order = np.lexsort((-self.starts[ranges.pattern], ranges.length, items))
         for own in np.split(order, np.flatnonzero(np.diff(items[order])) + 1):
             if len(own):
                 yield ranges.where(own)

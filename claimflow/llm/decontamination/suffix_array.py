@@ -9,6 +9,8 @@ BREAK = 0
 
 _FIRST_STRIDE = 16
 _WORDS_AT_ONCE = 1 << 18
+# Each sweep over the patterns compares this many times as many as the sweep before.
+_REFINEMENT = 16
 
 
 class Ranges(NamedTuple):
@@ -27,6 +29,12 @@ class Ranges(NamedTuple):
         """The ranges that have a suffix."""
         return self.where(self.low < self.high)
 
+    def halved(self, chosen: np.ndarray) -> "Ranges":
+        """The occupied ranges, with those that a mask chooses cut in two."""
+        middle = np.where(chosen, (self.low + self.high) // 2, self.high)
+        halves = self._replace(high=middle).occupied(), self._replace(low=middle).occupied()
+        return Ranges(*np.hstack(halves))
+
 
 class SuffixArray:
     """The positions of a text's words, ordered by what follows them up to the next break."""
@@ -46,7 +54,10 @@ class SuffixArray:
         pattern's ``least`` words.
 
         A match that extends to the left may be left out, as the pattern before reports more of it.
-        So a long quotation is followed once, and not once from each of its words.
+        So a long quotation is followed once, and not once from each of its words. A range that
+        outlives a reported match is halved, so repetitive text doesn't lose one suffix per step.
+
+        ``starts`` must be in the order of their own suffixes.
         """
         none = np.zeros(len(starts), np.int64)
         live = Ranges(np.arange(len(starts)), none, none + len(self.positions), none)
@@ -59,7 +70,7 @@ class SuffixArray:
             for ended in (live._replace(high=low), live._replace(low=high)):
                 found.append(np.stack(ended.where(is_long).occupied()))
 
-            live = Ranges(live.pattern, low, high, live.length + 1).occupied()
+            live = Ranges(live.pattern, low, high, live.length + 1).halved(is_long)
             live = self._trimmed(live, words[starts[live.pattern] - 1])
             is_long = live.length >= least[live.pattern]
             live.length[is_long] = self._shared_length(words, starts, live.where(is_long))
@@ -86,6 +97,27 @@ class SuffixArray:
         return ranges._replace(low=low, high=high).occupied()
 
     def _shared_length(self, words: np.ndarray, starts: np.ndarray, ranges: Ranges) -> np.ndarray:
+        """How far each pattern agrees with all suffixes of its range.
+
+        A pattern agrees with a range at least as far as two that it is sorted between both do. So
+        a few patterns are compared first, and ever more start from what their neighbours found.
+        """
+        order = np.lexsort((ranges.pattern, ranges.high, ranges.low))
+        ranges, gaps = ranges.where(order), [1]
+        _, low, high, length = ranges
+        while gaps[-1] * _REFINEMENT < len(order):
+            gaps.append(gaps[-1] * _REFINEMENT)
+        for gap in reversed(gaps):
+            swept = np.arange(0, len(order), gap)
+            left = swept - swept % (gap * _REFINEMENT)
+            right = np.minimum(left + gap * _REFINEMENT, len(order) - 1)
+            is_between = (low[left] == low[right]) & (high[left] == high[right])
+            known = np.minimum(length[left], length[right]) * is_between
+            length[swept] = np.maximum(length[swept], known)
+            length[swept] = self._compare_onwards(words, starts, ranges.where(swept))
+        return length[np.argsort(order)]
+
+    def _compare_onwards(self, words: np.ndarray, starts: np.ndarray, ranges: Ranges) -> np.ndarray:
         """How far each pattern agrees with its range's first and last suffix, and so with all."""
         length, stride = ranges.length.copy(), _FIRST_STRIDE
         outer = self.positions[np.stack([ranges.low, ranges.high - 1])]

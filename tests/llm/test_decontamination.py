@@ -9,6 +9,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,7 +25,9 @@ from tests.llm.samples import DOCUMENTS, documents, prose, tuples, with_clashing
 ITEMS = {"item_id": "bigint", "text": "string"}
 
 repetitive = st.lists(st.lists(st.sampled_from("aaabbc"), max_size=14).map(" ".join), max_size=5)
-two_words = st.text("ab", min_size=1, max_size=60)
+refrain = st.builds(str.__mul__, st.text("ab", min_size=1, max_size=3), st.integers(1, 25))
+refrains = st.lists(refrain, min_size=1, max_size=3).map("".join)
+two_words = st.text("ab", min_size=1, max_size=60) | refrains
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -76,6 +79,18 @@ def test_a_repetitive_item_in_a_long_repetitive_text():
     assert len(matches) == 100_000 - 299 and {length for _, length, *_ in matches} == {300}
 
 
+@pytest.mark.parametrize("phrase", ["la ", "tra la la "])
+def test_a_very_long_repetitive_item_in_texts_that_repeat_the_same(phrase):
+    period = len(phrase.split())
+    item, shorter, longer = (phrase * (words // period) for words in (90_000, 60_000, 90_006))
+    _, found = ItemMatcher([1], [item], 10)(pa.array([item, shorter, longer]))
+    assert found == [
+        [(0, 90_000, 0, 1)],
+        [(0, 60_000, 0, 1)],
+        [(start, 90_000, 0, 1) for start in range(0, 7, period)],
+    ]
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=two_words, item=two_words, window=st.integers(1, 6))
 def test_matches_are_the_outermost_of_all_shared_runs(text, item, window):
