@@ -29,6 +29,17 @@ FRAGMENTS = [
 main_text = LineBlocks().main_text
 
 
+def marked_article(page: str) -> str:
+    article = re.search(r"<article>(.*)</article>", page, re.S)[1]
+    return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
+
+
+def nameless(page: str) -> str:
+    """The page with a plain box for each element that says what it is for."""
+    page = re.sub(r' (class|id|role)="[^"]*"', "", page)
+    return re.sub(r"<(/?)(article|aside|footer|header|main|nav|section)\b", r"<\1div", page)
+
+
 def test_density_alone_finds_an_article_among_nameless_boxes():
     page = f"""
         <div><div>The Valley Post</div><ul>{LINKS}</ul></div>
@@ -135,10 +146,17 @@ def test_odd_rows_and_a_very_long_deeply_nested_page(spark):
     assert extract_main_text(small_frame(spark, [], PAGES)).isEmpty()
 
 
+def test_density_alone_finds_the_sample_articles_once_their_markup_names_nothing(sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    results = [(main_text(nameless(page)), marked_article(page)) for page in pages]
+    assert all(article in found for found, article in results)
+    # An article of a few words is no denser than the advert beside it.
+    assert sum(found == article for found, article in results) >= 0.95 * len(pages)
+
+
 def test_the_query_gives_each_sample_pages_article(spark, sample_dir):
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
-        article = re.search(r"<article>(.*)</article>", page["html"], re.S)[1]
-        text = " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
+        text = marked_article(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert tuples(page_texts(spark, sample_dir)) == sorted(expected)
