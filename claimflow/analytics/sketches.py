@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.analytics.measures import claim_count, sums
 from claimflow.functions.dates import month_start
 from claimflow.models.reporting import with_speciality
+from claimflow.operators.frames import shuffle_width
 
 # 2^14 registers give a standard error below 1% in at most 16 kB.
 _HLL_REGISTER_BITS = 14
@@ -59,14 +60,15 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], one_in: int = 500) ->
 
     A Misra-Gries summary per column proposes at most ``2 * one_in`` values and can't miss a heavy
     one. That bounds the broadcast with which a second scan counts just those, so neither pass
-    shuffles the long tail.
+    shuffles the long tail. A task summarises many input splits, so the number of summaries to merge
+    follows the session's shuffle partitions and not the table's size.
     """
 
     def listed(values: DataFrame, kind: str, label: str) -> DataFrame:
         alike = values.toDF(*columns).select(*[F.col(name).cast(kind) for name in columns])
         return alike.unpivot([], None, "column_name", label)
 
-    summaries = rows.freqItems(list(columns), 1 / (2 * one_in))
+    summaries = rows.coalesce(shuffle_width(rows)).freqItems(list(columns), 1 / (2 * one_in))
     candidates = listed(summaries, "array<string>", "items").select(
         "column_name", F.explode("items").alias("item")
     )
