@@ -21,6 +21,7 @@ from claimflow.llm.kernels import PIECE_BYTES, pieces, whole_text
 ORDER = 4
 SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
+CONTEXT_MASK = (1 << SYMBOL_BITS * (ORDER - 1)) - 1
 
 # The letters a-z are the symbols 1 to 26. Whatever is no letter divides words, even a digit, so
 # that the model doesn't learn the corpus's own leetspeak.
@@ -34,6 +35,14 @@ class CharModel(NamedTuple):
     costs: np.ndarray
 
 
+class Gaps(NamedTuple):
+    """The spaces between letters, and what the text up to three symbols on costs either way."""
+
+    places: np.ndarray
+    kept: np.ndarray
+    closed: np.ndarray
+
+
 def train_char_model(docs: DataFrame, text: str = "text") -> CharModel:
     """Count all 4-grams of all texts. Each task sends its totals, never its 4-grams."""
     symbols = symbol_table()
@@ -78,6 +87,29 @@ def smoothed_costs(counts: np.ndarray) -> np.ndarray:
     return costs
 
 
+def price_gaps(text: str, model: CharModel) -> Gaps:
+    """Price all gaps of a text at once. Further on, a 4-gram no longer sees the difference."""
+    margin = ORDER - 1
+    points = np.frombuffer(text.center(len(text) + 2 * margin).encode("utf-32-le"), "<u4")
+    stream = np.frombuffer(model.symbols, np.uint8)[points]
+    places = np.flatnonzero(points[margin:-margin] == ord(" "))
+    around = stream[places + np.arange(2 * margin + 1)[:, None]].astype(np.int32)
+    before, after = around[:margin], around[-margin:]
+
+    context = np.zeros(len(places), np.int32)
+    for symbol in before:
+        context = (context << SYMBOL_BITS | symbol) * (symbol != BOUNDARY)
+    contexts = np.array([np.zeros_like(context), context])
+    costs = np.array([model.costs[context << SYMBOL_BITS | BOUNDARY], np.zeros(len(places))])
+    in_word = True
+    for symbol in after:
+        grams = (contexts << SYMBOL_BITS | symbol) * in_word
+        costs += model.costs[grams]
+        contexts, in_word = grams & CONTEXT_MASK, in_word & (symbol != BOUNDARY)
+    is_gap = (before[-1] != BOUNDARY) & (after[0] != BOUNDARY)
+    return Gaps(places[is_gap], *costs[:, is_gap])
+
+
 @cache
 def symbol_table() -> bytes:
     """The symbol of every code point."""

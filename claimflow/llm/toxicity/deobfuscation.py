@@ -6,16 +6,26 @@ written character is so a column of a lattice, with one arc per reading that beg
 costs what the channel charges for it and what the character model charges for the letter, and
 Viterbi's algorithm finds the cheapest path. The literal reading is always among the arcs, so plain
 words and numbers stay as they are.
+
+A word may also be cut into longer pieces ("stu pid"). These look like plain words, so they share a
+lattice only where the character model finds the space between them very unlikely.
 """
 
 import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 from claimflow.llm.kernels import Memo
-from claimflow.llm.toxicity.char_model import BOUNDARY, ORDER, SYMBOL_BITS, CharModel
+from claimflow.llm.toxicity.char_model import (
+    BOUNDARY,
+    CONTEXT_MASK,
+    SYMBOL_BITS,
+    CharModel,
+    price_gaps,
+)
 
 # The letters that a digit, a sign, or a Cyrillic or Greek letter may stand for.
 LOOK_ALIKES = {
@@ -41,13 +51,17 @@ SEPARATOR_COST = 5.0
 SPACING_COST = 0.3
 BREAK_IN_WORD_COST = 4.0
 
-_CONTEXTS = (1 << SYMBOL_BITS * (ORDER - 1)) - 1
+# A gap may cut a word if closing it saves this much, and the next letters then cost this little.
+_CUT_SAVING = 8.0
+_FLUENT_COST = 4.0
+
 # Longer runs without white space are not words, and are decoded a piece at a time.
 _LATTICE_CHARS = 256
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 _SINGLE = rf"[\w{_SIGNS}]"
-_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]")
+# What takes no room of its own: formatting controls, and marks that compose with no letter.
+_ZERO_WIDTH = re.compile(r"[\xad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 # Three or more single characters with a space, and perhaps a mark, between each two. Punctuation
 # may cling to the first and last.
 _SPACED_OUT = rf"(?=\S\S? \S\S? )[^\w\s]?{_SINGLE}(?:(?: ?[-.~/])? {_SINGLE}){{2,}}[^\w\s]*(?!\S)"
@@ -57,6 +71,8 @@ _FIGURE_START = re.compile("|".join(re.escape(figure[0]) for figure in FIGURES))
 # of any other token has just one path, and needs no search.
 _AMBIGUOUS = r"[^ ]*?(?:([^ ])\1|[^a-zß-öø-ÿ., ]|[.,][^ ])[^ ]*"
 _SUSPECT = re.compile(f" (?:{_SPACED_OUT}|{_AMBIGUOUS})")
+# Pieces with tabs between them, which mark the unlikely spaces.
+_CUT_WORD = re.compile(r" [^ \t]*+\t[^ ]*")
 _DOUBTFUL = re.compile(rf"[\W_{_SIGNS}]|(?<=(\w))\1|(?<=(\w)[\W_])\2")
 _LATIN_LETTER = re.compile("[a-z]")
 _WORD_SPAN = re.compile(r"[^\W_].*[^\W_]")
@@ -74,15 +90,16 @@ class Deobfuscator:
     """Restores texts under a character model. It remembers the words that it has decoded."""
 
     def __init__(self, model: CharModel):
+        self._model = model
         self._symbols, self._costs = model.symbols, array("f", model.costs.tobytes())
         self._literal = Memo(lambda character: [Arc(character, 0.0)])
         self._restored = Memo(self._restore_span)
 
     def restore(self, text: str) -> str:
         """The likeliest original of a whole text, in lower case and with single spaces."""
-        text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).lower()
+        text = _ZERO_WIDTH.sub("", unicodedata.normalize("NFKC", text)).lower()
         spaced = " ".join(["", *text.split()])
-        return _SUSPECT.sub(lambda suspect: self._restored[suspect[0]], spaced)[1:]
+        return self._rejoin(_SUSPECT.sub(lambda suspect: self._restored[suspect[0]], spaced))[1:]
 
     def lattice(self, written: str) -> list[list[Arc]]:
         """The readings that begin at each character."""
@@ -106,7 +123,7 @@ class Deobfuscator:
                     if reading:
                         symbol = self._symbols[ord(reading)]
                         gram = state << SYMBOL_BITS | symbol
-                        reached = BOUNDARY if symbol == BOUNDARY else gram & _CONTEXTS
+                        reached = BOUNDARY if symbol == BOUNDARY else gram & CONTEXT_MASK
                         total += self._costs[gram]
                     if reached not in extended or total < extended[reached][0]:
                         extended[reached] = (total, text + reading)
@@ -115,6 +132,15 @@ class Deobfuscator:
             for state, (cost, text) in paths_to[-1].items()
         )
 
+    def _rejoin(self, text: str) -> str:
+        """Decode together the words that only an unlikely space divides."""
+        places, kept, closed = price_gaps(text, self._model)
+        cuts = places[(kept - closed > _CUT_SAVING) & (closed < _FLUENT_COST)].tolist()
+        if not cuts:
+            return text
+        marked = "\t".join(text[cut + 1 : end] for cut, end in pairwise([-1, *cuts, len(text)]))
+        return _CUT_WORD.sub(lambda pieces: self._restored[pieces[0].replace("\t", " ")], marked)
+
     def _restore_span(self, span: str) -> str:
         """Decode what follows the span's leading space. Without a-z, it is no disguised word."""
         if not _LATIN_LETTER.search(span):

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from claimflow.llm.toxicity.char_model import (
     SYMBOLS,
     CharModel,
     count_grams,
+    price_gaps,
     smoothed_costs,
     symbol_table,
     train_char_model,
@@ -44,10 +46,14 @@ DISGUISES = {
     "f00l": "fool",
     "5 7 u u u p ! d": "stupid",
     "id\N{ZERO WIDTH SPACE}i\N{CYRILLIC SMALL LETTER O}t": "idiot",
+    "\N{COMBINING LONG STROKE OVERLAY}".join("fool"): "fool",
     "idi()t": "idiot",
     "st|_|pi|)": "stupid",
     "be i - d - i - 0 - t ha": "be idiot ha",
     "f. o. o. l. ha": "fool. ha",
+    "be stu pid, ha": "be stupid, ha",
+    "5tup id": "stupid",
+    "dim wit ted": "dimwitted",
 }
 
 
@@ -98,6 +104,20 @@ def test_the_character_model_counts_every_text(corpus):
     assert np.allclose(np.exp(-counted.costs).reshape(-1, SYMBOLS)[1:].sum(axis=1), 1, atol=1e-4)
 
 
+@settings(deadline=None)
+@given(st.text("stupié1,  ", max_size=12))
+def test_a_gap_is_priced_by_what_closing_it_changes_in_the_whole_text(char_model, text):
+    def cost(written: str) -> float:
+        counts = count_grams(written, char_model.symbols)
+        seen = np.flatnonzero(counts)
+        return counts[seen] @ char_model.costs[seen]
+
+    places, kept, closed = price_gaps(text, char_model)
+    assert places.tolist() == [gap.start() for gap in re.finditer("(?<=[a-zé]) (?=[a-zé])", text)]
+    savings = [cost(text) - cost(text[:place] + text[place + 1 :]) for place in places]
+    assert kept - closed == pytest.approx(savings, abs=1e-3)
+
+
 @pytest.mark.parametrize("written", DISGUISES)
 def test_disguises_are_undone(deobfuscator, written):
     assert deobfuscator.restore(written) == DISGUISES[written]
