@@ -133,8 +133,8 @@ def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     while line := stream.readline().rstrip(b"\r\n"):
         text = line.decode("utf-8", "replace")
         if text[0] in " \t" and fields:
-            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {text.strip()}".strip())
+            fields[-1].append(text.strip())
         else:
             name, _, value = text.partition(":")
-            fields.append((name.strip(), value.strip()))
-    return fields
+            fields.append([name.strip(), value.strip()])
+    return [(name, " ".join(filter(None, lines))) for name, *lines in fields]

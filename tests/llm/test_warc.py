@@ -65,6 +65,11 @@ def test_plain_and_gzipped_files_give_the_same_records(spark, tmp_path):
     ]
 
 
+def test_a_header_may_be_folded_over_very_many_lines(spark):
+    (row,) = parsed(spark, response("r", 1, "X-Long:", " ", *[" word"] * 500_000)).collect()
+    assert row.http_headers == [("X-Long", " ".join(["word"] * 500_000))]
+
+
 def test_damage_is_reported_and_reading_goes_on(spark):
     no_length = response("b", 1).replace(b"Content-Length", b"Length")
     contents = [
@@ -145,9 +150,8 @@ def test_validators_decide_whether_the_response_is_the_one_meant(spark):
         "none shared": ([monday], ['ETag: "1"'], "unverified"),
     }
     contents = [
-        response("r", 1, *stored, url=f"{URL}/{number}") + revisit(
-            name, 2, *fresh, url=f"{URL}/{number}"
-        )
+        response("r", 1, *stored, url=f"{URL}/{number}")
+        + revisit(name, 2, *fresh, url=f"{URL}/{number}")
         for number, (name, (stored, fresh, _)) in enumerate(cases.items())
     ]
     contents.append(response("r", 1, 'ETag: "1"', fields=["WARC-Payload-Digest: sha1:AA"]))
