@@ -2,11 +2,14 @@
 
 The lengths of the lines are summed over a sliding window. The sum surges where running text begins,
 and dives to zero at the next gap or list of links. The article lies between the first surge and the
-last dive of the stretches that matter on the page.
+last dive. Comments and notices around it are known by where they stand, never by their length.
 """
 
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +20,7 @@ from claimflow.llm.extraction.lines import Box, Line, strip_markup
 from claimflow.llm.kernels import append_columns, whole_text
 
 _BLANK = Line()
+_IMPRINT = re.compile(r"©|copyright (?:©|\(c\)|\d{4})", re.I)
 
 
 class Stretch(NamedTuple):
@@ -34,6 +38,10 @@ class Stretch(NamedTuple):
         """Whether one of the lines is a top-level heading."""
         return any(line.is_title for line in self.lines)
 
+    def is_lone_line(self) -> bool:
+        """Whether it is one line without a paragraph around it, as notices and adverts are."""
+        return len(self.lines) == 1 and self.lines[0].is_bare
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -45,34 +53,85 @@ class LineBlocks:
     surge_chars: int = 100
     # The main stretch is the largest, and one with a title counts this many times.
     title_weight: float = 3
-    # Another stretch that surges matters if it has this share of the main one's text: the first
-    # share if it is set in the same style, else the second.
-    least_shares: tuple[float, float] = (0.2, 0.7)
     # A line with more than this share of link text counts as blank.
     link_share: float = 0.6
 
     def main_text(self, html: str) -> str:
         """The article's blocks in page order, joined by one space."""
-        stretches = self._stretches(self._lay_out(strip_markup(html)))
-        kept = self._article(stretches) if stretches else []
+        lines = strip_markup(html)
+        stretches = self._stretches(self._lay_out(lines))
+        kept = self._article(stretches, lines) if stretches else []
         return " ".join(line.text for stretch in kept for line in stretch.lines if line.text)
 
-    def _article(self, stretches: list[Stretch]) -> list[Stretch]:
-        """The stretches from the first that matters to the last, less brief insertions."""
+    def _article(self, stretches: list[Stretch], lines: list[Line]) -> list[Stretch]:
+        """The stretches from the first that surges to the last, less brief insertions."""
         main = max(stretches, key=lambda each: each.chars * self.title_weight ** each.has_title())
         home, surge = main.box(), min(self.surge_chars, main.peak)
+        if not main.lines[0].is_declared:
+            stretches = self._without_furniture(stretches, main, lines)
 
         def matters(stretch: Stretch) -> bool:
-            least = self.least_shares[stretch.box().style != home.style] * main.chars
-            return stretch.box() == home or (stretch.peak >= surge and stretch.chars >= least)
+            return stretch.box() == home or stretch.peak >= surge
 
-        first, *others = [place for place, stretch in enumerate(stretches) if matters(stretch)]
-        between = stretches[first : max(others, default=first) + 1]
-        body = [each for each in between if each.peak >= surge or each.box().style == home.style]
+        places = [place for place, stretch in enumerate(stretches) if matters(stretch)]
+        first, styles = places[0], {stretches[place].box().style for place in places}
+        styles |= {stretches[place].lines[0].shared_box.style for place in places[1:]}
+        between = stretches[first : places[-1] + 1]
+        body = [each for each in between if each.box().style in styles or each.lines[-1].is_heading]
         if first and stretches[first - 1].has_title() and not any(map(Stretch.has_title, body)):
             return [stretches[first - 1], *body]
         return body
 
+    def _without_furniture(
+        self, stretches: list[Stretch], main: Stretch, lines: list[Line]
+    ) -> list[Stretch]:
+        """Leave out comments, imprints, and lone lines above the title or below the comments."""
+        home, middle = main.box(), stretches.index(main)
+        start = next((at for at in range(middle + 1) if stretches[at].has_title()), 0)
+        # As long as the text resumes in the main style, whatever interrupts it is no comment.
+        resumed = max(
+            at
+            for at, each in enumerate(stretches)
+            if at == middle or (each.box().style == home.style and not each.is_lone_line())
+        )
+        threads = self._thread_boxes(lines, home)
+        later = range(resumed + 1, len(stretches))
+        comments = {at for at in later if stretches[at].box() in threads}
+        end = min(comments, default=len(stretches))
+
+        def is_furniture(at: int, stretch: Stretch) -> bool:
+            is_apart = not start <= at < end or bool(_IMPRINT.match(stretch.lines[0].text))
+            return at != middle and (at in comments or (stretch.is_lone_line() and is_apart))
+
+        return [each for at, each in enumerate(stretches) if not is_furniture(at, each)]
+
+    def _thread_boxes(self, lines: list[Line], home: Box) -> set[Box]:
+        """The boxes that hold the text of a thread's entries."""
+        entries, boxes, entry = self._entries(lines, home), set(), None
+        for line in lines:
+            if entry is None or line.shared_box < entry:
+                entry = line.shared_box if line.shared_box in entries else None
+            if entry is not None:
+                boxes.add(line.box)
+        return boxes
+
+    def _entries(self, lines: list[Line], home: Box) -> set[Box]:
+        """Boxes that recur in a container apart from ``home``, each beginning with a byline."""
+        alike, container, outermost = defaultdict(dict), 0, inf
+        for line in lines:
+            shared, is_byline = line.shared_box, self._may_be_byline(line)
+            container += shared <= home
+            alike[container, shared.style].setdefault(shared, outermost < shared.number)
+            alike[container, line.box.style].setdefault(line.box, is_byline)
+            # Any open box inside this one began within the present run of bylines.
+            outermost = min(outermost, shared.number) if is_byline else inf
+        threads = [boxes for boxes in alike.values() if len(boxes) > 1 and all(boxes.values())]
+        return set().union(*threads)
+
+    def _may_be_byline(self, line: Line) -> bool:
+        is_prose = len(line.text) >= self.surge_chars or line.text[-1] in ".,;!?。！？"
+        return not (is_prose or line.is_heading)
+
     def _lay_out(self, lines: list[Line]) -> list[Line]:
         """The lines with blanks for each gap, and outside the main content if it's declared."""
         is_declared = any(line.is_declared and self._length(line) for line in lines)

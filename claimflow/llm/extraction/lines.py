@@ -21,6 +21,7 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _UNSEEN = _names("audio canvas iframe noscript object script style svg template title video")
 _CONTROLS = _names("button datalist label select textarea")
 _FURNITURE = _names("aside dialog footer form header menu nav")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6 summary")
 _BOXES = _FURNITURE | _names("article body center details div fieldset main section td")
 _BLOCKS = _BOXES | _names(
     "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li ol p"
@@ -53,7 +54,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Box(NamedTuple):
-    """An element that holds text. Boxes set in the same tags and classes share a ``style``."""
+    """An element that holds text. Boxes set in the same tags and classes share a ``style``.
+
+    They are numbered as they begin, so a box sorts before all those inside it.
+    """
 
     number: int = 0
     style: int = 0
@@ -69,6 +73,11 @@ class Line(NamedTuple):
     # Whether the markup calls it main content.
     is_declared: bool = False
     follows_gap: bool = False
+    is_heading: bool = False
+    # Whether it stands directly in its box, and not in a paragraph or the like.
+    is_bare: bool = False
+    # The innermost box that also holds the line before.
+    shared_box: Box = Box()
 
 
 @dataclass(slots=True)
@@ -103,6 +112,7 @@ class _Stripper:
         self._boxes = 0
         self._follows_gap = False
         self._last_was_bare = False
+        self._shared_box = Box()
 
     def read(self, html: str) -> list[Line]:
         for token in tokens(html):
@@ -167,6 +177,7 @@ class _Stripper:
             self._end_line()
             self._mark_edge(self._open_blocks.pop())
         self._open_tags[self._open.pop().tag] -= 1
+        self._shared_box = min(self._shared_box, self._open[-1].box)
 
     def _admit_form(self) -> None:
         """Some sites wrap the whole page in a form, which shows when main content begins in it."""
@@ -188,8 +199,9 @@ class _Stripper:
             if is_bare != self._last_was_bare and self.lines and not block.in_article:
                 self._follows_gap |= block.box != self.lines[-1].box
             marks = (block.tag == "h1", block.in_main, self._follows_gap)
-            self.lines.append(Line(text, self._link_chars, block.box, *marks))
-            self._follows_gap, self._last_was_bare = False, is_bare
+            setting = (block.tag in _HEADINGS, is_bare, self._shared_box)
+            self.lines.append(Line(text, self._link_chars, block.box, *marks, *setting))
+            self._follows_gap, self._last_was_bare, self._shared_box = False, is_bare, block.box
         self._pieces, self._link_chars = [], 0
 
 

@@ -67,6 +67,45 @@ def test_long_comments_notices_and_adverts_go_although_their_classes_say_nothing
     assert main_text(page) == f"Flood {FIRST} {FIRST} {FIRST} {FIRST} The end."
 
 
+@pytest.mark.parametrize("frame", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section><p>{}</p></section>",
+        "<div class=more><p>{}</p></div>",
+        "<div class=more><div class=inner><p>{}</p></div></div>",
+        "<div class=more>{}</div>",
+    ],
+)
+def test_uneven_sections_of_a_long_article_all_stay(frame, section):
+    intro, *rest = [f"Part {number}. {SECOND}" for number in range(21)]
+    longest = f"<section>{f'<p>{FIRST}</p>' * 200}</section>"
+    page = frame.format(section.format(intro) + longest + "".join(map(section.format, rest)))
+    assert main_text(page) == " ".join([intro, *[FIRST] * 200, *rest])
+
+
+@pytest.mark.parametrize("opening, text", [("<h2>Two</h2>", "Two "), ("Why?", "Why? "), ("", "")])
+def test_sections_in_a_container_of_their_own_are_no_comments(opening, text):
+    section = f"<div class=k4>{opening}<div><p>{SECOND}</p></div></div>"
+    page = f"<div class=z7>{f'<p>{FIRST}' * 20}</div><div class=r5>{section * 3}</div>"
+    assert main_text(page) == " ".join([FIRST] * 20 + [text + SECOND] * 3)
+
+
+@pytest.mark.parametrize(
+    "comment",
+    [
+        "<div class=k4><b>A reader</b><p>{}</p></div>",
+        "<div class=k4><div><p><a href=/u>A reader</a><p>Today</div><div class=v><p>{}</div></div>",
+    ],
+)
+def test_comments_are_known_by_their_container_and_not_by_their_length(comment):
+    thread = "".join(map(comment.format, [FIRST * 2, "Nice one.", SECOND]))
+    page = f"""
+        <div class=z7><h1>Flood</h1><p>{FIRST}</div><div class=e2><p>{SECOND}</div>
+        <div class=r5><h2>Your views</h2>{thread}</div>"""
+    assert main_text(page) == f"Flood {FIRST} {SECOND}"
+
+
 def test_paragraphs_may_be_boxes_or_broken_lines():
     for body in (f"<div>{FIRST}</div><div>Oh.</div>", f"{FIRST}<br><br>Oh.", f"{FIRST}<p>Oh."):
         page = f"<div><h1>Flood</h1>{body}</div><div>Imprint</div>"
