@@ -9,12 +9,15 @@ words and numbers stay as they are.
 
 A word may also be cut into longer pieces ("stu pid"). These look like plain words, so they share a
 lattice only where the character model finds the space between them very unlikely.
+
+A disguise need not leave any letter ("1|)107"), so such spans are decoded too. Only numbers, dates
+and prices are exempt, and words with a letter that resembles no Latin one.
 """
 
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -50,6 +53,9 @@ STRETCHING_COST = 0.5
 SEPARATOR_COST = 5.0
 SPACING_COST = 0.3
 BREAK_IN_WORD_COST = 4.0
+# The character model charges nothing for signs, so a word that has only signs would always be
+# cheapest as it is written. There, a sign pays for its disguise even if it is left unread.
+UNREAD_SIGN_COST = LOOK_ALIKE_COST + BREAK_IN_WORD_COST
 
 # A gap may cut a word if closing it saves this much, and the next letters then cost this little.
 _CUT_SAVING = 8.0
@@ -76,6 +82,14 @@ _CUT_WORD = re.compile(r" [^ \t]*+\t[^ ]*")
 _DOUBTFUL = re.compile(rf"[\W_{_SIGNS}]|(?<=(\w))\1|(?<=(\w)[\W_])\2")
 _LATIN_LETTER = re.compile("[a-z]")
 _WORD_SPAN = re.compile(r"[^\W_].*[^\W_]")
+_OPENING, _CLOSING = "([{\"'“‘«¿¡", ")]}\"'”’».,;:!?"
+# A number, date, time, sum or price, perhaps with punctuation around it.
+_NUMBER = re.compile(
+    rf"[{re.escape(_OPENING)}]*+[-+~<>#]?(?:[$€£¥] ?)?\.?\d++"
+    rf"(?:(?: ?[-+*/=.,:)] ?| )[$€£¥]?\d++)*(?: ?[$€£¥¢%+])?[{re.escape(_CLOSING)}]*"
+)
+# A word with a letter that is neither Latin nor a look-alike.
+_FOREIGN_WORD = re.compile(rf"((?<![^\W\d_])[^\W\d_]*?[^\W\d_ß-ɏ{_SIGNS}][^\W\d_]*)")
 
 
 class Arc(NamedTuple):
@@ -94,6 +108,7 @@ class Deobfuscator:
         self._symbols, self._costs = model.symbols, array("f", model.costs.tobytes())
         self._literal = Memo(lambda character: [Arc(character, 0.0)])
         self._restored = Memo(self._restore_span)
+        self._restored_signs = Memo(self._restore_signs, capacity=10_000)
 
     def restore(self, text: str) -> str:
         """The likeliest original of a whole text, in lower case and with single spaces."""
@@ -142,11 +157,43 @@ class Deobfuscator:
         return _CUT_WORD.sub(lambda pieces: self._restored[pieces[0].replace("\t", " ")], marked)
 
     def _restore_span(self, span: str) -> str:
-        """Decode what follows the span's leading space. Without a-z, it is no disguised word."""
-        if not _LATIN_LETTER.search(span):
-            return span
-        parts = [span[at : at + _LATTICE_CHARS] for at in range(1, len(span), _LATTICE_CHARS)]
-        return " " + "".join([self.best_path(self.lattice(part))[1] for part in parts])
+        """Decode what follows the span's leading space."""
+        if _LATIN_LETTER.search(span):
+            return " " + self._decode(span[1:], self.lattice)
+        pieces = _FOREIGN_WORD.split(span[1:])
+        pieces[::2] = [self._restored_signs[piece] for piece in pieces[::2]]
+        return " " + "".join(pieces)
+
+    def _restore_signs(self, written: str) -> str:
+        if _NUMBER.fullmatch(written):
+            return written
+        decoded = self._decode(written, self._sign_lattice)
+        return decoded if _LATIN_LETTER.search(decoded) else written
+
+    def _decode(self, written: str, lattice: Callable[[str], list[list[Arc]]]) -> str:
+        parts = [written[at : at + _LATTICE_CHARS] for at in range(0, len(written), _LATTICE_CHARS)]
+        return "".join([self.best_path(lattice(part))[1] for part in parts])
+
+    def _sign_lattice(self, written: str) -> list[list[Arc]]:
+        """The lattice of a span without a-z. Pairs of signs and rows of one are punctuation."""
+        columns = self.lattice(written)
+        word = range(len(written) - len(written.lstrip(_OPENING)), len(written.rstrip(_CLOSING)))
+        signs = {
+            place
+            for start in word
+            for arc in columns[start][1:]
+            for place in range(start, start + arc.width)
+            if arc.reading and place in word and not written[place].isalpha()
+        }
+        if len(signs) > 2 and len({written[place] for place in signs}) > 1:
+            for place in signs:
+                sign = written[place]
+                unread = {sign} if sign.isdigit() else {sign, ""}
+                columns[place] = [
+                    arc._replace(cost=UNREAD_SIGN_COST) if arc.reading in unread else arc
+                    for arc in columns[place]
+                ]
+        return columns
 
 
 def _arcs(written: str, place: int, is_inside: bool) -> Iterator[Arc]:

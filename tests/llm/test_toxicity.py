@@ -54,6 +54,8 @@ DISGUISES = {
     "be stu pid, ha": "be stupid, ha",
     "5tup id": "stupid",
     "dim wit ted": "dimwitted",
+    "1|)107": "idiot",
+    "be |=00|_, ha": "be fool, ha",
 }
 
 
@@ -128,6 +130,15 @@ def test_plain_text_stays_as_it_is(deobfuscator):
     assert deobfuscator.restore(text) == text
 
 
+def test_words_without_any_letter_are_decoded_but_numbers_and_punctuation_are_not():
+    corpus = " ".join(prose(random.Random(4), 20_000) + ["ass", "shit"] * 10)
+    costs = smoothed_costs(count_grams(corpus, symbol_table()))
+    restore = Deobfuscator(CharModel(symbol_table(), costs)).restore
+    assert restore("@$$ 5#17 (4$$), $#!+! be @ $ $ 漢字@55") == "ass shit (ass), shit! be ass 漢字ass"
+    plain = "455 $455 4.55€ (455) #455 45.5% 4/5/5 2025-04-05 4:55 4+5=9 *** $$$ :-) -> ... привет!"
+    assert restore(plain) == plain
+
+
 @settings(deadline=None)
 @given(st.text("fol10$. ()|_", min_size=1, max_size=6))
 def test_viterbi_finds_the_cheapest_of_all_paths(deobfuscator, char_model, written):
