@@ -1,22 +1,19 @@
 """Verbatim overlaps between a training corpus and a benchmark of ``item_id`` and ``text``.
 
 The corpus is cut into shards where it lies, so its texts are never shuffled. Each shard gets a
-suffix array, in which every suffix of every item is searched. The benchmark is broadcast in blocks
-of at most ``block_chars`` characters and one item; one that needs several blocks takes as many
-passes.
+suffix array, in which every suffix of every item is searched. The benchmark is stored in blocks of
+at most ``block_chars`` characters and one item. Each task reads them in turn, so the corpus takes
+one pass however many there are.
 
 Null and empty texts have no words and match nothing. Items that share an id count as one, and so do
 those without an id.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.decontamination.matcher import ItemMatcher
+from claimflow.llm.decontamination.blocks import store_benchmark
 from claimflow.llm.kernels import append_columns, kernel_column, whole_text
-from claimflow.operators.frames import union_all
 from claimflow.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -38,12 +35,11 @@ def find_leaks(
     ``text`` are one document. Other columns are ignored.
     """
     named = docs.select("doc_id", F.xxhash64(whole_text("text")).alias("text_hash"), "text")
-    passes = []
-    for matcher in _blocks(benchmark, window, block_chars):
-        found = append_columns(named, whole_text("text"), matcher, _fields(benchmark), shard_bytes)
-        passes.append(materialize(found.drop("text"), "matches"))
+    matcher = store_benchmark(benchmark, window, block_chars)
+    found = append_columns(named, whole_text("text"), matcher, _fields(benchmark), shard_bytes)
+    found = materialize(found.drop("text"), "matches")
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches")))).alias("matches")
-    leaks = union_all(passes).groupBy("doc_id", "text_hash", "n_words").agg(matches)
+    leaks = found.groupBy("doc_id", "text_hash", "n_words").agg(matches)
     return leaks.select("doc_id", "n_words", "matches", _covered_words("matches").alias("n_hit"))
 
 
@@ -69,27 +65,9 @@ def drop_contaminated(
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The rows whose ``text`` has no match, unchanged, however often they are repeated."""
-    for number, matcher in enumerate(_blocks(benchmark, window, block_chars)):
-        if number:
-            docs = materialize(docs, "uncontaminated")
-        found = kernel_column(docs, whole_text("text"), matcher, _fields(benchmark), shard_bytes)
-        docs = docs.where(F.size(found["matches"]) == 0)
-    return docs
-
-
-def _blocks(benchmark: DataFrame, window: int, block_chars: int) -> Iterator[ItemMatcher]:
-    """The benchmark's blocks, one at a time; an empty benchmark has one empty block."""
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    item_ids, texts, size = [], [], 0
-    for item_id, text in benchmark.select("item_id", whole_text("text")).toLocalIterator():
-        if size >= block_chars:
-            yield ItemMatcher(item_ids, texts, window)
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        size += len(text) + 1
-    yield ItemMatcher(item_ids, texts, window)
+    matcher = store_benchmark(benchmark, window, block_chars)
+    found = kernel_column(docs, whole_text("text"), matcher, _fields(benchmark), shard_bytes)
+    return docs.where(F.size(found["matches"]) == 0)
 
 
 def _fields(benchmark: DataFrame) -> str:

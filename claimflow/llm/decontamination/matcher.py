@@ -1,6 +1,7 @@
-"""Searching one shard of training documents for a block of benchmark items."""
+"""Searching one shard of training documents for blocks of benchmark items."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,47 +11,35 @@ from claimflow.llm.decontamination.suffix_array import BREAK, Ranges, SuffixArra
 from claimflow.llm.words import Words, split_words
 
 
-class ItemMatcher:
-    """A kernel that gives each document its number of words and its matches with these items.
+class Block(NamedTuple):
+    """Some items as word numbers. Every word starts one of the suffixes that are searched for."""
 
-    A match is a longest run of words that the document shares with an item. It counts from
-    ``window`` words on, or if it is the whole of a shorter item. Matches that lie inside another
-    one with the same item are left out.
-    """
+    item_ids: Sequence
+    vocabulary: pa.Array
+    words: np.ndarray
+    # For each suffix in sorted order: where it starts among all words, its item, where it starts in
+    # that item, and how many words a match needs.
+    starts: np.ndarray
+    item: np.ndarray
+    item_word: np.ndarray
+    least: np.ndarray
 
-    def __init__(self, item_ids: Sequence, texts: Sequence[str], window: int):
+    @classmethod
+    def of(cls, item_ids: Sequence, texts: Sequence[str], window: int) -> "Block":
+        """Split the items into words, and sort their suffixes."""
         items = split_words(pa.array(texts, pa.large_string()))
-        self.item_ids = list(item_ids)
-        self.vocabulary = items.values.unique()
-        self.words, first_words = self._number(items)
-        # Every word of an item starts one of the suffixes that are searched for.
-        self.starts = SuffixArray(self.words).positions
-        self.item = np.searchsorted(first_words, self.starts, "right") - 1
-        self.item_word = self.starts - first_words[self.item]
-        self.least = np.minimum(items.counts(), window)[self.item]
-
-    def __call__(self, texts: pa.Array) -> list:
-        docs = split_words(texts)
-        text, first_words = self._number(docs)
-        index = SuffixArray(text)
-        matches = [[] for _ in range(len(texts))]
-        for ranges in self._by_item(index.search(self.words, self.starts, self.least)):
-            positions, suffixes, lengths = _outermost_matches(index, ranges)
-            owners = np.searchsorted(first_words, positions, "right") - 1
-            item_id = self.item_ids[self.item[suffixes[0]]]
-            columns = [owners, positions - first_words[owners], lengths, self.item_word[suffixes]]
-            for owner, *place in np.stack(columns, axis=1).tolist():
-                matches[owner].append((*place, item_id))
-        return [docs.counts(), matches]
+        encoded = items.values.dictionary_encode()
+        words, first_words = _with_breaks(encoded.indices.to_numpy() + 1, items)
+        starts = SuffixArray(words).positions
+        item = np.searchsorted(first_words, starts, "right") - 1
+        item_word, least = starts - first_words[item], np.minimum(items.counts(), window)[item]
+        return cls(list(item_ids), encoded.dictionary, words, starts, item, item_word, least)
 
-    def _number(self, texts: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The texts as word numbers with a break after each, and where each text begins.
-
-        A word that no item has can't be part of a match, so it is a break as well.
-        """
-        numbers = pc.index_in(texts.values, self.vocabulary).fill_null(BREAK - 1).to_numpy() + 1
-        first_words = texts.bounds[:-1] + np.arange(len(texts.bounds) - 1)
-        return np.insert(numbers, texts.bounds[1:], BREAK), first_words
+    def search(self, index: SuffixArray, vocabulary: pa.Array) -> Iterator[Ranges]:
+        """Each item's ranges in a suffix array whose words are numbered by ``vocabulary``."""
+        numbers = pc.index_in(self.vocabulary, vocabulary).fill_null(len(vocabulary)).to_numpy() + 1
+        words = np.append(BREAK, numbers)[self.words]
+        return self._by_item(index.search(words, self.starts, self.least))
 
     def _by_item(self, ranges: Ranges) -> Iterator[Ranges]:
         """The ranges of each item that has any, shortest matches first."""
@@ -61,6 +50,52 @@ class ItemMatcher:
                 yield ranges.where(own)
 
 
+class ItemMatcher:
+    """A kernel that applies ``search_shard`` with items that fit into memory."""
+
+    def __init__(self, item_ids: Sequence, texts: Sequence[str], window: int):
+        self.block = Block.of(item_ids, texts, window)
+
+    def __call__(self, texts: pa.Array) -> list:
+        return search_shard(texts, [self.block.vocabulary], [self.block])
+
+
+def search_shard(
+    texts: pa.Array, vocabularies: Iterable[pa.Array], blocks: Iterable[Block]
+) -> list:
+    """Each document's number of words and its matches, from one suffix array for all blocks.
+
+    A match is a longest run of words that the document shares with an item. It counts from a
+    window's words on, or if it is the whole of a shorter item. Matches that lie inside another one
+    with the same item are left out. The blocks and their vocabularies are taken one at a time.
+    """
+    docs = split_words(texts)
+    encoded = docs.values.dictionary_encode()
+    is_shared = np.zeros(len(encoded.dictionary), bool)
+    for vocabulary in vocabularies:
+        is_shared |= pc.is_in(encoded.dictionary, vocabulary).to_numpy(zero_copy_only=False)
+    # A word that no item has can't be part of a match, so it is a break as well.
+    numbers = np.where(is_shared, is_shared.cumsum(), BREAK)
+    text, first_words = _with_breaks(numbers[encoded.indices.to_numpy()], docs)
+    index, shared = SuffixArray(text), encoded.dictionary.filter(is_shared)
+    matches = [[] for _ in range(len(texts))]
+    for block in blocks:
+        for ranges in block.search(index, shared):
+            positions, suffixes, lengths = _outermost_matches(index, ranges)
+            owners = np.searchsorted(first_words, positions, "right") - 1
+            item_id = block.item_ids[block.item[suffixes[0]]]
+            columns = [owners, positions - first_words[owners], lengths, block.item_word[suffixes]]
+            for owner, *place in np.stack(columns, axis=1).tolist():
+                matches[owner].append((*place, item_id))
+    return [docs.counts(), matches]
+
+
+def _with_breaks(numbers: np.ndarray, texts: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' word numbers with a break after each text, and where each text begins."""
+    first_words = texts.bounds[:-1] + np.arange(len(texts.bounds) - 1)
+    return np.insert(numbers, texts.bounds[1:], BREAK), first_words
+
+
 def _outermost_matches(index: SuffixArray, ranges: Ranges) -> tuple[np.ndarray, ...]:
     """The position, pattern and length of each match that no other of these contains.
 

@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimflow.llm.decontamination.blocks import store_benchmark
 from claimflow.llm.decontamination.leaks import drop_contaminated, find_leaks, longest_matches
 from claimflow.llm.decontamination.matcher import ItemMatcher
 from claimflow.llm.decontamination.suffix_array import BREAK, SuffixArray
@@ -137,6 +138,36 @@ def test_blocks_and_shards_do_not_change_the_result(strained_spark):
     assert clean and tuples(drop_contaminated(docs, benchmark, **sizes)) == clean
 
 
+@pytest.mark.parametrize("operator, n_rows", [(find_leaks, 3), (drop_contaminated, 1)])
+def test_many_blocks_take_one_pass_and_are_never_gathered(spark, monkeypatch, operator, n_rows):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    docs = documents(spark, ["so item 0 says", "clean", "item 5 says so"])
+    benchmark = small_frame(spark, [(number, f"item {number} says") for number in range(6)], ITEMS)
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", None)
+    result = operator(docs.mapInArrow(counted, docs.schema), benchmark, block_chars=20)
+    assert (len(result.collect()), seen.value) == (n_rows, 3)
+
+
+def test_stored_blocks_are_bounded_and_hold_every_item(spark):
+    benchmark = small_frame(spark, [(number, "word " * 4) for number in range(20)], ITEMS)
+    blocks = [block.item_ids for block in store_benchmark(benchmark, 10, 60).blocks()]
+    assert max(map(len, blocks)) <= 3
+    assert sorted(item for block in blocks for item in block) == list(range(20))
+
+
+def test_the_shared_folder_may_be_in_a_store_that_only_spark_reads(spark, monkeypatch, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.leaks.link./in", tmp_path.as_uri())
+    monkeypatch.setattr("claimflow.sources.scratch.shared_folder", lambda _: "viewfs://leaks/in")
+    docs, benchmark = documents(spark, ["a b", "c"]), small_frame(spark, [(1, "a b")], ITEMS)
+    assert tuples(drop_contaminated(docs, benchmark)) == [(1, "c")]
+
+
 def test_the_longest_match_of_each_item_is_located(spark):
     docs = documents(spark, ["b c d", "x y b c d e z", "b c d e"])
     benchmark = small_frame(spark, [("q1", "a b c d e f")], {"item_id": "string", "text": "string"})
