@@ -1,6 +1,7 @@
 """Edges between URLs that lead to the same content, each with a ``source`` and a ``target``."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -8,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.kernels import append_columns, whole_text
-from claimflow.llm.markup import StartTag, tokens
+from claimflow.llm.markup import EndTag, StartTag, tokens
 from claimflow.llm.warc.headers import header
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.I)
+# A browser acts on no tag inside these elements.
+_INERT = frozenset("iframe noembed noframes template textarea title xmp".split())
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """From each page's ``url`` to the canonical link and refresh target in its ``html`` head."""
+    """From each page's ``url`` to the canonical link in its ``html`` head, and to any refresh."""
     declaring = pages.where(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh"))
     page = F.struct(whole_text("url").alias("url"), whole_text("html").alias("html"))
     found = append_columns(declaring.select("url", "html"), page, _targets, "targets array<string>")
@@ -42,18 +45,42 @@ def _locations(moves: pa.Array) -> list:
 
 
 def _declared_targets(url: str, html: str) -> list[str]:
-    base, references = None, []
-    for tag, given in (token for token in tokens(html) if isinstance(token, StartTag)):
+    base, references, unread = None, [], tokens(html)
+    for tag, given in (token for token in unread if isinstance(token, StartTag)):
         if tag == "body":
             break
         if tag == "base":
             base = base or _resolve(url, given.get("href", ""))
         elif tag == "link" and "canonical" in given.get("rel", "").lower().split():
             references.append(given.get("href", ""))
-        elif tag == "meta" and given.get("http-equiv", "").lower() == "refresh":
-            refresh = _REFRESH.match(given.get("content", ""))
-            references.append(refresh[1] if refresh else "")
-    return sorted({_resolve(base or url, reference) for reference in references} - {None})
+        elif tag == "meta":
+            references.append(_refresh_reference(given))
+    targets = {_resolve(base or url, reference) for reference in references}
+    # Browsers follow a refresh in the body too, whereas a canonical link has no force there.
+    for tag, given in _active_tags(unread):
+        if tag == "base":
+            base = base or _resolve(url, given.get("href", ""))
+        elif tag == "meta":
+            targets.add(_resolve(base or url, _refresh_reference(given)))
+    return sorted(targets - {None})
+
+
+def _active_tags(markup: Iterator[StartTag | EndTag | str]) -> Iterator[StartTag]:
+    inert = []
+    for token in markup:
+        if isinstance(token, EndTag) and inert[-1:] == [token.name]:
+            inert.pop()
+        elif isinstance(token, StartTag):
+            # Only a template holds elements; the content of the others is plain text.
+            if token.name in _INERT and inert[-1:] in ([], ["template"]):
+                inert.append(token.name)
+            elif not inert:
+                yield token
+
+
+def _refresh_reference(meta: dict[str, str]) -> str:
+    refresh = _REFRESH.match(meta.get("content", ""))
+    return refresh[1] if refresh and meta.get("http-equiv", "").lower() == "refresh" else ""
 
 
 def _resolve(base: str, reference: str) -> str | None:

@@ -144,7 +144,7 @@ def test_another_spelling_does_not_get_round_a_block(spark):
     assert tuples(found) == [("block", "http://example.com/de/page")] * 2
 
 
-def test_pages_declare_aliases_only_in_their_head(spark):
+def test_pages_declare_aliases_in_their_head(spark):
     heads = [
         "<LINK href='../b?x=1&amp;y=2' REL=Canonical>",
         '<base href="http://cdn.example/d/"><meta http-equiv="Refresh" content="0; URL=\'e\'">',
@@ -163,6 +163,22 @@ def test_pages_declare_aliases_only_in_their_head(spark):
     ]
 
 
+def test_a_refresh_in_the_body_passes_on_the_block_of_its_target(spark):
+    refresh = "<meta http-equiv=refresh content='0; url=http://example.com/de/page'>"
+    bodies = [
+        f"{'<p>Moved.</p>' * 1_000}{refresh}",
+        "<base href='http://example.com/de/'><meta http-equiv=refresh content='0; url=page'>",
+        f"<textarea><iframe></textarea><noscript>{refresh}</noscript>",
+        f"<textarea>{refresh}</textarea><template><template></template>{refresh}</template>",
+        f"<!-- {refresh} --><link rel=canonical href='http://example.com/de/page'>",
+    ]
+    rows = [(f"http://site.example/{at}", f"<body>{body}") for at, body in enumerate(bodies)]
+    edges = tuples(declared_aliases(small_frame(spark, rows, {"url": "string", "html": "string"})))
+    assert edges == [(url, "http://example.com/de/page") for url, _ in rows[:3]]
+    found = judged(spark, [url for url, _ in rows], edges).select("url", "verdict")
+    assert [verdict for _, verdict in tuples(found)] == ["block"] * 3 + ["allow"] * 2
+
+
 def test_the_query_matches_trying_every_rule(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
     expected = [(page["page_id"], *by_trying_every_rule(page["url"], URL_RULES)) for page in pages]
