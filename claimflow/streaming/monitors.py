@@ -74,11 +74,14 @@ def monitor_loads(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     }
 
     def store(days: DataFrame) -> None:
-        weeks = days.groupBy(F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day"))
+        week = F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")
+        # The calendar bounds these rows, so they make one file. Coalescing the result instead would
+        # have its task build a hash table for every shuffle partition.
+        weeks = days.withColumn("window", week).repartition(1).groupBy("window")
         windows = weeks.agg(*sums(*figures)).selectExpr(
             "window.start AS window_start", "window.end AS window_end", *figures
         )
-        warehouse.table("load_windows").overwrite(windows.coalesce(1))
+        warehouse.table("load_windows").overwrite(windows)
 
     by_day = feed.read(CLAIM_LOADS).groupBy(F.to_date("ingestion_ts").alias("day"))
     days = by_day.agg(*[figure.alias(name) for name, figure in figures.items()])

@@ -14,10 +14,11 @@ from claimflow.definitions import definition
 from claimflow.models.snapshots import MEMBER_HISTORY, member_dimension
 from claimflow.models.staging import read_providers, stage_members
 from claimflow.sources.files import RecordLog
+from claimflow.sources.parquet import write_observed
 from claimflow.streaming import models, monitors
 from claimflow.streaming.feed import Feed, replay
 from claimflow.warehouse import Warehouse
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, executed_plan
 from tests.rows import arrow_table, claim, file_stamps, input_frame, member, values
 
 # Per definition: the input table, the job, and the table that it keeps.
@@ -128,6 +129,24 @@ def test_any_table_is_replayed_in_two_starts_and_a_folder_where_it_lies(
     assert_matches_sql(windows, definition("stream_load_monitor"), awkward_dir)
 
 
+def test_no_task_adds_up_the_load_windows_of_many_shuffle_partitions(feed, warehouse, monkeypatch):
+    plans = []
+
+    def write_and_explain(rows, *arguments, **figures):
+        plans.append(executed_plan(rows))
+        return write_observed(rows, *arguments, **figures)
+
+    monkeypatch.setattr("claimflow.sources.table.write_observed", write_and_explain)
+    land(feed, arrow_table("claim_loads", [claim("a", "2025-03-10"), claim("b", "2025-03-12")]))
+    monitors.monitor_loads(feed, warehouse).awaitTermination()
+
+    windows = warehouse.read("load_windows")
+    assert values(windows, "row_count") == [1] * 4 + [2] * 5
+    assert len(windows.inputFiles()) == 1
+    (plan,) = plans
+    assert "HashAggregate" in plan and "Coalesce" not in plan
+
+
 def test_finished_files_can_be_moved_to_an_archive(feed, warehouse, tmp_path):
     session = feed.spark.newSession()
     session.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
