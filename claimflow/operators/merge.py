@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.dates import moment
 from claimflow.functions.keys import hash_bucket
+from claimflow.operators.frames import union_all
 from claimflow.operators.latest import greatest_per_key
 from claimflow.operators.patch import Patch
 from claimflow.sources.scratch import materialize_observed, short_lived
@@ -57,11 +58,14 @@ def apply_changes(table: Table, changes: DataFrame, notes: Mapping | None = None
     changes, seen = materialize_observed(changes, "changes")
     if not seen["count"] and not notes:
         return
-    patch, recorded = Patch(table, changes.where(F.isnotnull(FILE))), None
+    placed = changes.where(F.isnotnull(FILE))
+    patch, recorded = Patch(table, placed), None
     added = rows_added(changes)
     if table.track_changes:
         replaced = patch.rows().select(F.struct(*added.columns).alias("before"), *PLACE)
-        recorded = changes.join(replaced, list(PLACE), "left").select("before", "after")
+        paired = placed.join(replaced, list(PLACE), "left").select("before", "after")
+        # Inserts stay out of the join, where their null place would send them all to one task.
+        recorded = union_all([paired, changes.where(F.isnull(FILE)).select("after")])
     patch.replace_with(added, notes=notes, changes=recorded)
 
 

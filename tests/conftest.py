@@ -50,6 +50,15 @@ def strained_spark(spark):
     return session
 
 
+@pytest.fixture
+def spread_spark(spark):
+    """A session that shuffles its joins, and writes a file for each partition of a shuffle."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def data_folder(name: str) -> str:
     """One of the sample data folders."""
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,5 +1,6 @@
 """Builders of small inputs. All names, ids and amounts are made up for the tests."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -100,6 +101,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [value for (value,) in found] if len(columns) == 1 else found
 
 
+def largest_file_share(rows: DataFrame) -> float:
+    """The share of stored rows in the fullest of their files, which one task has written."""
+    counts = Counter(values(rows, "input_file_name()"))
+    return max(counts.values()) / counts.total()
+
+
 def file_stamps(folder: Path | str) -> dict[Path, int]:
     """The modification time of every file under a folder."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

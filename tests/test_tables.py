@@ -16,7 +16,7 @@ from claimflow.sources.parquet import write_observed
 from claimflow.sources.scratch import discard, materialize, shared_folder, short_lived
 from claimflow.sources.table import Table
 from tests.compare import executed_plan
-from tests.rows import claim, file_stamps, frame, input_frame, values
+from tests.rows import claim, file_stamps, frame, input_frame, largest_file_share, values
 
 FIRST_ROWS = [("a", 1, 1), ("b", 1, 2), ("c", 1, None)]
 
@@ -167,6 +167,16 @@ def test_no_batch_shuffles_the_stored_rows_at_full_width(
     assert not any("Exchange hashpartitioning" in plan for plan in copies)
 
 
+def test_the_inserts_of_a_merge_are_recorded_by_many_tasks(spread_spark, tmp_path):
+    table = Table(spread_spark, str(tmp_path), ["month"], track_changes=True)
+    table.overwrite(numbered(spread_spark, 0, 20))
+    merge(table, numbered(spread_spark, 10, 800, load=2), "id", ["load"])
+    changes = table.changes(1, 2)
+    expected = [(f"1:{key}" if key < 20 else None, f"2:{key}") for key in range(10, 800)]
+    assert values(changes, "before.wide", "after.wide") == sorted(expected, key=repr)
+    assert largest_file_share(changes) < 0.75
+
+
 def test_merging_a_batch_again_changes_nothing(table, rows):
     for _ in range(2):
         merge(table, rows(("c", 2, 1), ("c", 3, None), ("c", 3, None)), "id", ["load"])
