@@ -16,8 +16,8 @@ from claimflow.sources.inputs import read_input
 from claimflow.sources.table import Table
 from claimflow.warehouse import Warehouse
 from tests.compare import assert_matches_sql
-from tests.rows import file_stamps, frame, input_frame, values
-from tests.site import MONDAY, TUESDAY, claim_line, statuses
+from tests.rows import file_stamps, frame, input_frame, largest_file_share, values
+from tests.site import MONDAY, TUESDAY, Site, claim_line, statuses
 
 
 def without(site, broken):
@@ -110,6 +110,15 @@ def test_two_daily_runs_merge_claims_and_hold_back_marts_over_a_failed_test(site
     assert site.warehouse.table("fct_claims").version().number == 2
 
 
+def test_a_delivery_of_new_claims_is_spread_over_tasks(spread_spark, tmp_path):
+    site = Site(spread_spark, tmp_path)
+    site.run_daily()
+    site.deliver("claims", *map(claim_line, range(2, 401)))
+    assert set(site.run_daily(TUESDAY).values()) == {"BUILT", "PASS"}
+    assert values(site.warehouse.read("fct_member_claims_daily"), "total_claims") == [400]
+    assert largest_file_share(site.warehouse.table("fct_claims").changes(1, 2)) < 0.75
+
+
 def test_absurd_amounts_pass_through_to_the_mart_and_can_be_corrected(site):
     absurd = [claim_line(2, amount="2e32", paid="1e30"), claim_line(3, amount="0.01", paid="1e15")]
     site.deliver("claims", claim_line(1, amount="0.1", paid="0.1"), *absurd)
