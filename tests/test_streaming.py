@@ -19,7 +19,15 @@ from claimflow.streaming import models, monitors
 from claimflow.streaming.feed import Feed, replay
 from claimflow.warehouse import Warehouse
 from tests.compare import assert_matches_sql, executed_plan
-from tests.rows import arrow_table, claim, file_stamps, input_frame, member, values
+from tests.rows import (
+    arrow_table,
+    claim,
+    file_stamps,
+    input_frame,
+    largest_file_share,
+    member,
+    values,
+)
 
 # Per definition: the input table, the job, and the table that it keeps.
 JOBS = {
@@ -147,6 +155,22 @@ def test_no_task_adds_up_the_load_windows_of_many_shuffle_partitions(feed, wareh
     assert "HashAggregate" in plan and "Coalesce" not in plan
 
 
+class TestManyNewClaims:
+    def changes_followed(self, feed, warehouse, followers):
+        land(feed, arrow_table("claim_loads", [claim("0", member_id=2, provider_id=20)]))
+        land(feed, arrow_table("claim_loads", [claim(str(n), "2025-03-11") for n in range(400)]))
+        warehouse = replace(warehouse, spark=feed.spark)
+        models.maintain_fact(feed, warehouse, followers).awaitTermination()
+        return warehouse.table("fct_claims").changes(1, 2)
+
+    def test_they_reach_the_daily_mart_through_many_tasks(self, spread_spark, feed, warehouse):
+        feed = replace(feed, spark=spread_spark)
+        changes = self.changes_followed(feed, warehouse, models.DAILY_MART)
+        days = warehouse.read("fct_member_claims_daily")
+        assert values(days, "member_id", "total_claims", "total_paid_amount") == [(1, 400, 32_000)]
+        assert largest_file_share(changes) < 0.75
+
+
 def test_finished_files_can_be_moved_to_an_archive(feed, warehouse, tmp_path):
     session = feed.spark.newSession()
     session.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
