@@ -26,6 +26,7 @@ from tests.rows import (
     input_frame,
     largest_file_share,
     member,
+    provider,
     values,
 )
 
@@ -170,6 +171,13 @@ class TestManyNewClaims:
         assert values(days, "member_id", "total_claims", "total_paid_amount") == [(1, 400, 32_000)]
         assert largest_file_share(changes) < 0.75
 
+    def test_they_reach_provider_risk_through_many_tasks(self, spread_spark, feed, warehouse):
+        feed = replace(feed, spark=spread_spark)
+        providers = input_frame(spread_spark, "provider_loads", provider(10))
+        changes = self.changes_followed(feed, warehouse, models.provider_risk(providers))
+        assert values(warehouse.read("provider_risk")) == [(10, "Imaging", 400, 4.0, "LOW_RISK")]
+        assert largest_file_share(changes) < 0.75
+
 
 def test_finished_files_can_be_moved_to_an_archive(feed, warehouse, tmp_path):
     session = feed.spark.newSession()
