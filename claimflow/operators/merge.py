@@ -15,6 +15,9 @@ from claimflow.sources.table import FILE, PLACE, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A merge broadcasts the keys of a batch that has at most so many rows.
+BROADCAST_KEYS = 250_000
+
 
 @short_lived()
 def merge(
@@ -28,19 +31,21 @@ def merge(
 
     The batch meets only the stored keys, order columns and places. Then just the files that lose a
     row are rewritten, and the winners go to new ones. Whatever the batch's size, no stored row that
-    stays is shuffled at full width. Every join is between unique keys, so none can be skewed.
+    stays is shuffled at full width. The shuffled join is between unique keys, so it has no skew.
     """
     incoming = greatest_per_key(batch, [key], order)
     if not table.exists():
         table.overwrite(incoming)
         return
 
-    # Spark broadcasts the keys if their size allows; otherwise both joins share one shuffle. The
-    # hint keeps it from broadcasting the stored side on the strength of its compressed size.
     rival = F.struct(*dict.fromkeys([*order, *keep])).alias("_rival")
-    keys = batch.select(key).distinct()
-    rivals = table.located().select(key, rival, *PLACE).join(keys, key, "semi")
+    rivals = table.located().select(key, rival, *PLACE)
+    # Only broadcast keys can thin out the stored ones ahead of the shuffle. Shuffled, they would
+    # spare nothing, and each task would hold them besides both sides of the join.
+    if batch.count() <= BROADCAST_KEYS:
+        rivals = rivals.join(F.broadcast(batch.select(key)), key, "semi")
     outranks = F.struct(*order) > F.struct(*[f"_rival.{name}" for name in order])
+    # The hint keeps Spark from broadcasting the stored side on the strength of its compressed size.
     winners = (
         incoming.join(rivals.hint("merge"), key, "left")
         .where(F.isnull("_rival") | outranks)

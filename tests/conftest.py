@@ -7,7 +7,9 @@ import pytest
 
 from claimflow.operators.ordered import SMALL_GROUP_SETTING
 from claimflow.session import get_session
+from claimflow.sources.parquet import write_observed
 from tests.awkward import awkward_tables
+from tests.compare import executed_plan
 from tests.rows import write_data_dir
 from tests.site import Site
 
@@ -59,6 +61,19 @@ def spread_spark(spark):
     return session
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The initial plan of each working copy that is counted as it is stored, such as a merge's."""
+    plans = []
+
+    def write_and_explain(rows, *arguments, **figures):
+        plans.append(executed_plan(rows).partition("Initial Plan")[2])
+        return write_observed(rows, *arguments, **figures)
+
+    monkeypatch.setattr("claimflow.sources.scratch.write_observed", write_and_explain)
+    return plans
+
+
 def data_folder(name: str) -> str:
     """One of the sample data folders."""
     if "TEST_DATA_DIR" not in os.environ:

@@ -177,6 +177,16 @@ def test_the_inserts_of_a_merge_are_recorded_by_many_tasks(spread_spark, tmp_pat
     assert largest_file_share(changes) < 0.75
 
 
+@pytest.mark.parametrize(("size", "broadcasts"), [(1_000, 1), (300_000, 0)])
+def test_a_merge_shuffles_its_batch_once(many_files, stored_plans, size, broadcasts):
+    merge(many_files, numbered(many_files.spark, 700, size, load=2), "id", ["load"])
+    assert values(many_files.read().groupBy("load").count()) == [(1, 700), (2, size - 700)]
+    (search,) = stored_plans
+    assert search.count("SortMergeJoin") == 1
+    assert search.count("BroadcastHashJoin") == broadcasts
+    assert "HashAggregate" not in search
+
+
 def test_merging_a_batch_again_changes_nothing(table, rows):
     for _ in range(2):
         merge(table, rows(("c", 2, 1), ("c", 3, None), ("c", 3, None)), "id", ["load"])
