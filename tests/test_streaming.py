@@ -179,6 +179,20 @@ class TestManyNewClaims:
         assert largest_file_share(changes) < 0.75
 
 
+def test_a_batch_for_provider_risk_meets_the_fact_in_one_shuffled_join(
+    spread_spark, feed, warehouse, stored_plans
+):
+    feed, warehouse = replace(feed, spark=spread_spark), replace(warehouse, spark=spread_spark)
+    moved = claim("a", "2025-03-11")
+    land(feed, arrow_table("claim_loads", [claim("a", provider_id=20), claim("b")]))
+    land(feed, arrow_table("claim_loads", [moved, moved, claim("b", "2025-03-09", provider_id=30)]))
+    followers = models.provider_risk(input_frame(spread_spark, "provider_loads", provider(10)))
+    models.maintain_fact(feed, warehouse, followers).awaitTermination()
+    assert values(warehouse.read("provider_risk")) == [(10, "Imaging", 2, 4.0, "LOW_RISK")]
+    (search,) = stored_plans
+    assert search.count("SortMergeJoin") == 1 and "HashAggregate" not in search
+
+
 def test_finished_files_can_be_moved_to_an_archive(feed, warehouse, tmp_path):
     session = feed.spark.newSession()
     session.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
