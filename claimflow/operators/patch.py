@@ -17,17 +17,21 @@ from claimflow.session import side_by_side
 from claimflow.sources.scratch import materialize
 from claimflow.sources.table import FILE, PLACE, ROW, Table, Write
 
-# The files are copied in waves that each broadcast at most so many places of 16 bytes, or those of
-# a single file.
+# The files are copied in waves that each broadcast at most so many places, or those of a single
+# file.
 WAVE_PLACES = 4_000_000
 
 
 class Patch:
-    """The stored rows at some distinct ``places``, which must be cheap to read again."""
+    """The stored rows at some ``places``.
+
+    A broadcast can't spill, and each of its rows takes over a hundred bytes in every executor. So
+    the places are kept as one bit mask for each block of 64 stored rows that has any.
+    """
 
     def __init__(self, table: Table, places: DataFrame):
-        self._table, self._places = table, places.select(*PLACE)
-        self._counts = dict(self._places.groupBy(FILE).count().collect())
+        self._table, self._masks = table, materialize(_as_masks(places), "places")
+        self._counts = dict(self._masks.groupBy(FILE).agg(F.sum(F.bit_count("_mask"))).collect())
         self._waves: list[list[str]] = []
         room = 0
         for name, count in sorted(self._counts.items()):
@@ -40,8 +44,7 @@ class Patch:
     @classmethod
     def of_keys(cls, table: Table, keys: DataFrame, stored: DataFrame) -> "Patch":
         """Those of some ``Table.located`` rows that equal a row of ``keys`` in all its columns."""
-        places = lookup(stored, keys.distinct(), keys.columns, "semi").select(*PLACE)
-        return cls(table, materialize(places, "places"))
+        return cls(table, lookup(stored, keys.distinct(), keys.columns, "semi"))
 
     def rows(self) -> DataFrame:
         """The rows and their places. Earlier waves are stored, to broadcast one at a time."""
@@ -82,10 +85,20 @@ class Patch:
     def _wave(self, file_names: Sequence[str], how: str) -> DataFrame:
         """The rows of these files that are in the patch (``semi``), or that aren't (``anti``)."""
         in_wave = F.col(FILE).between(min(file_names, default=""), max(file_names, default=""))
-        places = self._places.where(in_wave).select(_place().alias("_patched"))
-        stored = self._table.located_in(file_names)
-        return stored.join(F.broadcast(places), _place() == F.col("_patched"), how)
+        masks = self._masks.where(in_wave).drop(FILE)
+        is_patched = (_block() == F.col("_block")) & (_bit().bitwiseAND(F.col("_mask")) != 0)
+        return self._table.located_in(file_names).join(F.broadcast(masks), is_patched, how)
+
+
+def _as_masks(places: DataFrame) -> DataFrame:
+    # Places come from joins by key, so a task has few of any block until they are shuffled.
+    bits = places.select(FILE, _block().alias("_block"), _bit().alias("_bit")).repartition("_block")
+    return bits.groupBy(FILE, "_block").agg(F.bit_or("_bit").alias("_mask"))
+
+
+def _block() -> Column:
+    return F.struct(F.xxhash64(FILE).alias(FILE), F.expr(f"{ROW} DIV 64").alias(ROW))
 
 
-def _place() -> Column:
-    return F.struct(F.xxhash64(FILE).alias(FILE), ROW)
+def _bit() -> Column:
+    return F.expr(f"shiftleft(1L, int({ROW} % 64))")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.claims import CLAIM_MONTH, claim_month
 from claimflow.operators.merge import append_new, compact, merge
+from claimflow.operators.patch import Patch
 from claimflow.sources.files import RecordLog, remove_temporary_folder
 from claimflow.sources.parquet import write_observed
 from claimflow.sources.scratch import discard, materialize, shared_folder, short_lived
@@ -194,6 +195,22 @@ def test_merging_a_batch_again_changes_nothing(table, rows):
     assert values(table.changes(1, 2), "before.load", "after.load") == [(1, 3)]
 
 
+def test_a_patch_broadcasts_neighbouring_places_as_one_row(many_files, monkeypatch):
+    sizes = []
+
+    def count_and_broadcast(rows):
+        sizes.append(rows.count())
+        return rows.hint("broadcast")
+
+    monkeypatch.setattr(F, "broadcast", count_and_broadcast)
+    patch = Patch(many_files, many_files.located().where("id % 3 != 0"))
+    assert sorted(values(patch.rows(), "id")) == [key for key in range(800) if key % 3]
+    patch.replace_with(many_files.read([]))
+    assert sorted(values(many_files.read(), "id")) == list(range(0, 800, 3))
+    assert many_files.version().row_count == 267
+    assert sizes == [16, 16], "each of the eight files has two blocks"
+
+
 def test_changes_are_unknown_across_an_overwrite(table, rows):
     table.overwrite(rows(("z", 1, 1)))
     assert table.changes(1, 2) is None
