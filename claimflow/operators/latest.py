@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.dates import moment
 
+# The smallest share of the rows that Spark's search for frequent values accepts.
+_LEAST_SHARE = 1e-4
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns, nulls lowest.
@@ -19,6 +22,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
+def thin_frequent_keys(rows: DataFrame, key: str, order: Sequence[str], share: float) -> DataFrame:
+    """The rows, but only the greatest of any key that has more than this ``share`` of them.
+
+    Some rarer keys may be thinned too. The rows of all others are neither sorted nor shuffled.
+    """
+    (found,) = rows.freqItems([key], max(share, _LEAST_SHARE)).first()
+    is_frequent = F.isnull(key) | F.col(key).isin([value for value in found if value is not None])
+    greatest = greatest_per_key(rows.where(is_frequent), [key], order)
+    return rows.where(~is_frequent).unionByName(greatest)
+
+
 def one_per_load(loads: DataFrame, key: str) -> DataFrame:
     """One row per non-null key and ``ingestion_ts``: the greatest, column by column."""
     others = [name for name in loads.columns if name not in (key, "ingestion_ts")]

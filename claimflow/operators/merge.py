@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from claimflow.functions.dates import moment
 from claimflow.functions.keys import hash_bucket
 from claimflow.operators.frames import union_all
-from claimflow.operators.latest import greatest_per_key
+from claimflow.operators.latest import greatest_per_key, thin_frequent_keys
 from claimflow.operators.patch import Patch
+from claimflow.session import tasks_for
 from claimflow.sources.scratch import materialize_observed, short_lived
 from claimflow.sources.table import FILE, PLACE, Table
 
@@ -32,18 +33,24 @@ def merge(
     The batch meets only the stored keys, order columns and places. Then just the files that lose a
     row are rewritten, and the winners go to new ones. Whatever the batch's size, no stored row that
     stays is shuffled at full width. The shuffled join is between unique keys, so it has no skew.
+    More rows, stored or in the batch, make more tasks for the joins and the write, not larger ones.
     """
-    incoming = greatest_per_key(batch, [key], order)
+    size = batch.count()
     if not table.exists():
-        table.overwrite(incoming)
+        incoming = _greatest_in_tasks(batch, key, order, tasks_for(size))
+        table.overwrite(table.laid_out(incoming, size), rebalance=False)
         return
 
     rival = F.struct(*dict.fromkeys([*order, *keep])).alias("_rival")
     rivals = table.located().select(key, rival, *PLACE)
     # Only broadcast keys can thin out the stored ones ahead of the shuffle. Shuffled, they would
     # spare nothing, and each task would hold them besides both sides of the join.
-    if batch.count() <= BROADCAST_KEYS:
+    if size <= BROADCAST_KEYS:
         rivals = rivals.join(F.broadcast(batch.select(key)), key, "semi")
+        tasks = tasks_for(2 * size)
+    else:
+        tasks = tasks_for(size + table.row_count())
+    incoming, rivals = _greatest_in_tasks(batch, key, order, tasks), _spread(rivals, tasks, key)
     outranks = F.struct(*order) > F.struct(*[f"_rival.{name}" for name in order])
     # The hint keeps Spark from broadcasting the stored side on the strength of its compressed size.
     winners = (
@@ -60,7 +67,7 @@ def apply_changes(table: Table, changes: DataFrame, notes: Mapping | None = None
 
     A null place inserts, and a null struct deletes. Without changes or notes, nothing is written.
     """
-    changes, seen = materialize_observed(changes, "changes")
+    changes, seen = materialize_observed(changes, "changes", placed=F.count(FILE))
     if not seen["count"] and not notes:
         return
     placed = changes.where(F.isnotnull(FILE))
@@ -68,10 +75,12 @@ def apply_changes(table: Table, changes: DataFrame, notes: Mapping | None = None
     added = rows_added(changes)
     if table.track_changes:
         replaced = patch.rows().select(F.struct(*added.columns).alias("before"), *PLACE)
+        tasks = tasks_for(2 * seen["placed"])
+        placed, replaced = _spread(placed, tasks, *PLACE), _spread(replaced, tasks, *PLACE)
         paired = placed.join(replaced, list(PLACE), "left").select("before", "after")
         # Inserts stay out of the join, where their null place would send them all to one task.
         recorded = union_all([paired, changes.where(F.isnull(FILE)).select("after")])
-    patch.replace_with(added, notes=notes, changes=recorded)
+    patch.replace_with(added, notes=notes, changes=recorded, row_count=seen["count"])
 
 
 def rows_added(changes: DataFrame) -> DataFrame:
@@ -114,6 +123,20 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         table.commit([written], files, dropped_rows=written.row_count, changes=[])
 
 
+def _greatest_in_tasks(batch: DataFrame, key: str, order: Sequence[str], tasks: int) -> DataFrame:
+    """Each key's greatest row, chosen in so many tasks, whatever the size of the batch's files."""
+    if tasks > 1:
+        # Spark thins no key ahead of an explicit shuffle, so a frequent one would swamp its task.
+        batch = thin_frequent_keys(batch, key, order, 1 / tasks)
+    return greatest_per_key(_spread(batch, tasks, key), [key], order)
+
+
+def _spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The rows shuffled into at least so many tasks. What fits into one is left to Spark."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows
+
+
 def _file_counts(table: Table, target_file_bytes: int) -> list[tuple[str, int, int]]:
     """Each partition's name, its number of files, and the number that its size calls for."""
     needed = F.ceil(F.sum("length") / target_file_bytes)

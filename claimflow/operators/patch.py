@@ -57,14 +57,16 @@ class Patch:
         partitions: Collection[str] = (),
         notes: Mapping | None = None,
         changes: DataFrame | None = None,
+        row_count: int = 0,
     ) -> None:
         """In one step, drop the patch's rows and any whole ``partitions``, and add ``rows``.
 
         The patch must have no row in those partitions. ``changes`` are recorded with the version.
+        The ``row_count`` of ``rows``, if it is known, sizes the tasks that write them.
         """
         table = self._table
         tasks = [
-            partial(table.write, table.laid_out(rows)),
+            partial(table.write, table.laid_out(rows, row_count)),
             self._copy_other_rows,
             lambda: None if changes is None else [table.stage_changes(changes)],
         ]

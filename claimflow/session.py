@@ -1,5 +1,6 @@
 """The Spark session that the command line and the tests use, and sharing it between jobs."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -25,6 +26,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A task that sorts so many claims takes some 120 MB.
+TASK_ROWS = 500_000
+
 
 def get_session(
     name: str = "claimflow", overrides: Mapping[str, str] | None = None
@@ -34,6 +38,15 @@ def get_session(
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def tasks_for(row_count: int) -> int:
+    """The number of tasks among which so many rows come to at most ``TASK_ROWS`` each.
+
+    Left to itself, Spark sizes tasks by compressed bytes, and a join gets no more of them than the
+    session has shuffle partitions.
+    """
+    return math.ceil(row_count / TASK_ROWS)
+
+
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent pieces of Spark work at the same time, so that they share the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimflow.session import tasks_for
 from claimflow.sources import files
 from claimflow.sources.parquet import write_observed
 
@@ -161,9 +162,18 @@ class Table:
         """The names of the partitions that these rows belong to."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """The rows shuffled so that a small partition makes one file, and a large one many."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+    def laid_out(self, rows: DataFrame, row_count: int = 0) -> DataFrame:
+        """The rows shuffled so that a small partition makes one file, and a large one many.
+
+        A task sorts all that it writes. Give the ``row_count``, or a bound of it, to have many rows
+        cut into even ranges, however they are spread over the partitions.
+        """
+        if not self.partition_by:
+            return rows
+        if (tasks := tasks_for(row_count)) > 1:
+            scattered = F.xxhash64(*[f"`{name}`" for name in rows.columns])
+            return rows.repartitionByRange(tasks, *self.partition_by, scattered)
+        return rows.hint("rebalance", *self.partition_by)
 
     def stage_changes(self, changes: DataFrame) -> str:
         """Store row changes ahead of applying them, and return their name."""

@@ -178,6 +178,13 @@ class TestManyNewClaims:
         assert values(warehouse.read("provider_risk")) == [(10, "Imaging", 400, 4.0, "LOW_RISK")]
         assert largest_file_share(changes) < 0.75
 
+    def test_their_month_is_written_by_many_tasks(self, feed, warehouse, monkeypatch):
+        monkeypatch.setattr("claimflow.session.TASK_ROWS", 100)
+        providers = input_frame(feed.spark, "provider_loads", provider(10))
+        self.changes_followed(feed, warehouse, models.provider_risk(providers))
+        assert values(warehouse.read("provider_risk")) == [(10, "Imaging", 400, 4.0, "LOW_RISK")]
+        assert largest_file_share(warehouse.read("fct_claims")) < 0.5
+
 
 def test_a_batch_for_provider_risk_meets_the_fact_in_one_shuffled_join(
     spread_spark, feed, warehouse, stored_plans

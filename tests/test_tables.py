@@ -4,12 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimflow.functions.claims import CLAIM_MONTH, claim_month
+from claimflow.operators.latest import greatest_per_key
 from claimflow.operators.merge import append_new, compact, merge
 from claimflow.operators.patch import Patch
 from claimflow.sources.files import RecordLog, remove_temporary_folder
@@ -188,6 +190,65 @@ def test_a_merge_shuffles_its_batch_once(many_files, stored_plans, size, broadca
     assert "HashAggregate" not in search
 
 
+@pytest.fixture
+def fullest_files(monkeypatch) -> list[int]:
+    """Per counted write, the most rows in one of its files, where a task should take 100."""
+    sizes = []
+
+    def write_and_measure(rows, folder, *arguments, **figures):
+        seen = write_observed(rows, folder, *arguments, **figures)
+        paths = Path(urlparse(folder).path).rglob("*.parquet")
+        sizes.append(max((pq.read_metadata(path).num_rows for path in paths), default=0))
+        return seen
+
+    monkeypatch.setattr("claimflow.sources.table.write_observed", write_and_measure)
+    monkeypatch.setattr("claimflow.sources.scratch.write_observed", write_and_measure)
+    monkeypatch.setattr("claimflow.session.TASK_ROWS", 100)
+    monkeypatch.setattr("claimflow.operators.merge.BROADCAST_KEYS", 50)
+    return sizes
+
+
+@pytest.fixture
+def cramped_table(spark, tmp_path):
+    """An absent table, in a session with one shuffle partition and no automatic broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return Table(session, str(tmp_path), ["month"], track_changes=True)
+
+
+def test_a_larger_merge_takes_more_tasks_and_not_larger_ones(cramped_table, fullest_files):
+    table, spark = cramped_table, cramped_table.spark
+    batch = numbered(spark, 200, 1_200, load=2)
+    for rows in (numbered(spark, 0, 1_000), batch):
+        merge(table, rows, "id", ["load"])
+    assert values(table.read()) == values(numbered(spark, 0, 200).union(batch))
+    assert table.version().row_count == 1_200
+    replaced = table.changes(1, 2).where("before.wide = '1:' || after.id")
+    assert replaced.count() == 800
+    assert max(fullest_files) < 200
+    assert largest_file_share(replaced) < 0.25
+
+
+@pytest.mark.parametrize("frequent", [7, None])
+def test_a_frequent_key_swamps_no_task_of_a_large_merge(
+    cramped_table, fullest_files, monkeypatch, frequent
+):
+    ranked = []
+
+    def count_and_choose(rows, keys, order):
+        ranked.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return greatest_per_key(rows, keys, order)
+
+    monkeypatch.setattr("claimflow.operators.merge.greatest_per_key", count_and_choose)
+    others = [(key, 1, None) for key in range(10, 610)]
+    repeats = [(frequent, load // 2, 1) for load in range(600)]
+    batch = frame(cramped_table.spark, "id int, load int, month int", others + repeats)
+    merge(cramped_table, batch, "id", ["load"])
+    assert values(cramped_table.read()) == sorted([*others, (frequent, 299, 1)], key=repr)
+    assert max(ranked) < 200 and max(fullest_files) < 200
+
+
 def test_merging_a_batch_again_changes_nothing(table, rows):
     for _ in range(2):
         merge(table, rows(("c", 2, 1), ("c", 3, None), ("c", 3, None)), "id", ["load"])
